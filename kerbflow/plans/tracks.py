@@ -1,0 +1,204 @@
+"""Following vehicles through time: faults, trips, stops, visits and driving style.
+
+A vehicle's track is its readings in time order, one per time: the last to arrive.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from kerbflow.functions.geo import haversine_distance
+from kerbflow.operators.figures import STANDING_SPEED, means, reading_count, vehicle_count
+from kerbflow.operators.ranking import exact_percentiles, value_counts
+from kerbflow.operators.readings import track_points, usable
+from kerbflow.operators.sequences import collapse_runs, seconds_since_previous, with_previous
+from kerbflow.operators.spatial import ZoneIndex, inside_zone
+from kerbflow.plans.zones import readings_and_landmarks
+from kerbflow.schemas import COORDINATES, METRICS
+from kerbflow.sources.storage import checkpoint, write_table
+from kerbflow.sources.tables import read_readings
+
+# A longer silence breaks a trip, a visit or a stop.
+MAX_GAP_S = 30
+# No road vehicle is faster, in metres per second.
+MAX_SPEED = 70.0
+
+
+def repeats(readings: DataFrame) -> DataFrame:
+    """Vehicles and times with several rows: how many rows, arrivals and different versions each has."""
+    return (
+        usable(readings, "vehicle_id", "sim_time")
+        .groupBy("vehicle_id", "sim_time")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("reading_id").alias("id_count"),
+            F.count_distinct(F.struct(*COORDINATES, "lane", *METRICS)).alias("version_count"),
+            F.max("reading_id").alias("last_reading_id"),
+        )
+        .where(F.col("row_count") > 1)
+    )
+
+
+def repeated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vehicles reported more than once at one time, with copies told from conflicts."""
+    return repeats(read_readings(spark, data_dir))
+
+
+def impossible_moves(readings: DataFrame, max_speed: float = MAX_SPEED) -> DataFrame:
+    """Track points that a vehicle could reach from the one before only above ``max_speed``."""
+    legs = with_previous(track_points(readings, *COORDINATES), COORDINATES).withColumn("distance", _leg_length())
+    return legs.select(
+        "vehicle_id",
+        "sim_time",
+        "reading_id",
+        F.col("previous.sim_time").alias("previous_time"),
+        "distance",
+        (F.col("distance") / seconds_since_previous()).alias("implied_speed"),
+    ).where(F.col("implied_speed") > max_speed)
+
+
+def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impossible moves between successive positions, which would put a vehicle in the wrong zones."""
+    return impossible_moves(read_readings(spark, data_dir))
+
+
+def trips(readings: DataFrame, max_gap_s: float = MAX_GAP_S, max_speed: float = MAX_SPEED) -> DataFrame:
+    """Tracks cut at silences, with length and emitted CO2. Legs above ``max_speed`` add no length."""
+    points = with_previous(track_points(readings, *COORDINATES), [*COORDINATES, "co2"], max_gap_s)
+    length, seconds = F.col("leg_m"), seconds_since_previous()
+    totals = {
+        "distance_m": (F.sum, F.when(length / seconds <= max_speed, length).otherwise(0.0)),
+        "co2_mg": (F.sum, F.zeroifnull(F.col("previous.co2") * seconds)),
+    }
+    runs = collapse_runs(points.withColumn("leg_m", _leg_length()), ["vehicle_id"], F.col("previous").isNotNull(), totals)
+    # Trips lie more than a gap apart, so the span of time bounds how many one vehicle can have.
+    trip_no = F.row_number().over(Window.partitionBy("vehicle_id").orderBy("start_time"))
+    per_km = F.try_divide("co2_mg", "distance_m").alias("co2_g_per_km")
+    return runs.select("vehicle_id", trip_no.alias("trip_no"), "start_time", "end_time", "reading_count", *totals, per_km)
+
+
+def vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vehicle's trips, with distance, emitted CO2 and CO2 per kilometre."""
+    return trips(read_readings(spark, data_dir))
+
+
+def standstills(readings: DataFrame, min_duration_s: float = 10, max_gap_s: float = MAX_GAP_S) -> DataFrame:
+    """Runs of track points at which a vehicle stands, with the first known lane and what it emitted."""
+    standing = with_previous(track_points(readings, "speed"), ["speed"], max_gap_s).where(F.col("speed") < STANDING_SPEED)
+    totals = {
+        "first_lane": (F.min, F.when(F.col("lane").isNotNull(), F.struct("sim_time", "lane"))),
+        "total_co2": (F.sum, F.col("co2")),
+        "total_nox": (F.sum, F.col("nox")),
+    }
+    runs = collapse_runs(standing, ["vehicle_id"], F.col("previous.speed") < STANDING_SPEED, totals)
+    duration = (F.col("end_time") - F.col("start_time")).alias("duration_s")
+    return runs.select(
+        "vehicle_id", "start_time", "end_time", duration, "reading_count", "first_lane.lane", "total_co2", "total_nox"
+    ).where(F.col("duration_s") >= min_duration_s)
+
+
+def idling_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and for how long vehicles stand still, and what they emit meanwhile."""
+    return standstills(read_readings(spark, data_dir))
+
+
+def visits(readings: DataFrame, zones: ZoneIndex, max_gap_s: float = MAX_GAP_S) -> DataFrame:
+    """Runs of track points inside one zone. A point outside it or a silence ends a visit."""
+    inside = zones.matches(with_previous(track_points(readings, *COORDINATES), COORDINATES, max_gap_s))
+    was_inside = inside_zone(F.col("previous.latitude"), F.col("previous.longitude"))
+    totals = {
+        "sum_speed": (F.sum, F.col("speed")),
+        "count_speed": (F.sum, F.col("speed").isNotNull().cast("int")),
+        "total_co2": (F.sum, F.col("co2")),
+    }
+    return collapse_runs(inside, ["vehicle_id", "zone"], was_inside, totals).select(
+        "vehicle_id",
+        F.col("zone").alias("landmark"),
+        F.col("start_time").alias("entered"),
+        F.col("end_time").alias("exited"),
+        (F.col("end_time") - F.col("start_time")).alias("dwell_s"),
+        "reading_count",
+        F.try_divide("sum_speed", "count_speed").alias("avg_speed"),
+        "total_co2",
+    )
+
+
+def zone_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each vehicle entered and left each landmark's circle, and what it emitted there."""
+    return visits(*readings_and_landmarks(spark, data_dir))
+
+
+def transitions(readings: DataFrame, zones: ZoneIndex) -> DataFrame:
+    """Flows and travel times between zones, each track point counting for its nearest zone."""
+    labelled = zones.nearest(track_points(readings, *COORDINATES)).where(F.col("zone").isNotNull())
+    moves = checkpoint(
+        with_previous(labelled, ["zone"])
+        .where(F.col("previous.zone") != F.col("zone"))
+        .select(
+            F.col("previous.zone").alias("origin"),
+            F.col("zone").alias("destination"),
+            "vehicle_id",
+            seconds_since_previous().alias("travel_s"),
+        )
+    )
+    keys = ["origin", "destination"]
+    flows = moves.groupBy(keys).agg(
+        F.count("*").alias("transition_count"),
+        vehicle_count(),
+        F.avg("travel_s").alias("mean_travel_s"),
+        F.max("travel_s").alias("max_travel_s"),
+    )
+    medians = exact_percentiles(value_counts(moves, keys, "travel_s"), keys, {"median_travel_s": 0.5})
+    return flows.join(medians, keys).select(
+        *keys, "transition_count", "vehicle_count", "mean_travel_s", "median_travel_s", "max_travel_s"
+    )
+
+
+def zone_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Origin-destination flows and travel times between landmarks."""
+    return transitions(*readings_and_landmarks(spark, data_dir))
+
+
+def with_acceleration(readings: DataFrame, max_gap_s: float = 2) -> DataFrame:
+    """Track points that closely follow another, with the ``acceleration`` between the two."""
+    points = with_previous(track_points(readings, "speed"), ["speed"], max_gap_s).where(F.col("previous").isNotNull())
+    return points.withColumn("acceleration", (F.col("speed") - F.col("previous.speed")) / seconds_since_previous())
+
+
+def emissions_by_driving(readings: DataFrame, steady_within: float = 0.5) -> DataFrame:
+    """Mean metrics per whole metre per second of speed, and for accelerating, braking and steady driving."""
+    acceleration = F.col("acceleration")
+    mode = F.when(acceleration > steady_within, "accelerating").when(acceleration < -steady_within, "braking")
+    return (
+        with_acceleration(readings)
+        .withColumn("acceleration", F.round(acceleration, 6))
+        .groupBy(F.floor("speed").alias("speed_band"), mode.otherwise("steady").alias("driving_mode"))
+        .agg(reading_count(), vehicle_count(), *means())
+    )
+
+
+def speed_emission_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean emissions and noise by speed band and driving mode."""
+    return emissions_by_driving(read_readings(spark, data_dir))
+
+
+def sample_vehicles(readings: DataFrame, fraction: float, seed: int) -> DataFrame:
+    """All readings of a random ``fraction`` of the vehicles. A vehicle's lot depends only on its id and the seed."""
+    if not 0 <= fraction <= 1:
+        raise ValueError(f"the fraction must be between 0 and 1, not {fraction!r}")
+    lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "vehicle_id"), 11) / 2**53
+    return readings.where(F.col("vehicle_id").isNotNull() & (lot < fraction))
+
+
+def vehicle_sample(
+    spark: SparkSession, data_dir: str, output: str | None = None, fraction: float = 0.1, seed: int = 0
+) -> DataFrame:
+    """Write the whole tracks of a repeatable tenth of the vehicles as a table, and list those vehicles."""
+    sample = write_table(sample_vehicles(read_readings(spark, data_dir), fraction, seed), output)
+    return sample.groupBy("vehicle_id").agg(
+        reading_count(), F.min("reading_id").alias("first_reading_id"), F.max("reading_id").alias("last_reading_id")
+    )
+
+
+def _leg_length() -> Column:
+    previous = F.col("previous")
+    return haversine_distance(previous["latitude"], previous["longitude"], F.col("latitude"), F.col("longitude"))

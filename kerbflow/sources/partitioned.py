@@ -1,0 +1,52 @@
+"""Parquet tables that are maintained one partition at a time."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kerbflow.sources import storage
+
+
+@dataclass(frozen=True)
+class PartitionedTable:
+    """A plain partitioned Parquet table with one writer. A change costs only the partitions it touches."""
+
+    path: str
+    schema: str
+    partition_by: tuple[str, ...]
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return storage.read_stored(spark, self.path, self.schema)
+
+    def read_touched(self, changes: DataFrame) -> DataFrame:
+        """The stored rows of the top-level partitions that ``changes`` has rows for."""
+        column = self.partition_by[0]
+        touched = [row[column] for row in changes.select(column).distinct().collect()]
+        return self.read(changes.sparkSession).where(F.col(column).isin(touched))
+
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` has rows for, and leave the others."""
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*self.partition_by).parquet(self.path)
+
+    def upsert(self, changes: DataFrame, merge: Callable[[DataFrame], DataFrame], staging: str, batch_id: int) -> None:
+        """Fold one micro-batch into the table.
+
+        ``merge`` reduces rows to one per key, and must give the same row when it meets a change
+        twice. Replacing a partition is not atomic, so the merged partitions go to ``staging``
+        first: a batch that is replayed after a crash finishes from there and loses nothing.
+        """
+        spark = changes.sparkSession
+        if not storage.exists(spark, self.path):
+            self.replace_partitions(merge(changes))
+            return
+        staged = f"{staging}/batch_id={batch_id}"
+        if not (storage.exists(spark, staged) and storage.exists(spark, f"{staging}/_SUCCESS")):
+            with storage.cached(changes):
+                merged = merge(self.read_touched(changes).unionByName(changes, allowMissingColumns=True))
+                writer = merged.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+                writer.option("partitionOverwriteMode", "static").partitionBy("batch_id").parquet(staging)
+        if storage.exists(spark, staged):
+            self.replace_partitions(spark.read.schema(self.schema).parquet(staged))
