@@ -1,0 +1,257 @@
+"""The command line: ``python -m kerbflow COMMAND``, or this package's ``__main__.py`` under ``spark-submit``."""
+
+import argparse
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from kerbflow import plans, streaming
+from kerbflow.operators.figures import WATERMARK_DELAY_S, Windowing, select_metrics
+from kerbflow.operators.results import TEXT_DIALECT, Dialect
+from kerbflow.operators.spatial import ZoneIndex
+from kerbflow.plans.chain import run_chain
+from kerbflow.plans.ingest import IngestOptions, ingest_files, publish_telemetry, replay_messages
+from kerbflow.plans.partials import WindowStore
+from kerbflow.plans.zones import analyse_zones
+from kerbflow.schemas import METRICS, READING_SCHEMA
+from kerbflow.session import create_session
+from kerbflow.sources.storage import write_table
+from kerbflow.sources.tables import LANDMARK_RADIUS_M, check_radius, read_catalogue, zones_around
+from kerbflow.sources.topics import open_topic
+from kerbflow.streaming.archive import start_archive
+from kerbflow.streaming.busiest_lanes import start_busiest_lanes
+from kerbflow.streaming.runner import StreamRun, await_all
+from kerbflow.streaming.serving import start_dashboard, start_latest_results, start_positions, start_provisional
+from kerbflow.streaming.zone_events import start_alerts, start_crossings, start_sessions
+from kerbflow.streaming.zone_job import VALIDATION_MODES, ZoneJob, start_quarantine
+
+# The jobs of the "follow" command: how each starts, whether it takes zones, and what its output is.
+_FOLLOWERS = {
+    "archive": (start_archive, False, str),
+    "busiest-lanes": (start_busiest_lanes, False, str),
+    "latest-results": (start_latest_results, False, str),
+    "positions": (start_positions, True, str),
+    "sessions": (start_sessions, True, str),
+    "crossings": (start_crossings, True, str),
+    "provisional": (start_provisional, True, WindowStore),
+    "alerts": (start_alerts, True, open_topic),
+}
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    options = _parser().parse_args(arguments)
+    options.command(create_session(), options)
+
+
+def available_reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """By name, every public function that turns ``(spark, data_dir)`` into a DataFrame."""
+    modules = [
+        importlib.import_module(found.name)
+        for package in (plans, streaming)
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    ]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and inspect.signature(function).return_annotation is DataFrame
+    }
+
+
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Join position and emission XML traces, and publish one JSON message per reading."""
+    how = IngestOptions(options.limit, options.lockstep, options.strict)
+    report = ingest_files(spark, options.positions, options.emissions, options.topic, how, options.quarantine)
+    print(f"published {report.published} messages; {report.rejects.count()} bad attributes set aside")
+    if report.mismatches is not None:
+        print(f"{report.mismatches.count()} pairs of timesteps dropped because their times differ")
+
+
+def _replay(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish stored readings as JSON messages again."""
+    readings = spark.read.schema(READING_SCHEMA).parquet(options.readings)
+    print(f"published {publish_telemetry(replay_messages(readings), options.topic)} messages")
+
+
+def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write vehicles and mean metrics per window and place over stored readings."""
+    readings = spark.read.schema(READING_SCHEMA).parquet(options.readings)
+    zones, windowing = ZoneIndex(_zones(spark, options)), Windowing(options.window, options.slide)
+    results = write_table(analyse_zones(readings, zones, windowing, options.attributes, options.exact), options.output)
+    print(f"wrote {results.count()} rows to {options.output}")
+
+
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Follow a telemetry topic, and publish vehicles and mean metrics for each closed window and place."""
+    job = ZoneJob(
+        windowing=Windowing(options.window, options.slide),
+        attributes=options.attributes,
+        exact=options.exact,
+        validation=options.validation,
+        dialect=Dialect(options.processor, options.bounds),
+        delay_s=options.delay,
+    )
+    run, source = _stream_run(options), options.source
+    messages = source.follow_from_newest(spark, run.checkpoint) if options.start == "latest" else source.follow(spark)
+    queries = [job.start(messages, _zones(spark, options), options.results, run)]
+    if options.quarantine:
+        queries.append(start_quarantine(messages, options.quarantine, run))
+    await_all(*queries)
+
+
+def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Follow a result topic, and keep a table with one map marker per place."""
+    await_all(start_dashboard(options.source.follow(spark), _zones(spark, options), options.output, _stream_run(options)))
+
+
+def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run one of the other streaming jobs on a topic, from its beginning."""
+    start, takes_zones, destination = _FOLLOWERS[options.job]
+    zones = [_zones(spark, options)] if takes_zones else []
+    await_all(start(options.source.follow(spark), *zones, destination(options.output), _stream_run(options)))
+
+
+def _chain(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take XML traces through telemetry and window results to the latest result per run and place."""
+    windowing = Windowing(options.window, options.slide)
+    latest = run_chain(spark, options.positions, options.emissions, _zones(spark, options), options.output, windowing)
+    print(f"wrote {latest.count()} rows to {options.output}/latest")
+
+
+def _report(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a report on a folder of input tables."""
+    result = available_reports()[options.name](spark, options.data)
+    if options.output:
+        print(f"wrote {write_table(result, options.output).count()} rows to {options.output}")
+    else:
+        result.show(truncate=False)
+
+
+def _zones(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.geofences:
+        return read_catalogue(spark, options.geofences, "geofences").withColumnRenamed("geofence", "zone")
+    return zones_around(read_catalogue(spark, options.places, "landmarks"), options.radius)
+
+
+def _stream_run(options: argparse.Namespace) -> StreamRun:
+    return StreamRun(options.checkpoint, None if options.once else options.interval)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="kerbflow", epilog="A TOPIC is kafka://host:port/name or a folder.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def command(function: Callable, *groups: Callable[[argparse.ArgumentParser], None]) -> argparse.ArgumentParser:
+        sub = commands.add_parser(function.__name__.lstrip("_"), help=function.__doc__, description=function.__doc__)
+        sub.set_defaults(command=function)
+        for add_group in groups:
+            add_group(sub)
+        return sub
+
+    ingest = command(_ingest, _trace_options)
+    ingest.add_argument("--topic", required=True, type=_checked(open_topic))
+    ingest.add_argument("--limit", type=_at_least(0, int), help="publish only the first so many readings of each run")
+    ingest.add_argument("--lockstep", action="store_true", help="pair timesteps by position instead of by time")
+    ingest.add_argument("--strict", action="store_true", help="publish nothing if a vehicle has a bad attribute")
+    ingest.add_argument("--quarantine", metavar="FOLDER", help="keep tables of rejects and mismatches here")
+
+    stream = command(_stream, _source_options, _zone_options, _window_options, _figure_options)
+    stream.add_argument("--results", required=True, type=_checked(open_topic), metavar="TOPIC")
+    stream.add_argument("--start", choices=("latest", "earliest"), default="latest", help="where a new job begins")
+    stream.add_argument("--validation", choices=VALIDATION_MODES, default="permissive")
+    stream.add_argument("--quarantine", metavar="TABLE", help="append the messages that are not strictly valid here")
+    stream.add_argument("--processor", default=TEXT_DIALECT.processor, help="the label on every result")
+    stream.add_argument("--bounds", choices=("text", "epoch_ms"), default=TEXT_DIALECT.bounds)
+    stream.add_argument("--delay", type=_at_least(0, int), default=WATERMARK_DELAY_S, help="watermark delay, seconds")
+
+    command(_dashboard, _source_options, _zone_options, _output_option)
+    command(_analyse, _readings_option, _zone_options, _window_options, _figure_options, _output_option)
+    command(_chain, _trace_options, _zone_options, _window_options, _output_option)
+    command(_replay, _readings_option).add_argument("--topic", required=True, type=_checked(open_topic))
+
+    followers = command(_follow).add_subparsers(dest="job", required=True, metavar="JOB")
+    for name, (start, takes_zones, _) in _FOLLOWERS.items():
+        follower = followers.add_parser(name, help=_summary(start))
+        for add_group in (_source_options, _output_option, *([_zone_options] if takes_zones else [])):
+            add_group(follower)
+
+    reports = available_reports()
+    report = command(_report)
+    report.formatter_class = argparse.RawDescriptionHelpFormatter
+    report.epilog = "\n".join(f"{name}: {_summary(reports[name])}" for name in sorted(reports))
+    report.add_argument("name", choices=sorted(reports), metavar="NAME")
+    report.add_argument("--data", required=True, metavar="FOLDER")
+    report.add_argument("--output", metavar="TABLE", help="write the result here instead of showing its first rows")
+    return parser
+
+
+def _trace_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--positions", required=True, metavar="XML", help="a file, or a folder of files or runs")
+    parser.add_argument("--emissions", required=True, metavar="XML", help="a file, or a folder of files or runs")
+
+
+def _source_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--source", required=True, type=_checked(open_topic), metavar="TOPIC")
+    parser.add_argument("--checkpoint", required=True, metavar="FOLDER", help="on storage that all executors share")
+    parser.add_argument("--interval", type=_at_least(0, float), default=1.0, help="seconds between looks for input")
+    parser.add_argument("--once", action="store_true", help="work through what has arrived, then stop")
+
+
+def _zone_options(parser: argparse.ArgumentParser) -> None:
+    either = parser.add_mutually_exclusive_group(required=True)
+    either.add_argument("--places", metavar="FILE", help="CSV or Parquet with landmark, lat, lon")
+    either.add_argument("--geofences", metavar="FILE", help="CSV or Parquet with geofence, lat, lon, radius_m")
+    parser.add_argument("--radius", type=_checked(_radius), default=LANDMARK_RADIUS_M, help="metres around each place")
+
+
+def _window_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--window", type=_at_least(1, int), default=60, help="seconds that a window lasts")
+    parser.add_argument("--slide", type=_at_least(1, int), default=60, help="seconds from one window to the next")
+
+
+def _figure_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--attributes", type=_checked(select_metrics), default=METRICS, help=",".join(METRICS))
+    parser.add_argument("--estimate", dest="exact", action="store_false", help="count vehicles with a sketch")
+
+
+def _readings_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--readings", required=True, metavar="TABLE")
+
+
+def _output_option(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--output", required=True)
+
+
+def _summary(function: Callable) -> str:
+    return (function.__doc__ or "").partition("\n")[0]
+
+
+def _radius(text: str) -> float:
+    return check_radius(float(text))
+
+
+def _at_least(least: int, kind: type) -> Callable[[str], float]:
+    def convert(text: str) -> float:
+        if not kind(text) >= least:
+            raise ValueError(f"must be at least {least}")
+        return kind(text)
+
+    return _checked(convert)
+
+
+def _checked(convert: Callable[[str], object]) -> Callable[[str], object]:
+    """Lets argparse show why a value was refused."""
+
+    def checked(text: str) -> object:
+        try:
+            return convert(text)
+        except ValueError as error:
+            raise argparse.ArgumentTypeError(str(error)) from error
+
+    return checked

@@ -1,20 +1,24 @@
 """Distances and grids on a spherical earth. Angles are degrees, lengths metres."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from kerbflow.functions.numbers import is_finite
+
 EARTH_RADIUS_M = 6_371_000.0
 MAP_CELLS_PER_DEGREE = 1000
 
 
 def haversine_distance(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Great-circle distance. Coordinates are taken as given, even out of range."""
+    """Great-circle distance; null unless all coordinates are finite. They are taken as given, even out of range."""
     north = F.pow(F.sin(F.radians(lat2 - lat1) / 2), 2)
     east = F.pow(F.sin(F.radians(lon2 - lon1) / 2), 2)
     haversine = north + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * east
-    # Rounding can leave [0, 1] at the antipode, and for latitudes beyond a pole.
-    clamped = F.when(haversine.between(1, 2), 1.0).otherwise(F.abs(haversine))
-    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(clamped))
+    # Rounding can push the haversine above 1 at the antipode, and below 0 for latitudes beyond a pole.
+    antipode = F.when(is_finite(lat1 + lon1 + lat2 + lon2), math.pi / 2)
+    return 2 * EARTH_RADIUS_M * F.nanvl(F.asin(F.sqrt(F.abs(haversine))), antipode)
 
 
 def on_globe(lat: Column, lon: Column) -> Column:
@@ -22,21 +26,6 @@ def on_globe(lat: Column, lon: Column) -> Column:
     return lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0)
 
 
-def earth_centred(lat: Column, lon: Column) -> tuple[Column, Column, Column]:
-    """Cartesian coordinates of a point, with the origin at the centre of the earth."""
-    from_axis = EARTH_RADIUS_M * F.cos(F.radians(lat))
-    return (
-        from_axis * F.cos(F.radians(lon)),
-        from_axis * F.sin(F.radians(lon)),
-        EARTH_RADIUS_M * F.sin(F.radians(lat)),
-    )
-
-
-def chord_length(distance: Column) -> Column:
-    """The straight line through the earth between two points a great-circle distance apart."""
-    return 2 * EARTH_RADIUS_M * F.sin(F.least(distance / (2 * EARTH_RADIUS_M), F.pi() / 2))
-
-
 def map_cell(degrees: Column) -> Column:
     """Index, along one axis, of the map cell that holds a coordinate within range."""
     return F.floor(degrees * MAP_CELLS_PER_DEGREE).try_cast("int")

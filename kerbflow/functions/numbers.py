@@ -5,8 +5,8 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal notation with an optional exponent. A bare cast would also take "1d", "0x1p3" and "NaN".
-_DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+# A cast also reads Java's spellings, such as "1d", "1f" and "0x1p3". These letters give them away.
+_JAVA_ONLY_LETTERS = "[dDfFxX]"
 
 
 def is_finite(number: Column) -> Column:
@@ -20,8 +20,9 @@ def finite(number: Column) -> Column:
 
 
 def parse_number(text: Column) -> Column:
-    """The finite number that the text spells, else null."""
-    return finite(F.when(text.rlike(_DECIMAL_TEXT), text).try_cast("double"))
+    """The finite number that the text spells in decimal notation, exponents included; else null."""
+    number = text.try_cast("double")
+    return F.when(is_finite(number) & ~text.rlike(_JAVA_ONLY_LETTERS), number)
 
 
 def two_decimals(number: Column) -> Column:

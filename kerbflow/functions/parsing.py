@@ -1,4 +1,4 @@
-"""Parsing JSON text exactly, and only once."""
+"""Parsing texts that should each hold exactly one JSON object."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,26 +13,15 @@ def json_object(text: Column, data_type: str) -> Column:
     reading at the first closing brace, and gives a broken text the same value as ``{}``. Parsing
     the text as the first of two array items makes it account for every character.
     """
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"ARRAY<{data_type}>", _STANDARD_JSON)
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"ARRAY<{data_type}>", _STANDARD_JSON)
     return F.get(items, F.when(F.size(items) == 2, 0))
 
 
-def evaluated_once(value: Column) -> Column:
-    """The value, behind a one-row generator.
-
-    Catalyst copies an expression into every filter that it pushes down, which would repeat a
-    parse for each field tested. Filters on a generator's output stay above the generator.
-    """
-    return F.explode(F.array(value))
-
-
-def json_kind(value: Column) -> Column:
-    """``number``, ``text``, ``null`` or ``other`` for a VARIANT, told by its first character."""
-    first = F.substring(F.coalesce(F.to_json(value), F.lit("null")), 1, 1)
-    overflowed = F.schema_of_variant(value) == "DOUBLE"
+def json_kind(variant_type: Column) -> Column:
+    """``number``, ``text``, ``null`` or ``other``, from the ``schema_of_variant`` of a JSON value."""
     return (
-        F.when(first.between("-", "9"), "number")
-        .when(first == "n", "null")
-        .when(first == '"', F.when(overflowed, "number").otherwise("text"))
+        F.when(variant_type.startswith("DECIMAL") | variant_type.isin("BIGINT", "DOUBLE"), "number")
+        .when(variant_type == "STRING", "text")
+        .when(variant_type.isNull() | (variant_type == "VOID"), "null")
         .otherwise("other")
     )

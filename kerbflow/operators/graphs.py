@@ -10,10 +10,10 @@ from collections import defaultdict
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.sources.storage import checkpoint
+from kerbflow.sources.storage import checkpoint, measured_checkpoint
 
 # Tiles are 2**bits cells wide. The last one holds every index up to _CELL_INDEX_LIMIT either side of zero.
 _TILE_BITS = (6, 10, 14, 17, 20)
@@ -102,9 +102,8 @@ def cheapest_paths(links: DataFrame, starts: DataFrame, districts: DataFrame, ma
 
     group = ["origin", "district"]
     while True:
-        progress = Observation()
-        costs = checkpoint(costs.observe(progress, F.count_if("offered").alias("offers")))
-        if not progress.get["offers"]:
+        costs, measured = measured_checkpoint(costs, offers=F.count_if("offered"))
+        if not measured["offers"]:
             return costs.select("origin", "node", "cost")
         active = costs.where("offered").select(*(F.col(name).alias(name) for name in group)).distinct()
         roads = links.join(active, "district")
@@ -126,7 +125,6 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
     for _ in range(iterations):
         passed = damping * F.sum(F.col("share") * (even_part + F.zeroifnull("inflow")))
         flows = shares.join(inflow, "node", "left").groupBy(F.col("target").alias("node")).agg(passed.alias("inflow"))
-        flowed = Observation()
-        inflow = checkpoint(flows.observe(flowed, F.sum("inflow").alias("total")))
-        even_part = (1 - (flowed.get["total"] or 0)) / count
+        inflow, measured = measured_checkpoint(flows, total=F.zeroifnull(F.sum("inflow")))
+        even_part = (1 - measured["total"]) / count
     return nodes.join(inflow, "node", "left").withColumn("score", even_part + F.zeroifnull("inflow")).drop("inflow")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 _BLOCKS_PER_LOG_UNIT = 64
 
 
-def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **extras: Column) -> DataFrame:
+def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **extras: Column) -> DataFrame:
     """Per key, the whole row that is greatest by ``order``; ``extras`` are further aggregates of the group.
 
     An extra replaces the winner's column of the same name.

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.clock import parse_instant, utc_text
 from kerbflow.functions.numbers import finite, two_decimals
-from kerbflow.functions.parsing import evaluated_once, json_object
+from kerbflow.functions.parsing import json_object
+from kerbflow.operators.columns import with_computed
 from kerbflow.operators.ranking import latest_rows
 from kerbflow.schemas import MEAN_COLUMNS, METRICS
 
@@ -85,7 +86,7 @@ def decode_results(messages: DataFrame) -> DataFrame:
         json_object(odd_payload, f"STRUCT<vehicle_count {kind}>")["vehicle_count"] for kind in ("STRING", "DOUBLE")
     )
     return (
-        messages.withColumn("_sent", evaluated_once(json_object(F.col("payload"), f"STRUCT<{RESULT_SCHEMA}>")))
+        with_computed(messages, {"_sent": json_object(F.col("payload"), f"STRUCT<{RESULT_SCHEMA}>")})
         .where(sent["processor"].isNotNull() & sent["location"].isNotNull())
         .select(
             *(name for name in messages.columns if name != "payload"),

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbflow.sources.storage import literal_table
+
 ROWS_PER_TASK = 2_000_000
 _PROBE_FRACTION = 0.01
 _MOST_HOT_KEYS = 100_000
@@ -39,4 +41,4 @@ def _hot_keys(rows: DataFrame, keys: list[str], rows_per_task: int) -> DataFrame
     salts = F.ceil(F.count("*") / (_PROBE_FRACTION * rows_per_task)).cast("int")
     needs = rows.select(keys).sample(_PROBE_FRACTION, seed=0).groupBy(keys).agg(salts.alias("_salts"))
     hottest = needs.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(_MOST_HOT_KEYS).collect()
-    return rows.sparkSession.createDataFrame(hottest, needs.schema) if hottest else None
+    return literal_table(rows.sparkSession, hottest, needs.schema) if hottest else None

@@ -7,27 +7,31 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.functions.geo import EARTH_RADIUS_M, chord_length, earth_centred, haversine_distance, on_globe
+from kerbflow.functions.geo import EARTH_RADIUS_M, haversine_distance, on_globe
 from kerbflow.functions.numbers import is_finite
-from kerbflow.functions.parsing import evaluated_once
+from kerbflow.operators.columns import filter_barrier, with_computed
 from kerbflow.operators.skew import spread_join
 from kerbflow.schemas import COORDINATES
+from kerbflow.sources.storage import measured_checkpoint
 
 BROADCAST_LIMIT_BYTES = 128 * 2**20
 
-_AXES = ("x", "y", "z")
-_FINEST_EDGE_M = 200.0
+_FINEST_EDGE_M = 200
 _EDGE_GROWTH = 16
 _MOST_EDGES_PER_RADIUS = 8
-# Far more than the rounding error of either distance formula.
-_MARGIN_M = 0.001
+# Covers the rounding error of a distance, so that the edge of a zone is inside it and a tie is a tie.
+_ROUNDING_M = 1e-8
 _INDEX_ROW_BYTES = 112
 
+# A zone's radius as a straight line through the earth. Comparing such lines equals comparing
+# great-circle distances, and takes three multiplications instead of five trigonometric functions.
+_REACH = f"(2 * {EARTH_RADIUS_M}D * sin(least(radius_m / (2 * {EARTH_RADIUS_M}D), pi() / 2)) + {_ROUNDING_M}D)"
+
 
 def radius_filter(points: DataFrame, name: str, lat: float, lon: float, radius_m: float) -> DataFrame:
     """Points at most ``radius_m`` from one centre, with ``location`` and ``distance`` added."""
     latitude = F.col("latitude")
-    band = math.degrees((radius_m + _MARGIN_M) / EARTH_RADIUS_M)
+    band = math.degrees((radius_m + _ROUNDING_M) / EARTH_RADIUS_M)
     true_lat = math.degrees(math.atan2(math.sin(math.radians(lat)), abs(math.cos(math.radians(lat)))))
     # This test reaches the scan. Latitudes beyond a pole wrap around the globe and may still match.
     near = latitude.between(true_lat - band, true_lat + band) | (latitude < -90.0) | (latitude > 90.0)
@@ -46,9 +50,10 @@ def zones_on_globe(zones: DataFrame) -> DataFrame:
     return zones.where(on_globe(F.col("lat"), F.col("lon")))
 
 
-def inside_zone(latitude: Column, longitude: Column) -> Column:
-    """On a row of :meth:`ZoneIndex.matches`: whether some other point lies in that row's zone."""
-    return haversine_distance(latitude, longitude, F.col("lat"), F.col("lon")) <= F.col("radius_m")
+def inside_zone(point: str) -> Column:
+    """On a row of :meth:`ZoneIndex.matches`: whether the point in that struct column lies in the row's zone."""
+    gap = _squared_gap(_position(f"{point}.latitude", f"{point}.longitude"), _position("lat", "lon"))
+    return F.expr(f"{gap} <= pow({_REACH}, 2)")
 
 
 class ZoneIndex:
@@ -59,36 +64,28 @@ class ZoneIndex:
     they do in the haversine formula. Large zones use coarser cubes, so no zone has more than a
     few hundred entries; a point looks up one cube for each size in use, usually one.
 
-    The index is measured when it is built. It is broadcast only below ``broadcast_limit_bytes``;
-    a larger one is joined by a shuffle that spreads the busiest cubes.
+    The index is built once and measured. It is broadcast only up to ``broadcast_limit_bytes``; a
+    larger one is joined by a shuffle that spreads the busiest cubes.
     """
 
     def __init__(self, zones: DataFrame, broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES):
         self.catalogue = zones
-        circles = _circles(zones)
-        cubes = math.prod(F.size(f"_span_{axis}").cast("bigint") for axis in _AXES)
-        size, levels = circles.agg(
-            F.sum(cubes * (F.octet_length("zone") + _INDEX_ROW_BYTES)), F.collect_set("_level")
-        ).first()
-        self.is_broadcast = (size or 0) <= broadcast_limit_bytes
-        self._levels = sorted(levels) or [0]
-        self._entries = _entries(circles, zones.columns)
+        self._entries, measured = measured_checkpoint(
+            _entries(zones),
+            size=F.zeroifnull(F.sum(F.octet_length("zone") + _INDEX_ROW_BYTES)),
+            levels=F.collect_set("level"),
+        )
+        self.is_broadcast = measured["size"] <= broadcast_limit_bytes
+        self._cubes = [_cube_of_point(level) for level in sorted(measured["levels"]) or [0]]
 
     def matches(self, points: DataFrame) -> DataFrame:
         """One row per point and zone that holds it, edge included, with the zone's columns and ``distance``."""
-        probes = self._with_position(points)
-        cubes = [_cube_of_point(level) for level in self._levels]
-        probes = probes.withColumn("_cube", cubes[0] if len(cubes) == 1 else F.explode(F.array(*cubes)))
         if self.is_broadcast:
-            candidates = probes.join(F.broadcast(self._entries), "_cube")
+            candidates = self._probes(points).join(F.broadcast(self._entries), "_cube")
         else:
-            candidates = spread_join(probes, self._entries.hint("merge"), ["_cube"])
-        circle = F.col("_circle")
-        return candidates.where(_holds(circle)).select(
-            *points.columns,
-            *(circle[name].alias(name) for name in self.catalogue.columns),
-            _distance(circle).alias("distance"),
-        )
+            candidates = spread_join(self._probes(points), self._entries.hint("merge"), ["_cube"])
+        distance = haversine_distance(*map(F.col, (*COORDINATES, "lat", "lon")))
+        return candidates.where(_holds()).select(*points.columns, *self.catalogue.columns, distance.alias("distance"))
 
     def nearest(self, points: DataFrame) -> DataFrame:
         """Every point once, with ``zone``: the nearest that holds it (ties to the least name), or null."""
@@ -97,77 +94,74 @@ class ZoneIndex:
             labels = positions.groupBy(*COORDINATES).agg(F.min(F.struct("distance", "zone"))["zone"].alias("zone"))
             return spread_join(points, labels.hint("merge"), COORDINATES, "left").select(*points.columns, "zone")
 
-        # The measured size bounds these lists too, and with them the points need no shuffle.
-        lists = F.broadcast(self._entries.groupBy("_cube").agg(F.collect_list("_circle").alias("_circles")))
-        best_in_cube = F.array_min(
-            F.transform(F.filter("_circles", _holds), lambda c: F.struct(_distance(c).alias("distance"), c["zone"].alias("zone")))
-        )
-        probes = self._with_position(points).withColumn("_best", F.lit(None))
-        for level in self._levels:
-            probes = probes.withColumn("_cube", _cube_of_point(level)).join(lists, "_cube", "left")
-            probes = probes.withColumn("_best", F.least("_best", best_in_cube)).drop("_circles")
-        return probes.select(*points.columns, evaluated_once(F.col("_best.zone")).alias("zone"))
-
-    @staticmethod
-    def _with_position(points: DataFrame) -> DataFrame:
-        position = earth_centred(F.col("latitude"), F.col("longitude"))
-        return points.withColumns({f"_{axis}": value for axis, value in zip(_AXES, position)})
-
-
-def _circles(zones: DataFrame) -> DataFrame:
-    """Zones that can hold a point, with their cube size and the span of cubes along each axis."""
-    radius, reach, edge = F.col("radius_m"), F.col("chord") + _MARGIN_M, F.col("_edge")
-    too_fine_by = reach / (_FINEST_EDGE_M * _MOST_EDGES_PER_RADIUS)
-    return (
-        zones.where(is_finite(F.col("lat")) & is_finite(F.col("lon")) & is_finite(radius) & (radius >= 0))
-        .withColumns(dict(zip(_AXES, earth_centred(F.col("lat"), F.col("lon"))), chord=chord_length(radius)))
-        .withColumn("_level", F.greatest(F.lit(0), F.ceil(F.log(float(_EDGE_GROWTH), too_fine_by))))
-        .withColumn("_edge", _FINEST_EDGE_M * F.pow(_EDGE_GROWTH, "_level"))
-        .withColumns(
-            {
-                f"_span_{axis}": F.sequence(F.floor((F.col(axis) - reach) / edge), F.floor((F.col(axis) + reach) / edge))
-                for axis in _AXES
-            }
-        )
+        # Without a shuffle: of a point's matches, or its one row without any, keep what no rival beats.
+        entries = F.broadcast(self._entries.withColumnRenamed("_cube", "cube"))
+        rivals = F.broadcast(entries.toDF(*(f"rival_{name}" for name in entries.columns)))
+        lead = f"sqrt({_gap_to_centre()}) - sqrt({_gap_to_centre('rival_')})"
+        beaten = f"{_holds('rival_')} AND (zone IS NULL OR {lead} > if(rival_zone < zone, -1, 1) * {_ROUNDING_M}D)"
+        labelled = self._probes(points).join(entries, F.expr(f"_cube = cube AND {_holds()}"), "left")
+        labelled = labelled.where("zone IS NOT NULL OR _probe = 0")
+        for cube in self._cubes:
+            labelled = labelled.join(rivals, F.expr(f"{cube} = rival_cube AND {beaten}"), "anti")
+            # Each barrier starts a new generated method; the JVM does not compile very long ones.
+            labelled = filter_barrier(labelled, ["zone"])
+        return labelled.select(*points.columns, "zone")
+
+    def _probes(self, points: DataFrame) -> DataFrame:
+        """Every point once per cube size, numbered by ``_probe``, with its position and its ``_cube``."""
+        placed = with_computed(points, dict(zip(_per_axis("_#"), map(F.expr, _position(*COORDINATES)))))
+        return placed.selectExpr("*", f"posexplode(array({', '.join(self._cubes)})) AS (_probe, _cube)")
+
+
+def _entries(zones: DataFrame) -> DataFrame:
+    """A zone's row, with its centre as ``x, y, z``, for each cube within its reach and at the earth's surface."""
+    cubes = zones.where(is_finite(F.expr("lat + lon + radius_m")) & F.expr("radius_m >= 0")).selectExpr(
+        "*",
+        *(f"{value} AS {axis}" for axis, value in zip("xyz", _position("lat", "lon"))),
+        f"{_REACH} AS reach",
+        f"greatest(0, ceil(log({_EDGE_GROWTH}, reach / {_FINEST_EDGE_M * _MOST_EDGES_PER_RADIUS}))) AS level",
+        f"{_FINEST_EDGE_M} * pow({_EDGE_GROWTH}, level) AS edge",
+    )
+    for span in _per_axis("explode(sequence(floor((# - reach) / edge), floor((# + reach) / edge))) AS cube_#"):
+        cubes = cubes.selectExpr("*", span)
+    closest_to_centre = _per_axis("least(greatest(#, cube_# * edge), (cube_# + 1) * edge)")
+    in_reach = f"{_squared_gap(closest_to_centre, _per_axis('#'))} <= pow(reach, 2)"
+    # The middle of a cube is less than 0.87 edges from its corners.
+    altitude = f"sqrt({_squared_gap(_per_axis('(cube_# + 0.5D) * edge'), _per_axis('0'))}) - {EARTH_RADIUS_M}D"
+    return cubes.where(f"{in_reach} AND abs({altitude}) <= 0.87D * edge").selectExpr(
+        f"{_cube_key('level', 'cube_#')} AS _cube", *zones.columns, "x", "y", "z", "reach", "level"
     )
 
 
-def _entries(circles: DataFrame, columns: list[str]) -> DataFrame:
-    """``_cube, _circle`` for the cubes that are within a circle's reach and at the earth's surface."""
-    for axis in _AXES:
-        circles = circles.withColumn(f"_index_{axis}", F.explode(f"_span_{axis}"))
-    edge = F.col("_edge")
-    indexes = [F.col(f"_index_{axis}") for axis in _AXES]
-    middle = [(index + 0.5) * edge for index in indexes]
-    gaps = [F.greatest(F.abs(F.col(axis) - mid) - edge / 2, F.lit(0.0)) for axis, mid in zip(_AXES, middle)]
-    in_reach = _length(gaps) <= F.col("chord") + _MARGIN_M
-    at_surface = F.abs(_length(middle) - EARTH_RADIUS_M) <= edge * (math.sqrt(3) / 2) + _MARGIN_M
-    return circles.where(in_reach & at_surface).select(
-        _cube_key(F.col("_level"), indexes).alias("_cube"),
-        F.struct(*columns, *_AXES, "chord").alias("_circle"),
-    )
+def _position(lat: str, lon: str) -> list[str]:
+    """SQL for Cartesian coordinates in metres, with the origin at the centre of the earth."""
+    return [
+        f"{EARTH_RADIUS_M}D * cos(radians({lat})) * cos(radians({lon}))",
+        f"{EARTH_RADIUS_M}D * cos(radians({lat})) * sin(radians({lon}))",
+        f"{EARTH_RADIUS_M}D * sin(radians({lat}))",
+    ]
+
+
+def _cube_of_point(level: int) -> str:
+    return _cube_key(f"{level}L", f"floor(_# / {_FINEST_EDGE_M * _EDGE_GROWTH**level})")
 
 
-def _cube_of_point(level: int) -> Column:
-    edge = _FINEST_EDGE_M * _EDGE_GROWTH**level
-    return _cube_key(F.lit(level), [F.floor(F.col(f"_{axis}") / edge) for axis in _AXES])
+def _cube_key(level: str, index: str) -> str:
+    """SQL that packs a level and three indexes into a BIGINT; the earth is under 2**16 cubes across."""
+    return reduce(lambda key, part: f"({key} * {2**17} + {part})", _per_axis(index), level)
 
 
-def _cube_key(level: Column, indexes: list[Column]) -> Column:
-    """The level and three indexes packed into a BIGINT; the earth is under 2**16 cubes across."""
-    return reduce(lambda key, index: key * 2**17 + index, indexes, level)
+def _holds(prefix: str = "") -> str:
+    return f"{_gap_to_centre(prefix)} <= pow({prefix}reach, 2)"
 
 
-def _holds(circle: Column) -> Column:
-    """The cheap straight-line distance decides, except within the margin around the edge."""
-    beyond_edge = _length([F.col(f"_{axis}") - circle[axis] for axis in _AXES]) - circle["chord"]
-    return F.when(F.abs(beyond_edge) > _MARGIN_M, beyond_edge < 0).otherwise(_distance(circle) <= circle["radius_m"])
+def _gap_to_centre(prefix: str = "") -> str:
+    return _squared_gap(_per_axis("_#"), _per_axis(f"{prefix}#"))
 
 
-def _distance(circle: Column) -> Column:
-    return haversine_distance(F.col("latitude"), F.col("longitude"), circle["lat"], circle["lon"])
+def _squared_gap(one: list[str], other: list[str]) -> str:
+    return " + ".join(f"pow({a} - {b}, 2)" for a, b in zip(one, other))
 
 
-def _length(vector: list[Column]) -> Column:
-    x, y, z = (F.pow(part, 2) for part in vector)
-    return F.sqrt(x + y + z)
+def _per_axis(template: str) -> list[str]:
+    return [template.replace("#", axis) for axis in "xyz"]

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbflow.functions.numbers import finite, parse_number
-from kerbflow.functions.parsing import evaluated_once, json_object
+from kerbflow.functions.parsing import json_object
+from kerbflow.operators.columns import with_computed
 from kerbflow.schemas import COORDINATES, TELEMETRY_FIELDS, TEXT_FIELDS, telemetry_schema
 
 
@@ -26,7 +27,7 @@ def decode_telemetry(messages: DataFrame, fields: Sequence[str] = TELEMETRY_FIEL
     sent = F.col("_sent")
     parsed = json_object(F.col("payload"), f"STRUCT<{telemetry_schema(fields)}>")
     return (
-        messages.withColumn("_sent", evaluated_once(parsed))
+        with_computed(messages, {"_sent": parsed})
         .withColumns({name: sent[name] if name in TEXT_FIELDS else finite(sent[name]) for name in fields})
         .drop("_sent")
     )
@@ -39,19 +40,11 @@ def validate_telemetry(messages: DataFrame) -> DataFrame:
     Messages that decode completely are valid as they are; only the few others are parsed again.
     """
     complete = reduce(and_, (F.col(name).isNotNull() for name in TELEMETRY_FIELDS))
-    second_look = json_object(F.when(~F.col("_complete"), F.col("payload")), "MAP<STRING, STRING>")
-    texts = F.col("_texts")
-    numeric = [name for name in TELEMETRY_FIELDS if name not in TEXT_FIELDS]
-    malformed = F.when(texts.isNull(), _fault(F.lit("malformed"), None))
-    first_fault = F.coalesce(malformed, *(_field_fault(texts, name) for name in TELEMETRY_FIELDS))
-    return (
-        decode_telemetry(messages)
-        .withColumn("_complete", complete)
-        .withColumn("_texts", evaluated_once(second_look))
-        .withColumns({name: F.coalesce(name, parse_number(texts[name])) for name in numeric})
-        .withColumn("fault", evaluated_once(F.when(~F.col("_complete"), first_fault)))
-        .drop("_complete", "_texts")
-    )
+    second_look = F.transform(F.array(json_object(F.col("payload"), "MAP<STRING, STRING>")), _inspect)[0]
+    checked = with_computed(decode_telemetry(messages), {"_inspected": F.when(~complete, second_look)})
+    numbers = F.col("_inspected.numbers")
+    unquoted = {name: F.coalesce(name, numbers[i]) for i, name in enumerate(TELEMETRY_FIELDS) if name not in TEXT_FIELDS}
+    return checked.withColumns({**unquoted, "fault": F.col("_inspected.fault")}).drop("_inspected")
 
 
 def decode_telemetry_strict(messages: DataFrame, fail: bool = True) -> DataFrame:
@@ -81,13 +74,20 @@ def decode_readings(messages: DataFrame, *fields: str) -> DataFrame:
     return placed_readings(decode_telemetry(messages, ("timestamp", *COORDINATES, *fields))).drop("payload")
 
 
-def _field_fault(texts: Column, name: str) -> Column:
-    missing = ~F.map_contains_key(texts, name)
-    if name in TEXT_FIELDS:
-        return F.when(missing, _fault(F.lit("missing"), name))
-    reason = F.when(missing, "missing").when(texts[name].isNull(), "null_value").otherwise("not_numeric")
-    return F.when(F.col(name).isNull(), _fault(reason, name))
+def _inspect(texts: Column) -> Column:
+    """From a message as a map of texts: its first ``fault``, and the ``numbers`` that its fields spell."""
 
+    def check(name: Column) -> Column:
+        reason = (
+            F.when(texts.isNull(), "malformed")
+            .when(~F.map_contains_key(texts, name), "missing")
+            .when(name.isin(*TEXT_FIELDS), None)
+            .when(texts[name].isNull(), "null_value")
+            .when(parse_number(texts[name]).isNull(), "not_numeric")
+        )
+        return F.struct(reason.alias("reason"), F.when(texts.isNotNull(), name).alias("field_name"))
 
-def _fault(reason: Column, field_name: str | None) -> Column:
-    return F.struct(reason.alias("reason"), F.lit(field_name).cast("string").alias("field_name"))
+    names = F.lit(list(TELEMETRY_FIELDS))
+    faults = F.filter(F.transform(names, check), lambda outcome: outcome["reason"].isNotNull())
+    numbers = F.transform(names, lambda name: parse_number(texts[name]))
+    return F.struct(F.get(faults, 0).alias("fault"), numbers.alias("numbers"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.functions.numbers import parse_number
-from kerbflow.functions.parsing import evaluated_once
+from kerbflow.operators.columns import with_computed
 from kerbflow.operators.ranking import latest_rows
 from kerbflow.operators.sequences import number_rows
 from kerbflow.schemas import TEXT_FIELDS
@@ -33,6 +33,10 @@ class TraceKind:
     name: str
     fields: Mapping[str, str]
 
+    @property
+    def place(self) -> str:
+        return f"{self.name}_place"
+
     def values(self) -> dict[str, Column]:
         """Telemetry fields from the attribute texts in the column ``name``; null where unusable."""
         texts = {field: F.col(self.name)[attribute] for attribute, field in self.fields.items()}
@@ -61,7 +65,7 @@ def parse_timesteps(steps: DataFrame, kind: TraceKind) -> DataFrame:
     )
     alone = (F.size("_document.timestep") == 1) & F.col("_document._VALUE").isNull()
     timestep = F.get("_document.timestep", 0)
-    return steps.withColumn("_document", evaluated_once(document)).select(
+    return with_computed(steps, {"_document": document}).select(
         "run_id",
         "block",
         "step_id",
@@ -77,8 +81,8 @@ def readable_timesteps(steps: DataFrame, kind: TraceKind) -> DataFrame:
 def unnest_vehicles(timesteps: DataFrame, kind: TraceKind) -> DataFrame:
     """One row per vehicle element with an id.
 
-    ``place`` orders the elements of a run as in its trace, and a struct named after the trace
-    holds the attribute texts.
+    A struct named after the trace holds the attribute texts, and ``<trace>_place`` orders the
+    elements of a run as in that trace.
     """
     carried = [name for name in timesteps.columns if name not in ("block", "step_id", "vehicles")]
     element = F.col("element")
@@ -88,40 +92,47 @@ def unnest_vehicles(timesteps: DataFrame, kind: TraceKind) -> DataFrame:
         .select(
             *carried,
             element["@id"].alias("vehicle_id"),
-            F.struct("block", "step_id", "element_no").alias("place"),
+            F.struct("block", "step_id", "element_no").alias(kind.place),
             F.struct(*(element[f"@{name}"].alias(name) for name in kind.fields)).alias(kind.name),
         )
     )
 
 
-def dedupe_vehicles(elements: DataFrame, kind: TraceKind, keys: Sequence[str] = READING_KEYS) -> DataFrame:
-    """One row per key: the last element's attributes, at the ``<trace>_place`` of the first.
+def both_traces(positions: DataFrame, emissions: DataFrame) -> DataFrame:
+    """The vehicle elements of two frames of readable timesteps; the other trace's columns are null."""
+    elements = unnest_vehicles(positions, POSITIONS)
+    return elements.unionByName(unnest_vehicles(emissions, EMISSIONS), allowMissingColumns=True)
+
 
-    ``<trace>_elements`` counts the key's elements.
+def dedupe_vehicles(elements: DataFrame, keys: Sequence[str] = READING_KEYS) -> DataFrame:
+    """One row per key, with the last element of each trace that ``elements`` has columns for.
+
+    ``<trace>_first_place`` is where the key first appears, and ``<trace>_elements`` how often it does.
     """
-    extras = {f"{kind.name}_place": F.min("place"), f"{kind.name}_elements": F.count("*")}
-    return latest_rows(elements, keys, ["place"], **extras).drop("place")
+    aggregates = [
+        aggregate
+        for kind in (POSITIONS, EMISSIONS)
+        if kind.name in elements.columns
+        for aggregate in (
+            F.max_by(kind.name, kind.place).alias(kind.name),
+            F.max(kind.place).alias(kind.place),
+            F.min(kind.place).alias(f"{kind.name}_first_place"),
+            F.count(kind.place).alias(f"{kind.name}_elements"),
+        )
+    ]
+    return elements.groupBy(*keys).agg(*aggregates)
 
 
-def join_traces(
-    positions: DataFrame, emissions: DataFrame, keys: Sequence[str] = READING_KEYS, how: str = "inner"
-) -> DataFrame:
-    """Pair the vehicles of two frames of readable timesteps. The join reuses the shuffle that dedupes each side."""
-    left, right = (
-        dedupe_vehicles(unnest_vehicles(timesteps, kind), kind, keys)
-        for timesteps, kind in ((positions, POSITIONS), (emissions, EMISSIONS))
-    )
-    # Compressed XML looks far smaller than it is, which could tempt Spark into a broadcast.
-    return left.join(right.hint("merge"), list(keys), how)
+def join_traces(positions: DataFrame, emissions: DataFrame, keys: Sequence[str] = READING_KEYS) -> DataFrame:
+    """The vehicles that are in both traces. One aggregation dedupes and pairs them, in a single shuffle."""
+    return dedupe_vehicles(both_traces(positions, emissions), keys).dropna(subset=[POSITIONS.name, EMISSIONS.name])
 
 
 def with_reading(pairs: DataFrame) -> DataFrame:
     """Add the ten measured telemetry fields to joined vehicles, and ``complete``: whether all are usable."""
     values = POSITIONS.values() | EMISSIONS.values()
-    reading = F.struct(*(value.alias(name) for name, value in values.items()))
     complete = reduce(and_, (F.col(name).isNotNull() for name in values))
-    typed = pairs.withColumn("_reading", evaluated_once(reading)).select(*pairs.columns, "_reading.*")
-    return typed.withColumn("complete", complete)
+    return with_computed(pairs, values).withColumn("complete", complete)
 
 
 def attribute_faults(vehicles: DataFrame) -> DataFrame:
@@ -170,9 +181,9 @@ def first_readings(readings: DataFrame, limit: int) -> DataFrame:
     """The first ``limit`` readings of each run in the order of its position trace, with ``reading_no``."""
     check_limit(limit)
     if limit <= _SMALL_LIMIT:
-        in_order = Window.partitionBy("run_id").orderBy("position_place")
+        in_order = Window.partitionBy("run_id").orderBy("position_first_place")
         numbered = readings.withColumn("reading_no", F.row_number().over(in_order))
     else:
-        blocked = checkpoint(readings.withColumn("block", F.col("position_place.block")))
-        numbered = number_rows(blocked, ["run_id"], ["position_place"], "reading_no")
+        blocked = checkpoint(readings.withColumn("block", F.col("position_first_place.block")))
+        numbered = number_rows(blocked, ["run_id"], ["position_first_place"], "reading_no")
     return numbered.where(F.col("reading_no") <= limit).select(*readings.columns, F.col("reading_no").cast("bigint"))

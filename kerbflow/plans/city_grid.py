@@ -21,8 +21,8 @@ from kerbflow.operators.graphs import connected_cells
 from kerbflow.operators.readings import usable, within_range
 from kerbflow.operators.spatial import ZoneIndex
 from kerbflow.schemas import COORDINATES
-from kerbflow.sources.storage import checkpoint, write_table
-from kerbflow.sources.tables import LANDMARK_RADIUS_M, literal_table, read_readings, zones_around
+from kerbflow.sources.storage import checkpoint, literal_table, write_table
+from kerbflow.sources.tables import LANDMARK_RADIUS_M, read_readings, zones_around
 
 _CELL = ["cell_x", "cell_y"]
 # Watch circles are placed by counts in patches of a quarter cell's width.

@@ -17,7 +17,8 @@ from kerbflow.operators.readings import usable, within_range
 from kerbflow.operators.spatial import ZoneIndex, zones_on_globe
 from kerbflow.plans.zones import readings_in_zones
 from kerbflow.schemas import COORDINATES
-from kerbflow.sources.tables import literal_table, read_geofences, read_readings
+from kerbflow.sources.storage import literal_table
+from kerbflow.sources.tables import read_geofences, read_readings
 
 
 def readings_in_geofences(readings: DataFrame, geofences: DataFrame, *required: str) -> DataFrame:

@@ -4,9 +4,11 @@ from kerbflow.plans.shared_sql import CLEAN, FIGURES, distance, in_range, window
 
 CIRCLES = f"circles AS (FROM geofences WHERE {in_range('lat', 'lon')} AND isfinite(radius_m) AND radius_m >= 0)"
 
+# A degree of latitude is over 111 km, so the band loses no match; it only saves time.
 FENCED = f"""{CLEAN}, {CIRCLES},
 fenced AS (
-    SELECT *, {distance()} AS distance FROM (FROM clean WHERE {in_range()}) JOIN circles ON {distance()} <= radius_m)"""
+    SELECT *, {distance()} AS distance FROM (FROM clean WHERE {in_range()})
+    JOIN circles ON latitude BETWEEN lat - radius_m / 111000 AND lat + radius_m / 111000 WHERE distance <= radius_m)"""
 
 GEOFENCE_ANALYTICS = f"""
 WITH {FENCED}

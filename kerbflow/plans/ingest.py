@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.operators import traces
 from kerbflow.operators.readings import usable
-from kerbflow.operators.telemetry import decode_telemetry, encode_telemetry
+from kerbflow.operators.telemetry import encode_telemetry
 from kerbflow.operators.traces import EMISSIONS, POSITIONS, READING_KEYS
 from kerbflow.schemas import TELEMETRY_FIELDS
 from kerbflow.sources.storage import scratch_folder, write_table
@@ -82,7 +82,10 @@ def ingest_steps(
         keys, mismatches = (*keys, "ordinal"), traces.mismatched_timesteps(positions, emissions)
 
     # Stored, so that validating and publishing do not each parse and join the XML.
-    vehicles = write_table(traces.with_reading(traces.join_traces(positions, emissions, keys)))
+    texts = [F.when(~F.col("complete"), F.col(kind.name)).alias(kind.name) for kind in (POSITIONS, EMISSIONS)]
+    order = [] if options.limit is None else ["position_first_place"]
+    joined = traces.with_reading(traces.join_traces(positions, emissions, keys))
+    vehicles = write_table(joined.select(*keys, *TELEMETRY_FIELDS[2:], "complete", *texts, *order))
     rejects = traces.attribute_faults(vehicles)
     if quarantine:
         rejects = write_table(rejects, f"{quarantine}/rejects")
@@ -98,24 +101,21 @@ def ingest_steps(
         readings = traces.first_readings(readings, options.limit)
     numbering = [name for name in ("ordinal", "reading_no") if name in readings.columns]
     readings = readings.select("run_id", *numbering, *TELEMETRY_FIELDS)
-    return IngestReport(publish_readings(readings, topic), readings, rejects, mismatches)
+    published = publish_telemetry(readings.select("run_id", encode_telemetry()), topic)
+    return IngestReport(published, readings, rejects, mismatches)
 
 
-def publish_readings(readings: DataFrame, topic: Topic) -> int:
-    """Publish rows that have the telemetry fields, and return the number of messages."""
-    published = topic.publish(readings.withColumn("payload", encode_telemetry()))
+def publish_telemetry(messages: DataFrame, topic: Topic) -> int:
+    """Publish messages, and log and return their number."""
+    published = topic.publish(messages)
     logger.info("published %d messages to %s", published, topic)
     return published
 
 
-def published_readings(spark: SparkSession, topic: Topic) -> DataFrame:
-    """What a telemetry topic holds, decoded, with the run of each reading."""
-    return decode_telemetry(topic.read(spark)).select("run_id", *TELEMETRY_FIELDS)
-
-
-def replayable(readings: DataFrame) -> DataFrame:
-    """Stored readings with the telemetry fields, exact copies once."""
-    return usable(readings).distinct().withColumnRenamed("sim_time", "timestamp")
+def replay_messages(readings: DataFrame) -> DataFrame:
+    """``reading_id, payload`` for stored readings, exact copies once. Each task has them in order of arrival."""
+    once = usable(readings).dropDuplicates(["reading_id"]).sortWithinPartitions("reading_id")
+    return once.withColumnRenamed("sim_time", "timestamp").select("reading_id", encode_telemetry())
 
 
 def ingest_first_readings(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
@@ -133,6 +133,6 @@ def ingest_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def telemetry_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored readings again, to backfill a topic or feed a new job."""
-    readings = write_table(replayable(read_readings(spark, data_dir)))
-    publish_readings(readings, FolderTopic(scratch_folder(spark, "telemetry")))
-    return readings.select("reading_id", encode_telemetry())
+    messages = write_table(replay_messages(read_readings(spark, data_dir)))
+    publish_telemetry(messages, FolderTopic(scratch_folder(spark, "telemetry")))
+    return messages

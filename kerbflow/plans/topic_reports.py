@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.clock import floor_to
 from kerbflow.functions.numbers import finite
-from kerbflow.functions.parsing import evaluated_once, json_kind, json_object
+from kerbflow.functions.parsing import json_kind, json_object
+from kerbflow.operators.columns import with_computed
 from kerbflow.operators.figures import WATERMARK_DELAY_S
 from kerbflow.operators.sequences import max_before
 from kerbflow.operators.telemetry import decode_readings, decode_telemetry, decode_telemetry_strict, invalid_messages
 from kerbflow.schemas import TELEMETRY_FIELDS
 from kerbflow.sources.storage import checkpoint, write_table
-from kerbflow.sources.tables import read_telemetry
+from kerbflow.sources.tables import read_table, read_telemetry
 
 CANDIDATE_DELAYS_S = (0, 10, 30, 60, 120, 300)
 
@@ -100,12 +101,12 @@ def arrival_rates(messages: DataFrame) -> DataFrame:
 
 def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Input rate, volume and balance of the telemetry topic, per partition and minute."""
-    return arrival_rates(read_telemetry(spark, data_dir))
+    return arrival_rates(read_table(spark, data_dir, "telemetry_messages"))
 
 
 def profile_fields(messages: DataFrame) -> DataFrame:
     """Per top-level JSON key, how often it holds each kind of value, and the range of its numbers."""
-    objects = messages.select(evaluated_once(json_object(F.col("payload"), "MAP<STRING, VARIANT>")).alias("object"))
+    objects = with_computed(messages, {"object": json_object(F.col("payload"), "MAP<STRING, VARIANT>")})
     keys, entries = F.map_keys("object"), F.map_entries("object")
     last_of_each = F.filter(F.reverse(entries), lambda entry, i: F.array_position(F.reverse(keys), entry["key"]) == i + 1)
     distinct = F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last_of_each)
@@ -113,11 +114,10 @@ def profile_fields(messages: DataFrame) -> DataFrame:
     fields = objects.where(F.col("object").isNotNull()).select(F.inline(F.array_append(distinct, F.lit(None))))
 
     kind, kinds = F.col("kind"), ("number", "text", "null", "other")
+    fields = with_computed(fields, {"kind": json_kind(F.schema_of_variant("value"))})
+    fields = with_computed(fields, {"number": F.when(kind == "number", F.col("value").cast("double"))})
     counts = checkpoint(
-        fields.withColumn("kind", json_kind(F.col("value")))
-        .withColumn("number", F.when(kind == "number", F.col("value").cast("double")))
-        .groupBy(F.col("key").alias("field_name"))
-        .agg(
+        fields.groupBy(F.col("key").alias("field_name")).agg(
             F.count("*").alias("present"),
             *(F.count_if(kind == name).alias(f"{name}_count") for name in kinds),
             F.min(finite(F.col("number"))).alias("min_value"),

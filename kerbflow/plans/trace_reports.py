@@ -8,7 +8,7 @@ from kerbflow.operators.figures import reading_count, vehicle_count
 from kerbflow.operators.spatial import ZoneIndex
 from kerbflow.operators.traces import EMISSIONS, POSITIONS, READING_KEYS, TraceKind
 from kerbflow.sources.storage import checkpoint, write_table
-from kerbflow.sources.tables import read_landmarks, read_table, read_traces
+from kerbflow.sources.tables import read_landmarks, read_texts, read_traces
 
 
 def timestep_sizes(steps: DataFrame, kind: TraceKind) -> DataFrame:
@@ -35,7 +35,7 @@ def trace_timesteps(spark: SparkSession, data_dir: str) -> DataFrame:
 def position_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every identified vehicle element of the position trace, with its attributes as text."""
     elements = traces.unnest_vehicles(_timesteps(spark, data_dir, POSITIONS), POSITIONS)
-    return elements.select("run_id", "place.step_id", "place.element_no", "timestamp", "vehicle_id", "position.*")
+    return elements.select("run_id", "position_place.step_id", "position_place.element_no", "timestamp", "vehicle_id", "position.*")
 
 
 def superseded_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,15 +76,15 @@ def reconcile(position_steps: DataFrame, emission_steps: DataFrame) -> DataFrame
     """Per run, how many vehicle elements were superseded, one-sided, rejected and published."""
     positions = traces.readable_timesteps(position_steps, POSITIONS)
     emissions = traces.readable_timesteps(emission_steps, EMISSIONS)
-    vehicles = traces.with_reading(traces.join_traces(positions, emissions, how="full"))
+    vehicles = traces.with_reading(traces.dedupe_vehicles(traces.both_traces(positions, emissions)))
     in_positions, in_emissions = F.col("position_elements"), F.col("emission_elements")
     tallies = vehicles.groupBy("run_id").agg(
         F.sum(in_positions).alias("position_elements"),
         F.sum(in_emissions).alias("emission_elements"),
-        F.sum(F.zeroifnull(in_positions - 1) + F.zeroifnull(in_emissions - 1)).alias("superseded"),
-        F.count_if(in_emissions.isNull()).alias("position_only"),
-        F.count_if(in_positions.isNull()).alias("emission_only"),
-        F.count_if(in_positions.isNotNull() & in_emissions.isNotNull() & ~F.col("complete")).alias("rejected"),
+        (F.sum(in_positions + in_emissions) - F.count("position") - F.count("emission")).alias("superseded"),
+        F.count_if(in_emissions == 0).alias("position_only"),
+        F.count_if(in_positions == 0).alias("emission_only"),
+        F.count_if((in_positions > 0) & (in_emissions > 0) & ~F.col("complete")).alias("rejected"),
         F.count_if("complete").alias("published"),
     )
     runs = position_steps.select("run_id").union(emission_steps.select("run_id")).distinct()
@@ -126,7 +126,7 @@ def run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _timesteps(spark: SparkSession, data_dir: str, kind: TraceKind) -> DataFrame:
-    return traces.readable_timesteps(read_table(spark, data_dir, f"{kind.name}_steps"), kind)
+    return traces.readable_timesteps(read_texts(spark, data_dir, f"{kind.name}_steps"), kind)
 
 
 def _both_timesteps(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -134,7 +134,7 @@ def _both_timesteps(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 
 
 def _winners(spark: SparkSession, data_dir: str, kind: TraceKind) -> DataFrame:
-    return traces.dedupe_vehicles(traces.unnest_vehicles(_timesteps(spark, data_dir, kind), kind), kind)
+    return traces.dedupe_vehicles(traces.unnest_vehicles(_timesteps(spark, data_dir, kind), kind))
 
 
 def _typed(vehicles: DataFrame, kind: TraceKind) -> DataFrame:

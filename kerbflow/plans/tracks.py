@@ -25,16 +25,19 @@ MAX_SPEED = 70.0
 
 def repeats(readings: DataFrame) -> DataFrame:
     """Vehicles and times with several rows: how many rows, arrivals and different versions each has."""
+    keys = ["vehicle_id", "sim_time"]
+    identified = usable(readings, *keys)
+    # Repeats are rare, so a plain count finds them before the costly distinct counts are taken.
+    repeated = identified.groupBy(keys).count().where(F.col("count") > 1)
     return (
-        usable(readings, "vehicle_id", "sim_time")
-        .groupBy("vehicle_id", "sim_time")
+        identified.join(repeated, keys, "left_semi")
+        .groupBy(keys)
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("reading_id").alias("id_count"),
             F.count_distinct(F.struct(*COORDINATES, "lane", *METRICS)).alias("version_count"),
             F.max("reading_id").alias("last_reading_id"),
         )
-        .where(F.col("row_count") > 1)
     )
 
 
@@ -104,7 +107,7 @@ def idling_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def visits(readings: DataFrame, zones: ZoneIndex, max_gap_s: float = MAX_GAP_S) -> DataFrame:
     """Runs of track points inside one zone. A point outside it or a silence ends a visit."""
     inside = zones.matches(with_previous(track_points(readings, *COORDINATES), COORDINATES, max_gap_s))
-    was_inside = inside_zone(F.col("previous.latitude"), F.col("previous.longitude"))
+    was_inside = inside_zone("previous")
     totals = {
         "sum_speed": (F.sum, F.col("speed")),
         "count_speed": (F.sum, F.col("speed").isNotNull().cast("int")),

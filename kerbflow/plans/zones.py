@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbflow.operators.columns import filter_barrier
 from kerbflow.operators.figures import (
     MINUTES,
     Windowing,
@@ -87,7 +88,7 @@ def figures_by_radius(readings: DataFrame, zones: DataFrame, radii_m: Sequence[i
     ring = F.coalesce(*(F.when(F.col("distance") <= radius, radius) for radius in sorted(radii_m)))
     widest = ZoneIndex(zones.withColumn("radius_m", F.lit(float(max(radii_m)))))
     figures = (
-        readings_in_zones(readings, widest)
+        filter_barrier(readings_in_zones(readings, widest), ["distance"])
         .groupBy("zone", "vehicle_id", ring.alias("ring"))
         .agg(*partial_sums())
         .withColumn("radius_m", radii)

@@ -2,10 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
@@ -37,6 +41,13 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def measured_checkpoint(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """A :func:`checkpoint`, and aggregates over all of its rows that are computed while it is written."""
+    observation = Observation()
+    stored = checkpoint(frame.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
+    return stored, observation.get
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame for the actions of one block. Blocks lost with an executor are recomputed."""
@@ -56,7 +67,14 @@ def write_table(frame: DataFrame, path: str | None = None) -> DataFrame:
 
 def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The Parquet table at ``path``; no rows if nothing has been written there yet."""
-    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema).limit(0)
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else literal_table(spark, [], schema)
+
+
+def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str | StructType) -> DataFrame:
+    """A few Python rows as a DataFrame. Passed through Arrow, they need no Python worker to be read."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -64,6 +82,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def usage(spark: SparkSession, location: str) -> tuple[int, int]:
+    """The number of files at a location, and their bytes."""
+    filesystem, path = _resolve(spark, location)
+    summary = filesystem.getContentSummary(path)
+    return summary.getFileCount(), summary.getLength()
+
+
 def ensure_folder(spark: SparkSession, location: str) -> None:
     filesystem, path = _resolve(spark, location)
     filesystem.mkdirs(path)

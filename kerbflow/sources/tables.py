@@ -1,26 +1,30 @@
 """The input tables. A data folder holds each as ``<name>.parquet``, one file or a folder of files."""
 
-from collections.abc import Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from kerbflow.schemas import TABLE_SCHEMAS
+from kerbflow.sources import storage
 
 LANDMARK_RADIUS_M = 200.0
 
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as a stream of its files."""
+def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of JSON or XML texts that are about to be parsed."""
+    return _on_all_cores(read_table(spark, data_dir, name), f"{data_dir}/{name}.parquet")
+
+
+def stream_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """:func:`read_texts` as a stream of the table's files."""
     # The file stream source refuses a path to a single file, but takes a pattern that matches one.
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    files = spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return _on_all_cores(files, f"{data_dir}/{name}.parquet")
 
 
 def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,16 +32,16 @@ def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "telemetry_messages")
+    return read_texts(spark, data_dir, "telemetry_messages")
 
 
 def stream_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stream_table(spark, data_dir, "telemetry_messages")
+    return stream_texts(spark, data_dir, "telemetry_messages")
 
 
 def read_traces(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The archived steps of the position and the emission trace."""
-    return read_table(spark, data_dir, "position_steps"), read_table(spark, data_dir, "emission_steps")
+    return read_texts(spark, data_dir, "position_steps"), read_texts(spark, data_dir, "emission_steps")
 
 
 def read_landmarks(spark: SparkSession, data_dir: str, radius_m: float = LANDMARK_RADIUS_M) -> DataFrame:
@@ -50,15 +54,29 @@ def read_geofences(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "geofences").withColumnRenamed("geofence", "zone")
 
 
+def read_catalogue(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """``landmarks`` or ``geofences`` from anywhere: a ``.csv`` file with a header line, or else Parquet."""
+    reader = spark.read.schema(TABLE_SCHEMAS[table])
+    if path.endswith(".csv"):
+        return reader.csv(path, header=True, enforceSchema=False, escape='"', mode="FAILFAST")
+    return reader.parquet(path)
+
+
 def zones_around(places: DataFrame, radius_m: float = LANDMARK_RADIUS_M) -> DataFrame:
     """Zones (``zone, lat, lon, radius_m``) of one radius around places (``landmark, lat, lon``)."""
+    return places.select(F.col("landmark").alias("zone"), "lat", "lon", F.lit(check_radius(radius_m)).alias("radius_m"))
+
+
+def check_radius(radius_m: float) -> float:
     if not 0 < radius_m < float("inf"):
         raise ValueError(f"the radius must be a positive number of metres, not {radius_m!r}")
-    return places.select(F.col("landmark").alias("zone"), "lat", "lon", F.lit(float(radius_m)).alias("radius_m"))
+    return float(radius_m)
 
 
-def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str | StructType) -> DataFrame:
-    """A few Python rows as a DataFrame. Passed through Arrow, they need no Python worker to be read."""
-    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+def _on_all_cores(texts: DataFrame, path: str) -> DataFrame:
+    """Spread a table that may have fewer row groups than there are cores; parsing costs far more than that shuffle."""
+    spark = texts.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    files, size = storage.usage(spark, path)
+    ids = [name for name, kind in texts.dtypes if kind == "bigint"]
+    return texts if max(files, size / _ROW_GROUP_BYTES) >= cores else texts.repartition(cores, *ids)

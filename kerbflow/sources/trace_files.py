@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 _OPENING = "<timestep"
 # What follows the opening in a timestep tag, unlike a file's prologue or a longer tag name.
-_REST_OF_TAG = r"^(\s*/?>|\s+[^\s<])"
+_REST_OF_TAG = r"^(\s*/?>|\s+([^\s<]|\z))"
 # The rest of the element, self-closing or not, without whatever comes after it.
 _REST_OF_ELEMENT = r"(?s)^([^<]*/>|.*</timestep\s*>)"
 

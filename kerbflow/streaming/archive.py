@@ -11,11 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from kerbflow.operators import traces
 from kerbflow.operators.ranking import latest_rows
 from kerbflow.operators.telemetry import decode_telemetry
-from kerbflow.operators.traces import EMISSIONS, POSITIONS, READING_KEYS, TraceKind
+from kerbflow.operators.traces import EMISSIONS, POSITIONS, READING_KEYS
 from kerbflow.schemas import ARRIVAL_ORDER, ARRIVAL_SCHEMA, MESSAGE_SCHEMA, TELEMETRY_FIELDS, telemetry_schema
 from kerbflow.sources.partitioned import PartitionedTable
 from kerbflow.sources.storage import cached
-from kerbflow.sources.tables import stream_table, stream_telemetry
+from kerbflow.sources.tables import stream_telemetry, stream_texts
 from kerbflow.streaming.runner import StreamRun, await_all, scratch_run
 
 # The stretch of simulation time in one partition. Keep it for a table's life.
@@ -33,9 +33,9 @@ def unusable_table(path: str) -> PartitionedTable:
 
 
 def start_archive(messages: DataFrame, path: str, run: StreamRun, period_s: int = PERIOD_S) -> StreamingQuery:
-    """Keep the last message to arrive per vehicle and time in :func:`archive_table`.
+    """Keep a table of the last message to arrive per vehicle and time.
 
-    Messages without a vehicle or a time go to :func:`unusable_table` unchanged.
+    That is :func:`archive_table`. Messages without a vehicle or a time go to :func:`unusable_table`.
     """
     identified = F.col("vehicle_id").isNotNull() & F.col("timestamp").isNotNull()
 
@@ -66,16 +66,12 @@ def start_trace_join(
     """Join two growing traces into a table, however far one lags. Read it with :func:`joined_readings`."""
     table = _trace_table(path)
 
-    def elements(steps: DataFrame, kind: TraceKind) -> DataFrame:
-        vehicles = traces.unnest_vehicles(traces.readable_timesteps(steps, kind), kind)
-        return vehicles.withColumnRenamed("place", f"{kind.name}_place")
+    def last_of_each_trace(elements: DataFrame) -> DataFrame:
+        keys = ["stretch", *READING_KEYS]
+        winners = traces.dedupe_vehicles(elements, keys)
+        return traces.with_reading(winners.select(*keys, *(name for kind in _KINDS for name in (kind.name, kind.place))))
 
-    def last_of_each_trace(vehicles: DataFrame) -> DataFrame:
-        texts = (F.max_by(kind.name, f"{kind.name}_place").alias(kind.name) for kind in _KINDS)
-        places = (F.max(f"{kind.name}_place").alias(f"{kind.name}_place") for kind in _KINDS)
-        return traces.with_reading(vehicles.groupBy("stretch", *READING_KEYS).agg(*texts, *places))
-
-    both = elements(position_steps, POSITIONS).unionByName(elements(emission_steps, EMISSIONS), allowMissingColumns=True)
+    both = traces.both_traces(*map(traces.readable_timesteps, (position_steps, emission_steps), _KINDS))
     changes = both.withColumn("stretch", F.concat_ws("_", "run_id", F.floor(F.col("timestamp") / period_s)))
     return run.for_each_batch(changes, lambda batch, batch_id: run.upsert(table, batch, last_of_each_trace, batch_id))
 
@@ -88,7 +84,7 @@ def joined_readings(spark: SparkSession, path: str) -> DataFrame:
 def trace_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both traces joined into a telemetry table while they are still being written."""
     output, run = scratch_run(spark)
-    positions, emissions = (stream_table(spark, data_dir, f"{kind.name}_steps") for kind in _KINDS)
+    positions, emissions = (stream_texts(spark, data_dir, f"{kind.name}_steps") for kind in _KINDS)
     await_all(start_trace_join(positions, emissions, output, run))
     return joined_readings(spark, output)
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbflow.functions.parsing import evaluated_once, json_object
+from kerbflow.functions.parsing import json_object
+from kerbflow.operators.columns import with_computed
 from kerbflow.sources.storage import cached, read_stored, write_table
 from kerbflow.sources.tables import stream_telemetry
 from kerbflow.streaming.runner import StreamRun, await_all, scratch_run
@@ -32,7 +33,7 @@ def start_busiest_lanes(messages: DataFrame, path: str, run: StreamRun, min_shar
         write_table(summary.where(F.col("lane").isNotNull() & (count >= min_share * total)), path)
 
     lane = json_object(F.col("payload"), "STRUCT<lane VARIANT>")["lane"]
-    named = messages.select(evaluated_once(lane).alias("lane")).where(F.schema_of_variant("lane") == "STRING")
+    named = with_computed(messages, {"lane": lane}).where(F.schema_of_variant("lane") == "STRING")
     return run.for_each_batch(named.select(F.col("lane").cast("string"), F.lit(1).alias("reading_count")), update)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbflow.session import default_settings
 from kerbflow.sources.partitioned import PartitionedTable
-from kerbflow.sources.storage import read_stored, scratch_folder, write_table
+from kerbflow.sources.storage import literal_table, scratch_folder, write_table
 from kerbflow.sources.topics import Topic
 
 # State lives on disk rather than on the heap, and sessions are merged before they are shuffled.
@@ -61,7 +61,9 @@ class StreamRun:
 
     def carried_into(self, spark: SparkSession, batch_id: int, schema: str) -> DataFrame:
         """Within a batch handler: the rows that the batch before passed to :meth:`carry_on`."""
-        return read_stored(spark, self._carried(batch_id - 1), schema)
+        if batch_id == 0:
+            return literal_table(spark, [], schema)
+        return spark.read.schema(schema).parquet(self._carried(batch_id - 1))
 
     def carry_on(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Within a batch handler: store rows for the next batch, and return them as stored."""

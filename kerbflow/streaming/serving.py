@@ -20,7 +20,7 @@ from kerbflow.plans.partials import WindowStore
 from kerbflow.schemas import ARRIVAL_ORDER, ARRIVAL_SCHEMA, METRICS, telemetry_schema
 from kerbflow.sources.partitioned import PartitionedTable
 from kerbflow.sources.storage import read_stored, write_table
-from kerbflow.sources.tables import read_landmarks, stream_table, stream_telemetry
+from kerbflow.sources.tables import read_landmarks, stream_telemetry, stream_texts
 from kerbflow.streaming.runner import StreamRun, await_all, scratch_run
 
 MARKER_SCHEMA = "location STRING, lat DOUBLE, lon DOUBLE, tooltip STRING, popup STRING"
@@ -36,7 +36,7 @@ def latest_result_table(path: str) -> PartitionedTable:
 
 
 def start_latest_results(messages: DataFrame, path: str, run: StreamRun, buckets: int = BUCKETS) -> StreamingQuery:
-    """Keep the last result to arrive per processor and place in :func:`latest_result_table`."""
+    """Keep a table of the last result to arrive per processor and place."""
     table = latest_result_table(path)
     return run.for_each_batch(
         _result_changes(messages, buckets), lambda batch, batch_id: run.upsert(table, batch, latest_results, batch_id)
@@ -46,7 +46,7 @@ def start_latest_results(messages: DataFrame, path: str, run: StreamRun, buckets
 def latest_results_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last result to arrive per processor and place, upserted from the result stream."""
     output, run = scratch_run(spark)
-    await_all(start_latest_results(stream_table(spark, data_dir, "result_messages"), output, run))
+    await_all(start_latest_results(stream_texts(spark, data_dir, "result_messages"), output, run))
     return latest_result_table(output).read(spark).select(*RESULT_KEYS, "msg_offset", "first_offset", *RESULT_VALUES)
 
 
@@ -70,7 +70,7 @@ def read_markers(spark: SparkSession, path: str) -> DataFrame:
 def zone_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """One map marker per landmark with each processor's latest result, kept from the result stream."""
     output, run = scratch_run(spark)
-    messages = stream_table(spark, data_dir, "result_messages")
+    messages = stream_texts(spark, data_dir, "result_messages")
     await_all(start_dashboard(messages, read_landmarks(spark, data_dir), output, run))
     return read_markers(spark, output)
 
@@ -83,7 +83,7 @@ def position_table(path: str) -> PartitionedTable:
 def start_positions(
     messages: DataFrame, zones: DataFrame, path: str, run: StreamRun, buckets: int = BUCKETS
 ) -> StreamingQuery:
-    """Keep every vehicle's newest position, and the nearest zone that holds it, in :func:`position_table`."""
+    """Keep a table of every vehicle's newest position, and the nearest zone that holds it."""
     table, index = position_table(path), ZoneIndex(zones)
 
     def newest(positions: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def vehicle_positions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def start_provisional(messages: DataFrame, zones: DataFrame, store: WindowStore, run: StreamRun) -> StreamingQuery:
-    """Keep figures for all windows in ``store``, open ones too, and correct them as late readings come.
+    """Keep figures for all windows, open ones too, and correct them as late readings come.
 
     No window ever closes, so the store is the state: each batch is one load, and Spark holds none.
     """

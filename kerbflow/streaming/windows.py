@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbflow.operators.columns import filter_barrier
 from kerbflow.operators.figures import (
     MINUTES,
     WATERMARK_DELAY_S,
@@ -27,7 +28,7 @@ def with_watermark(readings: DataFrame, delay_s: int = WATERMARK_DELAY_S) -> Dat
     """Add ``event_time``, whose watermark trails the greatest ``sim_time`` by ``delay_s``.
 
     Every one of these readings advances the watermark. Catalyst would push later filters below
-    it, and windows would stay open while no traffic passes them; the generator stops that.
+    it, and windows would stay open while no traffic passes them; the barrier stops that.
     """
     if delay_s < 0:
         raise ValueError(f"the watermark delay must not be negative, not {delay_s!r}")
@@ -35,7 +36,7 @@ def with_watermark(readings: DataFrame, delay_s: int = WATERMARK_DELAY_S) -> Dat
     fraction = F.least(F.rint((time - F.floor(time)) * 1e6).cast("bigint"), F.lit(999_999))
     event_time = F.timestamp_micros((F.floor(time) + EVENT_CLOCK_LEAD_S) * 1_000_000 + fraction)
     timed = readings.withColumn("event_time", event_time).withWatermark("event_time", f"{delay_s} seconds")
-    return timed.select("event_time", F.inline(F.array(F.struct(*readings.columns))))
+    return filter_barrier(timed, readings.columns)
 
 
 def simulation_seconds(event_time: Column) -> Column:

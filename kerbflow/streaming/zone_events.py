@@ -61,19 +61,19 @@ def crossing_table(path: str) -> PartitionedTable:
 def crossings(legs: DataFrame, zones: ZoneIndex) -> DataFrame:
     """For points with their ``previous``, a row per zone that holds one of the two and not the other."""
 
-    def probe(crossing: str, inner: Column, outer: Column) -> Column:
-        position = (inner[name].alias(name) for name in COORDINATES)
-        return F.struct(F.lit(crossing).alias("crossing"), *position, outer.alias("outer"))
+    def probe(crossing: str, point: Column, other: Column) -> Column:
+        position = (point[name].alias(name) for name in COORDINATES)
+        return F.struct(F.lit(crossing).alias("crossing"), *position, other.alias("other"))
 
     here, before = F.struct("sim_time", *COORDINATES), F.col("previous")
     probes = legs.select("vehicle_id", "sim_time", F.inline(F.array(probe("enter", here, before), probe("exit", before, here))))
-    stays_inside = inside_zone(F.col("outer.latitude"), F.col("outer.longitude")).eqNullSafe(True)
+    stays_inside = inside_zone("other").eqNullSafe(True)
     crossed = zones.matches(probes).where(~stays_inside)
     return crossed.select("vehicle_id", F.col("zone").alias("landmark"), F.col("sim_time").alias("timestamp"), "crossing")
 
 
 def start_crossings(messages: DataFrame, zones: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
-    """Append a row to :func:`crossing_table` whenever a vehicle enters or leaves a zone.
+    """Append a row to a table whenever a vehicle enters or leaves a zone.
 
     Readings wait in Spark's state until the watermark passes them, which settles resends and hands
     them over in time order. Between batches only the last point of the vehicles that are inside a

@@ -22,7 +22,8 @@ from kerbflow.operators.results import (
 from kerbflow.operators.spatial import ZoneIndex, zones_on_globe
 from kerbflow.operators.telemetry import decode_readings, decode_telemetry_strict, invalid_messages, placed_readings
 from kerbflow.schemas import COORDINATES, MEAN_COLUMNS, METRICS
-from kerbflow.sources.tables import literal_table, read_geofences, read_landmarks, stream_telemetry
+from kerbflow.sources.storage import literal_table
+from kerbflow.sources.tables import read_geofences, read_landmarks, stream_telemetry
 from kerbflow.sources.topics import FolderTopic, Topic
 from kerbflow.streaming.runner import StreamRun, await_all, scratch_run
 from kerbflow.streaming.windows import closed_windows, with_watermark

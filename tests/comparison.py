@@ -2,6 +2,7 @@
 
 import math
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 
@@ -20,6 +21,11 @@ def duckdb_over(data_dir) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def duckdb_rows(sql: str, data_dir) -> list[tuple]:
+    with duckdb_over(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
 def assert_same_rows(actual, expected) -> None:
     """The same rows in any order, with floats equal but for rounding error."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
@@ -37,6 +43,17 @@ def assert_matches_sql(frame, sql: str, data_dir) -> None:
         assert_same_rows(frame.collect(), expected.fetchall())
 
 
+def in_background(request, spark, check):
+    """For a fixture: run ``check`` for all selected tests that use it, a few at a time, and yield the futures.
+
+    Small inputs leave most cores idle. Each check gets a session of its own and its test's parameters.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {test.nodeid: pool.submit(check, spark.newSession(), **test.callspec.params) for test in tests}
+    pool.shutdown(cancel_futures=True)
+
+
 def _same_value(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, (int, float)):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(got) and math.isnan(wanted))
