@@ -1,6 +1,7 @@
 """Distances and grids on a spherical earth. Angles are degrees, lengths metres."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +11,9 @@ from kerbflow.functions.numbers import is_finite
 EARTH_RADIUS_M = 6_371_000.0
 MAP_CELLS_PER_DEGREE = 1000
 
+# The x, y and z of a point in space, with the origin at the centre of the earth.
+Position = Sequence[Column]
+
 
 def haversine_distance(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
     """Great-circle distance; null unless all coordinates are finite. They are taken as given, even out of range."""
@@ -21,6 +25,28 @@ def haversine_distance(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -
     return 2 * EARTH_RADIUS_M * F.nanvl(F.asin(F.sqrt(F.abs(haversine))), antipode)
 
 
+def position_of(lat: Column, lon: Column) -> Position:
+    """Where coordinates lie in space. Those out of range wrap around the globe, as in the haversine formula."""
+    lat, lon = F.radians(lat), F.radians(lon)
+    from_axis = F.cos(lat) * EARTH_RADIUS_M
+    return from_axis * F.cos(lon), from_axis * F.sin(lon), F.sin(lat) * EARTH_RADIUS_M
+
+
+def straight_distance(one: Position, other: Position | Sequence[float]) -> Column:
+    """The length of the straight line between two positions."""
+    x, y, z = (F.pow(a - b, 2) for a, b in zip(one, other))
+    return F.sqrt(x + y + z)
+
+
+def chord(arc: Column) -> Column:
+    """The straight line between the ends of a great-circle distance.
+
+    Both order pairs of points alike, and between known positions the line needs no trigonometry.
+    """
+    diameter = 2 * EARTH_RADIUS_M
+    return F.sin(F.least(arc / diameter, F.lit(math.pi / 2))) * diameter
+
+
 def on_globe(lat: Column, lon: Column) -> Column:
     """Whether both coordinates are within their range."""
     return lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0)

@@ -10,8 +10,8 @@ _JAVA_ONLY_LETTERS = "[dDfFxX]"
 
 
 def is_finite(number: Column) -> Column:
-    """False for NaN and the infinities. A range test, so it can be pushed down to a Parquet scan."""
-    return number.between(-sys.float_info.max, sys.float_info.max)
+    """False for NaN and the infinities, null for null."""
+    return F.abs(number) <= sys.float_info.max
 
 
 def finite(number: Column) -> Column:

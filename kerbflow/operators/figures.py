@@ -63,6 +63,11 @@ def means(metrics: Sequence[str] = METRICS) -> list[Column]:
     return [F.avg(metric).alias(f"avg_{metric}") for metric in metrics]
 
 
+def totals(metrics: Sequence[str]) -> list[Column]:
+    """``total_<metric>``: the sum of the non-null values, null if there are none."""
+    return [F.sum(metric).alias(f"total_{metric}") for metric in metrics]
+
+
 def partial_sums(metrics: Sequence[str] = METRICS) -> list[Column]:
     """The mergeable form of :func:`reading_count` and :func:`means`."""
     sums = [F.sum(metric).alias(f"sum_{metric}") for metric in metrics]

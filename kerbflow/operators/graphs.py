@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerbflow.operators.joins import LookupTable
 from kerbflow.sources.storage import checkpoint, measured_checkpoint
 
 # Tiles are 2**bits cells wide. The last one holds every index up to _CELL_INDEX_LIMIT either side of zero.
@@ -121,10 +122,12 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
     share = (F.col("weight") / F.col("total")).alias("share")
     shares = checkpoint(links.join(totals, "source").select(F.col("source").alias("node"), "target", share))
 
-    inflow, even_part = nodes.select("node", F.lit(0.0).alias("inflow")).limit(0), 1 / count
+    inflow = LookupTable(nodes.select("node", F.lit(0.0).alias("inflow")).where(F.lit(False)))
+    even_part = 1 / count
     for _ in range(iterations):
-        passed = damping * F.sum(F.col("share") * (even_part + F.zeroifnull("inflow")))
-        flows = shares.join(inflow, "node", "left").groupBy(F.col("target").alias("node")).agg(passed.alias("inflow"))
-        inflow, measured = measured_checkpoint(flows, total=F.zeroifnull(F.sum("inflow")))
-        even_part = (1 - measured["total"]) / count
-    return nodes.join(inflow, "node", "left").withColumn("score", even_part + F.zeroifnull("inflow")).drop("inflow")
+        received = even_part * F.sum("share") + F.sum(F.col("share") * F.zeroifnull("inflow"))
+        by_target = inflow.join_to(shares, ["node"], "left").groupBy(F.col("target").alias("node"))
+        inflow = LookupTable(by_target.agg((damping * received).alias("inflow")), total=F.zeroifnull(F.sum("inflow")))
+        even_part = (1 - inflow.measured["total"]) / count
+    scored = inflow.join_to(nodes, ["node"], "left")
+    return scored.withColumn("score", even_part + F.zeroifnull("inflow")).drop("inflow")

@@ -4,11 +4,13 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# Blocks of values on a logarithmic scale, each about 1.6% wide.
-_BLOCKS_PER_LOG_UNIT = 64
+from kerbflow.functions.numbers import is_finite
+from kerbflow.operators.sequences import BEFORE_THIS_ROW
+from kerbflow.operators.skew import split_hot, stored_in_blocks
+from kerbflow.sources.storage import checkpoint
 
 
 def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **extras: Column) -> DataFrame:
@@ -33,37 +35,40 @@ def top_rows(rows: DataFrame, keys: Sequence[str], total: str, name: str, count:
 
 
 def value_counts(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """``*keys, value, weight``: how often each non-null value of a column occurs per key."""
-    present = rows.where(F.col(column).isNotNull())
-    return present.groupBy(*keys, F.col(column).alias("value")).agg(F.count("*").alias("weight"))
+    """``*keys, value, weight``: how often each finite value of a column occurs per key, computed once."""
+    present = rows.where(is_finite(F.col(column)))
+    return checkpoint(present.groupBy(*keys, F.col(column).alias("value")).agg(F.count("*").alias("weight")))
 
 
 def exact_percentiles(counts: DataFrame, keys: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
     """From :func:`value_counts`, one column per level, interpolated at position ``level * (n - 1)``.
 
-    Spark's ``percentile`` gathers all values of a group in one buffer. Here a coarse histogram
-    tells which blocks of values hold the wanted ranks, and only those blocks are sorted.
+    Spark's ``percentile`` gathers all values of a group in memory; here they are sorted, which can
+    spill. A hot key's values are cut into blocks, whose sizes tell which of them hold the wanted
+    ranks, and only those blocks are sorted.
     """
     value, weight, below = F.col("value"), F.col("weight"), F.col("below")
-    before = (Window.unboundedPreceding, -1)
     positions = {name: level * (F.col("size") - 1) for name, level in levels.items()}
-    counts = counts.withColumn("block", F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BLOCKS_PER_LOG_UNIT))
-
-    group = Window.partitionBy(*keys)
-    wanted = reduce(or_, ((below - 1 < at) & (at < below + weight) for at in positions.values()))
-    blocks = (
-        counts.groupBy(*keys, "block")
-        .agg(F.sum(weight).alias("weight"))
-        .withColumn("size", F.sum(weight).over(group))
-        .withColumn("below", F.zeroifnull(F.sum(weight).over(group.orderBy("block").rowsBetween(*before))))
-        .where(wanted)
-        .drop("weight")
-    )
-    in_block = Window.partitionBy(*keys, "block").orderBy(value).rowsBetween(*before)
-    ranked = counts.join(blocks, [*keys, "block"]).withColumn("below", below + F.zeroifnull(F.sum(weight).over(in_block)))
-
-    def interpolated(at: Column) -> Column:
-        lower, upper = (F.max(F.when(below <= rank, value)) for rank in (F.floor(at), F.ceil(at)))
-        return lower + (upper - lower) * F.max(at - F.floor(at))
-
-    return ranked.groupBy(*keys).agg(*(interpolated(at).alias(name) for name, at in positions.items()))
+
+    def weight_before(window: WindowSpec) -> Column:
+        return F.zeroifnull(F.sum(weight).over(window.rowsBetween(*BEFORE_THIS_ROW)))
+
+    def around_positions(rows: DataFrame, order: str) -> DataFrame:
+        """The rows next to a wanted position, with their key's ``size`` and the weight ``below`` them."""
+        group = Window.partitionBy(*keys).orderBy(order)
+        size = F.sum(weight).over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        wanted = reduce(or_, ((below - 1 < at) & (at < below + weight) for at in positions.values()))
+        return rows.withColumns({"size": size, "below": weight_before(group)}).where(wanted)
+
+    def interpolated(position: Column) -> Column:
+        lower, upper = (F.max(F.when(below <= rank, value)) for rank in (F.floor(position), F.ceil(position)))
+        return lower + (upper - lower) * F.max(position - F.floor(position))
+
+    ordinary, hot = split_hot(counts, keys)
+    ranked = around_positions(ordinary, "value")
+    if hot is not None:
+        hot, block = stored_in_blocks(hot, "value"), [*keys, "block"]
+        blocks = around_positions(hot.groupBy(block).agg(F.sum(weight).alias("weight")), "block").drop("weight")
+        in_block = weight_before(Window.partitionBy(*block).orderBy(value))
+        ranked = ranked.unionByName(hot.join(blocks, block).withColumn("below", below + in_block).drop("block"))
+    return ranked.groupBy(*keys).agg(*(interpolated(position).alias(name) for name, position in positions.items()))

@@ -25,18 +25,3 @@ def usable(readings: DataFrame, *required: str) -> DataFrame:
 def within_range(readings: DataFrame) -> DataFrame:
     """Readings whose latitude and longitude are within their ranges."""
     return readings.where(on_globe(F.col("latitude"), F.col("longitude")))
-
-
-def track_points(readings: DataFrame, *required: str) -> DataFrame:
-    """One point per vehicle and time: the last reading to arrive among those that have ``required``.
-
-    Rows with one ``reading_id`` are copies, so every column can be picked by an aggregate of its
-    own. That lets Catalyst prune the unused ones, and piles of copies collapse before the shuffle.
-    """
-    keys = ("vehicle_id", "sim_time")
-    values = [name for name in readings.columns if name not in (*keys, "reading_id")]
-    return (
-        usable(readings, *keys, *required)
-        .groupBy(*keys)
-        .agg(F.max("reading_id").alias("reading_id"), *(F.max_by(name, "reading_id").alias(name) for name in values))
-    )

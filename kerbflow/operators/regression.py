@@ -28,7 +28,8 @@ def least_squares(rows: DataFrame, features: Sequence[str], target: str, ridge:
     """
     names = [*features, target]
     covariances = F.array(*(F.array(*(F.covar_pop(feature, name) for name in names)) for feature in features))
-    count, means, moments = rows.dropna(subset=names).agg(F.count("*"), F.array(*map(F.avg, names)), covariances).first()
+    complete = rows.dropna(subset=names)
+    count, means, moments = complete.agg(F.count("*"), F.array(*map(F.avg, names)), covariances).first()
     if not count:
         return None
     among, with_target = np.array(moments)[:, :-1], np.array(moments)[:, -1]

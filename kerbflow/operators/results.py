@@ -65,12 +65,13 @@ def result_columns(dialect: Dialect, window_s: int, metrics: Sequence[str] = MET
     ]
 
 
-def encode_results(figures: DataFrame, fields: Sequence[Column | str]) -> DataFrame:
-    """Add a ``payload`` of ``fields``, nulls left out, and put every zone's rows in window order.
+def encode_results(figures: DataFrame, fields: Sequence[Column | str], keys: Sequence[str] = ("zone",)) -> DataFrame:
+    """Add a ``payload`` of ``fields``, nulls left out, and put the rows of each key in window order.
 
     Consumers show the last result to arrive, so windows that close together must leave in order.
+    A key has one row per window, however much traffic it sees.
     """
-    ordered = figures.repartition("zone", *({"run_id"} & set(figures.columns))).sortWithinPartitions("window_start")
+    ordered = figures.repartition(*keys).sortWithinPartitions("window_start")
     return ordered.withColumn("payload", F.to_json(F.struct(*fields), {"ignoreNullFields": "true"}))
 
 
@@ -98,6 +99,14 @@ def decode_results(messages: DataFrame) -> DataFrame:
     )
 
 
+def results_as_sent(messages: DataFrame, dialect: Dialect, metrics: Sequence[str] = METRICS) -> DataFrame:
+    """The messages of one job as a table, field for field."""
+    bound_type = "string" if dialect.bounds == "text" else "bigint"
+    bounds = (F.col(name).cast(bound_type) for name in ("window_start", "window_end"))
+    means = (f"avg_{metric}" for metric in metrics)
+    return decode_results(messages).select("processor", *bounds, "location", "vehicle_count", *means)
+
+
 def bound_seconds(bound: str) -> Column:
     """A decoded bound of either dialect in whole seconds."""
     return F.floor(parse_instant(F.col(bound)) / 1000).alias(bound)

@@ -1,120 +1,64 @@
-"""Order-dependent operations that never sort all rows of a key in one task.
+"""Running values over the ordered rows of a key, without sorting a hot key in one task.
 
-One vehicle, run or topic partition may hold a large part of a table. A window over such a key
-would be a single task, so the rows are cut into consecutive slices or blocks. Each is processed
-by itself, and only a row or two per slice meet to carry the result across the cuts.
+Rows may have a ``block`` column (see :func:`kerbflow.operators.skew.with_blocks`) that cuts their
+key into consecutive stretches. Each block is then sorted by itself, and only one row per block
+meets the others to carry the value across the cuts. A key whose ``block`` is null, and any frame
+without that column, takes a plain window. Keys are never null.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-SLICE_S = 300
+BEFORE_THIS_ROW = (Window.unboundedPreceding, -1)
+UP_TO_THIS_ROW = (Window.unboundedPreceding, Window.currentRow)
 
-Aggregate = Callable[[Column], Column]
 
+def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
+    """The window over a key's rows, or over one block of them."""
+    block = ["block"] if "block" in rows.columns else []
+    return Window.partitionBy(*keys, *block).orderBy(*order)
 
-def with_previous(
-    points: DataFrame, values: Sequence[str], max_gap_s: float | None = None, slice_s: float = SLICE_S
-) -> DataFrame:
-    """Add ``previous``: a struct of ``sim_time`` and ``values`` from the vehicle's preceding point.
-
-    ``points`` has one row per ``vehicle_id`` and ``sim_time``. ``previous`` is null for a first
-    point, and after a gap above ``max_gap_s``. The added ``slice`` column is for :func:`collapse_runs`.
-    """
-    time = F.col("sim_time")
-    previous = F.lag(F.struct("sim_time", *values))
-    in_slice = Window.partitionBy("vehicle_id", "slice").orderBy("sim_time")
-
-    if max_gap_s is not None:
-        # Points near the end of a slice are lent to the next one, so nothing is left to stitch.
-        slice_s = max(slice_s, 2 * max_gap_s)
-        own, lent_to = F.floor(time / slice_s), F.floor((time + 1.001 * max_gap_s) / slice_s)
-        return (
-            points.withColumn("slice", F.explode(F.when(own == lent_to, F.array(own)).otherwise(F.array(own, lent_to))))
-            .withColumn("previous", previous.over(in_slice))
-            .where(F.col("slice") == own)
-            .withColumn("previous", F.when(seconds_since_previous() <= max_gap_s, F.col("previous")))
-        )
-
-    sliced = points.withColumn("slice", F.floor(time / slice_s)).withColumns(
-        {"previous": previous.over(in_slice), "_closes": F.lead(time).over(in_slice).isNull()}
-    )
-    sliced = sliced.withColumn("_opens", F.col("previous").isNull())
-    stitched = (
-        sliced.where(F.col("_opens") | F.col("_closes"))
-        .withColumn("previous", previous.over(Window.partitionBy("vehicle_id").orderBy("sim_time")))
-        .where("_opens")
-    )
-    return sliced.where(~F.col("_opens")).unionByName(stitched).drop("_opens", "_closes")
 
+def running_sum(rows: DataFrame, keys: Sequence[str], order: str, value: Column, name: str) -> DataFrame:
+    """Add the sum of the non-null ``value`` over the key's rows up to and including this one."""
+    own_block = F.sum(value).over(in_order(rows, keys, [order]).rowsBetween(*UP_TO_THIS_ROW))
+    carried = _with_carry(rows, keys, F.sum, value)
+    return carried.select(*rows.columns, (own_block + F.zeroifnull("_carry")).alias(name))
 
-def seconds_since_previous() -> Column:
-    return F.col("sim_time") - F.col("previous.sim_time")
 
-
-def collapse_runs(
-    points: DataFrame, keys: Sequence[str], continues: Column, totals: Mapping[str, tuple[Aggregate, Column]]
-) -> DataFrame:
-    """One row per run of points: ``*keys, start_time, end_time, reading_count`` and the ``totals``.
-
-    ``points`` comes from :func:`with_previous`, and a point starts a new run unless ``continues``
-    is true. Each total is an aggregate with the value that it takes. It is applied again to the
-    pieces of a run from different slices, so it must be a sum, a minimum or a maximum.
-    """
-    time, start = F.col("sim_time"), F.col("start_time")
-    totals = {"end_time": (F.max, time), "reading_count": (F.sum, F.lit(1)), **totals}
-    in_slice = Window.partitionBy(*keys, "slice")
-    so_far = (Window.unboundedPreceding, Window.currentRow)
-
-    latest_start = F.max(F.when(continues, None).otherwise(time)).over(in_slice.orderBy(time).rowsBetween(*so_far))
-    pieces = (
-        points.withColumn("start_time", latest_start)
-        .groupBy(*keys, "slice", "start_time")
-        .agg(*(aggregate(value).alias(name) for name, (aggregate, value) in totals.items()))
-    )
-    # Only the first piece of a slice can lack its start, and only the last can go on in the next.
-    pieces = pieces.withColumn("_enclosed_in", F.when(start < F.max(start).over(in_slice), F.col("slice")))
-    across_slices = Window.partitionBy(*keys, "_enclosed_in").orderBy("end_time").rowsBetween(*so_far)
-    return (
-        pieces.withColumn("start_time", F.max(start).over(across_slices))
-        .groupBy(*keys, "_enclosed_in", "start_time")
-        .agg(*(aggregate(F.col(name)).alias(name) for name, (aggregate, _) in totals.items()))
-        .drop("_enclosed_in")
-    )
-
-
-def sum_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
-    """Add the sum of ``value`` over the key's earlier rows, 0 for the first. See :func:`_scan`."""
-    scanned = _scan(rows, keys, order, F.sum, value).fillna(0, ["_earlier_blocks", "_own_block"])
-    return scanned.select(*rows.columns, (F.col("_earlier_blocks") + F.col("_own_block")).alias(name))
+def number_rows(rows: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:
+    """Number the rows of each key from 1."""
+    return running_sum(rows, keys, order, F.lit(1), name)
 
 
 def max_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
-    """Add the greatest ``value`` of the key's earlier rows, null for the first. See :func:`_scan`."""
-    scanned = _scan(rows, keys, order, F.max, value)
-    return scanned.select(*rows.columns, F.greatest("_earlier_blocks", "_own_block").alias(name))
+    """Add the greatest ``value`` of the key's earlier rows; null for its first."""
+    own_block = F.max(value).over(in_order(rows, keys, order).rowsBetween(*BEFORE_THIS_ROW))
+    carried = _with_carry(rows, keys, F.max, value)
+    return carried.select(*rows.columns, F.greatest(own_block, "_carry").alias(name))
 
 
-def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
-    """Number the rows of each key from 1. See :func:`_scan`."""
-    return sum_before(rows, keys, order, F.lit(1), name).withColumn(name, F.col(name) + 1)
+def row_before(rows: DataFrame, keys: Sequence[str], order: str, values: Sequence[str], name: str) -> DataFrame:
+    """Add a struct of ``order`` and ``values`` from the key's preceding row. ``order`` has no ties."""
+    row = F.struct(order, *values)
+    own_block = F.lag(row).over(in_order(rows, keys, [order]))
+    carried = _with_carry(rows, keys, F.max, row)
+    return carried.select(*rows.columns, F.coalesce(own_block, "_carry").alias(name))
 
 
-def _scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], aggregate: Aggregate, value: Column) -> DataFrame:
-    """Aggregate what precedes each row, in its own block and in earlier blocks.
-
-    The caller supplies a ``block`` column that cuts each key's rows into consecutive stretches;
-    rows are ordered by it and then by ``order``. Keys are not null. ``rows`` is read twice, so
-    checkpoint it first if it is costly.
-    """
-    before = (Window.unboundedPreceding, -1)
-    earlier_blocks = aggregate(F.col("_total")).over(Window.partitionBy(*keys).orderBy("block").rowsBetween(*before))
-    carried = (
-        rows.groupBy(*keys, "block")
+def _with_carry(
+    rows: DataFrame, keys: Sequence[str], aggregate: Callable[[Column], Column], value: Column
+) -> DataFrame:
+    """Add ``_carry``: the aggregate of ``value`` over the key's earlier blocks, null if there are none."""
+    if "block" not in rows.columns:
+        return rows.withColumn("_carry", F.lit(None))
+    earlier_blocks = Window.partitionBy(*keys).orderBy("block").rowsBetween(*BEFORE_THIS_ROW)
+    carries = (
+        rows.where(F.col("block").isNotNull())
+        .groupBy(*keys, "block")
         .agg(aggregate(value).alias("_total"))
-        .select(*keys, "block", earlier_blocks.alias("_earlier_blocks"))
+        .select(*keys, "block", aggregate(F.col("_total")).over(earlier_blocks).alias("_carry"))
     )
-    own_block = aggregate(value).over(Window.partitionBy(*keys, "block").orderBy(*order).rowsBetween(*before))
-    return rows.join(carried, [*keys, "block"]).withColumn("_own_block", own_block)
+    return rows.join(carries, [*keys, "block"], "left")

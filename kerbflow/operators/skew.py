@@ -1,44 +1,80 @@
-"""An equi-join that spreads hot keys over many tasks."""
+"""Finding the keys that are too large for one task, and cutting ordered rows into even blocks.
 
+Both work from a sample. A poor sample costs balance, never rows, and what is kept of it is
+bounded by the number of shuffle tasks, not by the data.
+"""
+
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.sources.storage import literal_table
+from kerbflow.settings import MIN_HOT_ROWS, SHUFFLE_TASKS
+from kerbflow.sources.storage import literal_table, measured_checkpoint
+
+# A key is hot when it holds more than this part of an average task's rows.
+_HOT_TASK_SHARE = 0.5
+# The sample is thinned until the smallest hot key has about this many rows in it.
+_SAMPLED_PER_HOT_KEY = 200
+# Blocks differ in size and are hashed to tasks, so a task needs several to even out.
+_BLOCKS_PER_TASK = 16
+_MOST_BLOCKS = 100_000
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The keys that would overload a task, or None if there are none.
+
+    A row is ``_key``, the hash of the key's columns, and ``_parts``, the number of tasks that it
+    should be spread over. There are fewer than two rows per shuffle task.
+    """
+    spark = rows.sparkSession
+    min_rows = max(MIN_HOT_ROWS.of(spark), 1)
+    fraction = min(_SAMPLED_PER_HOT_KEY / min_rows, 1.0)
+    most_keys = math.ceil(SHUFFLE_TASKS.of(spark) / _HOT_TASK_SHARE)
+
+    sample = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("_key"))
+    # The rollup adds the size of the whole sample, under a null key.
+    counts = dict(sample.rollup("_key").count().orderBy(F.desc("count")).take(most_keys + 1))
+    limit = max(counts.pop(None, 0) / most_keys, min_rows * fraction)
+    hot = [(key, math.ceil(count / limit)) for key, count in counts.items() if count > limit]
+    return literal_table(spark, hot, "_key BIGINT, _parts INT") if hot else None
+
+
+def with_parts(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
+    """Add ``_parts`` from :func:`hot_keys`; 1 for an ordinary key."""
+    marked = rows.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_key"), "left")
+    return marked.drop("_key").fillna({"_parts": 1})
 
-ROWS_PER_TASK = 2_000_000
-_PROBE_FRACTION = 0.01
-_MOST_HOT_KEYS = 100_000
-_STREAM_SPREAD = 16
 
+def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of hot keys or None."""
+    hot = hot_keys(rows, keys)
+    if hot is None:
+        return rows, None
+    marked, is_hot = with_parts(rows, keys, hot), F.col("_parts") > 1
+    return marked.where(~is_hot).drop("_parts"), marked.where(is_hot).drop("_parts")
 
-def spread_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
-    """Inner or left join on fixed-width ``keys``, where one key may hold a large part of ``left``.
 
-    The rows of a hot key are dealt over as many salts as they need, and only its rows of ``right``
-    are copied to each. Hot keys are estimated from a sample; a wrong estimate costs balance, never
-    rows. A stream cannot be sampled ahead, so there every key gets a fixed number of salts.
+def with_blocks(rows: DataFrame, order: str, row_count: int) -> DataFrame:
+    """Add ``block``, which ascends with ``order`` and cuts the rows into stretches of similar size.
+
+    ``order`` is a column of finite numbers. The cuts are values drawn from it, so they follow the
+    data however it is bunched, and they are constants of the plan, so a retried task cuts alike.
     """
-    keys = list(keys)
-    if left.isStreaming:
-        left, right = (side.withColumn("_salts", F.lit(_STREAM_SPREAD)) for side in (left, right))
-    else:
-        hot = _hot_keys(left, keys, rows_per_task)
-        if hot is None:
-            return left.join(right, keys, how)
-        left, right = (side.join(F.broadcast(hot), keys, "left").fillna({"_salts": 1}) for side in (left, right))
-    # A recomputed task deals its rows as before, and even identical rows of different tasks part.
-    dealt = left.withColumn("_salt", F.pmod(F.spark_partition_id(), F.col("_salts")))
-    copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
-    return dealt.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
-
-
-def _hot_keys(rows: DataFrame, keys: list[str], rows_per_task: int) -> DataFrame | None:
-    """The fullest keys with the number of salts each needs, fixed so that both sides see the same."""
-    salts = F.ceil(F.count("*") / (_PROBE_FRACTION * rows_per_task)).cast("int")
-    needs = rows.select(keys).sample(_PROBE_FRACTION, seed=0).groupBy(keys).agg(salts.alias("_salts"))
-    hottest = needs.where(F.col("_salts") > 1).orderBy(F.desc("_salts")).limit(_MOST_HOT_KEYS).collect()
-    return literal_table(rows.sparkSession, hottest, needs.schema) if hottest else None
+    spark = rows.sparkSession
+    if row_count <= MIN_HOT_ROWS.of(spark):
+        return rows.withColumn("block", F.lit(0))
+    wanted = min(_BLOCKS_PER_TASK * SHUFFLE_TASKS.of(spark), _MOST_BLOCKS)
+    sample = rows.select(order).sample(min(wanted / row_count, 1.0), seed=0).orderBy(order).take(2 * wanted)
+    # A Bucketizer needs at least one finite cut, even if the sample is empty.
+    cuts = sorted({-math.inf, 0.0, math.inf, *(float(value) for (value,) in sample)})
+    blocked = Bucketizer(splits=cuts, inputCol=order, outputCol="block").transform(rows)
+    return blocked.withColumn("block", F.col("block").cast("int"))
+
+
+def stored_in_blocks(rows: DataFrame, order: str) -> DataFrame:
+    """:func:`with_blocks` for rows that are too costly to compute more than once."""
+    stored, measured = measured_checkpoint(rows, row_count=F.count("*"))
+    return with_blocks(stored, order, measured["row_count"])

@@ -1,43 +1,47 @@
-"""Matching points (``latitude, longitude``) to circular zones (``zone, lat, lon, radius_m``)."""
+"""Matching points (``latitude, longitude``) to circular zones (``zone, lat, lon, radius_m``).
+
+The geometry is the same for every catalogue, so its expressions are built once and cached.
+"""
 
 import math
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Iterable, Sequence
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.functions.geo import EARTH_RADIUS_M, haversine_distance, on_globe
+from kerbflow.functions.geo import (
+    EARTH_RADIUS_M,
+    Position,
+    chord,
+    haversine_distance,
+    on_globe,
+    position_of,
+    straight_distance,
+)
 from kerbflow.functions.numbers import is_finite
 from kerbflow.operators.columns import filter_barrier, with_computed
-from kerbflow.operators.skew import spread_join
+from kerbflow.operators.joins import LookupTable, spread_join
 from kerbflow.schemas import COORDINATES
-from kerbflow.sources.storage import measured_checkpoint
-
-BROADCAST_LIMIT_BYTES = 128 * 2**20
 
 _FINEST_EDGE_M = 200
 _EDGE_GROWTH = 16
 _MOST_EDGES_PER_RADIUS = 8
+# The middle of a cube is less than this many edges from its corners.
+_HALF_DIAGONAL = 0.87
 # Covers the rounding error of a distance, so that the edge of a zone is inside it and a tie is a tie.
 _ROUNDING_M = 1e-8
-_INDEX_ROW_BYTES = 112
-
-# A zone's radius as a straight line through the earth. Comparing such lines equals comparing
-# great-circle distances, and takes three multiplications instead of five trigonometric functions.
-_REACH = f"(2 * {EARTH_RADIUS_M}D * sin(least(radius_m / (2 * {EARTH_RADIUS_M}D), pi() / 2)) + {_ROUNDING_M}D)"
+_BOX_MARGIN_M = 1.0
 
 
 def radius_filter(points: DataFrame, name: str, lat: float, lon: float, radius_m: float) -> DataFrame:
     """Points at most ``radius_m`` from one centre, with ``location`` and ``distance`` added."""
-    latitude = F.col("latitude")
-    band = math.degrees((radius_m + _ROUNDING_M) / EARTH_RADIUS_M)
-    true_lat = math.degrees(math.atan2(math.sin(math.radians(lat)), abs(math.cos(math.radians(lat)))))
-    # This test reaches the scan. Latitudes beyond a pole wrap around the globe and may still match.
-    near = latitude.between(true_lat - band, true_lat + band) | (latitude < -90.0) | (latitude > 90.0)
-    distance = haversine_distance(latitude, F.col("longitude"), F.lit(lat), F.lit(lon))
-    tagged = points.where(near).withColumns({"location": F.lit(name), "distance": distance})
-    return tagged.where(F.col("distance") <= radius_m)
+    distance = haversine_distance(F.col("latitude"), F.col("longitude"), F.lit(lat), F.lit(lon))
+    return (
+        points.where(_near_box(lat, lat, lon, lon, radius_m))
+        .withColumns({"location": F.lit(name), "distance": distance})
+        .where(F.col("distance") <= radius_m)
+    )
 
 
 def union_zones(extracts: Iterable[DataFrame]) -> DataFrame:
@@ -50,10 +54,16 @@ def zones_on_globe(zones: DataFrame) -> DataFrame:
     return zones.where(on_globe(F.col("lat"), F.col("lon")))
 
 
-def inside_zone(point: str) -> Column:
-    """On a row of :meth:`ZoneIndex.matches`: whether the point in that struct column lies in the row's zone."""
-    gap = _squared_gap(_position(f"{point}.latitude", f"{point}.longitude"), _position("lat", "lon"))
-    return F.expr(f"{gap} <= pow({_REACH}, 2)")
+def inside_zone(point: Column) -> Column:
+    """On a row of :meth:`ZoneIndex.matches`: whether another point, given as a struct, lies in the row's zone."""
+    centre = position_of(F.col("lat"), F.col("lon"))
+    return straight_distance(position_of(point["latitude"], point["longitude"]), centre) <= _reach()
+
+
+@cache
+def distance_to_centre() -> Column:
+    """On a row of :meth:`ZoneIndex.matches`: the metres from the point to the centre of the zone."""
+    return haversine_distance(*map(F.col, (*COORDINATES, "lat", "lon"))).alias("distance")
 
 
 class ZoneIndex:
@@ -64,104 +74,153 @@ class ZoneIndex:
     they do in the haversine formula. Large zones use coarser cubes, so no zone has more than a
     few hundred entries; a point looks up one cube for each size in use, usually one.
 
-    The index is built once and measured. It is broadcast only up to ``broadcast_limit_bytes``; a
-    larger one is joined by a shuffle that spreads the busiest cubes.
+    The index is built once and measured. A small one is broadcast, and a large one is joined by
+    a shuffle that spreads the busiest cubes.
     """
 
-    def __init__(self, zones: DataFrame, broadcast_limit_bytes: int = BROADCAST_LIMIT_BYTES):
+    def __init__(self, zones: DataFrame):
         self.catalogue = zones
-        self._entries, measured = measured_checkpoint(
+        self._entries = LookupTable(
             _entries(zones),
-            size=F.zeroifnull(F.sum(F.octet_length("zone") + _INDEX_ROW_BYTES)),
-            levels=F.collect_set("level"),
+            levels=F.collect_set("_level"),
+            extent=F.array(F.min("lat"), F.max("lat"), F.min("lon"), F.max("lon"), F.max("radius_m")),
         )
-        self.is_broadcast = measured["size"] <= broadcast_limit_bytes
-        self._cubes = [_cube_of_point(level) for level in sorted(measured["levels"]) or [0]]
+        levels, extent = self._entries.measured["levels"], self._entries.measured["extent"]
+        self._cubes = [_cube_of_point(level) for level in sorted(levels) or [0]]
+        self._near_any_zone = _near_box(*extent) if levels else F.lit(True)
+
+    @property
+    def is_broadcast(self) -> bool:
+        return self._entries.is_broadcast
 
     def matches(self, points: DataFrame) -> DataFrame:
-        """One row per point and zone that holds it, edge included, with the zone's columns and ``distance``."""
-        if self.is_broadcast:
-            candidates = self._probes(points).join(F.broadcast(self._entries), "_cube")
-        else:
-            candidates = spread_join(self._probes(points), self._entries.hint("merge"), ["_cube"])
-        distance = haversine_distance(*map(F.col, (*COORDINATES, "lat", "lon")))
-        return candidates.where(_holds()).select(*points.columns, *self.catalogue.columns, distance.alias("distance"))
+        """One row per point and zone that holds it, edge included, with the columns of both."""
+        candidates = self._entries.join_to(self._probes(points.where(self._near_any_zone)), ["_cube"])
+        return candidates.where(_gap("_centre") <= F.col("_reach")).select(*points.columns, *self.catalogue.columns)
 
     def nearest(self, points: DataFrame) -> DataFrame:
         """Every point once, with ``zone``: the nearest that holds it (ties to the least name), or null."""
-        if not self.is_broadcast:
-            positions = self.matches(points.select(*COORDINATES).distinct())
-            labels = positions.groupBy(*COORDINATES).agg(F.min(F.struct("distance", "zone"))["zone"].alias("zone"))
-            return spread_join(points, labels.hint("merge"), COORDINATES, "left").select(*points.columns, "zone")
-
-        # Without a shuffle: of a point's matches, or its one row without any, keep what no rival beats.
-        entries = F.broadcast(self._entries.withColumnRenamed("_cube", "cube"))
-        rivals = F.broadcast(entries.toDF(*(f"rival_{name}" for name in entries.columns)))
-        lead = f"sqrt({_gap_to_centre()}) - sqrt({_gap_to_centre('rival_')})"
-        beaten = f"{_holds('rival_')} AND (zone IS NULL OR {lead} > if(rival_zone < zone, -1, 1) * {_ROUNDING_M}D)"
-        labelled = self._probes(points).join(entries, F.expr(f"_cube = cube AND {_holds()}"), "left")
-        labelled = labelled.where("zone IS NOT NULL OR _probe = 0")
+        labelled = self._nearest_in_place(points) if self.is_broadcast else self._nearest_by_shuffle(points)
+        return labelled.select(*points.columns, "zone")
+
+    def _nearest_by_shuffle(self, points: DataFrame) -> DataFrame:
+        """Labels every distinct position, so that the points themselves need no key."""
+        closest = F.min(F.struct(distance_to_centre(), "zone"))["zone"].alias("zone")
+        labels = self.matches(points.select(*COORDINATES).distinct()).groupBy(*COORDINATES).agg(closest)
+        return spread_join(points, labels, COORDINATES, "left")
+
+    def _nearest_in_place(self, points: DataFrame) -> DataFrame:
+        """Of a point's matches, or its one row without any, keeps the row that no rival zone beats."""
+        entries = self._entries.rows.withColumnRenamed("_cube", "_listed_in")
+        rivals = entries.toDF(*(f"_rival_{name.lstrip('_')}" for name in entries.columns))
+        zone, gap, rival_gap = F.col("zone"), _gap("_centre"), _gap("_rival_centre")
+
+        holds = (F.col("_cube") == F.col("_listed_in")) & (gap <= F.col("_reach"))
+        labelled = self._probes(points).join(F.broadcast(entries), holds, "left")
+        labelled = labelled.where(zone.isNotNull() | (F.col("_probe") == 0))
+
+        handicap = F.when(F.col("_rival_zone") < zone, -_ROUNDING_M).otherwise(_ROUNDING_M)
+        beaten = (rival_gap <= F.col("_rival_reach")) & (zone.isNull() | (rival_gap + handicap < gap))
         for cube in self._cubes:
-            labelled = labelled.join(rivals, F.expr(f"{cube} = rival_cube AND {beaten}"), "anti")
+            labelled = labelled.join(F.broadcast(rivals), (cube == F.col("_rival_listed_in")) & beaten, "anti")
             # Each barrier starts a new generated method; the JVM does not compile very long ones.
             labelled = filter_barrier(labelled, ["zone"])
-        return labelled.select(*points.columns, "zone")
+        return labelled
 
     def _probes(self, points: DataFrame) -> DataFrame:
         """Every point once per cube size, numbered by ``_probe``, with its position and its ``_cube``."""
-        placed = with_computed(points, dict(zip(_per_axis("_#"), map(F.expr, _position(*COORDINATES)))))
-        return placed.selectExpr("*", f"posexplode(array({', '.join(self._cubes)})) AS (_probe, _cube)")
+        placed = with_computed(points, _placed("_point", *COORDINATES))
+        return placed.select("*", F.posexplode(F.array(*self._cubes)).alias("_probe", "_cube"))
 
 
 def _entries(zones: DataFrame) -> DataFrame:
-    """A zone's row, with its centre as ``x, y, z``, for each cube within its reach and at the earth's surface."""
-    cubes = zones.where(is_finite(F.expr("lat + lon + radius_m")) & F.expr("radius_m >= 0")).selectExpr(
-        "*",
-        *(f"{value} AS {axis}" for axis, value in zip("xyz", _position("lat", "lon"))),
-        f"{_REACH} AS reach",
-        f"greatest(0, ceil(log({_EDGE_GROWTH}, reach / {_FINEST_EDGE_M * _MOST_EDGES_PER_RADIUS}))) AS level",
-        f"{_FINEST_EDGE_M} * pow({_EDGE_GROWTH}, level) AS edge",
-    )
-    for span in _per_axis("explode(sequence(floor((# - reach) / edge), floor((# + reach) / edge))) AS cube_#"):
-        cubes = cubes.selectExpr("*", span)
-    closest_to_centre = _per_axis("least(greatest(#, cube_# * edge), (cube_# + 1) * edge)")
-    in_reach = f"{_squared_gap(closest_to_centre, _per_axis('#'))} <= pow(reach, 2)"
-    # The middle of a cube is less than 0.87 edges from its corners.
-    altitude = f"sqrt({_squared_gap(_per_axis('(cube_# + 0.5D) * edge'), _per_axis('0'))}) - {EARTH_RADIUS_M}D"
-    return cubes.where(f"{in_reach} AND abs({altitude}) <= 0.87D * edge").selectExpr(
-        f"{_cube_key('level', 'cube_#')} AS _cube", *zones.columns, "x", "y", "z", "reach", "level"
-    )
+    """A zone's row for each ``_cube`` that is within its ``_reach`` and at the earth's surface."""
+    usable = is_finite(F.expr("lat + lon + radius_m")) & (F.col("radius_m") >= 0)
+    cubes = zones.where(usable).withColumns(_zone_geometry())
+    for axis, indexes in _indexes_in_reach().items():
+        cubes = cubes.withColumn(axis, F.explode(indexes))
+    key = _cube_key(F.col("_level"), _position("_index")).alias("_cube")
+    return cubes.where(_zone_touches_cube()).select(key, *zones.columns, *_axes("_centre"), "_reach", "_level")
+
+
+@cache
+def _zone_geometry() -> dict[str, Column]:
+    """A zone's centre in space, its reach, and the level and edge of the cubes that it is listed under."""
+    coarseness = F.log(float(_EDGE_GROWTH), _reach() / (_FINEST_EDGE_M * _MOST_EDGES_PER_RADIUS))
+    level = F.greatest(F.ceil(coarseness), F.lit(0))
+    edge = F.pow(_EDGE_GROWTH, level) * _FINEST_EDGE_M
+    return {**_placed("_centre", "lat", "lon"), "_reach": _reach(), "_level": level, "_edge": edge}
+
+
+@cache
+def _indexes_in_reach() -> dict[str, Column]:
+    """Per axis, the indexes of the cubes that a zone's reach spans."""
+    reach, edge = F.col("_reach"), F.col("_edge")
+    return {
+        axis: F.sequence(F.floor((middle - reach) / edge), F.floor((middle + reach) / edge))
+        for axis, middle in zip(_axes("_index"), _position("_centre"))
+    }
+
+
+@cache
+def _zone_touches_cube() -> Column:
+    centre, cube, edge = _position("_centre"), _position("_index"), F.col("_edge")
+    closest = [F.least(F.greatest(middle, index * edge), (index + 1) * edge) for middle, index in zip(centre, cube)]
+    altitude = straight_distance([(index + 0.5) * edge for index in cube], (0.0, 0.0, 0.0)) - EARTH_RADIUS_M
+    return (straight_distance(closest, centre) <= F.col("_reach")) & (F.abs(altitude) <= edge * _HALF_DIAGONAL)
+
+
+def _near_box(south: float, north: float, west: float, east: float, radius_m: float) -> Column:
+    """False only for points farther than ``radius_m`` from a box of centres.
+
+    These are range tests, so they reach the scan and spare distant points all trigonometry.
+    Coordinates out of range may wrap to anywhere, and always pass.
+    """
+    if not (-90 <= south <= north <= 90 and -180 <= west <= east <= 180):
+        return F.lit(True)
+    latitude, longitude = F.col("latitude"), F.col("longitude")
+    arc = math.degrees((max(radius_m, 0) + _BOX_MARGIN_M) / EARTH_RADIUS_M)
+    near = latitude.between(south - arc, north + arc)
+
+    to_pole = 90 - max(abs(south), abs(north))
+    if arc < to_pole:
+        width = math.degrees(math.asin(math.sin(math.radians(arc)) / math.sin(math.radians(to_pole))))
+        if -180 < west - width and east + width < 180:
+            near &= longitude.between(west - width, east + width)
+    return near | ~on_globe(latitude, longitude)
 
 
-def _position(lat: str, lon: str) -> list[str]:
-    """SQL for Cartesian coordinates in metres, with the origin at the centre of the earth."""
-    return [
-        f"{EARTH_RADIUS_M}D * cos(radians({lat})) * cos(radians({lon}))",
-        f"{EARTH_RADIUS_M}D * cos(radians({lat})) * sin(radians({lon}))",
-        f"{EARTH_RADIUS_M}D * sin(radians({lat}))",
-    ]
+@cache
+def _reach() -> Column:
+    """A zone's radius as a straight line."""
+    return chord(F.col("radius_m")) + _ROUNDING_M
 
 
-def _cube_of_point(level: int) -> str:
-    return _cube_key(f"{level}L", f"floor(_# / {_FINEST_EDGE_M * _EDGE_GROWTH**level})")
+@cache
+def _gap(centre: str) -> Column:
+    return straight_distance(_position("_point"), _position(centre))
 
 
-def _cube_key(level: str, index: str) -> str:
-    """SQL that packs a level and three indexes into a BIGINT; the earth is under 2**16 cubes across."""
-    return reduce(lambda key, part: f"({key} * {2**17} + {part})", _per_axis(index), level)
+@cache
+def _cube_of_point(level: int) -> Column:
+    edge = _FINEST_EDGE_M * _EDGE_GROWTH**level
+    return _cube_key(F.lit(level).cast("bigint"), [F.floor(axis / edge) for axis in _position("_point")])
 
 
-def _holds(prefix: str = "") -> str:
-    return f"{_gap_to_centre(prefix)} <= pow({prefix}reach, 2)"
+def _cube_key(level: Column, indexes: Sequence[Column]) -> Column:
+    """Packs a level and three indexes into a BIGINT; the earth is under 2**16 cubes across."""
+    return reduce(lambda key, index: key * 2**17 + index, indexes, level)
 
 
-def _gap_to_centre(prefix: str = "") -> str:
-    return _squared_gap(_per_axis("_#"), _per_axis(f"{prefix}#"))
+@cache
+def _placed(name: str, lat: str, lon: str) -> dict[str, Column]:
+    return dict(zip(_axes(name), position_of(F.col(lat), F.col(lon))))
 
 
-def _squared_gap(one: list[str], other: list[str]) -> str:
-    return " + ".join(f"pow({a} - {b}, 2)" for a, b in zip(one, other))
+def _axes(name: str) -> list[str]:
+    """The names of the three columns that hold a position."""
+    return [f"{name}_{axis}" for axis in "xyz"]
 
 
-def _per_axis(template: str) -> list[str]:
-    return [template.replace("#", axis) for axis in "xyz"]
+def _position(name: str) -> Position:
+    return [F.col(axis) for axis in _axes(name)]

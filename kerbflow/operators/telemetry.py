@@ -43,7 +43,9 @@ def validate_telemetry(messages: DataFrame) -> DataFrame:
     second_look = F.transform(F.array(json_object(F.col("payload"), "MAP<STRING, STRING>")), _inspect)[0]
     checked = with_computed(decode_telemetry(messages), {"_inspected": F.when(~complete, second_look)})
     numbers = F.col("_inspected.numbers")
-    unquoted = {name: F.coalesce(name, numbers[i]) for i, name in enumerate(TELEMETRY_FIELDS) if name not in TEXT_FIELDS}
+    unquoted = {
+        name: F.coalesce(name, numbers[index]) for index, name in enumerate(TELEMETRY_FIELDS) if name not in TEXT_FIELDS
+    }
     return checked.withColumns({**unquoted, "fault": F.col("_inspected.fault")}).drop("_inspected")
 
 

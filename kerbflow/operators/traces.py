@@ -1,7 +1,8 @@
 """From the two XML traces of a simulation run to readings.
 
 A trace is a table of steps, ``run_id, step_id, step_xml``, with one ``timestep`` element per row
-in ``step_id`` order. Steps read from files also have a ``block``, which orders before ``step_id``.
+in ``step_id`` order. Steps may also have a ``block``, which cuts a run into consecutive stretches
+and orders before ``step_id``; those read from files always do.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,14 +15,13 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.numbers import parse_number
 from kerbflow.operators.columns import with_computed
-from kerbflow.operators.ranking import latest_rows
 from kerbflow.operators.sequences import number_rows
+from kerbflow.operators.skew import with_blocks
 from kerbflow.schemas import TEXT_FIELDS
 from kerbflow.sources.storage import checkpoint
 
 READING_KEYS = ("run_id", "timestamp", "vehicle_id")
 
-_STEP_IDS_PER_BLOCK = 2**20
 # Up to this limit Spark keeps only a run's first rows in every task, before it shuffles.
 _SMALL_LIMIT = 1000
 
@@ -45,6 +45,12 @@ class TraceKind:
 
 POSITIONS = TraceKind("position", {"x": "longitude", "y": "latitude", "speed": "speed", "lane": "lane"})
 EMISSIONS = TraceKind("emission", {"CO2": "co2", "CO": "co", "HC": "hc", "NOx": "nox", "PMx": "pmx", "noise": "noise"})
+TRACE_KINDS = (POSITIONS, EMISSIONS)
+
+
+def in_blocks(steps: DataFrame) -> DataFrame:
+    """Steps with a ``block``, so that a long run can be numbered by many tasks."""
+    return steps if "block" in steps.columns else with_blocks(steps, "step_id", steps.count())
 
 
 def parse_timesteps(steps: DataFrame, kind: TraceKind) -> DataFrame:
@@ -54,7 +60,7 @@ def parse_timesteps(steps: DataFrame, kind: TraceKind) -> DataFrame:
     Attributes are declared as text: ``007`` stays an id, and a bad number spoils only its vehicle.
     """
     if "block" not in steps.columns:
-        steps = steps.withColumn("block", F.floor(F.col("step_id") / _STEP_IDS_PER_BLOCK))
+        steps = steps.withColumn("block", F.lit(0))
     attributes = ", ".join(f"`@{name}` STRING" for name in ("id", *kind.fields))
     schema = f"timestep ARRAY<STRUCT<`@time` STRING, vehicle ARRAY<STRUCT<{attributes}>>>>, _VALUE STRING"
     # from_xml ignores the name of the root and all that follows it, so the step gets a root of its own.
@@ -111,7 +117,7 @@ def dedupe_vehicles(elements: DataFrame, keys: Sequence[str] = READING_KEYS) ->
     """
     aggregates = [
         aggregate
-        for kind in (POSITIONS, EMISSIONS)
+        for kind in TRACE_KINDS
         if kind.name in elements.columns
         for aggregate in (
             F.max_by(kind.name, kind.place).alias(kind.name),
@@ -143,7 +149,7 @@ def attribute_faults(vehicles: DataFrame) -> DataFrame:
             F.col(kind.name)[attribute].alias("raw_text"),
             F.col(field).isNull().alias("faulty"),
         )
-        for kind in (POSITIONS, EMISSIONS)
+        for kind in TRACE_KINDS
         for attribute, field in kind.fields.items()
     ]
     problem = F.when(F.col("raw_text").isNull(), "missing").otherwise("not_numeric")
@@ -157,7 +163,7 @@ def attribute_faults(vehicles: DataFrame) -> DataFrame:
 
 def number_timesteps(timesteps: DataFrame) -> DataFrame:
     """Add ``ordinal``, counting each run's timesteps from 1. The XML is parsed only once."""
-    return number_rows(checkpoint(timesteps), ["run_id"], ["step_id"], "ordinal")
+    return number_rows(checkpoint(timesteps), ["run_id"], "step_id", "ordinal")
 
 
 def align_timesteps(positions: DataFrame, emissions: DataFrame) -> DataFrame:
@@ -185,5 +191,5 @@ def first_readings(readings: DataFrame, limit: int) -> DataFrame:
         numbered = readings.withColumn("reading_no", F.row_number().over(in_order))
     else:
         blocked = checkpoint(readings.withColumn("block", F.col("position_first_place.block")))
-        numbered = number_rows(blocked, ["run_id"], ["position_first_place"], "reading_no")
+        numbered = number_rows(blocked, ["run_id"], "position_first_place", "reading_no")
     return numbered.where(F.col("reading_no") <= limit).select(*readings.columns, F.col("reading_no").cast("bigint"))

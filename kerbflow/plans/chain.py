@@ -3,19 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.operators.figures import MINUTES, Windowing, window_figures
+from kerbflow.operators.figures import MINUTES, Windowing
 from kerbflow.operators.ranking import latest_rows
-from kerbflow.operators.results import (
-    TEXT_DIALECT,
-    bound_seconds,
-    decode_results,
-    encode_results,
-    locate_results,
-    result_columns,
-)
+from kerbflow.operators.results import bound_seconds, decode_results, locate_results
 from kerbflow.operators.spatial import ZoneIndex
 from kerbflow.operators.telemetry import decode_readings
 from kerbflow.plans.ingest import ingest_files
+from kerbflow.plans.zones import publish_results
 from kerbflow.schemas import MEAN_COLUMNS, METRICS
 from kerbflow.sources.storage import exists, write_table
 from kerbflow.sources.topics import FolderTopic
@@ -37,11 +31,11 @@ def run_chain(
     ingest_files(spark, positions, emissions, telemetry)
 
     readings = decode_readings(telemetry.read(spark), "vehicle_id", *METRICS)
-    figures = window_figures(ZoneIndex(zones).matches(readings), ["run_id", "zone"], windowing)
-    results.publish(encode_results(figures, result_columns(TEXT_DIALECT, windowing.size_s)))
+    publish_results(readings, ZoneIndex(zones), results, windowing)
 
-    latest = latest_rows(decode_results(results.read(spark)), ["run_id", "location"], ["msg_offset"], window_count=F.count("*"))
+    keys = ["run_id", "location"]
+    latest = latest_rows(decode_results(results.read(spark)), keys, ["msg_offset"], window_count=F.count("*"))
     view = locate_results(latest, zones).select(
-        "run_id", "location", "lat", "lon", "window_count", bound_seconds("window_start"), "vehicle_count", *MEAN_COLUMNS
+        *keys, "lat", "lon", "window_count", bound_seconds("window_start"), "vehicle_count", *MEAN_COLUMNS
     )
     return write_table(view, f"{output}/latest")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions.geo import EARTH_RADIUS_M, MAP_CELLS_PER_DEGREE, haversine_distance, map_cell
-from kerbflow.operators.coverage import greedy_cover
+from kerbflow.operators.coverage import Pick, greedy_cover
 from kerbflow.operators.figures import (
     SLOW_SPEED,
     STANDING_SPEED,
@@ -46,8 +46,8 @@ def slow_areas(readings: DataFrame, min_readings: int = 10, slow_speed: float =
     """Connected areas of slow cells, each named by its least cell."""
     count = F.sum("reading_count").alias("reading_count")
     stays = checkpoint(on_grid(readings, "speed").groupBy(*_CELL, "vehicle_id").agg(*partial_sums(["speed"])))
-    cells = stays.groupBy(_CELL).agg(count, *merged_means(["speed"]))
-    slow = connected_cells(cells.where((F.col("reading_count") >= min_readings) & is_slow(F.col("avg_speed"), slow_speed)))
+    cells = stays.groupBy(_CELL).agg(count, *merged_means(["speed"])).where(F.col("reading_count") >= min_readings)
+    slow = connected_cells(cells.where(is_slow(F.col("avg_speed"), slow_speed)))
     extents = slow.groupBy("area").agg(F.min(F.struct(*_CELL)).alias("least"), F.count("*").alias("cell_count"))
     traffic = stays.join(slow, _CELL).groupBy("area").agg(count, vehicle_count(), *merged_means(["speed"]))
     return extents.join(traffic, "area").select("least.*", "cell_count", "reading_count", "vehicle_count", "avg_speed")
@@ -62,13 +62,14 @@ def propose_circles(readings: DataFrame, count: int = 16) -> DataFrame:
     """Centres for up to ``count`` landmark circles that cover as much standing traffic as possible.
 
     Candidates are the centres of map cells, each credited with the patches that lie wholly inside
-    its circle, and are picked greedily. A circle covers all of its own cell, so the picks do at
-    least as well as the fullest cells would. The reported counts are exact.
+    its circle, and are picked greedily. A circle covers all of its own cell, so where greed would
+    do worse than the fullest cells, those are taken instead. The reported counts are exact.
     """
     spark = readings.sparkSession
-    standing = within_range(usable(readings, "speed", *COORDINATES)).where(F.col("speed") < STANDING_SPEED)
-    spots = checkpoint(standing.groupBy(*COORDINATES).agg(F.count("*").alias("weight")))
-    picks = greedy_cover(_patches_in_reach(spots), count)
+    standing = on_grid(readings, "speed").where(F.col("speed") < STANDING_SPEED)
+    spots = checkpoint(standing.groupBy(*COORDINATES, *_CELL).agg(F.count("*").alias("weight")))
+    choices = greedy_cover(_patches_in_reach(spots), count), _fullest_cells(spots, count)
+    picks = max(choices, key=lambda choice: sum(pick.gain for pick in choice))
 
     cells = [(f"{order:06d}", *map(int, pick.candidate.split())) for order, pick in enumerate(picks)]
     centres = literal_table(spark, cells, "landmark STRING, cell_x INT, cell_y INT").withColumns(_cell_centre())
@@ -87,24 +88,38 @@ def landmark_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
     return propose_circles(read_readings(spark, data_dir))
 
 
+def _fullest_cells(spots: DataFrame, count: int) -> list[Pick]:
+    cells = spots.groupBy(_candidate()).agg(F.sum("weight").alias("gain"))
+    return [Pick(*row) for row in cells.orderBy(F.desc("gain"), "candidate").take(count)]
+
+
 def _patches_in_reach(spots: DataFrame) -> DataFrame:
     """``candidate, element, weight`` for each patch and nearby cell whose circle holds all of the patch."""
-    per_degree = MAP_CELLS_PER_DEGREE * _PATCHES_PER_CELL
-    patches = spots.groupBy(
-        F.floor(F.col("longitude") * per_degree).alias("x"), F.floor(F.col("latitude") * per_degree).alias("y")
-    ).agg(F.sum("weight").alias("weight"))
-    cells_around = math.ceil(LANDMARK_RADIUS_M / _CELL_HEIGHT_M)
-    for axis in ("x", "y"):
-        own_cell = F.floor(F.col(axis) / _PATCHES_PER_CELL)
-        patches = patches.withColumn(f"cell_{axis}", F.explode(F.sequence(own_cell - cells_around, own_cell + cells_around)))
+    x, y, per_degree = F.col("x"), F.col("y"), MAP_CELLS_PER_DEGREE * _PATCHES_PER_CELL
+    reach = math.ceil(LANDMARK_RADIUS_M / _CELL_HEIGHT_M)
+
+    def cells_around(patch: Column) -> Column:
+        own = F.floor(patch / _PATCHES_PER_CELL)
+        return F.explode(F.sequence(own - reach, own + reach))
+
     centre = _cell_centre()
-    to_middle = haversine_distance(centre["lat"], centre["lon"], (F.col("y") + 0.5) / per_degree, (F.col("x") + 0.5) / per_degree)
+    to_middle = haversine_distance(centre["lat"], centre["lon"], (y + 0.5) / per_degree, (x + 0.5) / per_degree)
     middle_to_corner = _CELL_HEIGHT_M / _PATCHES_PER_CELL / math.sqrt(2)
-    return patches.where(to_middle + middle_to_corner <= LANDMARK_RADIUS_M).select(
-        F.concat_ws(" ", *_CELL).alias("candidate"), (F.col("x") * 2**32 + F.col("y")).alias("element"), "weight"
+    return (
+        spots.withColumns({"x": F.floor(F.col("longitude") * per_degree), "y": F.floor(F.col("latitude") * per_degree)})
+        .groupBy(x, y)
+        .agg(F.sum("weight").alias("weight"))
+        .withColumn("cell_x", cells_around(x))
+        .withColumn("cell_y", cells_around(y))
+        .where(to_middle + middle_to_corner <= LANDMARK_RADIUS_M)
+        .select(_candidate(), (x * 2**32 + y).alias("element"), "weight")
     )
 
 
+def _candidate() -> Column:
+    return F.concat_ws(" ", *_CELL).alias("candidate")
+
+
 def _cell_centre() -> dict[str, Column]:
     return {
         "lat": F.least((F.col("cell_y") + 0.5) / MAP_CELLS_PER_DEGREE, F.lit(90.0)),

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from kerbflow.functions.geo import EARTH_RADIUS_M
 from kerbflow.functions.numbers import is_finite
 from kerbflow.operators.coverage import greedy_cover
-from kerbflow.operators.figures import Windowing, reading_count, vehicle_count, window_figures, window_start
+from kerbflow.operators.figures import Windowing, reading_count, totals, vehicle_count, window_figures, window_start
 from kerbflow.operators.ranking import top_rows
 from kerbflow.operators.readings import usable, within_range
-from kerbflow.operators.spatial import ZoneIndex, zones_on_globe
+from kerbflow.operators.spatial import ZoneIndex, distance_to_centre, zones_on_globe
 from kerbflow.plans.zones import readings_in_zones
 from kerbflow.schemas import COORDINATES
 from kerbflow.sources.storage import literal_table
@@ -41,9 +41,8 @@ def geofence_vehicles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def exclusive_totals(readings: DataFrame, geofences: DataFrame) -> DataFrame:
     """Totals for every geofence, counting each reading only for the nearest one that holds it."""
     assigned = ZoneIndex(zones_on_globe(geofences)).nearest(usable(within_range(readings), *COORDINATES))
-    sums = [F.sum(name).alias(f"total_{name}") for name in ("co2", "nox", "pmx")]
-    totals = assigned.groupBy("zone").agg(reading_count(), vehicle_count(), *sums)
-    complete = geofences.select("zone").join(totals, "zone", "left")
+    figures = assigned.groupBy("zone").agg(reading_count(), vehicle_count(), *totals(["co2", "nox", "pmx"]))
+    complete = geofences.select("zone").join(figures, "zone", "left")
     return complete.fillna(0, ["reading_count", "vehicle_count"]).withColumnRenamed("zone", "geofence")
 
 
@@ -86,6 +85,7 @@ def overlapping_circles(geofences: DataFrame) -> DataFrame:
     return (
         ZoneIndex(doubled)
         .matches(centres)
+        .withColumn("distance", distance_to_centre())
         .where((F.col("smaller") < F.col("larger")) & (distance <= smaller_radius + larger_radius))
         .select(
             F.least("smaller.zone", "larger.zone").alias("geofence_a"),
@@ -101,7 +101,9 @@ def geofence_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlapping_circles(read_geofences(spark, data_dir))
 
 
-def choose_coverage(readings: DataFrame, geofences: DataFrame, count: int = 10, max_radius_m: float = 200.0) -> DataFrame:
+def choose_coverage(
+    readings: DataFrame, geofences: DataFrame, count: int = 10, max_radius_m: float = 200.0
+) -> DataFrame:
     """Pick up to ``count`` small geofences, each the one that sees the most vehicles not seen so far."""
     candidates = geofences.where(F.col("radius_m") <= max_radius_m)
     sightings = readings_in_geofences(readings, candidates, "vehicle_id").select("geofence", "vehicle_id").distinct()

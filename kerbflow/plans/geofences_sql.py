@@ -31,7 +31,7 @@ loads AS (
            count(DISTINCT vehicle_id) AS vehicle_count
     FROM fenced WHERE sim_time IS NOT NULL AND nox IS NOT NULL GROUP BY ALL)
 SELECT window_start,
-       CAST(row_number() OVER (PARTITION BY window_start ORDER BY round(total_nox, 4) DESC, geofence) AS INT) AS rank_no,
+       (row_number() OVER (PARTITION BY window_start ORDER BY round(total_nox, 4) DESC, geofence))::INT AS rank_no,
        geofence, total_nox, reading_count, vehicle_count
 FROM loads QUALIFY rank_no <= 10
 """

@@ -1,23 +1,21 @@
-"""Ingest: from position and emission traces, or from stored readings, to a telemetry topic."""
+"""Ingest: from position and emission traces to a telemetry topic."""
 
-import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.operators import traces
-from kerbflow.operators.readings import usable
 from kerbflow.operators.telemetry import encode_telemetry
-from kerbflow.operators.traces import EMISSIONS, POSITIONS, READING_KEYS
-from kerbflow.schemas import TELEMETRY_FIELDS
+from kerbflow.operators.traces import EMISSIONS, POSITIONS, READING_KEYS, TRACE_KINDS
+from kerbflow.plans.publishing import Pacing, publish_telemetry
+from kerbflow.schemas import MEASURED_FIELDS, TELEMETRY_FIELDS
 from kerbflow.sources.storage import scratch_folder, write_table
-from kerbflow.sources.tables import read_readings, read_traces
+from kerbflow.sources.tables import read_traces
 from kerbflow.sources.topics import FolderTopic, Topic
 from kerbflow.sources.trace_files import read_trace_files
 
-logger = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class IngestOptions:
@@ -26,11 +24,13 @@ class IngestOptions:
     ``limit`` publishes only that many readings of each run. ``lockstep`` pairs timesteps by their
     position in the traces instead of by time, and never realigns. ``strict`` refuses to publish
     anything if a joined vehicle has a bad attribute; otherwise such vehicles are set aside.
+    ``pacing`` sends the readings in time order, like a live feed.
     """
 
     limit: int | None = None
     lockstep: bool = False
     strict: bool = False
+    pacing: Pacing | None = None
 
     def __post_init__(self):
         if self.limit is not None:
@@ -60,7 +60,8 @@ def ingest_files(
     quarantine: str | None = None,
 ) -> IngestReport:
     """:func:`ingest_steps` for the XML files at two locations."""
-    return ingest_steps(read_trace_files(spark, positions), read_trace_files(spark, emissions), topic, options, quarantine)
+    position_steps, emission_steps = read_trace_files(spark, positions), read_trace_files(spark, emissions)
+    return ingest_steps(position_steps, emission_steps, topic, options, quarantine)
 
 
 def ingest_steps(
@@ -74,6 +75,8 @@ def ingest_steps(
 
     Given a ``quarantine`` folder, the rejects and mismatches are also kept there as tables.
     """
+    if options.lockstep or options.limit is not None:
+        position_steps, emission_steps = traces.in_blocks(position_steps), traces.in_blocks(emission_steps)
     positions = traces.readable_timesteps(position_steps, POSITIONS)
     emissions = traces.readable_timesteps(emission_steps, EMISSIONS)
     keys, mismatches = READING_KEYS, None
@@ -81,43 +84,25 @@ def ingest_steps(
         positions, emissions = traces.number_timesteps(positions), traces.number_timesteps(emissions)
         keys, mismatches = (*keys, "ordinal"), traces.mismatched_timesteps(positions, emissions)
 
-    # Stored, so that validating and publishing do not each parse and join the XML.
-    texts = [F.when(~F.col("complete"), F.col(kind.name)).alias(kind.name) for kind in (POSITIONS, EMISSIONS)]
-    order = [] if options.limit is None else ["position_first_place"]
-    joined = traces.with_reading(traces.join_traces(positions, emissions, keys))
-    vehicles = write_table(joined.select(*keys, *TELEMETRY_FIELDS[2:], "complete", *texts, *order))
+    vehicles = _store(traces.with_reading(traces.join_traces(positions, emissions, keys)), keys, options)
     rejects = traces.attribute_faults(vehicles)
     if quarantine:
         rejects = write_table(rejects, f"{quarantine}/rejects")
     if quarantine and options.lockstep:
         mismatches = write_table(mismatches, f"{quarantine}/mismatches")
     if options.strict and (fault := rejects.first()):
-        raise InvalidTraceError(
-            f"run {fault.run_id}, time {fault.sim_time}, vehicle {fault.vehicle_id!r}: {fault.attribute} is {fault.problem}"
-        )
+        vehicle = f"run {fault.run_id}, time {fault.sim_time}, vehicle {fault.vehicle_id!r}"
+        raise InvalidTraceError(f"{vehicle}: {fault.attribute} is {fault.problem}")
 
     readings = vehicles.where("complete")
     if options.limit is not None:
         readings = traces.first_readings(readings, options.limit)
     numbering = [name for name in ("ordinal", "reading_no") if name in readings.columns]
     readings = readings.select("run_id", *numbering, *TELEMETRY_FIELDS)
-    published = publish_telemetry(readings.select("run_id", encode_telemetry()), topic)
+    published = publish_telemetry(readings.select("run_id", "timestamp", encode_telemetry()), topic, options.pacing)
     return IngestReport(published, readings, rejects, mismatches)
 
 
-def publish_telemetry(messages: DataFrame, topic: Topic) -> int:
-    """Publish messages, and log and return their number."""
-    published = topic.publish(messages)
-    logger.info("published %d messages to %s", published, topic)
-    return published
-
-
-def replay_messages(readings: DataFrame) -> DataFrame:
-    """``reading_id, payload`` for stored readings, exact copies once. Each task has them in order of arrival."""
-    once = usable(readings).dropDuplicates(["reading_id"]).sortWithinPartitions("reading_id")
-    return once.withColumnRenamed("sim_time", "timestamp").select("reading_id", encode_telemetry())
-
-
 def ingest_first_readings(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
     """Publish the first readings of each run, as a short and repeatable test stream."""
     topic = FolderTopic(scratch_folder(spark, "telemetry"))
@@ -131,8 +116,8 @@ def ingest_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.read(spark).groupBy("run_id").agg(F.count("*").alias("published"))
 
 
-def telemetry_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the stored readings again, to backfill a topic or feed a new job."""
-    messages = write_table(replay_messages(read_readings(spark, data_dir)))
-    publish_telemetry(messages, FolderTopic(scratch_folder(spark, "telemetry")))
-    return messages
+def _store(vehicles: DataFrame, keys: Sequence[str], options: IngestOptions) -> DataFrame:
+    """Keeps what validating and publishing need, so that they do not each parse and join the XML."""
+    faulty_texts = [F.when(~F.col("complete"), F.col(kind.name)).alias(kind.name) for kind in TRACE_KINDS]
+    order = [] if options.limit is None else ["position_first_place"]
+    return write_table(vehicles.select(*keys, *MEASURED_FIELDS, "complete", *faulty_texts, *order))

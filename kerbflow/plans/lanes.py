@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from kerbflow.operators.figures import Windowing, window_figures
 from kerbflow.operators.graphs import cheapest_paths, page_rank
 from kerbflow.operators.ranking import exact_percentiles, value_counts
-from kerbflow.operators.readings import track_points, usable
-from kerbflow.operators.sequences import collapse_runs, seconds_since_previous, with_previous
+from kerbflow.operators.readings import usable
 from kerbflow.operators.spatial import ZoneIndex
-from kerbflow.plans.tracks import MAX_GAP_S
+from kerbflow.operators.tracks import MAX_GAP_S, seconds_since_previous, track_points, with_previous
 from kerbflow.plans.zones import readings_and_landmarks, readings_in_zones
 from kerbflow.schemas import COORDINATES
 from kerbflow.sources.storage import checkpoint
@@ -37,17 +36,19 @@ def lane_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 def timed_links(readings: DataFrame, max_gap_s: float = MAX_GAP_S) -> DataFrame:
     """``source, target, cost``: the mean seconds from entering one lane to entering the next."""
     points = with_previous(track_points(readings, "lane"), ["lane"], max_gap_s)
-    stays = collapse_runs(points, ["vehicle_id", "lane"], F.col("previous.lane") == F.col("lane"), {})
-    entries = stays.select("vehicle_id", F.col("start_time").alias("sim_time"), "lane", "end_time")
+    entries = points.where(~F.col("previous.lane").eqNullSafe(F.col("lane")))
+    entries = entries.withColumn("is_move", F.col("previous").isNotNull()).drop("previous")
     return (
-        with_previous(entries, ["lane", "end_time"])
-        .where(F.col("sim_time") - F.col("previous.end_time") <= max_gap_s)
+        with_previous(entries, ["lane"])
+        .where("is_move")
         .groupBy(F.col("previous.lane").alias("source"), F.col("lane").alias("target"))
         .agg(F.avg(seconds_since_previous()).alias("cost"))
     )
 
 
-def lane_districts(readings: DataFrame, degrees: float = DISTRICT_DEGREES, lanes_each: int = LANES_PER_DISTRICT) -> DataFrame:
+def lane_districts(
+    readings: DataFrame, degrees: float = DISTRICT_DEGREES, lanes_each: int = LANES_PER_DISTRICT
+) -> DataFrame:
     """``node, district``: lanes grouped by the tile that holds most of their readings. Crowded tiles are split."""
     tile = F.xxhash64(*(F.floor(F.col(name) / degrees) for name in COORDINATES))
     sightings = usable(readings, "lane").groupBy("lane", tile.alias("tile")).count()
@@ -73,7 +74,9 @@ def landmark_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return travel_times(*readings_and_landmarks(spark, data_dir))
 
 
-def rank_lanes(readings: DataFrame, iterations: int = 20, damping: float = 0.85, max_gap_s: float = MAX_GAP_S) -> DataFrame:
+def rank_lanes(
+    readings: DataFrame, iterations: int = 20, damping: float = 0.85, max_gap_s: float = MAX_GAP_S
+) -> DataFrame:
     """PageRank of every lane on a track, with links weighted by the number of moves."""
     came_from = F.when(F.col("previous.lane") != F.col("lane"), F.col("previous.lane"))
     # A row without a source records a lane's presence, so nodes and links come from one pass.

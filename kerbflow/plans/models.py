@@ -10,7 +10,7 @@ from kerbflow.operators.figures import STANDING_SPEED, means, reading_count, win
 from kerbflow.operators.readings import usable
 from kerbflow.operators.regression import least_squares
 from kerbflow.operators.spatial import ZoneIndex
-from kerbflow.plans.tracks import with_acceleration
+from kerbflow.operators.tracks import track_points, with_acceleration
 from kerbflow.plans.zones import readings_and_landmarks, readings_in_zones
 from kerbflow.sources.storage import checkpoint, write_table
 from kerbflow.sources.tables import read_readings
@@ -44,7 +44,7 @@ def predict_co2(training: DataFrame, points: DataFrame) -> DataFrame:
 
 def backtest_co2(readings: DataFrame) -> DataFrame:
     """Fit :func:`predict_co2` on the earlier readings and predict the later ones."""
-    measured = with_acceleration(readings).where(F.col("co2").isNotNull())
+    measured = with_acceleration(track_points(readings, "speed")).where(F.col("co2").isNotNull())
     examples = write_table(measured.select("vehicle_id", "sim_time", "speed", "acceleration", "co2"))
     trains = F.col("sim_time") < _cutoff(examples, "sim_time")
     return predict_co2(examples.where(trains), examples.where(~trains))
@@ -120,7 +120,8 @@ def backtest_speed_forecast(readings: DataFrame, zones: ZoneIndex, window_s: int
         .where(before["window_start"] == start - window_s)
         .join(usual_speeds, "landmark", "left")
         .withColumn("usual", F.coalesce(usual, F.lit(overall), before["avg_speed"]))
-        .withColumns({"change": speed - usual, "recent": before["avg_speed"] - usual, "closing": before["closing_speed"] - usual})
+        .withColumns({"recent": before["avg_speed"] - usual, "closing": before["closing_speed"] - usual})
+        .withColumn("change", speed - usual)
     )
     fit = least_squares(examples.where(trains), ["recent", "closing"], "change", ridge=_PRIOR_WEIGHT)
     forecast = usual + fit.predict() if fit else (usual + before["avg_speed"]) / 2
@@ -159,7 +160,8 @@ def cluster_vehicles(features: DataFrame, profiles: int = 5) -> DataFrame:
     points = features.withColumn("features", array_to_vector(F.array(*scaled)))
     attempts = {}
     for seed in range(_CLUSTERING_ATTEMPTS):
-        model = KMeans(k=profiles, seed=seed, initSteps=2 + 2 * seed, maxIter=50, tol=0.01, predictionCol="profile_no").fit(points)
+        k_means = KMeans(k=profiles, seed=seed, initSteps=2 + 2 * seed, maxIter=50, tol=0.01)
+        model = k_means.setPredictionCol("profile_no").fit(points)
         unused = profiles - sum(size > 0 for size in model.summary.clusterSizes)
         attempts[unused, model.summary.trainingCost] = model
         if not unused and model.summary.trainingCost <= count * len(scaled) / 2:

@@ -83,7 +83,8 @@ def vehicle_sketches(readings: DataFrame, zones: ZoneIndex, window_s: int = 60)
     """One theta sketch of vehicles per window and zone. Its content does not depend on row order."""
     matched = readings_in_zones(readings, zones, "sim_time", "vehicle_id")
     # Ids are hashed because a sketch skips empty text; the distinct step spreads a busy zone by vehicle.
-    seen = matched.select(window_start(window_s), F.col("zone").alias("landmark"), F.xxhash64("vehicle_id").alias("vehicle"))
+    vehicle = F.xxhash64("vehicle_id").alias("vehicle")
+    seen = matched.select(window_start(window_s), F.col("zone").alias("landmark"), vehicle)
     sketch = F.theta_sketch_agg("vehicle", _SKETCH_SIZE_BITS)
     return seen.distinct().groupBy("window_start", "landmark").agg(sketch.alias("sketch"))
 

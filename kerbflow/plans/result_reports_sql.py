@@ -5,6 +5,7 @@ from kerbflow.schemas import MEAN_COLUMNS
 
 _FIGURES = f"vehicle_count, {', '.join(MEAN_COLUMNS)}"
 _VALUES = f"window_start, window_end, {_FIGURES}"
+_DIFFERS = "if(abs(s.# - f.#) > 1e-6 * greatest(abs(s.#), abs(f.#)), 1, 0)"
 _MILLIS = """CASE WHEN regexp_full_match(#, '-?[0-9]+') THEN TRY_CAST(# AS BIGINT)
                   ELSE epoch_ms(try_strptime(#, '%Y-%m-%d %H:%M:%S')) END AS #"""
 
@@ -59,7 +60,7 @@ SELECT location, window_start, window_end,
        CASE WHEN s.processor <> f.processor THEN 'both' ELSE coalesce(s.processor, f.processor) END AS reported_by,
        s.vehicle_count AS estimated_count, f.vehicle_count AS exact_count, estimated_count - exact_count AS count_error,
        {each("CAST(s.# + f.# IS NOT NULL AS INT)", MEAN_COLUMNS, " + ")} AS metrics_compared,
-       {each("if(abs(s.# - f.#) > 1e-6 * greatest(abs(s.#), abs(f.#)), 1, 0)", MEAN_COLUMNS, " + ")} AS metrics_differing
+       {each(_DIFFERS, MEAN_COLUMNS, " + ")} AS metrics_differing
 FROM (FROM history WHERE processor = 'spark') s
 FULL JOIN (FROM history WHERE processor = 'flink') f USING (location, window_start, window_end)
 """

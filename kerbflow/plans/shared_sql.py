@@ -22,6 +22,10 @@ def window(size_s: int, time: str = "sim_time") -> str:
     return f"CAST(floor({time} / {size_s}) * {size_s} AS BIGINT)"
 
 
+def utc_text(seconds: str) -> str:
+    return f"strftime(make_timestamp(({seconds}) * 1000000), '%Y-%m-%d %H:%M:%S')"
+
+
 def distance(lat1: str = "latitude", lon1: str = "longitude", lat2: str = "lat", lon2: str = "lon") -> str:
     haversine = (
         f"abs(sin(radians({lat2} - {lat1}) / 2) ** 2"
@@ -94,4 +98,5 @@ points AS (
     SELECT * FROM clean WHERE {each("# IS NOT NULL", ["vehicle_id", "sim_time", *required], " AND ")}
     QUALIFY row_number() OVER (PARTITION BY vehicle_id, sim_time ORDER BY reading_id DESC) = 1),
 track AS (
-    SELECT *, lag(points) OVER {ALONG_TRACK} AS before, sim_time - lag(sim_time) OVER {ALONG_TRACK} AS gap FROM points)"""
+    SELECT *, lag(points) OVER {ALONG_TRACK} AS before, sim_time - lag(sim_time) OVER {ALONG_TRACK} AS gap
+    FROM points)"""

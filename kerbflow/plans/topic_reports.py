@@ -11,6 +11,7 @@ from kerbflow.functions.parsing import json_kind, json_object
 from kerbflow.operators.columns import with_computed
 from kerbflow.operators.figures import WATERMARK_DELAY_S
 from kerbflow.operators.sequences import max_before
+from kerbflow.operators.skew import stored_in_blocks
 from kerbflow.operators.telemetry import decode_readings, decode_telemetry, decode_telemetry_strict, invalid_messages
 from kerbflow.schemas import TELEMETRY_FIELDS
 from kerbflow.sources.storage import checkpoint, write_table
@@ -19,7 +20,6 @@ from kerbflow.sources.tables import read_table, read_telemetry
 CANDIDATE_DELAYS_S = (0, 10, 30, 60, 120, 300)
 
 _MESSAGE_KEYS = ("topic_partition", "msg_offset")
-_OFFSETS_PER_BLOCK = 2**16
 
 
 def telemetry_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +40,9 @@ def telemetry_rejects(spark: SparkSession, data_dir: str, output: str | None = N
 
 def late_in_partition(messages: DataFrame, window_s: int = 60, delay_s: int = WATERMARK_DELAY_S) -> DataFrame:
     """Readings whose window had closed when they arrived, by the watermark of their own topic partition."""
-    block = F.floor(F.col("msg_offset") / _OFFSETS_PER_BLOCK).alias("block")
-    readings = checkpoint(decode_readings(messages, "vehicle_id").select(*_MESSAGE_KEYS, "vehicle_id", "sim_time", block))
-    followed = max_before(readings, ["topic_partition"], ["msg_offset"], F.col("sim_time"), "progress")
+    readings = decode_readings(messages, "vehicle_id").select(*_MESSAGE_KEYS, "vehicle_id", "sim_time")
+    in_blocks = stored_in_blocks(readings, "msg_offset")
+    followed = max_before(in_blocks, ["topic_partition"], ["msg_offset"], F.col("sim_time"), "progress")
     return followed.select(
         *_MESSAGE_KEYS,
         "vehicle_id",
@@ -61,12 +61,11 @@ def losses_by_delay(messages: DataFrame, delays_s: Sequence[int] = CANDIDATE_DEL
     """For each watermark delay, how many readings would arrive after their window has closed."""
     arrivals = (
         decode_readings(messages)
-        .groupBy("arrived_at", _window_end(window_s).alias("window_end"))
+        .groupBy(F.unix_micros("arrived_at").alias("arrival"), _window_end(window_s).alias("window_end"))
         .agg(F.count("*").alias("readings"), F.max("sim_time").alias("newest"))
-        .withColumn("block", F.unix_seconds("arrived_at"))
     )
     # Of simultaneous arrivals only older windows come first, and those cannot close a newer one.
-    followed = max_before(checkpoint(arrivals), [], ["arrived_at", "newest"], F.col("newest"), "progress")
+    followed = max_before(stored_in_blocks(arrivals, "arrival"), [], ["arrival", "newest"], F.col("newest"), "progress")
 
     def outcome(delay_s: int) -> Column:
         lost = F.when(F.col("window_end") <= F.col("progress") - delay_s, F.col("readings"))
@@ -107,11 +106,9 @@ def topic_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_fields(messages: DataFrame) -> DataFrame:
     """Per top-level JSON key, how often it holds each kind of value, and the range of its numbers."""
     objects = with_computed(messages, {"object": json_object(F.col("payload"), "MAP<STRING, VARIANT>")})
-    keys, entries = F.map_keys("object"), F.map_entries("object")
-    last_of_each = F.filter(F.reverse(entries), lambda entry, i: F.array_position(F.reverse(keys), entry["key"]) == i + 1)
-    distinct = F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(last_of_each)
     # One entry without a key per object counts the objects in the same pass.
-    fields = objects.where(F.col("object").isNotNull()).select(F.inline(F.array_append(distinct, F.lit(None))))
+    entries = F.array_append(_last_entry_per_key(F.col("object")), F.lit(None))
+    fields = objects.where(F.col("object").isNotNull()).select(F.inline(entries))
 
     kind, kinds = F.col("kind"), ("number", "text", "null", "other")
     fields = with_computed(fields, {"kind": json_kind(F.schema_of_variant("value"))})
@@ -140,5 +137,12 @@ def telemetry_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_fields(read_telemetry(spark, data_dir))
 
 
+def _last_entry_per_key(parsed: Column) -> Column:
+    """The entries of a parsed JSON object, which keeps every repeat of a key."""
+    keys, entries = F.reverse(F.map_keys(parsed)), F.map_entries(parsed)
+    last = F.filter(F.reverse(entries), lambda entry, index: F.array_position(keys, entry["key"]) == index + 1)
+    return F.when(F.size(F.array_distinct(F.map_keys(parsed))) == F.size(parsed), entries).otherwise(last)
+
+
 def _window_end(window_s: int) -> Column:
     return F.try_add(floor_to(F.col("sim_time"), window_s), F.lit(window_s))

@@ -30,7 +30,8 @@ WITH checks AS (
     FROM (SELECT *, unnest({_NAMES}) AS field_name FROM {json_objects("telemetry_messages")}))
 SELECT topic_partition, msg_offset, reason, CASE WHEN doc IS NOT NULL THEN field_name END AS field_name, payload
 FROM checks WHERE reason IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY topic_partition, msg_offset ORDER BY list_position({_NAMES}, checks.field_name)) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY topic_partition, msg_offset ORDER BY list_position({_NAMES}, checks.field_name)) = 1
 """
 
 LATE_MESSAGES = f"""
@@ -46,7 +47,8 @@ WATERMARK_DELAY_SWEEP = f"""
 WITH {PLACED},
 followed AS (
     SELECT {window(60)} + 60 AS window_end,
-           max(timestamp) OVER (ORDER BY epoch_us(arrived_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS progress
+           max(timestamp) OVER (
+               ORDER BY epoch_us(arrived_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS progress
     FROM placed)
 SELECT delay_s, count(window_end) AS reading_count, count(*) FILTER (window_end <= progress - delay_s) AS lost_count,
        lost_count / nullif(reading_count, 0) AS lost_share
@@ -68,7 +70,8 @@ FROM arrivals GROUP BY ALL
 TELEMETRY_FIELD_PROFILE = f"""
 WITH objects AS (FROM {json_objects("telemetry_messages")} WHERE doc IS NOT NULL),
 fields AS (
-    SELECT field_name, json_type(doc, field_name) AS kind, CASE WHEN kind {IS_JSON_NUMBER} THEN {_FIELD_NUMBER} END AS number
+    SELECT field_name, json_type(doc, field_name) AS kind,
+           CASE WHEN kind {IS_JSON_NUMBER} THEN {_FIELD_NUMBER} END AS number
     FROM (SELECT doc, unnest(json_keys(doc)) AS field_name FROM objects))
 SELECT field_name, list_contains({_NAMES}, field_name) AS expected,
        count(*) FILTER (kind {IS_JSON_NUMBER}) AS number_count, count(*) FILTER (kind = 'VARCHAR') AS text_count,

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from kerbflow.operators import traces
 from kerbflow.operators.figures import reading_count, vehicle_count
 from kerbflow.operators.spatial import ZoneIndex
-from kerbflow.operators.traces import EMISSIONS, POSITIONS, READING_KEYS, TraceKind
+from kerbflow.operators.traces import EMISSIONS, POSITIONS, READING_KEYS, TRACE_KINDS, TraceKind
+from kerbflow.schemas import TELEMETRY_FIELDS
 from kerbflow.sources.storage import checkpoint, write_table
 from kerbflow.sources.tables import read_landmarks, read_texts, read_traces
 
@@ -35,7 +36,9 @@ def trace_timesteps(spark: SparkSession, data_dir: str) -> DataFrame:
 def position_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every identified vehicle element of the position trace, with its attributes as text."""
     elements = traces.unnest_vehicles(_timesteps(spark, data_dir, POSITIONS), POSITIONS)
-    return elements.select("run_id", "position_place.step_id", "position_place.element_no", "timestamp", "vehicle_id", "position.*")
+    return elements.select(
+        "run_id", "position_place.step_id", "position_place.element_no", "timestamp", "vehicle_id", "position.*"
+    )
 
 
 def superseded_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,16 +57,22 @@ def typed_emissions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _typed(_winners(spark, data_dir, EMISSIONS), EMISSIONS)
 
 
+def joined_traces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings of the archived traces as a typed table, for analysis without a topic in between."""
+    vehicles = traces.with_reading(traces.join_traces(*_both_timesteps(spark, data_dir)))
+    return vehicles.where("complete").select("run_id", *TELEMETRY_FIELDS)
+
+
 def aligned_timesteps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timesteps that a lockstep ingest keeps: same position in both traces, and same time."""
-    pairs = traces.align_timesteps(*map(traces.number_timesteps, _both_timesteps(spark, data_dir)))
+    pairs = traces.align_timesteps(*_numbered_times(spark, data_dir))
     agreeing = pairs.where(F.col("fcd_time") == F.col("emission_time"))
     return agreeing.select("run_id", "ordinal", F.col("fcd_time").alias("sim_time"))
 
 
 def timestep_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the two traces of a run fall out of step."""
-    return traces.mismatched_timesteps(*map(traces.number_timesteps, _both_timesteps(spark, data_dir)))
+    return traces.mismatched_timesteps(*_numbered_times(spark, data_dir))
 
 
 def trace_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -121,8 +130,7 @@ def compare_runs(readings: DataFrame, zones: ZoneIndex) -> DataFrame:
 
 def run_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each run's traffic and emissions at each landmark stand against all other runs."""
-    readings = traces.with_reading(traces.join_traces(*_both_timesteps(spark, data_dir))).where("complete")
-    return compare_runs(readings, ZoneIndex(read_landmarks(spark, data_dir)))
+    return compare_runs(joined_traces(spark, data_dir), ZoneIndex(read_landmarks(spark, data_dir)))
 
 
 def _timesteps(spark: SparkSession, data_dir: str, kind: TraceKind) -> DataFrame:
@@ -133,6 +141,13 @@ def _both_timesteps(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     return _timesteps(spark, data_dir, POSITIONS), _timesteps(spark, data_dir, EMISSIONS)
 
 
+def _numbered_times(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [
+        traces.number_timesteps(traces.readable_timesteps(traces.in_blocks(steps), kind).drop("vehicles"))
+        for steps, kind in zip(read_traces(spark, data_dir), TRACE_KINDS)
+    ]
+
+
 def _winners(spark: SparkSession, data_dir: str, kind: TraceKind) -> DataFrame:
     return traces.dedupe_vehicles(traces.unnest_vehicles(_timesteps(spark, data_dir, kind), kind))
 

@@ -2,6 +2,7 @@
 
 from kerbflow.plans.ingest_sql import (
     EMISSION_NUMBERS,
+    FIELDS,
     NUMBERED_STEPS,
     POSITION_NUMBERS,
     STEPS,
@@ -14,13 +15,15 @@ from kerbflow.plans.shared_sql import each, near_landmark
 
 _POSITION_ATTRIBUTES = [*POSITION_NUMBERS, "lane"]
 _POSITION_TEXTS = each(attribute("element", "#") + " AS #", _POSITION_ATTRIBUTES)
-_PAIRED_STEPS = "(FROM numbered WHERE trace = 'position') p JOIN (FROM numbered WHERE trace = 'emission') e USING (run_id, ordinal)"
+_PAIRED_STEPS = """
+(FROM numbered WHERE trace = 'position') p JOIN (FROM numbered WHERE trace = 'emission') e USING (run_id, ordinal)"""
 
 TRACE_TIMESTEPS = f"""
 WITH {STEPS}
 SELECT trace, step_id, run_id, timestamp IS NOT NULL AS readable, timestamp AS sim_time,
        CASE WHEN readable THEN len(children) END AS vehicle_elements,
-       CASE WHEN readable THEN len(list_distinct([{attribute("child", "id")} FOR child IN children])) END AS distinct_ids
+       CASE WHEN readable
+            THEN len(list_distinct([{attribute("child", "id")} FOR child IN children])) END AS distinct_ids
 FROM steps
 """
 
@@ -46,6 +49,8 @@ WITH {TRACES}
 SELECT run_id, timestamp, vehicle_id, {typed("element", EMISSION_NUMBERS)} FROM winners WHERE trace = 'emission'
 """
 
+JOINED_TRACES = f"WITH {TRACES} SELECT run_id, {FIELDS} FROM vehicles WHERE complete"
+
 ALIGNED_TIMESTEPS = f"""
 WITH {NUMBERED_STEPS}
 SELECT run_id, ordinal, p.timestamp AS sim_time FROM {_PAIRED_STEPS} WHERE p.timestamp = e.timestamp

@@ -3,22 +3,28 @@
 A vehicle's track is its readings in time order, one per time: the last to arrive.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions.geo import haversine_distance
-from kerbflow.operators.figures import STANDING_SPEED, means, reading_count, vehicle_count
+from kerbflow.operators.figures import STANDING_SPEED, means, reading_count, totals, vehicle_count
+from kerbflow.operators.joins import LookupTable
 from kerbflow.operators.ranking import exact_percentiles, value_counts
-from kerbflow.operators.readings import track_points, usable
-from kerbflow.operators.sequences import collapse_runs, seconds_since_previous, with_previous
+from kerbflow.operators.readings import usable
 from kerbflow.operators.spatial import ZoneIndex, inside_zone
+from kerbflow.operators.tracks import (
+    MAX_GAP_S,
+    collapse_runs,
+    seconds_since_previous,
+    track_points,
+    with_acceleration,
+    with_previous,
+)
 from kerbflow.plans.zones import readings_and_landmarks
 from kerbflow.schemas import COORDINATES, METRICS
 from kerbflow.sources.storage import checkpoint, write_table
 from kerbflow.sources.tables import read_readings
 
-# A longer silence breaks a trip, a visit or a stop.
-MAX_GAP_S = 30
 # No road vehicle is faster, in metres per second.
 MAX_SPEED = 70.0
 
@@ -26,11 +32,12 @@ MAX_SPEED = 70.0
 def repeats(readings: DataFrame) -> DataFrame:
     """Vehicles and times with several rows: how many rows, arrivals and different versions each has."""
     keys = ["vehicle_id", "sim_time"]
-    identified = usable(readings, *keys)
-    # Repeats are rare, so a plain count finds them before the costly distinct counts are taken.
-    repeated = identified.groupBy(keys).count().where(F.col("count") > 1)
+    identified = usable(readings, *keys).withColumn("fingerprint", F.xxhash64(*keys))
+    # Repeats are rare, so only fingerprints are shuffled to find them, and then only their rows.
+    suspects = identified.groupBy("fingerprint").count().where(F.col("count") > 1).select("fingerprint")
     return (
-        identified.join(repeated, keys, "left_semi")
+        LookupTable(suspects)
+        .join_to(identified, ["fingerprint"], "semi")
         .groupBy(keys)
         .agg(
             F.count("*").alias("row_count"),
@@ -38,11 +45,12 @@ def repeats(readings: DataFrame) -> DataFrame:
             F.count_distinct(F.struct(*COORDINATES, "lane", *METRICS)).alias("version_count"),
             F.max("reading_id").alias("last_reading_id"),
         )
+        .where(F.col("row_count") > 1)
     )
 
 
 def repeated_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vehicles reported more than once at one time, with copies told from conflicts."""
+    """Vehicles reported more than once at one time, which biases the means, with copies told from conflicts."""
     return repeats(read_readings(spark, data_dir))
 
 
@@ -68,15 +76,23 @@ def trips(readings: DataFrame, max_gap_s: float = MAX_GAP_S, max_speed: float =
     """Tracks cut at silences, with length and emitted CO2. Legs above ``max_speed`` add no length."""
     points = with_previous(track_points(readings, *COORDINATES), [*COORDINATES, "co2"], max_gap_s)
     length, seconds = F.col("leg_m"), seconds_since_previous()
-    totals = {
-        "distance_m": (F.sum, F.when(length / seconds <= max_speed, length).otherwise(0.0)),
-        "co2_mg": (F.sum, F.zeroifnull(F.col("previous.co2") * seconds)),
-    }
-    runs = collapse_runs(points.withColumn("leg_m", _leg_length()), ["vehicle_id"], F.col("previous").isNotNull(), totals)
-    # Trips lie more than a gap apart, so the span of time bounds how many one vehicle can have.
-    trip_no = F.row_number().over(Window.partitionBy("vehicle_id").orderBy("start_time"))
-    per_km = F.try_divide("co2_mg", "distance_m").alias("co2_g_per_km")
-    return runs.select("vehicle_id", trip_no.alias("trip_no"), "start_time", "end_time", "reading_count", *totals, per_km)
+    runs = collapse_runs(
+        points.withColumn("leg_m", _leg_length()),
+        ["vehicle_id"],
+        F.col("previous").isNotNull(),
+        F.zeroifnull(F.sum(F.when(length / seconds <= max_speed, length))).alias("distance_m"),
+        F.zeroifnull(F.sum(F.col("previous.co2") * seconds)).alias("co2_mg"),
+    )
+    return runs.select(
+        "vehicle_id",
+        F.col("run_no").cast("int").alias("trip_no"),
+        "start_time",
+        "end_time",
+        "reading_count",
+        "distance_m",
+        "co2_mg",
+        F.try_divide("co2_mg", "distance_m").alias("co2_g_per_km"),
+    )
 
 
 def vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,16 +102,17 @@ def vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standstills(readings: DataFrame, min_duration_s: float = 10, max_gap_s: float = MAX_GAP_S) -> DataFrame:
     """Runs of track points at which a vehicle stands, with the first known lane and what it emitted."""
-    standing = with_previous(track_points(readings, "speed"), ["speed"], max_gap_s).where(F.col("speed") < STANDING_SPEED)
-    totals = {
-        "first_lane": (F.min, F.when(F.col("lane").isNotNull(), F.struct("sim_time", "lane"))),
-        "total_co2": (F.sum, F.col("co2")),
-        "total_nox": (F.sum, F.col("nox")),
-    }
-    runs = collapse_runs(standing, ["vehicle_id"], F.col("previous.speed") < STANDING_SPEED, totals)
+    points = with_previous(track_points(readings, "speed"), ["speed"], max_gap_s)
+    runs = collapse_runs(
+        points.where(F.col("speed") < STANDING_SPEED),
+        ["vehicle_id"],
+        F.col("previous.speed") < STANDING_SPEED,
+        F.min_by("lane", F.when(F.col("lane").isNotNull(), F.col("sim_time"))).alias("lane"),
+        *totals(["co2", "nox"]),
+    )
     duration = (F.col("end_time") - F.col("start_time")).alias("duration_s")
     return runs.select(
-        "vehicle_id", "start_time", "end_time", duration, "reading_count", "first_lane.lane", "total_co2", "total_nox"
+        "vehicle_id", "start_time", "end_time", duration, "reading_count", "lane", "total_co2", "total_nox"
     ).where(F.col("duration_s") >= min_duration_s)
 
 
@@ -107,20 +124,15 @@ def idling_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def visits(readings: DataFrame, zones: ZoneIndex, max_gap_s: float = MAX_GAP_S) -> DataFrame:
     """Runs of track points inside one zone. A point outside it or a silence ends a visit."""
     inside = zones.matches(with_previous(track_points(readings, *COORDINATES), COORDINATES, max_gap_s))
-    was_inside = inside_zone("previous")
-    totals = {
-        "sum_speed": (F.sum, F.col("speed")),
-        "count_speed": (F.sum, F.col("speed").isNotNull().cast("int")),
-        "total_co2": (F.sum, F.col("co2")),
-    }
-    return collapse_runs(inside, ["vehicle_id", "zone"], was_inside, totals).select(
+    was_inside = inside_zone(F.col("previous"))
+    return collapse_runs(inside, ["vehicle_id", "zone"], was_inside, *means(["speed"]), *totals(["co2"])).select(
         "vehicle_id",
         F.col("zone").alias("landmark"),
         F.col("start_time").alias("entered"),
         F.col("end_time").alias("exited"),
         (F.col("end_time") - F.col("start_time")).alias("dwell_s"),
         "reading_count",
-        F.try_divide("sum_speed", "count_speed").alias("avg_speed"),
+        "avg_speed",
         "total_co2",
     )
 
@@ -161,20 +173,16 @@ def zone_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return transitions(*readings_and_landmarks(spark, data_dir))
 
 
-def with_acceleration(readings: DataFrame, max_gap_s: float = 2) -> DataFrame:
-    """Track points that closely follow another, with the ``acceleration`` between the two."""
-    points = with_previous(track_points(readings, "speed"), ["speed"], max_gap_s).where(F.col("previous").isNotNull())
-    return points.withColumn("acceleration", (F.col("speed") - F.col("previous.speed")) / seconds_since_previous())
-
-
 def emissions_by_driving(readings: DataFrame, steady_within: float = 0.5) -> DataFrame:
     """Mean metrics per whole metre per second of speed, and for accelerating, braking and steady driving."""
     acceleration = F.col("acceleration")
-    mode = F.when(acceleration > steady_within, "accelerating").when(acceleration < -steady_within, "braking")
+    # Accelerations count at six decimals. Rounding is slow, and matters only next to the limit.
+    size = F.abs(acceleration)
+    size = F.when(F.abs(size - steady_within) < 1e-5, F.round(size, 6)).otherwise(size)
+    mode = F.when(size <= steady_within, "steady").when(acceleration > 0, "accelerating").otherwise("braking")
     return (
-        with_acceleration(readings)
-        .withColumn("acceleration", F.round(acceleration, 6))
-        .groupBy(F.floor("speed").alias("speed_band"), mode.otherwise("steady").alias("driving_mode"))
+        with_acceleration(track_points(readings, "speed"))
+        .groupBy(F.floor("speed").alias("speed_band"), mode.alias("driving_mode"))
         .agg(reading_count(), vehicle_count(), *means())
     )
 

@@ -1,4 +1,4 @@
-"""DuckDB statements of what :mod:`kerbflow.plans.tracks` returns."""
+"""DuckDB statements of what :mod:`kerbflow.plans.vehicles` returns."""
 
 from kerbflow.plans.shared_sql import ALONG_TRACK, CLEAN, FIGURES, distance, near_landmark, track
 from kerbflow.schemas import METRICS
@@ -9,13 +9,15 @@ _LEG = distance("before.latitude", "before.longitude", "latitude", "longitude")
 REPEATED_READINGS = f"""
 WITH {CLEAN}
 SELECT vehicle_id, sim_time, count(*) AS row_count, count(DISTINCT reading_id) AS id_count,
-       count(DISTINCT (longitude, latitude, lane, {", ".join(METRICS)})) AS version_count, max(reading_id) AS last_reading_id
+       count(DISTINCT (longitude, latitude, lane, {", ".join(METRICS)})) AS version_count,
+       max(reading_id) AS last_reading_id
 FROM clean WHERE vehicle_id IS NOT NULL AND sim_time IS NOT NULL GROUP BY ALL HAVING count(*) > 1
 """
 
 POSITION_JUMPS = f"""
 WITH {_PLACED_TRACK}
-SELECT vehicle_id, sim_time, reading_id, before.sim_time AS previous_time, {_LEG} AS distance, distance / gap AS implied_speed
+SELECT vehicle_id, sim_time, reading_id, before.sim_time AS previous_time, {_LEG} AS distance,
+       distance / gap AS implied_speed
 FROM track WHERE implied_speed > 70
 """
 
@@ -41,7 +43,8 @@ FROM runs WHERE speed < 0.1e0 GROUP BY vehicle_id, breaks HAVING duration_s >= 1
 ZONE_VISITS = f"""
 WITH {_PLACED_TRACK},
 runs AS (
-    SELECT *, count(*) FILTER (gap > 30 OR NOT inside) OVER (PARTITION BY vehicle_id, landmark ORDER BY sim_time) AS breaks
+    SELECT *,
+           count(*) FILTER (gap > 30 OR NOT inside) OVER (PARTITION BY vehicle_id, landmark ORDER BY sim_time) AS breaks
     FROM (SELECT *, {near_landmark()} AS inside FROM track, landmarks))
 SELECT vehicle_id, landmark, min(sim_time) AS entered, max(sim_time) AS exited, exited - entered AS dwell_s,
        count(*) AS reading_count, avg(speed) AS avg_speed, sum(co2) AS total_co2
@@ -65,7 +68,8 @@ FROM moves WHERE origin <> destination GROUP BY ALL
 SPEED_EMISSION_CURVE = f"""
 WITH {CLEAN}, {track("speed")}
 SELECT CAST(floor(speed) AS BIGINT) AS speed_band,
-       CASE WHEN acceleration > 0.5 THEN 'accelerating' WHEN acceleration < -0.5 THEN 'braking' ELSE 'steady' END AS driving_mode,
+       CASE WHEN acceleration > 0.5 THEN 'accelerating' WHEN acceleration < -0.5 THEN 'braking'
+            ELSE 'steady' END AS driving_mode,
        count(*) AS reading_count, {FIGURES}
 FROM (SELECT *, round((speed - before.speed) / gap, 6) AS acceleration FROM track WHERE gap <= 2) GROUP BY ALL
 """

@@ -11,6 +11,7 @@ from kerbflow.plans.zones import readings_and_landmarks, readings_in_zones
 from kerbflow.schemas import COORDINATES, METRICS, POLLUTANTS
 from kerbflow.sources.storage import checkpoint
 
+_NOISE_PERCENTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 _QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 # The rank of an estimated quantile is off by at most the reciprocal of this.
 _QUANTILE_ACCURACY = 500
@@ -71,13 +72,17 @@ def noise_levels(readings: DataFrame, zones: ZoneIndex, window_s: int = 900) ->
     keys = ["window_start", "landmark"]
     matched = readings_in_zones(readings, zones, "sim_time", "noise")
     heard = matched.select(window_start(window_s), F.col("zone").alias("landmark"), "noise")
-    counts = checkpoint(value_counts(heard, keys, "noise"))
+    counts = value_counts(heard, keys, "noise")
     energy = F.sum(F.col("weight") * F.pow(10, F.col("value") / 10)) / F.sum("weight")
     levels = counts.groupBy(keys).agg(
-        F.sum("weight").alias("reading_count"), (10 * F.log10(energy)).alias("energy_mean"), F.max("value").alias("max_noise")
+        F.sum("weight").alias("reading_count"),
+        (10 * F.log10(energy)).alias("energy_mean"),
+        F.max("value").alias("max_noise"),
+    )
+    percentiles = exact_percentiles(counts, keys, _NOISE_PERCENTILES)
+    return levels.join(percentiles, keys).select(
+        *keys, "reading_count", "energy_mean", *_NOISE_PERCENTILES, "max_noise"
     )
-    percentiles = exact_percentiles(counts, keys, {"p10": 0.1, "p50": 0.5, "p90": 0.9})
-    return levels.join(percentiles, keys).select(*keys, "reading_count", "energy_mean", "p10", "p50", "p90", "max_noise")
 
 
 def zone_noise_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +108,9 @@ def zone_top_emitters(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_emitters(*readings_and_landmarks(spark, data_dir))
 
 
-def emission_spikes(readings: DataFrame, zones: ZoneIndex, baseline_minutes: int = 10, factor: float = 1.5) -> DataFrame:
+def emission_spikes(
+    readings: DataFrame, zones: ZoneIndex, baseline_minutes: int = 10, factor: float = 1.5
+) -> DataFrame:
     """Minutes in which a pollutant's mean in a zone exceeds ``factor`` times that of the preceding minutes."""
     preceding = Window.partitionBy("landmark").orderBy("window_start").rangeBetween(-60 * baseline_minutes, -1)
 

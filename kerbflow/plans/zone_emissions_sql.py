@@ -43,7 +43,8 @@ WITH {MATCHED},
 vehicles AS (
     SELECT landmark, vehicle_id, sum(co2) AS total_co2, count(*) AS reading_count
     FROM matched WHERE vehicle_id IS NOT NULL AND co2 IS NOT NULL GROUP BY ALL)
-SELECT landmark, CAST(row_number() OVER (PARTITION BY landmark ORDER BY round(total_co2, 4) DESC, vehicle_id) AS INT) AS rank_no,
+SELECT landmark,
+       (row_number() OVER (PARTITION BY landmark ORDER BY round(total_co2, 4) DESC, vehicle_id))::INT AS rank_no,
        vehicle_id, total_co2, reading_count,
        total_co2 / nullif(sum(total_co2) OVER (PARTITION BY landmark), 0) AS landmark_share
 FROM vehicles QUALIFY rank_no <= 10
@@ -52,9 +53,11 @@ FROM vehicles QUALIFY rank_no <= 10
 ZONE_EMISSION_SPIKES = f"""
 WITH {MATCHED},
 amounts AS (SELECT landmark, sim_time, {_AMOUNTS} FROM matched),
-minutes AS (SELECT landmark, {window(60)} AS window_start, pollutant, avg(amount) AS window_mean FROM amounts GROUP BY ALL),
+minutes AS (
+    SELECT landmark, {window(60)} AS window_start, pollutant, avg(amount) AS window_mean FROM amounts GROUP BY ALL),
 compared AS (
     SELECT minutes.*, avg(amount) AS baseline_mean FROM minutes JOIN amounts USING (landmark, pollutant)
     WHERE sim_time >= window_start - 600 AND sim_time < window_start GROUP BY ALL)
-SELECT *, window_mean / baseline_mean AS spike_ratio FROM compared WHERE baseline_mean > 0 AND round(spike_ratio, 9) > 1.5
+SELECT *, window_mean / baseline_mean AS spike_ratio
+FROM compared WHERE baseline_mean > 0 AND round(spike_ratio, 9) > 1.5
 """

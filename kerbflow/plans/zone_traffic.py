@@ -77,9 +77,9 @@ def shared_vehicles(readings: DataFrame, zones: ZoneIndex) -> DataFrame:
         .groupBy(a, b)
         .agg(F.sum("count").alias("shared_vehicles"))
     )
-    own = F.max(F.when(a == b, shared))
+    at_a, at_b = (F.max(F.when(a == b, shared)).over(Window.partitionBy(zone)) for zone in (a, b))
     return (
-        pairs.select(a, b, own.over(Window.partitionBy(a)).alias("vehicles_a"), own.over(Window.partitionBy(b)).alias("vehicles_b"), shared)
+        pairs.select(a, b, at_a.alias("vehicles_a"), at_b.alias("vehicles_b"), shared)
         .where(a != b)
         .withColumn("jaccard", shared / (F.col("vehicles_a") + F.col("vehicles_b") - shared))
     )

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.operators.columns import filter_barrier
+from kerbflow.operators.columns import with_computed
 from kerbflow.operators.figures import (
     MINUTES,
     Windowing,
@@ -14,13 +14,15 @@ from kerbflow.operators.figures import (
     select_metrics,
     vehicle_count,
     window_figures,
+    window_start,
 )
 from kerbflow.operators.readings import usable
-from kerbflow.operators.results import Dialect, result_columns
-from kerbflow.operators.spatial import ZoneIndex, radius_filter
+from kerbflow.operators.results import TEXT_DIALECT, Dialect, encode_results, result_columns, results_as_sent
+from kerbflow.operators.spatial import ZoneIndex, distance_to_centre, radius_filter
 from kerbflow.schemas import COORDINATES, METRICS
-from kerbflow.sources.storage import write_table
+from kerbflow.sources.storage import scratch_folder, write_table
 from kerbflow.sources.tables import read_landmarks, read_readings
+from kerbflow.sources.topics import FolderTopic, Topic
 
 TABLE_DIALECT = Dialect("spark", "seconds")
 SWEPT_RADII_M = (50, 100, 200, 300, 500)
@@ -60,6 +62,59 @@ def zone_long_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyse_zones(*readings_and_landmarks(spark, data_dir), Windowing(900, 40)).drop("processor")
 
 
+def zone_sliding_windows(spark: SparkSession, data_dir: str, attributes: str = "speed,co2,noise") -> DataFrame:
+    """Chosen metrics per landmark over history, in windows of a minute that start every 30 seconds."""
+    return analyse_zones(*readings_and_landmarks(spark, data_dir), Windowing(60, 30), attributes).drop("processor")
+
+
+def zone_gapped_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landmark figures over history for only the first 20 seconds of every minute."""
+    return analyse_zones(*readings_and_landmarks(spark, data_dir), Windowing(20, 60)).drop("processor")
+
+
+def publish_results(
+    readings: DataFrame,
+    zones: ZoneIndex,
+    results: Topic,
+    windowing: Windowing = MINUTES,
+    attributes: str | Iterable[str] = METRICS,
+    exact: bool = True,
+    dialect: Dialect = TEXT_DIALECT,
+) -> int:
+    """Publish what :func:`analyse_zones` computes as the streaming job would, and return the number of messages.
+
+    Readings that have a ``run_id`` get results per run.
+    """
+    metrics = select_metrics(attributes)
+    keys = ["run_id", "zone"] if "run_id" in readings.columns else ["zone"]
+    figures = window_figures(readings_in_zones(readings, zones, "sim_time"), keys, windowing, metrics, exact)
+    return results.publish(encode_results(figures, result_columns(dialect, windowing.size_s, metrics), keys))
+
+
+def result_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a result topic from history, with the last windows that a stream leaves open, and read it back."""
+    results = FolderTopic(scratch_folder(spark, "results"))
+    publish_results(*readings_and_landmarks(spark, data_dir), results)
+    return results_as_sent(results.read(spark), TEXT_DIALECT)
+
+
+def count_errors(readings: DataFrame, zones: ZoneIndex, window_s: int = 60) -> DataFrame:
+    """Per window and zone, the exact number of vehicles beside the estimate that a sketch gives."""
+    return (
+        readings_in_zones(readings, zones, "sim_time", "vehicle_id")
+        .select(window_start(window_s), F.col("zone").alias("location"), "vehicle_id")
+        .distinct()
+        .groupBy("window_start", "location")
+        .agg(F.count("*").alias("exact_count"), vehicle_count(exact=False))
+        .withColumn("count_error", F.col("vehicle_count") - F.col("exact_count"))
+    )
+
+
+def zone_count_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far estimated vehicle counts are off per landmark and minute, to decide whether they will do."""
+    return count_errors(*readings_and_landmarks(spark, data_dir))
+
+
 def radius_extract(
     spark: SparkSession,
     data_dir: str,
@@ -70,13 +125,15 @@ def radius_extract(
 ) -> DataFrame:
     """All readings within a radius of one point, with their distance from it."""
     nearby = radius_filter(usable(read_readings(spark, data_dir), *COORDINATES), name, lat, lon, radius_m)
-    return nearby.select("reading_id", "location", "sim_time", "vehicle_id", "longitude", "latitude", "speed", "distance")
+    return nearby.select(
+        "reading_id", "location", "sim_time", "vehicle_id", "longitude", "latitude", "speed", "distance"
+    )
 
 
 def landmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with each landmark in range, and its distance from it."""
     matched = readings_in_zones(*readings_and_landmarks(spark, data_dir))
-    return matched.select("reading_id", F.col("zone").alias("location"), "sim_time", "vehicle_id", "distance")
+    return matched.select("reading_id", F.col("zone").alias("location"), "sim_time", "vehicle_id", distance_to_centre())
 
 
 def figures_by_radius(readings: DataFrame, zones: DataFrame, radii_m: Sequence[int] = SWEPT_RADII_M) -> DataFrame:
@@ -88,7 +145,7 @@ def figures_by_radius(readings: DataFrame, zones: DataFrame, radii_m: Sequence[i
     ring = F.coalesce(*(F.when(F.col("distance") <= radius, radius) for radius in sorted(radii_m)))
     widest = ZoneIndex(zones.withColumn("radius_m", F.lit(float(max(radii_m)))))
     figures = (
-        filter_barrier(readings_in_zones(readings, widest), ["distance"])
+        with_computed(readings_in_zones(readings, widest), {"distance": distance_to_centre()})
         .groupBy("zone", "vehicle_id", ring.alias("ring"))
         .agg(*partial_sums())
         .withColumn("radius_m", radii)

@@ -1,18 +1,28 @@
 """DuckDB statements of what :mod:`kerbflow.plans.zones` returns."""
 
-from kerbflow.plans.shared_sql import CLEAN, FIGURES, MATCHED, distance, window
+from kerbflow.plans.shared_sql import CLEAN, FIGURES, MATCHED, distance, utc_text, window
 
-ZONE_ANALYTICS = f"""
+
+def _per_window(size_s: int, slide_s: int) -> str:
+    return f"""
 WITH {MATCHED}
-SELECT 'spark' AS processor, {window(60)} AS window_start, {window(60)} + 60 AS window_end, landmark AS location, {FIGURES}
-FROM matched WHERE sim_time IS NOT NULL GROUP BY ALL
+SELECT window_start, window_start + {size_s} AS window_end, landmark AS location, {FIGURES}
+FROM (SELECT *, {window(slide_s)} - unnest(range(0, {size_s}, {slide_s})) AS window_start FROM matched)
+WHERE sim_time < window_start + {size_s} GROUP BY ALL
 """
 
-ZONE_LONG_WINDOWS = f"""
-WITH {MATCHED}
-SELECT window_start, window_start + 900 AS window_end, landmark AS location, {FIGURES}
-FROM (SELECT *, {window(40)} - unnest(range(0, 900, 40)) AS window_start FROM matched)
-WHERE sim_time < window_start + 900 GROUP BY ALL
+
+ZONE_ANALYTICS = f"SELECT 'spark' AS processor, * FROM ({_per_window(60, 60)})"
+
+ZONE_LONG_WINDOWS = _per_window(900, 40)
+
+ZONE_SLIDING_WINDOWS = f"SELECT * EXCLUDE (avg_co, avg_hc, avg_nox, avg_pmx) FROM ({_per_window(60, 30)})"
+
+ZONE_GAPPED_WINDOWS = _per_window(20, 60)
+
+RESULT_BACKFILL = f"""
+SELECT * REPLACE ({utc_text("window_start")} AS window_start, {utc_text("window_end")} AS window_end)
+FROM ({ZONE_ANALYTICS})
 """
 
 RADIUS_EXTRACT = f"""
@@ -22,7 +32,10 @@ SELECT reading_id, 'probe' AS location, sim_time, vehicle_id, longitude, latitud
 FROM clean WHERE distance <= 200
 """
 
-LANDMARK_MATCHES = f"WITH {MATCHED} SELECT reading_id, landmark AS location, sim_time, vehicle_id, distance FROM matched"
+LANDMARK_MATCHES = f"""
+WITH {MATCHED}
+SELECT reading_id, landmark AS location, sim_time, vehicle_id, distance FROM matched
+"""
 
 RADIUS_SWEEP = f"""
 WITH {CLEAN}

@@ -8,6 +8,8 @@ METRICS = ("speed", *POLLUTANTS, "noise")
 # The keys of a telemetry message, in the order in which they are written and validated.
 TELEMETRY_FIELDS = ("timestamp", "vehicle_id", "longitude", "latitude", "speed", "lane", *POLLUTANTS, "noise")
 TEXT_FIELDS = ("vehicle_id", "lane")
+# What a message says about its time and vehicle.
+MEASURED_FIELDS = TELEMETRY_FIELDS[2:]
 
 COORDINATES = ("latitude", "longitude")
 # Decides between messages that report the same thing: the greatest is the last to arrive.

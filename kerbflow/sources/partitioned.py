@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kerbflow.sources import storage
 
@@ -14,7 +15,7 @@ class PartitionedTable:
     """A plain partitioned Parquet table with one writer. A change costs only the partitions it touches."""
 
     path: str
-    schema: str
+    schema: str | StructType
     partition_by: tuple[str, ...]
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -27,9 +28,12 @@ class PartitionedTable:
         return self.read(changes.sparkSession).where(F.col(column).isin(touched))
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` has rows for, and leave the others."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*self.partition_by).parquet(self.path)
+        """Replace the partitions that ``rows`` has rows for, and leave the others.
+
+        Rebalancing gives a small partition one file instead of one per task, and splits a large one.
+        """
+        writer = rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
     def upsert(self, changes: DataFrame, merge: Callable[[DataFrame], DataFrame], staging: str, batch_id: int) -> None:
         """Fold one micro-batch into the table.

@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
+# How Spark names a table's data files and its own bookkeeping.
+_TABLE_FILE_PREFIXES = ("part-", "_")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for working data. Only a local session may leave it unset."""
@@ -59,13 +62,20 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def write_table(frame: DataFrame, path: str | None = None) -> DataFrame:
-    """Replace the Parquet table at ``path``, by default a scratch folder, and return it as stored."""
-    path = path or f"{scratch_folder(frame.sparkSession, 'table')}/rows"
+    """Store a frame as a Parquet table, by default in a scratch folder, and return it as stored.
+
+    A table from an earlier run is replaced. A location that holds anything else is refused.
+    """
+    spark = frame.sparkSession
+    if path is None:
+        path = f"{scratch_folder(spark, 'table')}/rows"
+    elif not all(name.startswith(_TABLE_FILE_PREFIXES) for name in _names_at(spark, path)):
+        raise FileExistsError(f"{path} holds something other than a table that Spark wrote")
     frame.write.mode("overwrite").parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
-def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_stored(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """The Parquet table at ``path``; no rows if nothing has been written there yet."""
     return spark.read.schema(schema).parquet(path) if exists(spark, path) else literal_table(spark, [], schema)
 
@@ -100,6 +110,13 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def _names_at(spark: SparkSession, location: str) -> Iterator[str]:
+    """The names in a folder, the name of a file, or nothing."""
+    filesystem, path = _resolve(spark, location)
+    if filesystem.exists(path):
+        yield from (status.getPath().getName() for status in filesystem.listStatus(path))
+
+
 def _resolve(spark: SparkSession, location: str):
     """Hadoop's file system and path for a location, so that every scheme Spark reads works here too."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

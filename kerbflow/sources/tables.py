@@ -8,6 +8,14 @@ from kerbflow.sources import storage
 
 LANDMARK_RADIUS_M = 200.0
 
+# The places that are watched unless others are given: name, latitude and longitude of four in Midtown Manhattan.
+DEFAULT_PLACES = (
+    ("Times Square", 40.7580, -73.9855),
+    ("Empire State Building", 40.7484, -73.9857),
+    ("Grand Central Terminal", 40.7527, -73.9772),
+    ("Bryant Park", 40.7536, -73.9832),
+)
+
 _ROW_GROUP_BYTES = 128 * 2**20
 
 
@@ -62,6 +70,10 @@ def read_catalogue(spark: SparkSession, path: str, table: str) -> DataFrame:
     return reader.parquet(path)
 
 
+def default_places(spark: SparkSession) -> DataFrame:
+    return storage.literal_table(spark, DEFAULT_PLACES, TABLE_SCHEMAS["landmarks"])
+
+
 def zones_around(places: DataFrame, radius_m: float = LANDMARK_RADIUS_M) -> DataFrame:
     """Zones (``zone, lat, lon, radius_m``) of one radius around places (``landmark, lat, lon``)."""
     return places.select(F.col("landmark").alias("zone"), "lat", "lon", F.lit(check_radius(radius_m)).alias("radius_m"))

@@ -8,7 +8,10 @@ that several simulation runs can share a topic without changing the message form
 import time
 import uuid
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from typing import ClassVar
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +23,9 @@ _KAFKA_SCHEME = "kafka://"
 
 
 class Topic(ABC):
+    # Whether followers see all messages of one publish at once, or each as soon as its task sends it.
+    delivers_at_once: ClassVar[bool]
+
     @abstractmethod
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds now."""
@@ -47,34 +53,37 @@ class Topic(ABC):
 
 
 def open_topic(address: str) -> Topic:
-    """``kafka://host:port[,host:port]/name`` is a Kafka topic; any other address is a folder."""
+    """``kafka://host:port[,host:port]/name[?option=value&...]`` is a Kafka topic; any other address is a folder."""
     if not address.startswith(_KAFKA_SCHEME):
         return FolderTopic(address)
-    servers, _, name = address.removeprefix(_KAFKA_SCHEME).partition("/")
+    parts = urlsplit(address)
+    servers, name = parts.netloc, parts.path.strip("/")
     if not servers or not name:
         raise ValueError(f"expected {_KAFKA_SCHEME}host:port/name, not {address!r}")
-    return KafkaTopic(servers, name)
+    return KafkaTopic(servers, name, dict(parse_qsl(parts.query)))
 
 
 @dataclass(frozen=True)
 class KafkaTopic(Topic):
-    """Needs Spark's Kafka connector on the class path. Publishing is at least once."""
+    """Needs Spark's Kafka connector on the class path, which gets the ``options``. Publishing is at least once."""
 
     servers: str
     name: str
-    group_id: str | None = None
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+
+    delivers_at_once = False
 
     def source_options(self, start: str) -> dict[str, str]:
-        options = {
+        return {
+            **self.options,
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": start,
             "includeHeaders": "true",
         }
-        return options | ({"kafka.group.id": self.group_id} if self.group_id else {})
 
     def sink_options(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, "topic": self.name}
+        return {**self.options, "kafka.bootstrap.servers": self.servers, "topic": self.name}
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.from_records(spark.read.load(format="kafka", **self.source_options("earliest")))
@@ -121,8 +130,8 @@ class FolderTopic(Topic):
     """
 
     path: str
-    max_files_per_batch: int | None = None
 
+    delivers_at_once = True
     _SCHEMA = f"{MESSAGE_SCHEMA}, run_id BIGINT"
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -131,10 +140,7 @@ class FolderTopic(Topic):
 
     def follow(self, spark: SparkSession) -> DataFrame:
         storage.ensure_folder(spark, self.path)
-        reader = spark.readStream.schema(self._SCHEMA)
-        if self.max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return reader.parquet(self.path, recursiveFileLookup=True)
+        return spark.readStream.schema(self._SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
     def follow_from_newest(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """The newest position is the latest arrival time, so older files are skipped by their statistics."""

@@ -1,4 +1,12 @@
-"""XML trace files as a table of timesteps."""
+"""XML trace files as a table of timesteps.
+
+A location is a file, or a folder whose files continue each other in name order. Sub-folders named
+``run_id=<n>`` hold separate runs; without them everything is run 0.
+
+Spark's XML source gives a whole file to one task. Cutting the text at every opening tag lets any
+number of tasks share a file, and confines the damage of a cut file to its last element. The price
+is that ``<timestep`` must not occur inside a comment or CDATA section.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,25 +16,34 @@ _OPENING = "<timestep"
 _REST_OF_TAG = r"^(\s*/?>|\s+([^\s<]|\z))"
 # The rest of the element, self-closing or not, without whatever comes after it.
 _REST_OF_ELEMENT = r"(?s)^([^<]*/>|.*</timestep\s*>)"
+_RUN_FOLDER = r"/run_id=(-?\d+)/[^/]*\z"
 
 
 def read_trace_files(spark: SparkSession, location: str) -> DataFrame:
-    """One row per ``timestep`` element: ``run_id, block, step_id, step_xml``.
+    """The timesteps of the files at a location; see :func:`steps_of`."""
+    return steps_of(_pieces(spark.read.text(location, lineSep=_OPENING, recursiveFileLookup=True)))
+
+
+def follow_trace_files(spark: SparkSession, location: str) -> DataFrame:
+    """A stream of the pieces of the files that appear in a folder. :func:`steps_of` reads a micro-batch of it."""
+    return _pieces(spark.readStream.text(location, lineSep=_OPENING, recursiveFileLookup=True))
 
-    ``location`` is a file, or a folder whose files continue each other in name order. Sub-folders
-    named ``run_id=<n>`` hold separate runs; without them everything is run 0. Within a run,
-    ``(block, step_id)`` ascends in file order, and a block is one input split.
 
-    Spark's XML source gives a whole file to one task. Cutting the text at every opening tag lets
-    any number of tasks share a file, and confines the damage of a cut file to its last element.
-    The price is that ``<timestep`` must not occur inside a comment or CDATA section.
+def steps_of(pieces: DataFrame) -> DataFrame:
+    """One row per ``timestep`` element: ``run_id, block, step_id, step_xml``.
+
+    Within a run, ``(block, step_id)`` ascends in file order. A block is one input split.
     """
-    pieces = spark.read.option("lineSep", _OPENING).text(location)
-    piece = F.col("value")
-    run_id = F.col("run_id") if "run_id" in pieces.columns else F.lit(0)
-    return pieces.where(piece.rlike(_REST_OF_TAG)).select(
-        run_id.cast("bigint").alias("run_id"),
+    piece = F.col("piece")
+    rest = F.coalesce(F.regexp_substr(piece, F.lit(_REST_OF_ELEMENT)), piece)
+    step_id = F.monotonically_increasing_id().alias("step_id")
+    return pieces.select("run_id", "block", step_id, F.concat(F.lit(_OPENING), rest).alias("step_xml"))
+
+
+def _pieces(text: DataFrame) -> DataFrame:
+    run_id = F.regexp_extract("_metadata.file_path", _RUN_FOLDER, 1).try_cast("bigint")
+    return text.where(F.col("value").rlike(_REST_OF_TAG)).select(
+        F.zeroifnull(run_id).alias("run_id"),
         F.struct("_metadata.file_name", "_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("step_id"),
-        F.concat(F.lit(_OPENING), F.coalesce(F.regexp_substr(piece, F.lit(_REST_OF_ELEMENT)), piece)).alias("step_xml"),
+        F.col("value").alias("piece"),
     )

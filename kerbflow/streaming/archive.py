@@ -4,25 +4,31 @@ A correction or the other half of a reading may come at any later time, which no
 for. So the table is the state: each batch is merged into the stretches of time that it touches.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbflow.operators import traces
 from kerbflow.operators.ranking import latest_rows
 from kerbflow.operators.telemetry import decode_telemetry
-from kerbflow.operators.traces import EMISSIONS, POSITIONS, READING_KEYS
-from kerbflow.schemas import ARRIVAL_ORDER, ARRIVAL_SCHEMA, MESSAGE_SCHEMA, TELEMETRY_FIELDS, telemetry_schema
+from kerbflow.operators.traces import READING_KEYS, TRACE_KINDS
+from kerbflow.schemas import (
+    ARRIVAL_ORDER,
+    ARRIVAL_SCHEMA,
+    MEASURED_FIELDS,
+    MESSAGE_SCHEMA,
+    TELEMETRY_FIELDS,
+    telemetry_schema,
+)
 from kerbflow.sources.partitioned import PartitionedTable
-from kerbflow.sources.storage import cached
+from kerbflow.sources.storage import cached, read_stored
 from kerbflow.sources.tables import stream_telemetry, stream_texts
+from kerbflow.sources.trace_files import follow_trace_files, steps_of
 from kerbflow.streaming.runner import StreamRun, await_all, scratch_run
 
 # The stretch of simulation time in one partition. Keep it for a table's life.
 PERIOD_S = 600
 
-_KINDS = (POSITIONS, EMISSIONS)
-
 
 def archive_table(path: str) -> PartitionedTable:
     return PartitionedTable(f"{path}/readings", f"{telemetry_schema()}, {ARRIVAL_SCHEMA}, period BIGINT", ("period",))
@@ -44,57 +50,81 @@ def start_archive(messages: DataFrame, path: str, run: StreamRun, period_s: int
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            readings = batch.where(identified).drop("payload").withColumn("period", F.floor(F.col("timestamp") / period_s))
+            readings = batch.where(identified).drop("payload").withColumn("period", _period(period_s))
             run.upsert(archive_table(path), readings, last_to_arrive, batch_id)
             unusable = batch.where(~identified).select(*ARRIVAL_ORDER, "payload", F.lit(batch_id).alias("batch_id"))
             unusable_table(path).replace_partitions(unusable)
 
     unread_payload = F.when(~identified, F.col("payload")).alias("payload")
-    return run.for_each_batch(decode_telemetry(messages).select(*TELEMETRY_FIELDS, *ARRIVAL_ORDER, unread_payload), store)
+    decoded = decode_telemetry(messages).select(*TELEMETRY_FIELDS, *ARRIVAL_ORDER, unread_payload)
+    return run.for_each_batch(decoded, store)
 
 
 def telemetry_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The telemetry topic archived as a typed table, with resends and corrections applied."""
     output, run = scratch_run(spark)
     await_all(start_archive(stream_telemetry(spark, data_dir), output, run))
-    return archive_table(output).read(spark).select("vehicle_id", "timestamp", *TELEMETRY_FIELDS[2:])
+    return archive_table(output).read(spark).select("vehicle_id", "timestamp", *MEASURED_FIELDS)
 
 
 def start_trace_join(
     position_steps: DataFrame, emission_steps: DataFrame, path: str, run: StreamRun, period_s: int = PERIOD_S
 ) -> StreamingQuery:
-    """Join two growing traces into a table, however far one lags. Read it with :func:`joined_readings`."""
-    table = _trace_table(path)
+    """Join two streams of steps into a table, however far one lags. Read it with :func:`joined_readings`."""
+    halves = _halves(position_steps, emission_steps)
+    return run.for_each_batch(halves, lambda batch, batch_id: _store_halves(batch, batch_id, path, run, period_s))
+
+
+def start_trace_file_join(
+    spark: SparkSession, positions: str, emissions: str, path: str, run: StreamRun, period_s: int = PERIOD_S
+) -> StreamingQuery:
+    """:func:`start_trace_join` for two folders into which finished XML files are moved."""
+    position_pieces, emission_pieces = (
+        follow_trace_files(spark, location).withColumn("trace", F.lit(kind.name))
+        for location, kind in zip((positions, emissions), TRACE_KINDS)
+    )
 
-    def last_of_each_trace(elements: DataFrame) -> DataFrame:
-        keys = ["stretch", *READING_KEYS]
-        winners = traces.dedupe_vehicles(elements, keys)
-        return traces.with_reading(winners.select(*keys, *(name for kind in _KINDS for name in (kind.name, kind.place))))
+    def store(batch: DataFrame, batch_id: int) -> None:
+        steps = (steps_of(batch.where(F.col("trace") == kind.name)) for kind in TRACE_KINDS)
+        _store_halves(_halves(*steps), batch_id, path, run, period_s)
 
-    both = traces.both_traces(*map(traces.readable_timesteps, (position_steps, emission_steps), _KINDS))
-    changes = both.withColumn("stretch", F.concat_ws("_", "run_id", F.floor(F.col("timestamp") / period_s)))
-    return run.for_each_batch(changes, lambda batch, batch_id: run.upsert(table, batch, last_of_each_trace, batch_id))
+    return run.for_each_batch(position_pieces.union(emission_pieces), store)
 
 
 def joined_readings(spark: SparkSession, path: str) -> DataFrame:
     """The readings whose two halves have arrived and are usable."""
-    return _trace_table(path).read(spark).where("complete").select("run_id", *TELEMETRY_FIELDS)
+    return read_stored(spark, path, f"run_id BIGINT, {telemetry_schema()}").select("run_id", *TELEMETRY_FIELDS).dropna()
 
 
 def trace_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both traces joined into a telemetry table while they are still being written."""
     output, run = scratch_run(spark)
-    positions, emissions = (stream_texts(spark, data_dir, f"{kind.name}_steps") for kind in _KINDS)
+    positions, emissions = (stream_texts(spark, data_dir, f"{kind.name}_steps") for kind in TRACE_KINDS)
     await_all(start_trace_join(positions, emissions, output, run))
     return joined_readings(spark, output)
 
 
-def _trace_table(path: str) -> PartitionedTable:
-    """Beside each reading, the winning element of either trace, which a later one may still replace."""
-    halves = ", ".join(
-        f"{kind.name} STRUCT<{', '.join(f'{name} STRING' for name in kind.fields)}>, "
-        f"{kind.name}_place STRUCT<block BIGINT, step_id BIGINT, element_no INT>"
-        for kind in _KINDS
+def _period(period_s: int) -> Column:
+    return F.floor(F.col("timestamp") / period_s)
+
+
+def _halves(position_steps: DataFrame, emission_steps: DataFrame) -> DataFrame:
+    """A row per vehicle element with its place and its own trace's fields, null where unusable."""
+    positions, emissions = (
+        traces.unnest_vehicles(traces.readable_timesteps(steps, kind), kind).withColumns(kind.values()).drop(kind.name)
+        for steps, kind in zip((position_steps, emission_steps), TRACE_KINDS)
     )
-    schema = f"run_id BIGINT, {telemetry_schema()}, complete BOOLEAN, {halves}, stretch STRING"
-    return PartitionedTable(path, schema, ("stretch",))
+    return positions.unionByName(emissions, allowMissingColumns=True)
+
+
+def _store_halves(halves: DataFrame, batch_id: int, path: str, run: StreamRun, period_s: int) -> None:
+    """The table keeps the places of a reading's two elements, so that only a later one can replace either."""
+    changes = halves.withColumn("stretch", F.concat_ws("_", "run_id", _period(period_s)))
+    run.upsert(PartitionedTable(path, changes.schema.toNullable(), ("stretch",)), changes, _last_halves, batch_id)
+
+
+def _last_halves(halves: DataFrame) -> DataFrame:
+    winners = [
+        F.max_by(name, kind.place).alias(name) for kind in TRACE_KINDS for name in (*kind.fields.values(), kind.place)
+    ]
+    return halves.groupBy("stretch", *READING_KEYS).agg(*winners)

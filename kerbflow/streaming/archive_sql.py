@@ -1,7 +1,7 @@
 """DuckDB statements of what :mod:`kerbflow.streaming.archive` returns."""
 
-from kerbflow.plans.ingest_sql import FIELDS, TRACES
 from kerbflow.plans.shared_sql import DECODED
+from kerbflow.plans.trace_reports_sql import JOINED_TRACES
 
 TELEMETRY_ARCHIVE_STREAM = f"""
 WITH {DECODED}
@@ -10,4 +10,4 @@ FROM decoded WHERE vehicle_id IS NOT NULL AND timestamp IS NOT NULL QUALIFY row_
 OVER (PARTITION BY vehicle_id, timestamp ORDER BY arrived_at DESC, topic_partition DESC, msg_offset DESC) = 1
 """
 
-TRACE_JOIN_STREAM = f"WITH {TRACES} SELECT run_id, {FIELDS} FROM vehicles WHERE complete"
+TRACE_JOIN_STREAM = JOINED_TRACES

@@ -1,5 +1,6 @@
 """Starting streams: checkpoints, triggers and sinks."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -11,6 +12,8 @@ from kerbflow.sources.partitioned import PartitionedTable
 from kerbflow.sources.storage import literal_table, scratch_folder, write_table
 from kerbflow.sources.topics import Topic
 
+logger = logging.getLogger(__name__)
+
 # State lives on disk rather than on the heap, and sessions are merged before they are shuffled.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -92,11 +95,33 @@ def scratch_run(spark: SparkSession) -> tuple[str, StreamRun]:
 
 
 def await_all(*queries: StreamingQuery) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
-    waiting = list(queries)
+    """Log the queries' progress until all have ended. If one fails, stop the others and raise its error."""
+    last_logged = dict.fromkeys(queries, -1)
     try:
-        while waiting:
-            waiting = [query for query in waiting if not query.awaitTermination(1)]
+        while last_logged:
+            for query in list(last_logged):
+                ended = query.awaitTermination(1)
+                last_logged[query] = _log_progress(query, last_logged[query])
+                if ended:
+                    del last_logged[query]
     finally:
-        for query in waiting:
+        for query in last_logged:
             query.stop()
+
+
+def _log_progress(query: StreamingQuery, last_logged: int) -> int:
+    """Log the micro-batches that have run since ``last_logged``, and return the id of the last."""
+    if not logger.isEnabledFor(logging.INFO):
+        return last_logged
+    for batch in query.recentProgress:
+        if batch.batchId > last_logged and "addBatch" in batch.durationMs:
+            last_logged = batch.batchId
+            logger.info(
+                "batch %d: %d rows at %.0f per second; %d groups in state, %d dropped as late",
+                batch.batchId,
+                batch.numInputRows,
+                batch.processedRowsPerSecond or 0,
+                sum(state.numRowsTotal for state in batch.stateOperators),
+                sum(state.numRowsDroppedByWatermark for state in batch.stateOperators),
+            )
+    return last_logged

@@ -12,6 +12,7 @@ from kerbflow.operators.results import (
     decode_results,
     latest_results,
     locate_results,
+    summary_line,
     zone_markers,
 )
 from kerbflow.operators.spatial import ZoneIndex
@@ -24,6 +25,7 @@ from kerbflow.sources.tables import read_landmarks, stream_telemetry, stream_tex
 from kerbflow.streaming.runner import StreamRun, await_all, scratch_run
 
 MARKER_SCHEMA = "location STRING, lat DOUBLE, lon DOUBLE, tooltip STRING, popup STRING"
+LOG_SCHEMA = "msg_offset BIGINT, line STRING"
 # Tables without a time in their key are partitioned by a hash. Keep the number for a table's life.
 BUCKETS = 8
 
@@ -75,6 +77,18 @@ def zone_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_markers(spark, output)
 
 
+def start_result_log(messages: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
+    """Append one line of text to a table for every result that arrives."""
+    return run.append_to_table(decode_results(messages).select("msg_offset", summary_line().alias("line")), path)
+
+
+def result_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A running log of the result topic, with every result exactly once."""
+    output, run = scratch_run(spark)
+    await_all(start_result_log(stream_texts(spark, data_dir, "result_messages"), output, run))
+    return read_stored(spark, output, LOG_SCHEMA)
+
+
 def position_table(path: str) -> PartitionedTable:
     schema = f"{telemetry_schema(_POSITION_FIELDS)}, landmark STRING, {ARRIVAL_SCHEMA}, bucket INT"
     return PartitionedTable(path, schema, ("bucket",))

@@ -1,10 +1,13 @@
-"""DuckDB statements of what :mod:`kerbflow.streaming.serving` returns.
-
-The latest results and the markers equal their batch versions in :mod:`kerbflow.plans.result_reports_sql`.
-"""
+"""DuckDB statements of what :mod:`kerbflow.streaming.serving` returns."""
 
+from kerbflow.plans.result_reports_sql import CURRENT_RESULTS, LANDMARK_MARKERS, RESULT_SUMMARY_LINES
 from kerbflow.plans.shared_sql import PLACED, distance, near_landmark
 
+# Once these streams have caught up, they equal their batch versions.
+LATEST_RESULTS_UPSERT = CURRENT_RESULTS
+ZONE_DASHBOARD = LANDMARK_MARKERS
+RESULT_LOG_STREAM = RESULT_SUMMARY_LINES
+
 VEHICLE_POSITIONS_STREAM = f"""
 WITH {PLACED}
 SELECT vehicle_id, timestamp, longitude, latitude, speed, lane, landmark

@@ -66,7 +66,8 @@ def closed_windows(
     window = F.window("event_time", f"{length} seconds", f"{slide} seconds", f"{offset} seconds")
     if exact:
         vehicles = readings.groupBy(window, *keys, "vehicle_id").agg(*partial_sums(metrics))
-        figures = vehicles.groupBy("window", *keys).agg(F.count("vehicle_id").alias("vehicle_count"), *merged_means(metrics))
+        count = F.count("vehicle_id").alias("vehicle_count")
+        figures = vehicles.groupBy("window", *keys).agg(count, *merged_means(metrics))
     else:
         figures = readings.groupBy(window, *keys).agg(vehicle_count(exact=False), *means(metrics))
     start = simulation_seconds(F.col("window.end")) - size

@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbflow.operators.figures import SLOW_SPEED, is_slow, means, reading_count
+from kerbflow.operators.figures import SLOW_SPEED, is_slow, means, reading_count, totals
 from kerbflow.operators.ranking import latest_rows
 from kerbflow.operators.results import encode_results
-from kerbflow.operators.sequences import with_previous
 from kerbflow.operators.spatial import ZoneIndex, inside_zone
 from kerbflow.operators.telemetry import decode_readings
+from kerbflow.operators.tracks import track_points, with_previous
 from kerbflow.schemas import ARRIVAL_ORDER, COORDINATES
 from kerbflow.sources.partitioned import PartitionedTable
 from kerbflow.sources.storage import cached, read_stored
@@ -40,7 +40,7 @@ def start_sessions(messages: DataFrame, zones: DataFrame, path: str, run: Stream
             F.max("sim_time").alias("last_seen"),
             reading_count(),
             *means(["speed"]),
-            F.sum("co2").alias("total_co2"),
+            *totals(["co2"]),
         )
     )
     return run.append_to_table(sessions.drop("session_window").withColumnRenamed("zone", "landmark"), path)
@@ -66,10 +66,12 @@ def crossings(legs: DataFrame, zones: ZoneIndex) -> DataFrame:
         return F.struct(F.lit(crossing).alias("crossing"), *position, other.alias("other"))
 
     here, before = F.struct("sim_time", *COORDINATES), F.col("previous")
-    probes = legs.select("vehicle_id", "sim_time", F.inline(F.array(probe("enter", here, before), probe("exit", before, here))))
-    stays_inside = inside_zone("other").eqNullSafe(True)
-    crossed = zones.matches(probes).where(~stays_inside)
-    return crossed.select("vehicle_id", F.col("zone").alias("landmark"), F.col("sim_time").alias("timestamp"), "crossing")
+    both_ends = F.inline(F.array(probe("enter", here, before), probe("exit", before, here)))
+    return (
+        zones.matches(legs.select("vehicle_id", "sim_time", both_ends))
+        .where(~inside_zone(F.col("other")).eqNullSafe(True))
+        .select("vehicle_id", F.col("zone").alias("landmark"), F.col("sim_time").alias("timestamp"), "crossing")
+    )
 
 
 def start_crossings(messages: DataFrame, zones: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
@@ -88,7 +90,8 @@ def start_crossings(messages: DataFrame, zones: DataFrame, path: str, run: Strea
         known = run.carried_into(batch.sparkSession, batch_id, _POINT_SCHEMA)
         with cached(batch):
             points = batch.withColumn("new", F.lit(True)).unionByName(known.withColumn("new", F.lit(False)))
-            crossed = crossings(with_previous(points, COORDINATES).where("new"), index)
+            legs = with_previous(track_points(points, arrival="new"), COORDINATES)
+            crossed = crossings(legs.where("new"), index)
             crossing_table(path).replace_partitions(crossed.withColumn("batch_id", F.lit(batch_id)))
             last = index.nearest(latest_rows(points, ["vehicle_id"], ["sim_time"]))
             run.carry_on(last.where(F.col("zone").isNotNull()).select(known.columns), batch_id)

@@ -18,6 +18,7 @@ from kerbflow.operators.results import (
     decode_results,
     encode_results,
     result_columns,
+    results_as_sent,
 )
 from kerbflow.operators.spatial import ZoneIndex, zones_on_globe
 from kerbflow.operators.telemetry import decode_readings, decode_telemetry_strict, invalid_messages, placed_readings
@@ -153,8 +154,4 @@ def _catch_up(spark: SparkSession, data_dir: str, job: ZoneJob) -> Topic:
 
 
 def _as_sent(spark: SparkSession, results: Topic, job: ZoneJob) -> DataFrame:
-    """The messages of one job, field for field."""
-    bound_type = "string" if job.dialect.bounds == "text" else "bigint"
-    bounds = (F.col(name).cast(bound_type) for name in ("window_start", "window_end"))
-    means = (f"avg_{metric}" for metric in job.attributes)
-    return decode_results(results.read(spark)).select("processor", *bounds, "location", "vehicle_count", *means)
+    return results_as_sent(results.read(spark), job.dialect, job.attributes)

@@ -1,7 +1,7 @@
 """DuckDB statements of what :mod:`kerbflow.streaming.zone_job` returns."""
 
 from kerbflow.plans.geofences_sql import CIRCLES
-from kerbflow.plans.shared_sql import FIGURES, PLACED, VALID, distance, in_range, near_landmark, window
+from kerbflow.plans.shared_sql import FIGURES, PLACED, VALID, distance, in_range, near_landmark, utc_text, window
 
 
 def closed_windows(size_s: int = 60, slide_s: int = 60) -> str:
@@ -11,27 +11,24 @@ def closed_windows(size_s: int = 60, slide_s: int = 60) -> str:
     WHERE sim_time < start + {size_s} AND start + {size_s} + 10 <= (SELECT max(sim_time) FROM placed))"""
 
 
-def _utc_text(seconds: str) -> str:
-    return f"strftime(make_timestamp(({seconds}) * 1000000), '%Y-%m-%d %H:%M:%S')"
-
-
 # With exact counts, which the estimating job only has to come close to.
 LANDMARK_MINUTES = f"""
 WITH {PLACED}
-SELECT 'spark' AS processor, {_utc_text("start")} AS window_start, {_utc_text("start + 60")} AS window_end,
+SELECT 'spark' AS processor, {utc_text("start")} AS window_start, {utc_text("start + 60")} AS window_end,
        landmark AS location, {FIGURES}
 FROM {closed_windows()} JOIN landmarks ON {near_landmark()} GROUP BY ALL
 """
 
 ZONE_STREAM_STRICT = f"""
 WITH {VALID}, placed AS (SELECT *, timestamp AS sim_time FROM valid)
-SELECT 'flink' AS processor, start * 1000 AS window_start, (start + 60) * 1000 AS window_end, landmark AS location, {FIGURES}
+SELECT 'flink' AS processor, start * 1000 AS window_start, (start + 60) * 1000 AS window_end,
+       landmark AS location, {FIGURES}
 FROM {closed_windows()} JOIN landmarks ON {near_landmark()} GROUP BY ALL
 """
 
 ZONE_STREAM_SLIDING = f"""
 WITH {PLACED}
-SELECT 'spark' AS processor, {_utc_text("start")} AS window_start, {_utc_text("start + 60")} AS window_end,
+SELECT 'spark' AS processor, {utc_text("start")} AS window_start, {utc_text("start + 60")} AS window_end,
        landmark AS location, count(DISTINCT vehicle_id) AS vehicle_count,
        avg(speed) AS avg_speed, avg(co2) AS avg_co2, avg(noise) AS avg_noise
 FROM {closed_windows(60, 30)} JOIN landmarks ON {near_landmark()} GROUP BY ALL

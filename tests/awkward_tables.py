@@ -42,8 +42,11 @@ def write_awkward_tables(folder: Path) -> None:
 
 
 def _geofences(draw: random.Random) -> list[tuple]:
+    def near(lat: float, lon: float) -> tuple[float, float]:
+        return 90 - abs(90 - lat - draw.uniform(-0.003, 0.003)), lon + draw.uniform(-0.003, 0.003)
+
     scattered = [
-        (f"fence {name} {n}", 90 - abs(90 - lat - draw.uniform(-0.003, 0.003)), lon + draw.uniform(-0.003, 0.003), radius)
+        (f"fence {name} {n}", *near(lat, lon), radius)
         for name, lat, lon in LANDMARKS
         for n, radius in enumerate((15, 60, 120, 200, 200.5))
     ]
@@ -70,7 +73,8 @@ def _traffic(draw: random.Random) -> list[dict]:
                 lane = (lane + draw.choice([-1, 1, 1, 2])) % 40
             measured = {name: round(draw.uniform(0, 90) * draw.choice([1, 1, 1, 3]), 2) for name in METRICS}
             place = {"latitude": round(home_lat + north, 6), "longitude": round((home_lon + east + 180) % 360 - 180, 6)}
-            rows.append({"sim_time": float(time), "vehicle_id": vehicle, **place, **measured, "speed": speed, "lane": f"l{lane}"})
+            movement = {"speed": speed, "lane": f"l{lane}"}
+            rows.append({"sim_time": float(time), "vehicle_id": vehicle, **place, **measured, **movement})
             time += draw.choices([0.25, 1, 2, 2.25, 30, 30.25, 700], [20, 200, 20, 5, 3, 2, 0.1])[0]
             north, east = (0.97 * offset + draw.uniform(-0.0007, 0.0007) * (speed > 0) for offset in (north, east))
     return sorted(rows, key=lambda row: row["sim_time"] + draw.choice([0] * 30 + [15, 100]))
@@ -93,13 +97,15 @@ def _readings(draw: random.Random) -> list[dict]:
         stored = {"reading_id": 3 * number - 50, **_spoil(draw, row, [None, math.nan, math.inf, -math.inf])}
         rows += [stored] * draw.choices([1, 2, 40], [200, 4, 0.2])[0]
         if draw.random() < 0.03:
-            rows.append({**stored, "reading_id": stored["reading_id"] + 1, **draw.choice([{}, {"speed": 3.5}, {"latitude": None}])})
+            correction = draw.choice([{}, {"speed": 3.5}, {"latitude": None}])
+            rows.append({**stored, "reading_id": stored["reading_id"] + 1, **correction})
     draw.shuffle(rows)
     return rows
 
 
 def _broken(draw: random.Random, text: str) -> str | None:
-    return draw.choice([None, "", "null", "42", f"[{text}]", text[: draw.randrange(len(text))], text + "}", text + text])
+    cut = text[: draw.randrange(len(text))]
+    return draw.choice([None, "", "null", "42", f"[{text}]", cut, text + "}", text + text])
 
 
 def _telemetry(draw: random.Random) -> list[tuple]:
@@ -113,15 +119,18 @@ def _telemetry(draw: random.Random) -> list[tuple]:
         text = json.dumps(fields, ensure_ascii=draw.random() < 0.5)
         payloads.append(_broken(draw, text) if draw.random() < 0.02 else text)
         if draw.random() < 0.03:
-            payloads.append(json.dumps({**fields, **draw.choice([{}, {"latitude": 0.0}, {"vehicle_id": 7}, {"lane": 7}])}))
-    return [
-        (draw.choice([0, 0, 1, 5]), 700 * number, FIRST_ARRIVAL + timedelta(seconds=(number + draw.randrange(9)) // 5 / 4), text)
-        for number, text in enumerate(payloads)
-    ]
+            correction = draw.choice([{}, {"latitude": 0.0}, {"vehicle_id": 7}, {"lane": 7}])
+            payloads.append(json.dumps({**fields, **correction}))
+
+    def arrival(number: int) -> datetime:
+        return FIRST_ARRIVAL + timedelta(seconds=(number + draw.randrange(9)) // 5 / 4)
+
+    return [(draw.choice([0, 0, 1, 5]), 700 * number, arrival(number), text) for number, text in enumerate(payloads)]
 
 
 def _results(draw: random.Random) -> list[tuple]:
     places = [name for name, *_ in LANDMARKS[:5]] + ["mill", "Mill ", "ring 1", "no latitude", None]
+    means = [0.125, 2.675, 2.6750001, -0.001, 12345.678, 8, None, "1.5"]
     rows = []
     for offset in range(600):
         start, as_text = 30 * draw.randrange(-2, 5), draw.random() < 0.5
@@ -129,7 +138,7 @@ def _results(draw: random.Random) -> list[tuple]:
             "processor": draw.choice(["spark", "spark", "flink", "flink", "Spark", "révision", None]),
             "location": draw.choice(places),
             "vehicle_count": draw.choice([0, 3, 12, 40, None, "7", 2.5]),
-            **{name: draw.choice([0.125, 2.675, 2.6750001, -0.001, 12345.678, 8, None, "1.5"]) for name in MEAN_COLUMNS},
+            **{name: draw.choice(means) for name in MEAN_COLUMNS},
         }
         for name, seconds in (("window_start", start), ("window_end", start + 60)):
             bound = f"{datetime.fromtimestamp(seconds, UTC):%Y-%m-%d %H:%M:%S}" if as_text else seconds * 1000
@@ -147,7 +156,8 @@ def _steps(draw: random.Random, element, fallible: list[str], runs: list[int]) -
             children = ['<person id="walker"/>', '<!-- <vehicle id="7"/> -->']
             for vehicle in draw.choices(["7", "007", "a&amp;b", "car ", "", None], k=draw.randrange(9)):
                 values = {"x": f"{draw.uniform(19.998, 20.003):.6f}", "y": f"{draw.uniform(9.998, 10.006):.6f}"}
-                values |= {"speed": f"{draw.uniform(0, 9):.1e}", "CO2": "0" if run != 1 else f"{draw.uniform(0, 99):.2f}"}
+                values["speed"] = f"{draw.uniform(0, 9):.1e}"
+                values["CO2"] = "0" if run != 1 else f"{draw.uniform(0, 99):.2f}"
                 if draw.random() < 0.1:
                     values[draw.choice(fallible)] = draw.choice([None, "", "12,5", "NaN", "inf", "1e999", "1d"])
                 children.append(element(vehicle, **values))

@@ -19,7 +19,13 @@ FAR_AWAY = {"latitude": 0.0, "longitude": 0.0}
 FIRST_ARRIVAL = datetime(2026, 3, 8, 5, 29, 30, tzinfo=UTC)
 
 _MEASURED = {"speed": 10.0, "lane": "a_0", "co2": 2500.0, "co": 80.0, "hc": 0.5, "nox": 1.0, "pmx": 0.25, "noise": 60.0}
-_ARROW_TYPES = {"BIGINT": pa.int64(), "DOUBLE": pa.float64(), "STRING": pa.string(), "TIMESTAMP": pa.timestamp("us", "UTC")}
+_EMITTED = {"CO2": "2500", "CO": "80", "HC": ".5", "NOx": "1", "PMx": "2.5e-1", "noise": "60"}
+_ARROW_TYPES = {
+    "BIGINT": pa.int64(),
+    "DOUBLE": pa.float64(),
+    "STRING": pa.string(),
+    "TIMESTAMP": pa.timestamp("us", "UTC"),
+}
 
 
 def zones_of(spark, *zones):
@@ -52,7 +58,7 @@ def position(vehicle_id, **changes) -> str:
 
 
 def emission(vehicle_id, **changes) -> str:
-    return _element({"id": vehicle_id, "CO2": "2500", "CO": "80", "HC": ".5", "NOx": "1", "PMx": "2.5e-1", "noise": "60", **changes})
+    return _element({"id": vehicle_id, **_EMITTED, **changes})
 
 
 def timestep(time, *children) -> str:
@@ -69,7 +75,8 @@ def write_trace(path: Path, *timesteps) -> str:
 def arrow_table(name: str, rows) -> pa.Table:
     """An input table from dictionaries, or from tuples in the order of its columns."""
     schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in map(str.split, TABLE_SCHEMAS[name].split(", ")))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def write_tables(folder: Path, **tables) -> str:

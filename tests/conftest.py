@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_awkward_tables
+from tests.sessions import AS_AT_SCALE, session_with
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +27,12 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(params=[{}, AS_AT_SCALE], ids=["small", "as_at_scale"])
+def either_path(spark, request):
+    """A session for each way in which an operator can spread its work."""
+    return session_with(spark, request.param)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

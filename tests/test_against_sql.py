@@ -5,11 +5,11 @@ import importlib.util
 
 import pytest
 
-from kerbflow.cli import available_reports
-from kerbflow.plans import result_reports_sql
+from kerbflow.reports import available_reports
 from tests.awkward_tables import LANDMARKS
 from tests.builders import write_tables
 from tests.comparison import assert_matches_sql, in_background
+from tests.sessions import AS_AT_SCALE, session_with
 
 REPORTS = available_reports()
 
@@ -21,10 +21,32 @@ def statement_beside(function) -> str | None:
     return None
 
 
-STATEMENTS = {name: sql for name, function in REPORTS.items() if (sql := statement_beside(function))} | {
-    "zone_dashboard": result_reports_sql.LANDMARK_MARKERS,
-    "latest_results_upsert": result_reports_sql.CURRENT_RESULTS,
-}
+STATEMENTS = {name: sql for name, function in REPORTS.items() if (sql := statement_beside(function))}
+# Between them, these use every operator that treats hot keys or large lookup tables differently.
+ADAPTIVE_REPORTS = [
+    "geofence_exclusive_totals",
+    "geofence_overlaps",
+    "geofence_stream",
+    "idling_episodes",
+    "ingest_first_readings",
+    "landmark_travel_times",
+    "lane_importance",
+    "lane_traffic",
+    "late_messages",
+    "position_jumps",
+    "repeated_readings",
+    "speed_emission_curve",
+    "timestep_mismatches",
+    "vehicle_positions_stream",
+    "vehicle_trips",
+    "watermark_delay_sweep",
+    "zone_analytics",
+    "zone_crossings_stream",
+    "zone_emission_shares",
+    "zone_noise_levels",
+    "zone_transitions",
+    "zone_visits",
+]
 
 
 @pytest.fixture(scope="module")
@@ -36,8 +58,9 @@ def empty_dir(tmp_path_factory):
 def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
     folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
 
-    def compare(session, name, tables):
-        assert_matches_sql(REPORTS[name](session, folders[tables]), STATEMENTS[name], folders[tables])
+    def compare(session, name, tables="awkward", settings=None):
+        result = REPORTS[name](session_with(session, settings or {}), folders[tables])
+        assert_matches_sql(result, STATEMENTS[name], folders[tables])
 
     yield from in_background(request, spark, compare)
 
@@ -46,3 +69,9 @@ def comparisons(request, spark, sample_dir, awkward_dir, empty_dir):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_report_matches_its_statement(comparisons, request, name, tables):
     comparisons[request.node.nodeid].result()
+
+
+@pytest.mark.parametrize("settings", [AS_AT_SCALE], ids=["as_at_scale"])
+@pytest.mark.parametrize("name", ADAPTIVE_REPORTS)
+def test_report_matches_its_statement_on_the_paths_for_large_data(comparisons, request, name, settings):
+    comparisons[request.node.nodeid].result()

@@ -24,18 +24,21 @@ def kerbflow(spark, tmp_path, monkeypatch, capsys):
 def test_from_traces_through_two_processors_to_the_dashboard(spark, kerbflow, tmp_path):
     for name, element in (("p.xml", position), ("e.xml", emission)):
         write_trace(tmp_path / name, *(timestep(time, element("a", speed=str(time))) for time in range(0, 140, 10)))
-    assert kerbflow("ingest --positions ~/p.xml --emissions ~/e.xml --topic ~/telemetry").startswith("published 14 messages")
+    printed = kerbflow("ingest --positions ~/p.xml --emissions ~/e.xml --topic ~/telemetry --stretch 70")
+    assert printed.startswith("published 14 messages")
 
     common = "--source ~/telemetry --results ~/results --places ~/places.csv --start earliest --once"
     kerbflow(f"stream {common} --checkpoint ~/one --estimate --attributes NOISE,speed")
     kerbflow(f"stream {common} --checkpoint ~/two --processor flink --bounds epoch_ms --slide 30 --attributes co2")
-    sent = [json.loads(row.payload) for row in FolderTopic(f"{tmp_path}/results").read(spark).orderBy("msg_offset").collect()]
+    results = FolderTopic(f"{tmp_path}/results").read(spark).orderBy("msg_offset")
+    sent = [json.loads(row.payload) for row in results.collect()]
     assert [message["window_start"] for message in sent[2:]] == [-30000, 0, 30000, 60000]
 
     kerbflow("dashboard --source ~/results --places ~/places.csv --output ~/map --checkpoint ~/three --once")
     assert read_markers(spark, f"{tmp_path}/map").first().popup == (
         "<h4>Square, north</h4><b>SPARK</b><br>Window: 1970-01-01 00:01:00 - 1970-01-01 00:02:00<br>Vehicles: 1<br>"
-        "Avg speed: 85.00<br>Noise: 60.00<br><hr><b>FLINK</b><br>Window: 60000 - 120000<br>Vehicles: 1<br>CO2: 2500.00<br><hr>"
+        "Avg speed: 85.00<br>Noise: 60.00<br><hr>"
+        "<b>FLINK</b><br>Window: 60000 - 120000<br>Vehicles: 1<br>CO2: 2500.00<br><hr>"
     )
 
 
@@ -51,11 +54,22 @@ def test_commands_on_stored_readings(spark, kerbflow, tmp_path):
 
 def test_following_a_topic(spark, kerbflow, tmp_path):
     Producer(tmp_path / "topic").send(telemetry(3, "a"))
-    kerbflow("follow positions --source ~/topic --places ~/places.csv --output ~/positions --checkpoint ~/progress --once")
+    kerbflow("follow positions --source ~/topic --places ~/places.csv --output ~/positions --checkpoint ~/one --once")
     assert spark.read.parquet(f"{tmp_path}/positions").first().landmark == "Square, north"
 
 
-@pytest.mark.parametrize("option", ["--window 0", "--slide 1.5", "--attributes speed,fuel", "--radius -1", "--radius nan"])
+def test_from_a_topic_through_stored_history_to_results_for_the_default_places(spark, kerbflow, tmp_path):
+    Producer(tmp_path / "topic").send(telemetry(3, "a"), telemetry(70, "a"))
+    assert kerbflow("store --source ~/topic --output ~/history").startswith("wrote 2 rows")
+    assert kerbflow("backfill --readings ~/history --results ~/results --window 120") == "published 3 messages\n"
+    kerbflow("load --readings ~/history --load-id 1 --output ~/store")
+    figures = spark.read.parquet(f"{tmp_path}/store/figures").select("window_start", "location")
+    assert sorted(figures.collect()) == [(0, "Times Square"), (60, "Times Square")]
+
+
+@pytest.mark.parametrize(
+    "option", ["--window 0", "--slide 1.5", "--attributes speed,fuel", "--radius -1", "--radius nan"]
+)
 def test_invalid_options_are_refused(kerbflow, option, capsys):
     with pytest.raises(SystemExit):
         kerbflow(f"analyse --readings ~/none --places ~/places.csv --output ~/figures {option}")

@@ -12,8 +12,9 @@ from kerbflow.plans.geofences import geofence_vehicles_approx
 from kerbflow.plans.geofences_sql import FENCED
 from kerbflow.plans.partials import merge_sketches, vehicle_sketch_rollup, vehicle_sketches
 from kerbflow.plans.shared_sql import DECODED, MATCHED, window
-from kerbflow.plans.tracks import sample_vehicles, vehicle_sample
+from kerbflow.plans.vehicles import sample_vehicles, vehicle_sample
 from kerbflow.plans.zone_emissions import zone_quantiles_approx
+from kerbflow.plans.zones import zone_count_errors
 from kerbflow.schemas import METRICS
 from kerbflow.streaming.busiest_lanes import busiest_lanes_approx
 from kerbflow.streaming.zone_job import zone_stream_estimated
@@ -45,7 +46,16 @@ def crowd(spark, vehicles: int):
 
 
 def test_estimated_stream(spark, data_dir):
-    assert_estimates(zone_stream_estimated(spark, data_dir), duckdb_rows(LANDMARK_MINUTES, data_dir), (2, 0.15), (4, 0.3))
+    exact = duckdb_rows(LANDMARK_MINUTES, data_dir)
+    assert_estimates(zone_stream_estimated(spark, data_dir), exact, (2, 0.15), (4, 0.3))
+
+
+def test_estimated_vehicles_beside_exact_ones(spark, data_dir):
+    sql = f"""WITH {MATCHED} SELECT {window(60)}, landmark, count(DISTINCT vehicle_id), count(DISTINCT vehicle_id)
+              FROM matched WHERE sim_time IS NOT NULL AND vehicle_id IS NOT NULL GROUP BY ALL"""
+    counts = zone_count_errors(spark, data_dir)
+    assert_estimates(counts.drop("count_error"), duckdb_rows(sql, data_dir), (2, 0.15), (4, 0.3))
+    assert counts.where("count_error <> vehicle_count - exact_count").isEmpty()
 
 
 def test_estimated_vehicles_per_geofence(spark, data_dir):
@@ -74,7 +84,8 @@ def test_sketches_of_a_crowd_are_small_and_ignore_order_and_repeats(spark):
 
 def test_estimated_quantiles_are_values_of_nearly_the_right_rank(spark, data_dir):
     values = defaultdict(list)
-    for landmark, *measured in duckdb_rows(f"WITH {MATCHED} SELECT landmark, {', '.join(METRICS)} FROM matched", data_dir):
+    sql = f"WITH {MATCHED} SELECT landmark, {', '.join(METRICS)} FROM matched"
+    for landmark, *measured in duckdb_rows(sql, data_dir):
         for metric, value in zip(METRICS, measured):
             if value is not None:
                 values[landmark, metric].append(value)
@@ -98,7 +109,8 @@ def test_busiest_lanes(spark, data_dir):
 
 
 def test_a_sample_holds_whole_tracks(spark, data_dir, tmp_path):
-    sql = "SELECT vehicle_id, count(*), min(reading_id), max(reading_id) FROM readings WHERE vehicle_id NOT NULL GROUP BY ALL"
+    sql = """SELECT vehicle_id, count(*), min(reading_id), max(reading_id)
+             FROM readings WHERE vehicle_id NOT NULL GROUP BY ALL"""
     vehicles, chosen = duckdb_rows(sql, data_dir), vehicle_sample(spark, data_dir, f"{tmp_path}/sample").collect()
     assert set(map(tuple, chosen)) <= set(vehicles)
     assert abs(len(chosen) - 0.1 * len(vehicles)) <= 1.5 * math.sqrt(len(vehicles)) + 1

@@ -63,7 +63,8 @@ def test_a_reading_counts_in_every_window_that_covers_it(spark, size, slide):
         speeds = [row["speed"] for row in members if row["speed"] is not None]
         vehicles = {row["vehicle_id"] for row in members} - {None}
         expected.append((*key, len(members), len(vehicles), sum(speeds) / len(speeds) if speeds else None))
-    assert_same_rows(window_figures(readings_of(spark, rows), ["lane"], Windowing(size, slide), ["speed"]).collect(), expected)
+    figures = window_figures(readings_of(spark, rows), ["lane"], Windowing(size, slide), ["speed"])
+    assert_same_rows(figures.collect(), expected)
 
 
 def test_attributes_are_tidied_and_keep_their_order():

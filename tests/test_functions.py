@@ -28,7 +28,8 @@ def distances(spark, pairs):
 
 
 def test_only_finite_numbers_survive(spark):
-    assert evaluate(spark, finite, "DOUBLE", [1e308, -0.5, math.nan, math.inf, -math.inf, None]) == [1e308, -0.5] + [None] * 4
+    values = [1e308, -0.5, math.nan, math.inf, -math.inf, None]
+    assert evaluate(spark, finite, "DOUBLE", values) == [1e308, -0.5] + [None] * 4
 
 
 def test_numbers_are_decimal_notation_only(spark):
@@ -59,7 +60,8 @@ def test_instants_are_written_and_read_in_utc(spark):
 def test_a_json_object_must_be_the_whole_text(spark):
     whole = {'{"a": 1}': (1.0,), ' {"a": "1"}\n': (None,), "{}": (None,)}
     # Broken on purpose.
-    refused = ['{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},{}', '{"a": 1}]', '[{"a": 1}]', "{'a': 1}", '{"a": NaN}', "null", ""]
+    refused = ['{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},{}', '{"a": 1}]']
+    refused += ['[{"a": 1}]', "{'a': 1}", '{"a": NaN}', "null", ""]
     assert_maps(spark, lambda text: json_object(text, "STRUCT<a DOUBLE>"), "STRING", whole | dict.fromkeys(refused))
 
 

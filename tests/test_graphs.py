@@ -69,7 +69,7 @@ def test_greedy_cover_does_not_depend_on_the_shortlist(spark, shortlist_size):
 
 
 def test_districts_ignore_stray_positions_and_split_crowded_tiles(spark):
-    rows = [reading(0, "car", lane=f"l{number}") for number in range(60)] * 2 + [reading(1, "car", lane="l0", **FAR_AWAY)]
-    readings = readings_of(spark, rows)
+    rows = [reading(0, "car", lane=f"l{number}") for number in range(60)] * 2
+    readings = readings_of(spark, [*rows, reading(1, "car", lane="l0", **FAR_AWAY)])
     assert lane_districts(readings).groupBy("district").count().first()["count"] == 60
     assert lane_districts(readings, lanes_each=20).select("district").distinct().count() == 3

@@ -16,14 +16,16 @@ from kerbflow.sources.topics import FolderTopic
 from kerbflow.sources.trace_files import read_trace_files
 from tests.builders import PARK, SQUARE, emission, position, timestep, write_trace, zones_of
 from tests.comparison import assert_same_rows
+from tests.sessions import session_with
 
 
 @pytest.fixture
 def files(tmp_path):
     """The emission trace has lost its timestep 2."""
+    at_start = [position("007"), position("solo"), position("7"), position("007", speed="2"), '<person id="p"/>']
     positions = write_trace(
         tmp_path / "positions.xml",
-        timestep("0.00", position("007"), position("solo"), position("7"), position("007", speed="2"), '<person id="p"/>'),
+        timestep("0.00", *at_start),
         timestep("1.00"),
         timestep("2.00", position("007", speed="3")),
         timestep("3.00", position("bad", x="12,5", lane=None), position("007", speed="4")),
@@ -81,8 +83,7 @@ def test_a_limit_must_be_a_count(limit):
 
 
 def test_file_order_survives_splitting_a_file_over_many_tasks(spark, topic, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "9001")
+    session = session_with(spark, {"spark.sql.files.maxPartitionBytes": 9001})
     keys = [(time, vehicle) for time in range(400, 0, -1) for vehicle in ("z", "é", "a")]
     files = [
         write_trace(tmp_path / name, *(timestep(time, *map(element, "zéa")) for time in range(400, 0, -1)))
@@ -101,14 +102,17 @@ def test_a_cut_file_loses_only_its_last_timestep(spark, tmp_path):
 
 
 def test_a_step_is_exactly_one_well_formed_timestep(spark):
+    one_id_twice = """<vehicle id='a&amp;b'></vehicle><vehicle id="a&#38;b"/>"""
     counts = {
-        "<timestep time='1e1'><vehicle id='a&amp;b'></vehicle><vehicle id=\"a&#38;b\"/><vehicle/></timestep>": (10, 3, 1),
+        f"<timestep time='1e1'>{one_id_twice}<vehicle/></timestep>": (10, 3, 1),
         '<timestep time="1"><person><vehicle id="rider"/></person><!-- <vehicle id="old"/> --></timestep>': (1, 0, 0),
         '<timestep time="2"><vehicle id=""><param key="k"/></vehicle><vehicle id=" "/></timestep>': (2, 2, 2),
     }
-    unreadable = ["", "<timestep/>", '<other time="1"/>', timestep(1) * 2, timestep(1) + "junk", timestep(1, position("a&b"))]
+    unreadable = ["", "<timestep/>", '<other time="1"/>', timestep(1) * 2, timestep(1) + "junk"]
+    unreadable.append(timestep(1, position("a&b")))
     steps = literal_table(spark, [(number, 1, xml) for number, xml in enumerate([*counts, *unreadable])], STEP_SCHEMA)
-    sizes = timestep_sizes(steps, traces.POSITIONS).orderBy("step_id").select("sim_time", "vehicle_elements", "distinct_ids")
+    in_order = timestep_sizes(steps, traces.POSITIONS).orderBy("step_id")
+    sizes = in_order.select("sim_time", "vehicle_elements", "distinct_ids")
     assert list(map(tuple, sizes.collect())) == [*counts.values(), *[(None, None, None)] * len(unreadable)]
 
 
@@ -129,7 +133,8 @@ def test_the_chain_keeps_runs_apart_and_shows_the_newest_window(spark, tmp_path)
         for name, element in (("positions", position), ("emissions", emission)):
             steps = [timestep(time, element("a", speed=str(time))) for time in times]
             write_trace(tmp_path / name / f"run_id={run}" / "trace.xml", *steps)
-    arguments = (spark, f"{tmp_path}/positions", f"{tmp_path}/emissions", zones_of(spark, SQUARE, PARK), f"{tmp_path}/out")
+    zones = zones_of(spark, SQUARE, PARK)
+    arguments = (spark, f"{tmp_path}/positions", f"{tmp_path}/emissions", zones, f"{tmp_path}/out")
     latest = run_chain(*arguments).select("run_id", "location", "window_count", "window_start", "avg_speed")
     assert_same_rows(latest.collect(), [(1, "Square", 11, 600, 625), (2, "Square", 1, 0, 15)])
     with pytest.raises(FileExistsError):

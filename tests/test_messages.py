@@ -20,7 +20,7 @@ from kerbflow.operators.results import (
     zone_markers,
 )
 from kerbflow.operators.telemetry import decode_telemetry, decode_telemetry_strict, invalid_messages
-from kerbflow.plans.ingest import telemetry_replay
+from kerbflow.plans.publishing import telemetry_replay
 from kerbflow.plans.topic_reports import profile_fields
 from kerbflow.schemas import TELEMETRY_FIELDS
 from kerbflow.sources.storage import literal_table
@@ -102,7 +102,8 @@ def test_replayed_messages_parse_back_exactly(spark, request, tables):
     ],
 )
 def test_results_are_written_in_the_order_asked_without_nulls(spark, dialect, opening):
-    schema = "window_start BIGINT, zone STRING, vehicle_count BIGINT, avg_speed DOUBLE, avg_co2 DOUBLE, avg_noise DOUBLE"
+    means = "avg_speed DOUBLE, avg_co2 DOUBLE, avg_noise DOUBLE"
+    schema = f"window_start BIGINT, zone STRING, vehicle_count BIGINT, {means}"
     figures = literal_table(spark, [(-30, "Park", 1, 8.0, None, 60.5)], schema)
     message = encode_results(figures, result_columns(dialect, 60, ["noise", "co2", "speed"])).first()
     assert message.payload == opening + '"location":"Park","vehicle_count":1,"avg_noise":60.5,"avg_speed":8.0}'

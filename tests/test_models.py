@@ -58,7 +58,8 @@ def test_co2_is_not_predicted_without_training_examples(spark):
 
 
 def test_imputed_noise_is_the_least_squares_value(spark, data_dir):
-    rows = duckdb_rows(f"WITH {CLEAN} SELECT DISTINCT reading_id, vehicle_id, sim_time, speed, co2, noise FROM clean", data_dir)
+    sql = f"WITH {CLEAN} SELECT DISTINCT reading_id, vehicle_id, sim_time, speed, co2, noise FROM clean"
+    rows = duckdb_rows(sql, data_dir)
     fitted = plane([row[3:] for row in rows if None not in row[3:]])
     expected = [(*row[:3], None if None in row[3:5] else fitted(*row[3:5])) for row in rows if row[5] is None]
     assert_same_rows(models.noise_imputation(spark, data_dir).collect(), expected)
@@ -94,7 +95,8 @@ def test_a_forecast_does_not_see_its_own_window(spark, sample_dir):
     start = honest.agg(F.min("window_start")).first()[0]
     sped_up = readings.withColumn("speed", F.expr(f"if(sim_time >= {start}, speed + 50, speed)"))
     forecasts = (honest, models.backtest_speed_forecast(sped_up, zones))
-    assert_same_rows(*(rows.where(f"window_start = {start}").select("landmark", "forecast_speed").collect() for rows in forecasts))
+    first_windows = (rows.where(f"window_start = {start}") for rows in forecasts)
+    assert_same_rows(*(rows.select("landmark", "forecast_speed").collect() for rows in first_windows))
 
 
 def test_a_forecast_is_made_even_without_pairs_to_learn_from(spark):
@@ -125,16 +127,26 @@ def test_few_different_vehicles_use_as_many_profiles_as_they_can(spark, speeds,
 
 
 def test_proposed_circles_are_counted_exactly_and_beat_the_fullest_cells(spark, data_dir):
-    sql = f"WITH {CLEAN} SELECT latitude, longitude, count(*) FROM clean WHERE speed < 0.1e0 AND {in_range()} GROUP BY ALL"
+    sql = f"""WITH {CLEAN} SELECT latitude, longitude, count(*)
+              FROM clean WHERE speed < 0.1e0 AND {in_range()} GROUP BY ALL"""
     circles, covered, cells = landmark_proposals(spark, data_dir).collect(), Counter(), Counter()
     for lat, lon, count in duckdb_rows(sql, data_dir):
         cells[math.floor(lon * 1000), math.floor(lat * 1000)] += count
-        distance, number = min((round(metres_between(lat, lon, row.lat, row.lon), 7), row.proposal_no) for row in circles)
+        distances = [(round(metres_between(lat, lon, row.lat, row.lon), 7), row.proposal_no) for row in circles]
+        distance, number = min(distances)
         covered[number] += count * (distance <= 200)
     assert [row.proposal_no for row in circles] == list(range(1, 17))
     assert {row.proposal_no: row.covered_count for row in circles} == +covered
     assert covered.total() >= sum(count for _, count in cells.most_common(16))
 
 
+def test_the_fullest_cells_are_proposed_where_greed_would_split_them(spark):
+    """One circle between the two cells holds their inner spots, and leaves a second only one outer spot."""
+    spots = {0.0001: 9, 0.00099: 11, 0.00401: 11, 0.0049: 9}
+    longitudes = [longitude for longitude, count in spots.items() for _ in range(count)]
+    rows = [reading(0, "a", speed=0, latitude=10.0005, longitude=longitude) for longitude in longitudes]
+    assert [row.covered_count for row in propose_circles(readings_of(spark, rows), count=2).collect()] == [20, 20]
+
+
 def test_no_circle_is_proposed_without_standing_traffic(spark):
     assert propose_circles(readings_of(spark, [reading(0, "a"), reading(0, "b", speed=0, latitude=91)])).count() == 0

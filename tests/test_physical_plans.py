@@ -6,8 +6,10 @@ import pytest
 
 from kerbflow.operators.spatial import ZoneIndex
 from kerbflow.operators.telemetry import decode_readings
-from kerbflow.plans import geofences, topic_reports, trace_reports, tracks, zones
+from kerbflow.plans import geofences, topic_reports, trace_reports, vehicles, zones
+from kerbflow.settings import BROADCAST_LIMIT_BYTES
 from kerbflow.sources.tables import read_geofences, read_landmarks, read_readings, read_telemetry
+from tests.sessions import NOT_ADAPTIVE, session_with
 
 
 @pytest.fixture
@@ -22,10 +24,7 @@ def plan_of(capsys):
 
 @pytest.fixture(scope="module")
 def spark(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
-    return session
+    return session_with(spark, NOT_ADAPTIVE | {"spark.sql.maxMetadataStringLength": 2000})
 
 
 def test_zone_figures_take_one_pruned_scan_and_a_hash_join(spark, sample_dir, plan_of):
@@ -36,9 +35,10 @@ def test_zone_figures_take_one_pruned_scan_and_a_hash_join(spark, sample_dir, pl
 
 
 def test_a_catalogue_over_the_limit_is_not_broadcast(spark, sample_dir, plan_of):
-    index = ZoneIndex(read_geofences(spark, sample_dir), broadcast_limit_bytes=1000)
+    session = session_with(spark, {BROADCAST_LIMIT_BYTES.key: 1000})
+    index = ZoneIndex(read_geofences(session, sample_dir))
     for joined in (index.matches, index.nearest):
-        assert "Broadcast" not in plan_of(joined(read_readings(spark, sample_dir)))
+        assert "Broadcast" not in plan_of(joined(read_readings(session, sample_dir)))
 
 
 def test_the_nearest_zone_of_a_small_catalogue_needs_no_shuffle(spark, sample_dir, plan_of):
@@ -46,21 +46,24 @@ def test_the_nearest_zone_of_a_small_catalogue_needs_no_shuffle(spark, sample_di
     assert "hashpartitioning" not in plan_of(landmarks.nearest(readings))
 
 
-def test_a_radius_extract_pushes_a_latitude_band_to_the_scan(spark, sample_dir, plan_of):
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(latitude,46\.31", plan_of(zones.radius_extract(spark, sample_dir)))
+def test_a_radius_extract_pushes_a_box_to_the_scan(spark, sample_dir, plan_of):
+    (pushed,) = re.findall("PushedFilters: (.*)", plan_of(zones.radius_extract(spark, sample_dir)))
+    assert "GreaterThanOrEqual(latitude,46.31" in pushed and "LessThanOrEqual(longitude,-31.24" in pushed
 
 
 def test_filters_do_not_repeat_the_parsing(spark, sample_dir, plan_of):
     matched = ZoneIndex(read_landmarks(spark, sample_dir)).matches(decode_readings(read_telemetry(spark, sample_dir)))
     assert sum("from_json" in line for line in plan_of(matched).splitlines()) == 1
-    assert sum("from_xml" in line for line in plan_of(trace_reports.typed_positions(spark, sample_dir)).splitlines()) == 1
+    positions = trace_reports.typed_positions(spark, sample_dir)
+    assert sum("from_xml" in line for line in plan_of(positions).splitlines()) == 1
 
 
-@pytest.mark.parametrize("report", [tracks.position_jumps, tracks.vehicle_trips, tracks.zone_visits, tracks.idling_episodes])
-def test_tracks_are_scanned_once_and_sorted_in_slices(spark, sample_dir, plan_of, report):
+@pytest.mark.parametrize(
+    "report", [vehicles.position_jumps, vehicles.vehicle_trips, vehicles.zone_visits, vehicles.idling_episodes]
+)
+def test_ordinary_tracks_are_scanned_and_shuffled_once(spark, sample_dir, plan_of, report):
     plan = plan_of(report(spark, sample_dir))
-    assert plan.count("FileScan") == 1
-    assert re.search(r"Exchange hashpartitioning\(vehicle_id#\d+, slice#", plan)
+    assert (plan.count("FileScan"), plan.count("Exchange hashpartitioning")) == (1, 1)
 
 
 @pytest.mark.parametrize(
@@ -70,7 +73,7 @@ def test_tracks_are_scanned_once_and_sorted_in_slices(spark, sample_dir, plan_of
         zones.zone_long_windows,
         geofences.geofence_analytics,
         geofences.geofence_exclusive_totals,
-        tracks.zone_visits,
+        vehicles.zone_visits,
         topic_reports.valid_telemetry,
         trace_reports.ingest_reconciliation,
     ],

@@ -6,53 +6,61 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbflow.operators.ranking import exact_percentiles, latest_rows, top_rows, value_counts
-from kerbflow.operators.sequences import collapse_runs, max_before, number_rows, with_previous
+from kerbflow.operators.sequences import max_before, number_rows
+from kerbflow.operators.tracks import collapse_runs, track_points, with_previous
 from kerbflow.sources.storage import literal_table
 from tests.comparison import assert_same_rows
 
 
 @pytest.fixture(scope="module")
 def tracks():
-    """Per vehicle, ``(time, level)`` in time order, with gaps on both sides of 30 s and of a slice."""
+    """Per vehicle, ``(time, level)`` in time order, with gaps on both sides of 30 s."""
     draw = random.Random(3)
+
+    def times(count):
+        return accumulate(draw.choices([0.5, 1, 30, 30.5, 1000], [30, 60, 6, 1, 0.5], k=count), initial=-700.0)
+
     return {
         vehicle: [
             (time, int(time // draw.choice([7, 400, 400, 400]) % 2) if vehicle != "steady" else 1)
-            for time in accumulate(draw.choices([0.5, 1, 30, 30.5, 1000], [30, 60, 6, 1, 0.5], k=length), initial=-700.0)
+            for time in times(length)
         ]
-        for vehicle, length in (("long", 900), ("steady", 400), ("single", 0))
+        for vehicle, length in (("long", 900), ("steady", 400), ("single", 0), ("short", 40))
     }
 
 
 def points_of(spark, tracks):
-    rows = [(vehicle, *point) for vehicle, track in tracks.items() for point in track]
-    return literal_table(spark, rows, "vehicle_id STRING, sim_time DOUBLE, level INT")
+    """Every point also has an earlier reading with another level, which must lose."""
+    rows = [
+        (reading_id, vehicle, time, level + error)
+        for vehicle, track in tracks.items()
+        for time, level in track
+        for reading_id, error in ((2, 0), (1, 5))
+    ]
+    return track_points(literal_table(spark, rows, "reading_id INT, vehicle_id STRING, sim_time DOUBLE, level INT"))
 
 
-@pytest.mark.parametrize("slice_s", [7, 300])
 @pytest.mark.parametrize("max_gap_s", [None, 30])
-def test_previous_point_does_not_depend_on_the_slices(spark, tracks, max_gap_s, slice_s):
+def test_previous_point_does_not_depend_on_the_blocks(either_path, tracks, max_gap_s):
     expected = [
         (vehicle, time, *(before if before and time - before[0] <= (max_gap_s or np.inf) else (None, None)))
         for vehicle, track in tracks.items()
         for before, (time, _) in zip([None, *track], track)
     ]
-    followed = with_previous(points_of(spark, tracks), ["level"], max_gap_s, slice_s)
+    followed = with_previous(points_of(either_path, tracks), ["level"], max_gap_s)
     assert_same_rows(followed.select("vehicle_id", "sim_time", "previous.*").collect(), expected)
 
 
-@pytest.mark.parametrize("slice_s", [7, 300])
 @pytest.mark.parametrize("max_gap_s", [None, 30])
-def test_runs_are_joined_across_slices(spark, tracks, max_gap_s, slice_s):
+def test_runs_are_joined_and_numbered_across_blocks(either_path, tracks, max_gap_s):
     expected = []
     for vehicle, track in tracks.items():
         breaks = (a[1] != b[1] or b[0] - a[0] > (max_gap_s or np.inf) for a, b in zip(track, track[1:]))
-        for _, run in groupby(zip(accumulate(breaks, initial=0), track), key=lambda pair: pair[0]):
+        for number, run in groupby(zip(accumulate(breaks, initial=1), track), key=lambda pair: pair[0]):
             times = [time for _, (time, _) in run]
-            expected.append((vehicle, times[0], times[-1], len(times), sum(times)))
-    followed = with_previous(points_of(spark, tracks), ["level"], max_gap_s, slice_s)
-    same_level = F.col("previous.level") == F.col("level")
-    runs = collapse_runs(followed, ["vehicle_id"], same_level, {"total": (F.sum, F.col("sim_time"))})
+            expected.append((vehicle, number, times[0], times[-1], len(times), sum(times)))
+    followed = with_previous(points_of(either_path, tracks), ["level"], max_gap_s)
+    runs = collapse_runs(followed, ["vehicle_id"], F.col("previous.level") == F.col("level"), F.sum("sim_time"))
     assert_same_rows(runs.collect(), expected)
 
 
@@ -61,7 +69,7 @@ def test_scans_carry_across_blocks(spark):
     series = {key: [(place, draw.uniform(-9, place)) for place in sorted(draw.sample(range(900), 200))] for key in "ab"}
     rows = [(key, place // 40, place, value) for key, pairs in series.items() for place, value in pairs]
     frame = literal_table(spark, rows, "key STRING, block INT, place INT, value DOUBLE")
-    scanned = number_rows(max_before(frame, ["key"], ["place"], F.col("value"), "peak"), ["key"], ["place"], "number")
+    scanned = number_rows(max_before(frame, ["key"], ["place"], F.col("value"), "peak"), ["key"], "place", "number")
     expected = [
         (key, place, max((value for _, value in pairs[:count]), default=None), count + 1)
         for key, pairs in series.items()
@@ -70,7 +78,7 @@ def test_scans_carry_across_blocks(spark):
     assert_same_rows(scanned.select("key", "place", "peak", "number").collect(), expected)
 
 
-def test_percentiles_equal_numpy(spark):
+def test_percentiles_equal_numpy(either_path):
     draw = random.Random(2)
     groups = {
         "spread": [draw.gauss(0, 1) * 10 ** draw.uniform(-3, 6) for _ in range(701)],
@@ -80,13 +88,14 @@ def test_percentiles_equal_numpy(spark):
     }
     levels = {"least": 0.0, "p10": 0.1, "p50": 0.5, "p85": 0.85, "greatest": 1.0}
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]] + [("empty", None)]
-    counts = value_counts(literal_table(spark, rows, "name STRING, amount DOUBLE"), ["name"], "amount")
+    counts = value_counts(literal_table(either_path, rows, "name STRING, amount DOUBLE"), ["name"], "amount")
     expected = [(name, *np.quantile(values, list(levels.values())).tolist()) for name, values in groups.items()]
     assert_same_rows(exact_percentiles(counts, ["name"], levels).collect(), expected)
 
 
 def test_the_latest_row_wins_whole(spark):
-    rows = literal_table(spark, [("a", 1, 9, 5.0), ("a", 2, 0, 6.0), ("a", 2, 1, None)], "key STRING, day INT, hour INT, value DOUBLE")
+    versions = [("a", 1, 9, 5.0), ("a", 2, 0, 6.0), ("a", 2, 1, None)]
+    rows = literal_table(spark, versions, "key STRING, day INT, hour INT, value DOUBLE")
     assert_same_rows(latest_rows(rows, ["key"], ["day", "hour"], rows=F.count("*")).collect(), [("a", 2, 1, None, 3)])
 
 

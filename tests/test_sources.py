@@ -31,6 +31,14 @@ def test_a_cluster_must_name_a_shared_folder():
         storage.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
+@pytest.mark.parametrize("target", ["", "/notes.txt"])
+def test_a_table_is_never_written_over_other_files(spark, tmp_path, target):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        storage.write_table(spark.range(1), f"{tmp_path}{target}")
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def test_default_settings_respect_the_owner_and_leave_no_trace(spark):
     chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.streaming.minBatchesToRetain"
     with default_settings(spark, {chosen: "3", unset: "7"}):
@@ -61,11 +69,12 @@ def test_topic_addresses():
 
 
 def test_kafka_options():
-    topic = KafkaTopic("one:9092", "vehicle-data", group_id="analytics")
-    assert topic.sink_options() == {"kafka.bootstrap.servers": "one:9092", "topic": "vehicle-data"}
+    topic = open_topic("kafka://one:9092/vehicle-data?kafka.security.protocol=SSL")
+    connection = {"kafka.bootstrap.servers": "one:9092", "kafka.security.protocol": "SSL"}
+    assert "SSL" not in repr(topic)
+    assert topic.sink_options() == {**connection, "topic": "vehicle-data"}
     assert topic.source_options("latest") == {
-        "kafka.bootstrap.servers": "one:9092",
-        "kafka.group.id": "analytics",
+        **connection,
         "subscribe": "vehicle-data",
         "startingOffsets": "latest",
         "includeHeaders": "true",
@@ -92,6 +101,12 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert untouched == sorted(tmp_path.glob("table/part=1/*.parquet"))
 
 
+def test_a_small_partition_is_one_file_however_many_tasks_hold_its_rows(spark, tmp_path):
+    rows = spark.range(90, numPartitions=9).selectExpr("string(id) AS key", "1 AS version", "int(id % 3) AS part")
+    PartitionedTable(f"{tmp_path}/table", SCHEMA, ("part",)).replace_partitions(rows)
+    assert len(list(tmp_path.glob("table/*/*.parquet"))) == 3
+
+
 def test_an_upsert_that_crashes_while_replacing_a_partition_loses_nothing(spark, tmp_path, monkeypatch):
     table = PartitionedTable(f"{tmp_path}/table", SCHEMA, ("part",))
     table.upsert(literal_table(spark, [("a", 1, 0), ("b", 1, 0)], SCHEMA), newest, f"{tmp_path}/staged", 0)

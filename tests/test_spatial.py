@@ -2,17 +2,13 @@ import math
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
-from kerbflow.operators.skew import spread_join
-from kerbflow.operators.spatial import BROADCAST_LIMIT_BYTES, ZoneIndex, radius_filter, union_zones
+from kerbflow.operators.spatial import ZoneIndex, distance_to_centre, radius_filter, union_zones
 from kerbflow.sources.storage import literal_table
 from tests.brute_force import metres_between
 from tests.builders import PARK, SQUARE, zones_of
 from tests.comparison import assert_same_rows
 
-either_join = pytest.mark.parametrize("limit", [BROADCAST_LIMIT_BYTES, 0], ids=["broadcast", "shuffle"])
-
 
 def points_of(spark, *positions):
     rows = [(number, *position) for number, position in enumerate(positions)]
@@ -40,44 +36,55 @@ def scattered():
     return circles, positions, matches
 
 
-@either_join
-def test_matches_equal_testing_every_pair(spark, scattered, limit):
+def test_matches_equal_testing_every_pair(either_path, scattered):
     circles, positions, matches = scattered
-    index = ZoneIndex(zones_of(spark, *circles), limit)
-    assert index.is_broadcast == (limit > 0)
-    assert_same_rows(index.matches(points_of(spark, *positions)).select("point", "zone").collect(), [m[:2] for m in matches])
+    matched = ZoneIndex(zones_of(either_path, *circles)).matches(points_of(either_path, *positions))
+    assert_same_rows(matched.select("point", "zone").collect(), [match[:2] for match in matches])
+
+
+@pytest.mark.parametrize(
+    "circle", [(46.3, -31.2, 200), (70, 10, 2e6), (-80, 0, 1.2e6), (5, 179.999, 500), (-30, -170, 1.5e6), (0, 0, 1.5e7)]
+)
+def test_the_box_around_a_zone_cuts_nothing_off(spark, circle):
+    lat, lon, radius = circle
+    draw, spread = random.Random(2), radius / 111_000
+    positions = [(lat + draw.gauss(0, spread), (lon + draw.gauss(0, 3 * spread) + 180) % 360 - 180) for _ in range(900)]
+    inside = [(number,) for number, position in enumerate(positions) if metres_between(*position, lat, lon) <= radius]
+    points = points_of(spark, *positions)
+    assert_same_rows(ZoneIndex(zones_of(spark, ("z", *circle))).matches(points).select("point").collect(), inside)
+    assert_same_rows(radius_filter(points, "z", *circle).select("point").collect(), inside)
 
 
-@either_join
-def test_nearest_equals_testing_every_pair(spark, scattered, limit):
+def test_nearest_equals_testing_every_pair(either_path, scattered):
     circles, positions, matches = scattered
     small = [circle for circle in circles if circle[3] < 100_000]
     names, nearest = {name for name, *_ in small}, dict.fromkeys(range(len(positions)))
     for number, name, _ in sorted(matches, key=lambda match: -match[2]):
         if name in names:
             nearest[number] = name
-    labelled = ZoneIndex(zones_of(spark, *small), limit).nearest(points_of(spark, *positions))
+    labelled = ZoneIndex(zones_of(either_path, *small)).nearest(points_of(either_path, *positions))
     assert None in nearest.values()
     assert_same_rows(labelled.select("point", "zone").collect(), nearest.items())
 
 
-@either_join
-def test_nearest_keeps_every_row_and_gives_ties_to_the_least_name(spark, limit):
+def test_nearest_keeps_every_row_and_gives_ties_to_the_least_name(either_path):
     step = 2**-10
     zones = [("b", 10, 20 - step, 200), ("a", 10, 20 + step, 200), ("c", 30, 40 - step, 200), ("d", 30, 40 + step, 200)]
     zones += [("\U0001f68f", 50, 60, 10), ("ｚ", 50, 60, 5000)]
-    points = points_of(spark, (10, 20), (10, 20), (30, 40), (50, 60), (0, 0), (None, 20), (math.nan, 20))
-    labelled = ZoneIndex(zones_of(spark, *zones), limit).nearest(points).orderBy("point")
+    points = points_of(either_path, (10, 20), (10, 20), (30, 40), (50, 60), (0, 0), (None, 20), (math.nan, 20))
+    labelled = ZoneIndex(zones_of(either_path, *zones)).nearest(points).orderBy("point")
     assert [row.zone for row in labelled.collect()] == ["a", "a", "c", "ｚ", None, None, None]
 
 
 def test_the_edge_is_inside_and_unusable_zones_hold_nothing(spark):
     edge = metres_between(40.75979, -73.9855, *SQUARE[1:3])
-    radii = {"edge": edge, "short": edge - 1e-6, "dot": 0, "negative": -1, "none": None, "nan": math.nan, "endless": math.inf}
-    zones = zones_of(spark, ("lost", None, -73.9855, 1e8), *((name, *SQUARE[1:3], radius) for name, radius in radii.items()))
+    unusable = {"negative": -1, "none": None, "nan": math.nan, "endless": math.inf}
+    radii = {"edge": edge, "short": edge - 1e-6, "dot": 0, **unusable}
+    circles = [(name, *SQUARE[1:3], radius) for name, radius in radii.items()]
+    zones = zones_of(spark, ("lost", None, -73.9855, 1e8), *circles)
     matched = ZoneIndex(zones).matches(points_of(spark, SQUARE[1:3], (40.75979, -73.9855)))
     expected = [(0, "edge", 0), (0, "short", 0), (0, "dot", 0), (1, "edge", edge)]
-    assert_same_rows(matched.select("point", "zone", "distance").collect(), expected)
+    assert_same_rows(matched.select("point", "zone", distance_to_centre()).collect(), expected)
 
 
 def test_matching_equals_the_union_of_radius_extracts(spark):
@@ -87,15 +94,3 @@ def test_matching_equals_the_union_of_radius_extracts(spark):
     extracts = union_zones(radius_filter(points, *zone) for zone in zones).select("point", "location").collect()
     assert len(extracts) == 6
     assert_same_rows(ZoneIndex(zones_of(spark, *zones)).matches(points).select("point", "zone").collect(), extracts)
-
-
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_spread_join_equals_a_plain_join_and_parts_the_hot_key(spark, how):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 7 > 0, F.col("id") % 1000)
-    left = session.range(40_000, numPartitions=8).withColumn("key", key)
-    right = session.range(1200).select((F.col("id") % 600).alias("key"), F.col("id").alias("other")).hint("merge")
-    joined = spread_join(left, right, ["key"], how, rows_per_task=2000)
-    assert_same_rows(joined.select("key", "id", "other").collect(), left.join(right, "key", how).collect())
-    assert joined.select("key", F.spark_partition_id()).where("key = 0").distinct().count() > 2

@@ -1,6 +1,7 @@
 """Streaming jobs over several deliveries and restarts. All messages are made up for the tests."""
 
 import json
+import logging
 import random
 from collections import Counter
 
@@ -31,16 +32,16 @@ from tests.builders import (
     position,
     telemetry,
     timestep,
+    write_trace,
     zones_of,
 )
 from tests.comparison import assert_same_rows
+from tests.sessions import AS_AT_SCALE, session_with
 
 
 @pytest.fixture(scope="module")
 def spark(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "2")
-    return session
+    return session_with(spark, {"spark.sql.shuffle.partitions": 2})
 
 
 @pytest.fixture
@@ -118,7 +119,7 @@ def test_a_batch_that_is_replayed_after_a_crash_is_published_once(spark, catch_u
     "size, slide, expected",
     [(20, 70, [(-70, 1), (0, 1), (70, 1)]), (33, 17, [(-85, 1), (-68, 1), (-17, 1), (0, 2), (17, 1), (51, 1)])],
 )
-def test_windows_of_any_shape_are_aligned_to_the_epoch_and_close_on_time(spark, catch_up, zones, output, size, slide, expected):
+def test_windows_of_any_shape_are_aligned_and_close_on_time(spark, catch_up, zones, output, size, slide, expected):
     readings = [telemetry(time, f"car {time}") for time in (-55, 0, 20, 80)]
     catch_up(ZoneJob(Windowing(size, slide)).start, zones, FolderTopic(output), sending=[*readings, tick(100)])
     assert counts(spark, FolderTopic(output)) == expected
@@ -130,10 +131,11 @@ def test_readings_that_match_nothing_still_close_windows(spark, catch_up, zones,
     assert counts(spark, FolderTopic(output)) == [(0, 1)]
 
 
-def test_a_catalogue_too_large_to_broadcast_works_on_a_stream(spark, producer, zones, output, run):
+def test_a_catalogue_too_large_to_broadcast_works_on_a_stream(spark, producer, output, run):
     producer.send(telemetry(5, "a"), telemetry(6, "b", **AT_PARK), tick(70))
-    readings = with_watermark(decode_readings(producer.topic.follow(spark), "vehicle_id"))
-    figures = closed_windows(ZoneIndex(zones, broadcast_limit_bytes=0).matches(readings), ["zone"], metrics=())
+    session = session_with(spark, AS_AT_SCALE)
+    readings = with_watermark(decode_readings(producer.topic.follow(session), "vehicle_id"))
+    figures = closed_windows(ZoneIndex(zones_of(session, SQUARE, PARK)).matches(readings), ["zone"], metrics=())
     await_all(run.append_to_table(figures, output))
     assert_same_rows(spark.read.parquet(output).collect(), [(0, "Square", 1), (0, "Park", 1)])
 
@@ -141,7 +143,8 @@ def test_a_catalogue_too_large_to_broadcast_works_on_a_stream(spark, producer, z
 def test_a_live_job_starts_at_the_newest_message_and_keeps_that_position(spark, producer, zones, output, run):
     job, results = ZoneJob(dialect=MILLISECOND_DIALECT), FolderTopic(output)
     producer.send(telemetry(1, "backlog"), tick(9000))
-    live = job.start(producer.topic.follow_from_newest(spark, run.checkpoint), zones, results, StreamRun(run.checkpoint, 0.05))
+    subscription = producer.topic.follow_from_newest(spark, run.checkpoint)
+    live = job.start(subscription, zones, results, StreamRun(run.checkpoint, interval_s=0.05))
     try:
         producer.send(telemetry(2, "a"), tick(70))
         live.processAllAvailable()
@@ -155,8 +158,9 @@ def test_a_live_job_starts_at_the_newest_message_and_keeps_that_position(spark,
 
 def test_invalid_messages_stop_a_failing_job_and_are_set_aside_by_a_strict_one(spark, catch_up, zones, output):
     results, invalid = FolderTopic(f"{output}/results"), telemetry(500, "b", co2=None)
+    valid = [telemetry("1", "a"), telemetry(70, "c")]
     with pytest.raises(StreamingQueryException, match="null_value co2"):
-        catch_up(ZoneJob(validation="fail").start, zones, results, sending=[telemetry("1", "a"), telemetry(70, "c"), invalid])
+        catch_up(ZoneJob(validation="fail").start, zones, results, sending=[*valid, invalid])
     catch_up(ZoneJob(validation="strict").start, zones, results, sending=[])
     catch_up(start_quarantine, f"{output}/quarantine", sending=[])
     assert counts(spark, results) == [(0, 1)]
@@ -182,8 +186,8 @@ def test_crossings_follow_event_time_across_restarts(spark, catch_up, zones, out
     catch_up(*job, sending=[telemetry(14, "a", **AT_PARK), telemetry(12, "a"), telemetry(5, "a"), tick(24)])
     catch_up(*job, sending=[telemetry(900, "a", **FAR_AWAY), telemetry(900, "silent"), telemetry(910, "a")])
     events = zone_events.crossing_table(output).read(spark).drop("batch_id")
-    expected = [("a", "Square", 0, "enter"), ("a", "Square", 14, "exit"), ("a", "Park", 14, "enter"), ("a", "Park", 900, "exit")]
-    assert_same_rows(events.collect(), [*expected, ("silent", "Square", 1, "enter")])
+    at_square = [("a", "Square", 0, "enter"), ("a", "Square", 14, "exit"), ("silent", "Square", 1, "enter")]
+    assert_same_rows(events.collect(), [*at_square, ("a", "Park", 14, "enter"), ("a", "Park", 900, "exit")])
 
 
 def test_an_alert_needs_two_adjacent_slow_minutes(spark, catch_up, zones, output):
@@ -191,7 +195,8 @@ def test_an_alert_needs_two_adjacent_slow_minutes(spark, catch_up, zones, output
     catch_up(*job, sending=[telemetry(0, "a", speed=1), telemetry(70, "a", speed=2)])
     speeds = {120: None, 180: 3, 240: 5, 300: 4, 360: 4.5, 430: 0}
     catch_up(*job, sending=[telemetry(time, "a", speed=speed) for time, speed in speeds.items()])
-    assert_same_rows(zone_events.published_alerts(spark, job[2]).collect(), [("Square", 60, 2, 1), ("Square", 360, 4.5, 4)])
+    alerts = zone_events.published_alerts(spark, job[2])
+    assert_same_rows(alerts.collect(), [("Square", 60, 2, 1), ("Square", 360, 4.5, 4)])
 
 
 def test_provisional_figures_show_open_windows_and_take_any_late_reading(spark, catch_up, zones, output):
@@ -206,7 +211,8 @@ def test_provisional_figures_show_open_windows_and_take_any_late_reading(spark,
 def test_a_late_reading_never_replaces_a_newer_position(spark, catch_up, zones, output):
     job = (serving.start_positions, zones, output)
     catch_up(*job, sending=[telemetry(9, "stays"), telemetry(9, "corrected"), telemetry(9, "leaves")])
-    catch_up(*job, sending=[telemetry(8, "stays", **AT_PARK), telemetry(9, "corrected", **AT_PARK), telemetry(10, "leaves", **FAR_AWAY)])
+    at_park = [telemetry(8, "stays", **AT_PARK), telemetry(9, "corrected", **AT_PARK)]
+    catch_up(*job, sending=[*at_park, telemetry(10, "leaves", **FAR_AWAY)])
     positions = serving.position_table(output).read(spark).select("vehicle_id", "timestamp", "landmark")
     assert_same_rows(positions.collect(), [("stays", 9, "Square"), ("corrected", 9, "Park"), ("leaves", 10, None)])
 
@@ -227,7 +233,9 @@ def test_the_last_result_to_arrive_replaces_the_whole_row(spark, catch_up, outpu
 def test_the_dashboard_keeps_its_markers_and_their_order_across_restarts(spark, catch_up, zones, output):
     job = (serving.start_dashboard, zones, output)
     catch_up(*job, sending=[result("z", "Square"), result("a", "Square", vehicle_count=2), result("z", "Elsewhere")])
-    popup = "<h4>Square</h4><b>Z</b><br>Window:  - <br>Vehicles: 3<br><hr><b>A</b><br>Window:  - <br>Vehicles: 2<br><hr>"
+    popup = (
+        "<h4>Square</h4><b>Z</b><br>Window:  - <br>Vehicles: 3<br><hr><b>A</b><br>Window:  - <br>Vehicles: 2<br><hr>"
+    )
     for sending in ([result("z", "Square", vehicle_count=3)], ["broken"], []):
         catch_up(*job, sending=sending)
         assert [row.popup for row in serving.read_markers(spark, output).collect()] == [popup]
@@ -260,6 +268,29 @@ def test_growing_traces_are_joined_whichever_lags(spark, tmp_path, output, run):
     assert deliver(position, 6, "0", a="2", b="n/a") == [("a", 2)]
 
 
+def test_trace_files_are_joined_as_they_appear_and_the_last_by_name_wins(spark, tmp_path, output, run):
+    folders = {position: tmp_path / "positions", emission: tmp_path / "emissions"}
+    for folder in folders.values():
+        folder.mkdir()
+
+    def deliver(element, file, *speeds) -> list:
+        write_trace(folders[element] / file, *(timestep(0, element("a", speed=speed)) for speed in speeds))
+        await_all(archive.start_trace_file_join(spark, *map(str, folders.values()), output, run))
+        return [(row.run_id, row.speed) for row in archive.joined_readings(spark, output).collect()]
+
+    assert deliver(position, "run_id=-3/5.xml", "1", "2") == []
+    assert deliver(emission, "run_id=4/1.xml", "9") == []
+    assert deliver(emission, "run_id=-3/1.xml", "9") == [(-3, 2)]
+    assert deliver(position, "run_id=-3/4.xml", "3") == [(-3, 2)]
+    assert deliver(position, "run_id=-3/6.xml", "4") == [(-3, 4)]
+
+
+def test_progress_is_logged_once_per_batch(catch_up, zones, output, caplog):
+    with caplog.at_level(logging.INFO, "kerbflow.streaming"):
+        catch_up(ZoneJob().start, zones, FolderTopic(output), sending=[telemetry(0, "a"), tick(70)])
+    assert [message.partition(" at ")[0] for message in caplog.messages] == ["batch 0: 2 rows", "batch 1: 0 rows"]
+
+
 def test_busy_lanes_stay_within_their_bounds_with_few_counters(spark, catch_up, output, run):
     draw, seen = random.Random(1), Counter()
 
