@@ -12,11 +12,16 @@ from kerbflow.sources import storage
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A plain partitioned Parquet table with one writer. A change costs only the partitions it touches."""
+    """A plain partitioned Parquet table with one writer. A change costs only the partitions it touches.
+
+    ``scattered`` says that a change may touch many partitions. Its rows are then gathered before
+    they are written, so that a small partition gets one file and not one per task.
+    """
 
     path: str
     schema: str | StructType
     partition_by: tuple[str, ...]
+    scattered: bool = False
 
     def read(self, spark: SparkSession) -> DataFrame:
         return storage.read_stored(spark, self.path, self.schema)
@@ -28,12 +33,11 @@ class PartitionedTable:
         return self.read(changes.sparkSession).where(F.col(column).isin(touched))
 
     def replace_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` has rows for, and leave the others.
-
-        Rebalancing gives a small partition one file instead of one per task, and splits a large one.
-        """
-        writer = rows.hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        """Replace the partitions that ``rows`` has rows for, and leave the others."""
+        if self.scattered:
+            rows = rows.hint("rebalance", *self.partition_by)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*self.partition_by).parquet(self.path)
 
     def upsert(self, changes: DataFrame, merge: Callable[[DataFrame], DataFrame], staging: str, batch_id: int) -> None:
         """Fold one micro-batch into the table.

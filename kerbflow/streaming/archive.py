@@ -120,7 +120,8 @@ def _halves(position_steps: DataFrame, emission_steps: DataFrame) -> DataFrame:
 def _store_halves(halves: DataFrame, batch_id: int, path: str, run: StreamRun, period_s: int) -> None:
     """The table keeps the places of a reading's two elements, so that only a later one can replace either."""
     changes = halves.withColumn("stretch", F.concat_ws("_", "run_id", _period(period_s)))
-    run.upsert(PartitionedTable(path, changes.schema.toNullable(), ("stretch",)), changes, _last_halves, batch_id)
+    table = PartitionedTable(path, changes.schema.toNullable(), ("stretch",), scattered=True)
+    run.upsert(table, changes, _last_halves, batch_id)
 
 
 def _last_halves(halves: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ _POSITION_FIELDS = ("vehicle_id", "timestamp", "longitude", "latitude", "speed",
 
 def latest_result_table(path: str) -> PartitionedTable:
     schema = f"{RESULT_SCHEMA}, count_text STRING, msg_offset BIGINT, first_offset BIGINT, bucket INT"
-    return PartitionedTable(path, schema, ("bucket",))
+    return PartitionedTable(path, schema, ("bucket",), scattered=True)
 
 
 def start_latest_results(messages: DataFrame, path: str, run: StreamRun, buckets: int = BUCKETS) -> StreamingQuery:
@@ -91,7 +91,7 @@ def result_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def position_table(path: str) -> PartitionedTable:
     schema = f"{telemetry_schema(_POSITION_FIELDS)}, landmark STRING, {ARRIVAL_SCHEMA}, bucket INT"
-    return PartitionedTable(path, schema, ("bucket",))
+    return PartitionedTable(path, schema, ("bucket",), scattered=True)
 
 
 def start_positions(

@@ -103,7 +103,7 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
 
 def test_a_small_partition_is_one_file_however_many_tasks_hold_its_rows(spark, tmp_path):
     rows = spark.range(90, numPartitions=9).selectExpr("string(id) AS key", "1 AS version", "int(id % 3) AS part")
-    PartitionedTable(f"{tmp_path}/table", SCHEMA, ("part",)).replace_partitions(rows)
+    PartitionedTable(f"{tmp_path}/table", SCHEMA, ("part",), scattered=True).replace_partitions(rows)
     assert len(list(tmp_path.glob("table/*/*.parquet"))) == 3
 
 
