@@ -10,7 +10,14 @@ from kerbflow.operators.results import TEXT_DIALECT, Dialect
 from kerbflow.plans.publishing import Pacing
 from kerbflow.reports import summary
 from kerbflow.schemas import METRICS, READING_SCHEMA
-from kerbflow.sources.tables import LANDMARK_RADIUS_M, check_radius, default_places, read_catalogue, zones_around
+from kerbflow.sources.tables import (
+    LANDMARK_RADIUS_M,
+    check_places,
+    check_radius,
+    default_places,
+    read_catalogue,
+    zones_around,
+)
 from kerbflow.sources.topics import open_topic
 from kerbflow.streaming.runner import StreamRun
 
@@ -89,8 +96,9 @@ def zone_options(parser: ArgumentParser) -> None:
 def chosen_zones(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.geofences:
         return read_catalogue(spark, options.geofences, "geofences").withColumnRenamed("geofence", "zone")
-    places = read_catalogue(spark, options.places, "landmarks") if options.places else default_places(spark)
-    return zones_around(places, options.radius)
+    if options.places:
+        return zones_around(check_places(read_catalogue(spark, options.places, "landmarks")), options.radius)
+    return zones_around(default_places(spark), options.radius)
 
 
 def window_options(parser: ArgumentParser) -> None:

@@ -52,7 +52,7 @@ def add_commands(commands) -> None:
     parser = add_command(commands, "stream", stream, *following, *analysing, topic_option("--results"))
     parser.add_argument("--start", choices=("latest", "earliest"), default="latest", help="where a new job begins")
     parser.add_argument("--validation", choices=VALIDATION_MODES, default="permissive")
-    parser.add_argument("--quarantine", metavar="FOLDER", help="append the messages that are not strictly valid here")
+    parser.add_argument("--quarantine", metavar="FOLDER", help="for invalid messages; by default CHECKPOINT/rejected")
     parser.add_argument("--delay", type=at_least(0), default=WATERMARK_DELAY_S, help="watermark delay, seconds")
 
     add_command(commands, "dashboard", dashboard, *following, shared.zone_options, output_option)
@@ -74,12 +74,13 @@ def stream(spark: SparkSession, options: Namespace) -> None:
         validation=options.validation,
         dialect=shared.chosen_dialect(options),
         delay_s=options.delay,
+        range_checked=bool(options.geofences),
     )
     run, source = shared.chosen_run(options), options.source
     messages = source.follow_from_newest(spark, run.checkpoint) if options.start == "latest" else source.follow(spark)
     queries = [job.start(messages, shared.chosen_zones(spark, options), options.results, run)]
-    if options.quarantine:
-        queries.append(start_quarantine(messages, options.quarantine, run))
+    if options.quarantine or job.validation == "strict":
+        queries.append(start_quarantine(messages, options.quarantine or f"{run.checkpoint}/rejected", run))
     await_all(*queries)
 
 

@@ -45,7 +45,7 @@ def radius_filter(points: DataFrame, name: str, lat: float, lon: float, radius_m
 
 
 def union_zones(extracts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of several radius extracts. Each scans its source again, which :class:`ZoneIndex` avoids."""
+    """All rows of several extracts, repeats included. Each scans its source, so many zones want one index."""
     return reduce(DataFrame.unionByName, extracts)
 
 

@@ -14,11 +14,11 @@ from kerbflow.operators.coverage import greedy_cover
 from kerbflow.operators.figures import Windowing, reading_count, totals, vehicle_count, window_figures, window_start
 from kerbflow.operators.ranking import top_rows
 from kerbflow.operators.readings import usable, within_range
-from kerbflow.operators.spatial import ZoneIndex, distance_to_centre, zones_on_globe
+from kerbflow.operators.spatial import ZoneIndex, distance_to_centre, union_zones, zones_on_globe
 from kerbflow.plans.zones import readings_in_zones
 from kerbflow.schemas import COORDINATES
 from kerbflow.sources.storage import literal_table
-from kerbflow.sources.tables import read_geofences, read_readings
+from kerbflow.sources.tables import read_geofences, read_landmarks, read_readings
 
 
 def readings_in_geofences(readings: DataFrame, geofences: DataFrame, *required: str) -> DataFrame:
@@ -27,6 +27,17 @@ def readings_in_geofences(readings: DataFrame, geofences: DataFrame, *required:
     return matched.withColumnRenamed("zone", "geofence")
 
 
+def watched_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every reading with each circle of either catalogue that holds it, to trace a figure back to its readings."""
+    readings, geofences = _inputs(spark, data_dir)
+    matches = {
+        "landmark": readings_in_zones(readings, ZoneIndex(read_landmarks(spark, data_dir))),
+        "geofence": readings_in_geofences(readings, geofences).withColumnRenamed("geofence", "zone"),
+    }
+    both = union_zones(matched.withColumn("kind", F.lit(kind)) for kind, matched in matches.items())
+    return both.select("reading_id", "kind", F.col("zone").alias("location"), distance_to_centre())
+
+
 def geofence_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings, vehicles and mean metrics per geofence and minute."""
     return window_figures(readings_in_geofences(*_inputs(spark, data_dir), "sim_time"), ["geofence"])

@@ -1,6 +1,6 @@
 """DuckDB statements of what :mod:`kerbflow.plans.geofences` returns."""
 
-from kerbflow.plans.shared_sql import CLEAN, FIGURES, distance, in_range, window
+from kerbflow.plans.shared_sql import CLEAN, FIGURES, distance, in_range, near_landmark, window
 
 CIRCLES = f"circles AS (FROM geofences WHERE {in_range('lat', 'lon')} AND isfinite(radius_m) AND radius_m >= 0)"
 
@@ -10,6 +10,12 @@ fenced AS (
     SELECT *, {distance()} AS distance FROM (FROM clean WHERE {in_range()})
     JOIN circles ON latitude BETWEEN lat - radius_m / 111000 AND lat + radius_m / 111000 WHERE distance <= radius_m)"""
 
+WATCHED_READINGS = f"""
+WITH {FENCED}
+SELECT reading_id, 'geofence' AS kind, geofence AS location, distance FROM fenced
+UNION ALL SELECT reading_id, 'landmark', landmark, {distance()} FROM clean JOIN landmarks ON {near_landmark()}
+"""
+
 GEOFENCE_ANALYTICS = f"""
 WITH {FENCED}
 SELECT {window(60)} AS window_start, geofence, count(*) AS reading_count, {FIGURES}

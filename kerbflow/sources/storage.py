@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -110,6 +110,22 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def read_text(spark: SparkSession, location: str) -> str:
+    """The content of a small UTF-8 file."""
+    filesystem, path = _resolve(spark, location)
+    with closing(filesystem.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def create_text(spark: SparkSession, location: str, text: str) -> None:
+    """Write a new UTF-8 file, which appears whole or not at all."""
+    unfinished = f"{location}.{uuid.uuid4().hex}.tmp"
+    filesystem, path = _resolve(spark, unfinished)
+    with closing(filesystem.create(path)) as stream:
+        stream.write(text.encode())
+    rename(spark, unfinished, location)
+
+
 def _names_at(spark: SparkSession, location: str) -> Iterator[str]:
     """The names in a folder, the name of a file, or nothing."""
     filesystem, path = _resolve(spark, location)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbflow.functions.geo import on_globe
 from kerbflow.schemas import TABLE_SCHEMAS
 from kerbflow.sources import storage
 
@@ -79,6 +80,15 @@ def zones_around(places: DataFrame, radius_m: float = LANDMARK_RADIUS_M) -> Data
     return places.select(F.col("landmark").alias("zone"), "lat", "lon", F.lit(check_radius(radius_m)).alias("radius_m"))
 
 
+def check_places(places: DataFrame) -> DataFrame:
+    """Refuse places that would silently match nothing, or count their readings twice."""
+    usable = F.col("landmark").isNotNull() & on_globe(F.col("lat"), F.col("lon"))
+    names = places.groupBy("landmark").agg(F.count("*").alias("rows"), F.count_if(usable).alias("usable"))
+    if fault := names.where((F.col("rows") > 1) | (F.col("usable") == 0)).first():
+        raise ValueError(f"the place {fault.landmark!r} needs a name of its own and coordinates within range")
+    return places
+
+
 def check_radius(radius_m: float) -> float:
     if not 0 < radius_m < float("inf"):
         raise ValueError(f"the radius must be a positive number of metres, not {radius_m!r}")
@@ -86,9 +96,10 @@ def check_radius(radius_m: float) -> float:
 
 
 def _on_all_cores(texts: DataFrame, path: str) -> DataFrame:
-    """Spread a table that may have fewer row groups than there are cores; parsing costs far more than that shuffle."""
+    """Spread a table whose few row groups would leave most cores idle; parsing costs far more than that shuffle."""
     spark = texts.sparkSession
     cores = spark.sparkContext.defaultParallelism
     files, size = storage.usage(spark, path)
-    ids = [name for name, kind in texts.dtypes if kind == "bigint"]
-    return texts if max(files, size / _ROW_GROUP_BYTES) >= cores else texts.repartition(cores, *ids)
+    if max(files, size / _ROW_GROUP_BYTES) > cores / 2:
+        return texts
+    return texts.repartition(cores, *(name for name, kind in texts.dtypes if kind == "bigint"))

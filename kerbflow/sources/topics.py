@@ -124,7 +124,8 @@ class KafkaTopic(Topic):
 class FolderTopic(Topic):
     """Parquet files with one sub-folder per delivery, so any number of jobs can publish to it.
 
-    A delivery becomes visible by one rename, and one that is already there is not added again.
+    A delivery becomes visible by one rename, which the file system should do atomically, and one
+    that is already there is not added again.
     Each writing task is a topic partition. Offsets count on from the publisher's clock in
     nanoseconds, so they ascend from one delivery to the next.
     """
@@ -156,7 +157,7 @@ class FolderTopic(Topic):
         spark = messages.sparkSession
         pending, visible = f"{self.path}/_pending/{delivery}", f"{self.path}/{delivery}"
         if storage.exists(spark, visible):
-            # A replayed micro-batch still has to be computed, or its state is not saved.
+            # Nothing is stored twice, but the publisher still waits for the number of messages.
             messages.write.format("noop").mode("append").save()
         else:
             messages.write.mode("overwrite").parquet(pending)

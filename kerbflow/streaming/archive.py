@@ -26,7 +26,7 @@ from kerbflow.sources.tables import stream_telemetry, stream_texts
 from kerbflow.sources.trace_files import follow_trace_files, steps_of
 from kerbflow.streaming.runner import StreamRun, await_all, scratch_run
 
-# The stretch of simulation time in one partition. Keep it for a table's life.
+# The stretch of simulation time in one partition.
 PERIOD_S = 600
 
 
@@ -43,6 +43,7 @@ def start_archive(messages: DataFrame, path: str, run: StreamRun, period_s: int
 
     That is :func:`archive_table`. Messages without a vehicle or a time go to :func:`unusable_table`.
     """
+    run.pin(messages.sparkSession, period_s=period_s)
     identified = F.col("vehicle_id").isNotNull() & F.col("timestamp").isNotNull()
 
     def last_to_arrive(readings: DataFrame) -> DataFrame:
@@ -71,6 +72,7 @@ def start_trace_join(
     position_steps: DataFrame, emission_steps: DataFrame, path: str, run: StreamRun, period_s: int = PERIOD_S
 ) -> StreamingQuery:
     """Join two streams of steps into a table, however far one lags. Read it with :func:`joined_readings`."""
+    run.pin(position_steps.sparkSession, period_s=period_s)
     halves = _halves(position_steps, emission_steps)
     return run.for_each_batch(halves, lambda batch, batch_id: _store_halves(batch, batch_id, path, run, period_s))
 
@@ -79,6 +81,7 @@ def start_trace_file_join(
     spark: SparkSession, positions: str, emissions: str, path: str, run: StreamRun, period_s: int = PERIOD_S
 ) -> StreamingQuery:
     """:func:`start_trace_join` for two folders into which finished XML files are moved."""
+    run.pin(spark, period_s=period_s)
     position_pieces, emission_pieces = (
         follow_trace_files(spark, location).withColumn("trace", F.lit(kind.name))
         for location, kind in zip((positions, emissions), TRACE_KINDS)

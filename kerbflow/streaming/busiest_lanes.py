@@ -23,6 +23,7 @@ def start_busiest_lanes(messages: DataFrame, path: str, run: StreamRun, min_shar
     """
     if not 0 < min_share <= 1:
         raise ValueError(f"the share must be above 0 and at most 1, not {min_share!r}")
+    run.pin(messages.sparkSession, min_share=min_share)
     counters, count = math.ceil(2 / min_share), F.col("reading_count")
 
     def update(batch: DataFrame, batch_id: int) -> None:

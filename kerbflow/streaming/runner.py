@@ -1,5 +1,6 @@
 """Starting streams: checkpoints, triggers and sinks."""
 
+import json
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
@@ -9,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbflow.session import default_settings
 from kerbflow.sources.partitioned import PartitionedTable
-from kerbflow.sources.storage import literal_table, scratch_folder, write_table
+from kerbflow.sources.storage import cached, create_text, exists, literal_table, read_text, scratch_folder, write_table
 from kerbflow.sources.topics import Topic
 
 logger = logging.getLogger(__name__)
@@ -39,6 +40,17 @@ class StreamRun:
         """The run of a second stream that belongs to the same job."""
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
+    def pin(self, spark: SparkSession, **settings: object) -> None:
+        """Record the settings that give stored state its meaning, and refuse to resume with others.
+
+        Spark checks only the types of the state, so it would read sums of CO2 as sums of noise.
+        """
+        path, wanted = f"{self.checkpoint}/settings.json", json.dumps(settings, sort_keys=True)
+        if not exists(spark, path):
+            create_text(spark, path, wanted)
+        elif (pinned := read_text(spark, path)) != wanted:
+            raise ValueError(f"{self.checkpoint} belongs to a job with {pinned}; {wanted} needs a new checkpoint")
+
     def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
         """``handle`` must be repeatable: after a failure it gets the same batch again."""
         return self._start(stream.sparkSession, stream.writeStream.foreachBatch(handle))
@@ -48,11 +60,14 @@ class StreamRun:
         return self._start(stream.sparkSession, stream.writeStream.format("parquet").option("path", path))
 
     def publish(self, stream: DataFrame, encode: Callable[[DataFrame], DataFrame], topic: Topic) -> StreamingQuery:
-        """Publish each batch as one delivery, named so that a replay is recognised."""
+        """Publish each batch that has rows as one delivery, named so that a replay is recognised."""
 
         def deliver(batch: DataFrame, batch_id: int) -> None:
             query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            topic.publish(encode(batch), f"{query_id}-{batch_id}")
+            with cached(batch):
+                # A count runs every partition, which Spark needs in order to save their state.
+                if batch.count():
+                    topic.publish(encode(batch), f"{query_id}-{batch_id}")
 
         return self.for_each_batch(stream, deliver)
 

@@ -26,7 +26,7 @@ from kerbflow.streaming.runner import StreamRun, await_all, scratch_run
 
 MARKER_SCHEMA = "location STRING, lat DOUBLE, lon DOUBLE, tooltip STRING, popup STRING"
 LOG_SCHEMA = "msg_offset BIGINT, line STRING"
-# Tables without a time in their key are partitioned by a hash. Keep the number for a table's life.
+# Tables without a time in their key are partitioned by a hash.
 BUCKETS = 8
 
 _POSITION_FIELDS = ("vehicle_id", "timestamp", "longitude", "latitude", "speed", "lane")
@@ -39,6 +39,7 @@ def latest_result_table(path: str) -> PartitionedTable:
 
 def start_latest_results(messages: DataFrame, path: str, run: StreamRun, buckets: int = BUCKETS) -> StreamingQuery:
     """Keep a table of the last result to arrive per processor and place."""
+    run.pin(messages.sparkSession, buckets=buckets)
     table = latest_result_table(path)
     return run.for_each_batch(
         _result_changes(messages, buckets), lambda batch, batch_id: run.upsert(table, batch, latest_results, batch_id)
@@ -98,6 +99,7 @@ def start_positions(
     messages: DataFrame, zones: DataFrame, path: str, run: StreamRun, buckets: int = BUCKETS
 ) -> StreamingQuery:
     """Keep a table of every vehicle's newest position, and the nearest zone that holds it."""
+    run.pin(messages.sparkSession, buckets=buckets)
     table, index = position_table(path), ZoneIndex(zones)
 
     def newest(positions: DataFrame) -> DataFrame:
@@ -125,6 +127,7 @@ def start_provisional(messages: DataFrame, zones: DataFrame, store: WindowStore,
 
     No window ever closes, so the store is the state: each batch is one load, and Spark holds none.
     """
+    run.pin(messages.sparkSession, window_s=store.window_s, period_s=store.period_s)
     index = ZoneIndex(zones)
     readings = decode_readings(messages.select("payload"), "vehicle_id", *METRICS)
     return run.for_each_batch(readings, lambda batch, batch_id: store.apply(batch, index, batch_id))

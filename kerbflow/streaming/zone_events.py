@@ -29,6 +29,7 @@ _POINT_SCHEMA = "vehicle_id STRING, sim_time DOUBLE, latitude DOUBLE, longitude
 
 def start_sessions(messages: DataFrame, zones: DataFrame, path: str, run: StreamRun, gap_s: int = 30) -> StreamingQuery:
     """Append each stay of a vehicle in a zone to a table, once it has not been seen there for ``gap_s``."""
+    run.pin(messages.sparkSession, gap_s=gap_s)
     fields = ("vehicle_id", "speed", "co2")
     readings = with_watermark(decode_readings(messages, *fields).select("sim_time", *COORDINATES, *fields))
     sessions = (

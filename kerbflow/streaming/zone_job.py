@@ -2,7 +2,7 @@
 
 import time
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,8 +38,8 @@ class ZoneJob:
 
     ``validation`` is ``permissive`` to use whatever can be read of a message, ``strict`` to use
     only valid messages, or ``fail`` to stop at the first invalid one. ``range_checked`` keeps
-    coordinates out of range from matching. A change of any setting but the dialect and the
-    validation needs a new checkpoint.
+    coordinates out of range from matching. Other windows, attributes or another way of counting
+    need a new checkpoint.
     """
 
     windowing: Windowing = MINUTES
@@ -69,6 +69,7 @@ class ZoneJob:
 
     def start(self, messages: DataFrame, zones: DataFrame, results: Topic, run: StreamRun) -> StreamingQuery:
         """Publish each closed window as a JSON message."""
+        run.pin(messages.sparkSession, **asdict(self.windowing), attributes=self.attributes, exact=self.exact)
         fields = result_columns(self.dialect, self.windowing.size_s, self.attributes)
         return run.publish(self.figures(messages, zones), lambda batch: encode_results(batch, fields), results)
 

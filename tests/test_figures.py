@@ -1,3 +1,4 @@
+import math
 import random
 from collections import defaultdict
 
@@ -7,7 +8,9 @@ from kerbflow.operators.figures import Windowing, select_metrics, window_figures
 from kerbflow.operators.spatial import ZoneIndex
 from kerbflow.plans.partials import WindowStore
 from kerbflow.plans.zones import analyse_zones, zone_analytics
-from kerbflow.sources.tables import check_radius
+from kerbflow.schemas import TABLE_SCHEMAS
+from kerbflow.sources.storage import literal_table
+from kerbflow.sources.tables import check_places, check_radius
 from tests.builders import PARK, SQUARE, reading, readings_of, write_tables, zones_of
 from tests.comparison import assert_same_rows
 
@@ -89,6 +92,12 @@ def test_the_radius_must_be_positive(radius):
         check_radius(radius)
 
 
+@pytest.mark.parametrize("place", [("Square", 1, 2), (None, 1, 2), ("a", None, 2), ("a", 91, 2), ("a", 1, math.nan)])
+def test_places_need_their_own_name_and_coordinates_within_range(spark, place):
+    with pytest.raises(ValueError, match=f"place {place[0]!r}"):
+        check_places(literal_table(spark, [SQUARE[:3], place], TABLE_SCHEMAS["landmarks"]))
+
+
 def test_a_rerun_replaces_the_result_table(spark, tmp_path):
     for time in (5, 65):
         data_dir = write_tables(tmp_path, landmarks=[SQUARE[:3]], readings=[reading(time, "a", reading_id=1)])

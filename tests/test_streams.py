@@ -2,8 +2,10 @@
 
 import json
 import logging
+import os
 import random
 from collections import Counter
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -101,6 +103,20 @@ def test_open_windows_survive_a_restart_and_closed_ones_never_change(spark, catc
     assert counts(spark, job[2]) == [(-120, 1), (0, 2), (60, 2)]
 
 
+def test_a_checkpoint_is_not_resumed_with_settings_that_would_misread_its_state(catch_up, zones, output):
+    job, results = ZoneJob(attributes="co2,noise"), FolderTopic(output)
+    catch_up(job.start, zones, results, sending=[telemetry(0, "a")])
+    for change in ({"attributes": "noise,co2"}, {"windowing": Windowing(60, 30)}, {"exact": False}):
+        with pytest.raises(ValueError, match="needs a new checkpoint"):
+            catch_up(replace(job, **change).start, zones, results, sending=[])
+    catch_up(replace(job, dialect=MILLISECOND_DIALECT).start, zones, results, sending=[])
+
+
+def test_batches_that_close_no_window_leave_no_files(catch_up, zones, output):
+    catch_up(ZoneJob().start, zones, FolderTopic(output), sending=[telemetry(0, "a")])
+    assert not os.path.exists(output)
+
+
 def test_a_batch_that_is_replayed_after_a_crash_is_published_once(spark, catch_up, zones, output, monkeypatch):
     job, publish = (ZoneJob().start, zones, FolderTopic(output)), FolderTopic.publish
 
