@@ -1,6 +1,8 @@
 """Commands that work through their input and end."""
 
-from argparse import Namespace, RawDescriptionHelpFormatter
+import inspect
+from argparse import Namespace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +14,7 @@ from kerbflow.plans.ingest import IngestOptions, ingest_files
 from kerbflow.plans.partials import WindowStore
 from kerbflow.plans.publishing import history_of, publish_telemetry, replay_messages
 from kerbflow.plans.zones import analyse_zones, publish_results
-from kerbflow.reports import available_reports, summary
+from kerbflow.reports import Report, available_reports, summary
 from kerbflow.sources.storage import write_table
 
 
@@ -37,13 +39,12 @@ def add_commands(commands) -> None:
     chaining = (shared.trace_options, shared.zone_options, shared.window_options)
     add_command(commands, "chain", chain, *chaining, output_option)
 
-    reports = available_reports()
-    parser = add_command(commands, "report", report)
-    parser.formatter_class = RawDescriptionHelpFormatter
-    parser.epilog = "\n".join(f"{name}: {summary(reports[name])}" for name in sorted(reports))
-    parser.add_argument("name", choices=sorted(reports), metavar="NAME")
-    parser.add_argument("--data", required=True, metavar="FOLDER")
-    parser.add_argument("--output", metavar="FOLDER", help="write the result here instead of showing its first rows")
+    reports = commands.add_parser("report", help=summary(run_report)).add_subparsers(required=True, metavar="NAME")
+    for name, report in sorted(available_reports().items()):
+        command = partial(run_report, report)
+        parser = add_command(reports, name, command, shared.job_options(report), about=summary(report))
+        parser.add_argument("--data", required=True, metavar="FOLDER", help="the input tables")
+        parser.add_argument("--output", metavar="FOLDER", help="write a table here instead of showing the first rows")
 
 
 def ingest(spark: SparkSession, options: Namespace) -> None:
@@ -94,13 +95,16 @@ def chain(spark: SparkSession, options: Namespace) -> None:
     print(f"wrote {latest.count()} rows to {options.output}/latest")
 
 
-def report(spark: SparkSession, options: Namespace) -> None:
+def run_report(report: Report, spark: SparkSession, options: Namespace) -> None:
     """Run a report on a folder of input tables."""
-    result = available_reports()[options.name](spark, options.data)
-    if options.output:
-        _write(result, options.output)
+    run = partial(report, spark, options.data, **shared.chosen_for(report, options))
+    if not options.output:
+        run().show(truncate=False)
+    elif "output" in inspect.signature(report).parameters:
+        run(output=options.output)
+        print(f"wrote {spark.read.parquet(options.output).count()} rows to {options.output}")
     else:
-        result.show(truncate=False)
+        _write(run(), options.output)
 
 
 def _readings_and_zones(spark: SparkSession, options: Namespace) -> tuple[DataFrame, ZoneIndex]:

@@ -1,5 +1,6 @@
 """Groups of options that several commands share, and the values that they stand for."""
 
+import inspect
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable
 
@@ -56,6 +57,21 @@ def at_least(least: int, kind: type = int) -> Callable[[str], object]:
     return checked(convert)
 
 
+def job_options(job: Callable) -> OptionGroup:
+    """An option for each of a job's parameters that has a number or a text as its default."""
+
+    def add(parser: ArgumentParser) -> None:
+        for name, parameter in _tunable(job).items():
+            flag = "--" + name.replace("_", "-")
+            parser.add_argument(flag, type=parameter.annotation, default=parameter.default, help="default: %(default)s")
+
+    return add
+
+
+def chosen_for(job: Callable, options: Namespace) -> dict[str, object]:
+    return {name: getattr(options, name) for name in _tunable(job)}
+
+
 def topic_option(flag: str) -> OptionGroup:
     def add(parser: ArgumentParser) -> None:
         parser.add_argument(flag, required=True, type=checked(open_topic), metavar="TOPIC")
@@ -138,3 +154,8 @@ def run_options(parser: ArgumentParser) -> None:
 
 def chosen_run(options: Namespace) -> StreamRun:
     return StreamRun(options.checkpoint, None if options.once else options.interval)
+
+
+def _tunable(job: Callable) -> dict[str, inspect.Parameter]:
+    parameters = inspect.signature(job).parameters
+    return {name: each for name, each in parameters.items() if type(each.default) in (int, float, str)}

@@ -29,7 +29,8 @@ class Follower:
     def __call__(self, spark: SparkSession, options: Namespace) -> None:
         zones = [shared.chosen_zones(spark, options)] if self.takes_zones else []
         messages, run = options.source.follow(spark), shared.chosen_run(options)
-        await_all(self.start(messages, *zones, self.destination(options.output), run))
+        tuning = shared.chosen_for(self.start, options)
+        await_all(self.start(messages, *zones, self.destination(options.output), run, **tuning))
 
 
 FOLLOWERS = {
@@ -62,7 +63,8 @@ def add_commands(commands) -> None:
     add_command(jobs, "traces", traces, shared.trace_options, shared.run_options, output_option)
     for name, follower in FOLLOWERS.items():
         zones = [shared.zone_options] if follower.takes_zones else []
-        add_command(jobs, name, follower, *following, *zones, output_option, about=summary(follower.start))
+        tuning = shared.job_options(follower.start)
+        add_command(jobs, name, follower, *following, *zones, output_option, tuning, about=summary(follower.start))
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:

@@ -38,11 +38,16 @@ def greedy_cover(pairs: DataFrame, count: int, shortlist_size: int = SHORTLIST_S
     return picks
 
 
-def _leaders(pairs: DataFrame, picks: list[Pick], count: int) -> list[Pick]:
-    uncovered = pairs.join(_of_candidates(pairs, picks).select("element"), "element", "left_anti")
-    gains = uncovered.groupBy("candidate").agg(F.sum("weight").alias("gain"))
+def best_candidates(pairs: DataFrame, count: int) -> list[Pick]:
+    """The ``count`` candidates with the most ``weight``, whether or not they cover the same elements."""
+    gains = pairs.groupBy("candidate").agg(F.sum("weight").alias("gain"))
     return [Pick(*row) for row in gains.orderBy(F.desc("gain"), "candidate").take(count)]
 
 
+def _leaders(pairs: DataFrame, picks: list[Pick], count: int) -> list[Pick]:
+    covered = _of_candidates(pairs, picks).select("element")
+    return best_candidates(pairs.join(covered, "element", "anti"), count)
+
+
 def _of_candidates(pairs: DataFrame, picks: list[Pick]) -> DataFrame:
     return pairs.where(F.col("candidate").isin([pick.candidate for pick in picks]))

@@ -1,14 +1,9 @@
-"""Graph algorithms on tables of cells and of links (``source, target``).
-
-The functions that run inside tasks are nested, so that they are shipped by value and executors
-do not need this package installed.
-"""
+"""Algorithms on a table of directed links (``source, target``)."""
 
 import heapq
 import math
 from collections import defaultdict
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,61 +11,14 @@ from pyspark.sql import functions as F
 from kerbflow.operators.joins import LookupTable
 from kerbflow.sources.storage import checkpoint, measured_checkpoint
 
-# Tiles are 2**bits cells wide. The last one holds every index up to _CELL_INDEX_LIMIT either side of zero.
-_TILE_BITS = (6, 10, 14, 17, 20)
-_CELL_INDEX_LIMIT = 2**19
-_FORWARD_NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))
-
-
-def connected_cells(cells: DataFrame) -> DataFrame:
-    """Label distinct map cells (``cell_x, cell_y``) with ``area``, equal for cells joined by sides or corners.
-
-    Areas are merged inside small tiles first, then across the borders inside ever larger tiles.
-    A task sees only the borders within one tile, and a chain of any length takes five passes at most.
-    """
-    x, y = (F.col(name).cast("bigint") + _CELL_INDEX_LIMIT for name in ("cell_x", "cell_y"))
-    labels = checkpoint(cells.select("cell_x", "cell_y", (x * 2**32 + y).alias("area")))
-
-    steps = F.array(*(F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in _FORWARD_NEIGHBOURS))
-    next_x, next_y = x + F.col("dx"), y + F.col("dy")
-    differing = x.bitwiseXOR(next_x).bitwiseOR(y.bitwiseXOR(next_y))
-    shared_tile = F.coalesce(*(F.when(differing < 2**bits, bits) for bits in _TILE_BITS))
-    borders = checkpoint(
-        labels.select("*", F.inline(steps))
-        .select("area", (next_x * 2**32 + next_y).alias("other"), x.alias("x"), y.alias("y"), shared_tile.alias("bits"))
-        .join(labels.select(F.col("area").alias("other")), "other", "left_semi")
-    )
-
-    def merge_areas(touching: pd.DataFrame) -> pd.DataFrame:
-        areas, ends = np.unique(touching[["area", "other"]].to_numpy(), return_inverse=True)
-        one, other = ends.reshape(-1, 2).T
-        root = np.arange(len(areas))
-        while (root[one] != root[other]).any():
-            np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
-            while (root != root[root]).any():
-                root = root[root]
-        return pd.DataFrame({"old": areas, "new": areas[root]})
-
-    for bits in sorted(borders.agg(F.collect_set("bits")).first()[0]):
-        tiles = borders.where(F.col("bits") == bits).groupBy(F.shiftright("x", bits), F.shiftright("y", bits))
-        merged = checkpoint(tiles.applyInPandas(merge_areas, "old BIGINT, new BIGINT"))
-        labels = _relabel(labels, "area", merged)
-        borders = _relabel(_relabel(borders, "area", merged), "other", merged)
-    return labels
-
-
-def _relabel(rows: DataFrame, column: str, changes: DataFrame) -> DataFrame:
-    changed = rows.join(changes.withColumnRenamed("old", column), column, "left")
-    return changed.withColumn(column, F.coalesce("new", column)).drop("new")
-
 
 def cheapest_paths(links: DataFrame, starts: DataFrame, districts: DataFrame, max_cost: float) -> DataFrame:
     """``origin, node, cost`` for every node within ``max_cost`` of one of an origin's start nodes.
 
     ``links`` has a ``cost`` that is not negative, ``starts`` is ``origin, node``, and ``districts``
-    (``node, district``) puts every node into a group that fits in a task. Each pass runs Dijkstra's
-    algorithm per origin and district, and offers the costs found across a border to the next
-    district. Any grouping gives the same result; compact districts need few passes.
+    (``node, district``) puts every node into a group that fits in a task. Each pass searches the
+    districts that were offered a cost, and offers what it finds across a border to the next one.
+    So there is a pass per border that a path crosses, not per link; any grouping gives the same result.
     """
     links = checkpoint(
         links.join(districts.toDF("source", "district"), "source").join(districts.toDF("target", "beyond"), "target")
@@ -78,37 +26,11 @@ def cheapest_paths(links: DataFrame, starts: DataFrame, districts: DataFrame, ma
     costs = starts.join(districts, "node").select(
         "origin", "district", "node", F.lit(0.0).alias("cost"), F.lit(True).alias("offered")
     )
-    schema = costs.schema.toNullable()
-
-    def search_district(key: tuple, entries: pd.DataFrame, roads: pd.DataFrame) -> pd.DataFrame:
-        origin, district = key
-        offers, known = entries[entries.offered], entries[~entries.offered]
-        best = dict(zip(known.node, known.cost))
-        leaving = defaultdict(list)
-        for source, *link in zip(roads.source, roads.target, roads.beyond, roads.cost):
-            leaving[source].append(link)
-        queue, passed_on = sorted(zip(offers.cost, offers.node)), []
-        while queue:
-            cost, node = heapq.heappop(queue)
-            if cost >= best.get(node, math.inf):
-                continue
-            best[node] = cost
-            for target, beyond, step in leaving[node]:
-                if cost + step <= max_cost and beyond == district:
-                    heapq.heappush(queue, (cost + step, target))
-                elif cost + step <= max_cost:
-                    passed_on.append((origin, beyond, target, cost + step, True))
-        settled = [(origin, district, node, cost, False) for node, cost in best.items()]
-        return pd.DataFrame(settled + passed_on, columns=entries.columns)
-
-    group = ["origin", "district"]
     while True:
         costs, measured = measured_checkpoint(costs, offers=F.count_if("offered"))
         if not measured["offers"]:
             return costs.select("origin", "node", "cost")
-        active = costs.where("offered").select(*(F.col(name).alias(name) for name in group)).distinct()
-        roads = links.join(active, "district")
-        costs = costs.groupBy(*group).cogroup(roads.groupBy(*group)).applyInPandas(search_district, schema)
+        costs = _search_districts(costs, links, max_cost)
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -131,3 +53,36 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
         even_part = (1 - inflow.measured["total"]) / count
     scored = inflow.join_to(nodes, ["node"], "left")
     return scored.withColumn("score", even_part + F.zeroifnull("inflow")).drop("inflow")
+
+
+def _search_districts(costs: DataFrame, links: DataFrame, max_cost: float) -> DataFrame:
+    """Dijkstra's algorithm per origin and district: settles the costs ``offered``, and makes new offers."""
+
+    # Nested, so that it is shipped by value and executors do not need this package.
+    def search(key: tuple, entries: pd.DataFrame, roads: pd.DataFrame) -> pd.DataFrame:
+        origin, district = key
+        leaving = defaultdict(list)
+        for road in roads.itertuples():
+            leaving[road.source].append(road)
+        offers, known = entries[entries.offered], entries[~entries.offered]
+        best, queue, passed_on = dict(zip(known.node, known.cost)), sorted(zip(offers.cost, offers.node)), []
+        while queue:
+            cost, node = heapq.heappop(queue)
+            if cost >= best.get(node, math.inf):
+                continue
+            best[node] = cost
+            for road in leaving[node]:
+                if (total := cost + road.cost) > max_cost:
+                    continue
+                if road.beyond == district:
+                    heapq.heappush(queue, (total, road.target))
+                else:
+                    passed_on.append((origin, road.beyond, road.target, total, True))
+        settled = [(origin, district, node, cost, False) for node, cost in best.items()]
+        return pd.DataFrame(settled + passed_on, columns=entries.columns)
+
+    group = ["origin", "district"]
+    # Renaming makes these new columns, which the two sides of a cogroup must not share.
+    searched = costs.where("offered").select(*(F.col(name).alias(name) for name in group)).distinct()
+    roads = links.join(searched, "district")
+    return costs.groupBy(*group).cogroup(roads.groupBy(*group)).applyInPandas(search, costs.schema.toNullable())

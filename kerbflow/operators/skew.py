@@ -36,7 +36,8 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
 
     sample = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("_key"))
     # The rollup adds the size of the whole sample, under a null key.
-    counts = dict(sample.rollup("_key").count().orderBy(F.desc("count")).take(most_keys + 1))
+    large = sample.rollup("_key").count().where(F.col("count") > min_rows * fraction)
+    counts = dict(large.orderBy(F.desc("count")).take(most_keys + 1))
     limit = max(counts.pop(None, 0) / most_keys, min_rows * fraction)
     hot = [(key, math.ceil(count / limit)) for key, count in counts.items() if count > limit]
     return literal_table(spark, hot, "_key BIGINT, _parts INT") if hot else None

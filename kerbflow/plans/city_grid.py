@@ -1,15 +1,12 @@
 """The whole city on a grid of map cells, a thousandth of a degree wide."""
 
-import math
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.functions.geo import EARTH_RADIUS_M, MAP_CELLS_PER_DEGREE, haversine_distance, map_cell
-from kerbflow.operators.coverage import Pick, greedy_cover
+from kerbflow.functions.geo import map_cell
+from kerbflow.operators.areas import connected_cells
 from kerbflow.operators.figures import (
     SLOW_SPEED,
-    STANDING_SPEED,
     Windowing,
     is_slow,
     merged_means,
@@ -17,17 +14,12 @@ from kerbflow.operators.figures import (
     vehicle_count,
     window_figures,
 )
-from kerbflow.operators.graphs import connected_cells
 from kerbflow.operators.readings import usable, within_range
-from kerbflow.operators.spatial import ZoneIndex
 from kerbflow.schemas import COORDINATES
-from kerbflow.sources.storage import checkpoint, literal_table, write_table
-from kerbflow.sources.tables import LANDMARK_RADIUS_M, read_readings, zones_around
+from kerbflow.sources.storage import checkpoint, write_table
+from kerbflow.sources.tables import read_readings
 
-_CELL = ["cell_x", "cell_y"]
-# Watch circles are placed by counts in patches of a quarter cell's width.
-_PATCHES_PER_CELL = 4
-_CELL_HEIGHT_M = math.radians(1 / MAP_CELLS_PER_DEGREE) * EARTH_RADIUS_M
+CELL = ["cell_x", "cell_y"]
 
 
 def on_grid(readings: DataFrame, *required: str) -> DataFrame:
@@ -39,89 +31,20 @@ def on_grid(readings: DataFrame, *required: str) -> DataFrame:
 def emission_grid(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the heat map table: vehicles, speed, emissions and noise per cell and quarter hour."""
     readings = on_grid(read_readings(spark, data_dir), "sim_time")
-    return write_table(window_figures(readings, _CELL, Windowing.tumbling(900)), output)
+    return write_table(window_figures(readings, CELL, Windowing.tumbling(900)), output)
 
 
 def slow_areas(readings: DataFrame, min_readings: int = 10, slow_speed: float = SLOW_SPEED) -> DataFrame:
     """Connected areas of slow cells, each named by its least cell."""
     count = F.sum("reading_count").alias("reading_count")
-    stays = checkpoint(on_grid(readings, "speed").groupBy(*_CELL, "vehicle_id").agg(*partial_sums(["speed"])))
-    cells = stays.groupBy(_CELL).agg(count, *merged_means(["speed"])).where(F.col("reading_count") >= min_readings)
+    stays = checkpoint(on_grid(readings, "speed").groupBy(*CELL, "vehicle_id").agg(*partial_sums(["speed"])))
+    cells = stays.groupBy(CELL).agg(count, *merged_means(["speed"])).where(F.col("reading_count") >= min_readings)
     slow = connected_cells(cells.where(is_slow(F.col("avg_speed"), slow_speed)))
-    extents = slow.groupBy("area").agg(F.min(F.struct(*_CELL)).alias("least"), F.count("*").alias("cell_count"))
-    traffic = stays.join(slow, _CELL).groupBy("area").agg(count, vehicle_count(), *merged_means(["speed"]))
+    extents = slow.groupBy("area").agg(F.min(F.struct(*CELL)).alias("least"), F.count("*").alias("cell_count"))
+    traffic = stays.join(slow, CELL).groupBy("area").agg(count, vehicle_count(), *merged_means(["speed"]))
     return extents.join(traffic, "area").select("least.*", "cell_count", "reading_count", "vehicle_count", "avg_speed")
 
 
-def congestion_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+def congestion_hotspots(spark: SparkSession, data_dir: str, slow_speed: float = SLOW_SPEED) -> DataFrame:
     """Connected areas of slow traffic anywhere in the city."""
-    return slow_areas(read_readings(spark, data_dir))
-
-
-def propose_circles(readings: DataFrame, count: int = 16) -> DataFrame:
-    """Centres for up to ``count`` landmark circles that cover as much standing traffic as possible.
-
-    Candidates are the centres of map cells, each credited with the patches that lie wholly inside
-    its circle, and are picked greedily. A circle covers all of its own cell, so where greed would
-    do worse than the fullest cells, those are taken instead. The reported counts are exact.
-    """
-    spark = readings.sparkSession
-    standing = on_grid(readings, "speed").where(F.col("speed") < STANDING_SPEED)
-    spots = checkpoint(standing.groupBy(*COORDINATES, *_CELL).agg(F.count("*").alias("weight")))
-    choices = greedy_cover(_patches_in_reach(spots), count), _fullest_cells(spots, count)
-    picks = max(choices, key=lambda choice: sum(pick.gain for pick in choice))
-
-    cells = [(f"{order:06d}", *map(int, pick.candidate.split())) for order, pick in enumerate(picks)]
-    centres = literal_table(spark, cells, "landmark STRING, cell_x INT, cell_y INT").withColumns(_cell_centre())
-    circles = zones_around(centres)
-    covered = ZoneIndex(circles).nearest(spots).groupBy("zone").agg(F.sum("weight").alias("covered_count"))
-    useful = sorted(covered.join(circles, "zone").select("zone", "lat", "lon", "covered_count").collect())
-    return literal_table(
-        spark,
-        [(number, *circle[1:]) for number, circle in enumerate(useful, start=1)],
-        "proposal_no INT, lat DOUBLE, lon DOUBLE, covered_count BIGINT",
-    )
-
-
-def landmark_proposals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where sixteen watch circles would best cover the places at which traffic stands."""
-    return propose_circles(read_readings(spark, data_dir))
-
-
-def _fullest_cells(spots: DataFrame, count: int) -> list[Pick]:
-    cells = spots.groupBy(_candidate()).agg(F.sum("weight").alias("gain"))
-    return [Pick(*row) for row in cells.orderBy(F.desc("gain"), "candidate").take(count)]
-
-
-def _patches_in_reach(spots: DataFrame) -> DataFrame:
-    """``candidate, element, weight`` for each patch and nearby cell whose circle holds all of the patch."""
-    x, y, per_degree = F.col("x"), F.col("y"), MAP_CELLS_PER_DEGREE * _PATCHES_PER_CELL
-    reach = math.ceil(LANDMARK_RADIUS_M / _CELL_HEIGHT_M)
-
-    def cells_around(patch: Column) -> Column:
-        own = F.floor(patch / _PATCHES_PER_CELL)
-        return F.explode(F.sequence(own - reach, own + reach))
-
-    centre = _cell_centre()
-    to_middle = haversine_distance(centre["lat"], centre["lon"], (y + 0.5) / per_degree, (x + 0.5) / per_degree)
-    middle_to_corner = _CELL_HEIGHT_M / _PATCHES_PER_CELL / math.sqrt(2)
-    return (
-        spots.withColumns({"x": F.floor(F.col("longitude") * per_degree), "y": F.floor(F.col("latitude") * per_degree)})
-        .groupBy(x, y)
-        .agg(F.sum("weight").alias("weight"))
-        .withColumn("cell_x", cells_around(x))
-        .withColumn("cell_y", cells_around(y))
-        .where(to_middle + middle_to_corner <= LANDMARK_RADIUS_M)
-        .select(_candidate(), (x * 2**32 + y).alias("element"), "weight")
-    )
-
-
-def _candidate() -> Column:
-    return F.concat_ws(" ", *_CELL).alias("candidate")
-
-
-def _cell_centre() -> dict[str, Column]:
-    return {
-        "lat": F.least((F.col("cell_y") + 0.5) / MAP_CELLS_PER_DEGREE, F.lit(90.0)),
-        "lon": F.least((F.col("cell_x") + 0.5) / MAP_CELLS_PER_DEGREE, F.lit(180.0)),
-    }
+    return slow_areas(read_readings(spark, data_dir), slow_speed=slow_speed)

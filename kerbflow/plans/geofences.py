@@ -73,9 +73,9 @@ def pollution_ranking(readings: DataFrame, geofences: DataFrame, window_s: int =
     return leaders.select("window_start", "rank_no", "geofence", "total_nox", "reading_count", "vehicle_count")
 
 
-def geofence_pollution_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def geofence_pollution_ranking(spark: SparkSession, data_dir: str, window_s: int = 300, count: int = 10) -> DataFrame:
     """The ten geofences with the highest NOx load in every five minutes."""
-    return pollution_ranking(*_inputs(spark, data_dir))
+    return pollution_ranking(*_inputs(spark, data_dir), window_s, count)
 
 
 def overlapping_circles(geofences: DataFrame) -> DataFrame:
@@ -127,9 +127,9 @@ def choose_coverage(
     )
 
 
-def geofence_coverage_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+def geofence_coverage_choice(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Ten small geofences that together observe as many different vehicles as possible."""
-    return choose_coverage(*_inputs(spark, data_dir))
+    return choose_coverage(*_inputs(spark, data_dir), count)
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -28,9 +28,9 @@ def lane_figures(readings: DataFrame, window_s: int = 300, free_flow_level: floa
     return figures.join(free_flow, "lane", "left").select(*figures.columns, "free_speed", speed_index)
 
 
-def lane_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def lane_traffic(spark: SparkSession, data_dir: str, window_s: int = 300) -> DataFrame:
     """Traffic, emissions and slowdown against free flow, per lane and five minutes."""
-    return lane_figures(read_readings(spark, data_dir))
+    return lane_figures(read_readings(spark, data_dir), window_s)
 
 
 def timed_links(readings: DataFrame, max_gap_s: float = MAX_GAP_S) -> DataFrame:
@@ -69,9 +69,9 @@ def travel_times(
     return paths.where(F.round("cost", 6) <= max_travel_s).toDF("landmark", "lane", "travel_s")
 
 
-def landmark_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def landmark_travel_times(spark: SparkSession, data_dir: str, max_travel_s: float = 300) -> DataFrame:
     """The lanes reachable within five minutes from each landmark."""
-    return travel_times(*readings_and_landmarks(spark, data_dir))
+    return travel_times(*readings_and_landmarks(spark, data_dir), max_travel_s)
 
 
 def rank_lanes(

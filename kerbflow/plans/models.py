@@ -91,9 +91,9 @@ def excess_emitters(readings: DataFrame, factor: float = 2.0) -> DataFrame:
     )
 
 
-def abnormal_emitters(spark: SparkSession, data_dir: str) -> DataFrame:
+def abnormal_emitters(spark: SparkSession, data_dir: str, factor: float = 2.0) -> DataFrame:
     """Vehicles that emit far more NOx than the fleet does for the same CO2."""
-    return excess_emitters(read_readings(spark, data_dir))
+    return excess_emitters(read_readings(spark, data_dir), factor)
 
 
 def backtest_speed_forecast(readings: DataFrame, zones: ZoneIndex, window_s: int = 60) -> DataFrame:
@@ -169,9 +169,9 @@ def cluster_vehicles(features: DataFrame, profiles: int = 5) -> DataFrame:
     return attempts[min(attempts)].transform(points).drop("features")
 
 
-def vehicle_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_profile_clusters(spark: SparkSession, data_dir: str, profiles: int = 5) -> DataFrame:
     """Vehicles grouped into five driving and emission profiles."""
-    return cluster_vehicles(vehicle_features(read_readings(spark, data_dir)))
+    return cluster_vehicles(vehicle_features(read_readings(spark, data_dir)), profiles)
 
 
 def _cutoff(rows: DataFrame, time: str) -> float:

@@ -52,9 +52,9 @@ def late_in_partition(messages: DataFrame, window_s: int = 60, delay_s: int = WA
     ).where(F.col("window_end") <= F.col("watermark"))
 
 
-def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_messages(spark: SparkSession, data_dir: str, delay_s: int = WATERMARK_DELAY_S) -> DataFrame:
     """Readings that arrived after their minute had closed, judged within their topic partition."""
-    return late_in_partition(read_telemetry(spark, data_dir))
+    return late_in_partition(read_telemetry(spark, data_dir), delay_s=delay_s)
 
 
 def losses_by_delay(messages: DataFrame, delays_s: Sequence[int] = CANDIDATE_DELAYS_S, window_s: int = 60) -> DataFrame:

@@ -67,9 +67,9 @@ def impossible_moves(readings: DataFrame, max_speed: float = MAX_SPEED) -> DataF
     ).where(F.col("implied_speed") > max_speed)
 
 
-def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
+def position_jumps(spark: SparkSession, data_dir: str, max_speed: float = MAX_SPEED) -> DataFrame:
     """Impossible moves between successive positions, which would put a vehicle in the wrong zones."""
-    return impossible_moves(read_readings(spark, data_dir))
+    return impossible_moves(read_readings(spark, data_dir), max_speed)
 
 
 def trips(readings: DataFrame, max_gap_s: float = MAX_GAP_S, max_speed: float = MAX_SPEED) -> DataFrame:
@@ -95,9 +95,9 @@ def trips(readings: DataFrame, max_gap_s: float = MAX_GAP_S, max_speed: float =
     )
 
 
-def vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_trips(spark: SparkSession, data_dir: str, max_gap_s: float = MAX_GAP_S) -> DataFrame:
     """Each vehicle's trips, with distance, emitted CO2 and CO2 per kilometre."""
-    return trips(read_readings(spark, data_dir))
+    return trips(read_readings(spark, data_dir), max_gap_s)
 
 
 def standstills(readings: DataFrame, min_duration_s: float = 10, max_gap_s: float = MAX_GAP_S) -> DataFrame:
@@ -116,9 +116,9 @@ def standstills(readings: DataFrame, min_duration_s: float = 10, max_gap_s: floa
     ).where(F.col("duration_s") >= min_duration_s)
 
 
-def idling_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def idling_episodes(spark: SparkSession, data_dir: str, min_duration_s: float = 10) -> DataFrame:
     """Where and for how long vehicles stand still, and what they emit meanwhile."""
-    return standstills(read_readings(spark, data_dir))
+    return standstills(read_readings(spark, data_dir), min_duration_s)
 
 
 def visits(readings: DataFrame, zones: ZoneIndex, max_gap_s: float = MAX_GAP_S) -> DataFrame:
@@ -137,9 +137,9 @@ def visits(readings: DataFrame, zones: ZoneIndex, max_gap_s: float = MAX_GAP_S)
     )
 
 
-def zone_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_visits(spark: SparkSession, data_dir: str, max_gap_s: float = MAX_GAP_S) -> DataFrame:
     """When each vehicle entered and left each landmark's circle, and what it emitted there."""
-    return visits(*readings_and_landmarks(spark, data_dir))
+    return visits(*readings_and_landmarks(spark, data_dir), max_gap_s)
 
 
 def transitions(readings: DataFrame, zones: ZoneIndex) -> DataFrame:

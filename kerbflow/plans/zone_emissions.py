@@ -85,9 +85,9 @@ def noise_levels(readings: DataFrame, zones: ZoneIndex, window_s: int = 900) ->
     )
 
 
-def zone_noise_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_noise_levels(spark: SparkSession, data_dir: str, window_s: int = 900) -> DataFrame:
     """Energy mean, background, median and peak noise per landmark and quarter hour."""
-    return noise_levels(*readings_and_landmarks(spark, data_dir))
+    return noise_levels(*readings_and_landmarks(spark, data_dir), window_s)
 
 
 def top_emitters(readings: DataFrame, zones: ZoneIndex, count: int = 10) -> DataFrame:
@@ -103,9 +103,9 @@ def top_emitters(readings: DataFrame, zones: ZoneIndex, count: int = 10) -> Data
     return leaders.select("landmark", "rank_no", "vehicle_id", "total_co2", "reading_count", share)
 
 
-def zone_top_emitters(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_top_emitters(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The ten vehicles that emit the most CO2 around each landmark."""
-    return top_emitters(*readings_and_landmarks(spark, data_dir))
+    return top_emitters(*readings_and_landmarks(spark, data_dir), count)
 
 
 def emission_spikes(
@@ -133,9 +133,9 @@ def emission_spikes(
     )
 
 
-def zone_emission_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_emission_spikes(spark: SparkSession, data_dir: str, factor: float = 1.5) -> DataFrame:
     """Minutes in which a pollutant at a landmark jumps above its recent level."""
-    return emission_spikes(*readings_and_landmarks(spark, data_dir))
+    return emission_spikes(*readings_and_landmarks(spark, data_dir), factor=factor)
 
 
 def estimated_quantiles(readings: DataFrame, zones: ZoneIndex) -> DataFrame:

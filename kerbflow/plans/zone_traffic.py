@@ -122,6 +122,6 @@ def congestion_episodes(
     )
 
 
-def zone_congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_congestion_episodes(spark: SparkSession, data_dir: str, slow_speed: float = SLOW_SPEED) -> DataFrame:
     """Unbroken stretches of slow minutes at each landmark."""
-    return congestion_episodes(*readings_and_landmarks(spark, data_dir))
+    return congestion_episodes(*readings_and_landmarks(spark, data_dir), slow_speed=slow_speed)

@@ -4,7 +4,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbflow.sources import storage
@@ -14,8 +13,9 @@ from kerbflow.sources import storage
 class PartitionedTable:
     """A plain partitioned Parquet table with one writer. A change costs only the partitions it touches.
 
-    ``scattered`` says that a change may touch many partitions. Its rows are then gathered before
-    they are written, so that a small partition gets one file and not one per task.
+    Partition values are numbers, or texts that need no escaping in a path. ``scattered`` says
+    that a change may touch many partitions. Its rows are then gathered before they are written,
+    so that a small partition gets one file and not one per task.
     """
 
     path: str
@@ -27,10 +27,13 @@ class PartitionedTable:
         return storage.read_stored(spark, self.path, self.schema)
 
     def read_touched(self, changes: DataFrame) -> DataFrame:
-        """The stored rows of the top-level partitions that ``changes`` has rows for."""
-        column = self.partition_by[0]
-        touched = [row[column] for row in changes.select(column).distinct().collect()]
-        return self.read(changes.sparkSession).where(F.col(column).isin(touched))
+        """The stored rows of the top-level partitions that ``changes`` has rows for. No other is even listed."""
+        spark, column = changes.sparkSession, self.partition_by[0]
+        folders = (f"{self.path}/{column}={value}" for (value,) in changes.select(column).distinct().collect())
+        stored = [folder for folder in folders if storage.exists(spark, folder)]
+        if not stored:
+            return storage.literal_table(spark, [], self.schema)
+        return spark.read.schema(self.schema).option("basePath", self.path).parquet(*stored)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` has rows for, and leave the others."""
@@ -50,11 +53,10 @@ class PartitionedTable:
         if not storage.exists(spark, self.path):
             self.replace_partitions(merge(changes))
             return
-        staged = f"{staging}/batch_id={batch_id}"
-        if not (storage.exists(spark, staged) and storage.exists(spark, f"{staging}/_SUCCESS")):
+        staged_marker = f"{staging}/_batch_{batch_id}"
+        if not storage.exists(spark, staged_marker):
             with storage.cached(changes):
                 merged = merge(self.read_touched(changes).unionByName(changes, allowMissingColumns=True))
-                writer = merged.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-                writer.option("partitionOverwriteMode", "static").partitionBy("batch_id").parquet(staging)
-        if storage.exists(spark, staged):
-            self.replace_partitions(spark.read.schema(self.schema).parquet(staged))
+                storage.write_table(merged, staging)
+            storage.create_text(spark, staged_marker, "")
+        self.replace_partitions(storage.read_stored(spark, staging, self.schema))

@@ -47,7 +47,7 @@ def start_archive(messages: DataFrame, path: str, run: StreamRun, period_s: int
     identified = F.col("vehicle_id").isNotNull() & F.col("timestamp").isNotNull()
 
     def last_to_arrive(readings: DataFrame) -> DataFrame:
-        return latest_rows(readings, ["period", "vehicle_id", "timestamp"], ARRIVAL_ORDER)
+        return latest_rows(readings, ["timestamp", "vehicle_id"], ARRIVAL_ORDER)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

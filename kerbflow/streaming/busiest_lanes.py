@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbflow.functions.parsing import json_object
 from kerbflow.operators.columns import with_computed
-from kerbflow.sources.storage import cached, read_stored, write_table
+from kerbflow.sources.storage import cached, literal_table, read_stored, write_table
 from kerbflow.sources.tables import stream_telemetry
 from kerbflow.streaming.runner import StreamRun, await_all, scratch_run
 
@@ -46,10 +46,13 @@ def busiest_lanes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _shrink(counts: DataFrame, counters: int, total: int) -> DataFrame:
-    """Lower all counts by the greatest that does not fit. A row without a lane keeps the sum at ``total``."""
+    """Keep at most ``counters`` lanes, each lowered by the greatest count that did not fit.
+
+    A row without a lane holds all that was taken off, so the summary still adds up to ``total``.
+    """
     count = F.col("reading_count")
-    leaders = counts.where(F.col("lane").isNotNull()).orderBy(count.desc()).limit(counters + 1)
-    size, least, held = leaders.agg(F.count("*"), F.min(count), F.zeroifnull(F.sum(count))).first()
-    cut = least if size > counters else 0
-    rest = counts.sparkSession.range(1, numPartitions=1).select(F.lit(None), F.lit(total - held + cut * size))
-    return leaders.select("lane", (count - cut).alias("reading_count")).where(count > 0).union(rest)
+    leaders = counts.where(F.col("lane").isNotNull()).orderBy(count.desc()).take(counters + 1)
+    cut = leaders[-1].reading_count if len(leaders) > counters else 0
+    kept = {lane: seen - cut for lane, seen in leaders if seen > cut}
+    rest = (None, total - sum(kept.values()))
+    return literal_table(counts.sparkSession, [*kept.items(), rest], LANE_COUNT_SCHEMA)

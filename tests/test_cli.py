@@ -52,6 +52,13 @@ def test_commands_on_stored_readings(spark, kerbflow, tmp_path):
     assert kerbflow("report vehicle_trips --data ~ --output ~/trips").startswith("wrote 2 rows")
 
 
+def test_the_parameters_of_a_report_are_options(kerbflow, tmp_path):
+    write_tables(tmp_path, readings=[reading(time, "a", reading_id=time) for time in (0, 1, 100)])
+    assert kerbflow("report vehicle_trips --data ~ --max-gap-s 0.5 --output ~/trips").startswith("wrote 3 rows")
+    assert kerbflow("report vehicle_sample --data ~ --fraction 1 --output ~/sample").startswith("wrote 3 rows")
+    assert kerbflow("report radius_extract --data ~ --name Corner --lat 40.758 --lon -73.9855").count("Corner") == 3
+
+
 def test_following_a_topic(spark, kerbflow, tmp_path):
     Producer(tmp_path / "topic").send(telemetry(3, "a"))
     kerbflow("follow positions --source ~/topic --places ~/places.csv --output ~/positions --checkpoint ~/one --once")

@@ -4,8 +4,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from kerbflow.operators.areas import connected_cells
 from kerbflow.operators.coverage import greedy_cover
-from kerbflow.operators.graphs import cheapest_paths, connected_cells, page_rank
+from kerbflow.operators.graphs import cheapest_paths, page_rank
 from kerbflow.plans.lanes import lane_districts
 from kerbflow.sources.storage import literal_table
 from tests.brute_force import cheapest_costs, connected_groups, greedy_picks

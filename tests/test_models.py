@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.operators.spatial import ZoneIndex
 from kerbflow.plans import models
-from kerbflow.plans.city_grid import landmark_proposals, propose_circles
+from kerbflow.plans.proposals import landmark_proposals, propose_circles
 from kerbflow.plans.shared_sql import CLEAN, MATCHED, in_range, track, window
 from kerbflow.plans.zones import readings_and_landmarks
 from tests.brute_force import metres_between
