@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from kerbflow.schemas import MESSAGE_SCHEMA
 from kerbflow.sources import storage
 
+KAFKA_FORMAT = "kafka"
 _KAFKA_SCHEME = "kafka://"
 
 
@@ -86,16 +87,16 @@ class KafkaTopic(Topic):
         return {**self.options, "kafka.bootstrap.servers": self.servers, "topic": self.name}
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.from_records(spark.read.load(format="kafka", **self.source_options("earliest")))
+        return self.from_records(spark.read.load(format=KAFKA_FORMAT, **self.source_options("earliest")))
 
     def follow(self, spark: SparkSession) -> DataFrame:
-        return self.from_records(spark.readStream.load(format="kafka", **self.source_options("earliest")))
+        return self.from_records(spark.readStream.load(format=KAFKA_FORMAT, **self.source_options("earliest")))
 
     def follow_from_newest(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        return self.from_records(spark.readStream.load(format="kafka", **self.source_options("latest")))
+        return self.from_records(spark.readStream.load(format=KAFKA_FORMAT, **self.source_options("latest")))
 
     def _write(self, messages: DataFrame, delivery: str) -> None:
-        self.to_records(messages).write.save(format="kafka", **self.sink_options())
+        self.to_records(messages).write.save(format=KAFKA_FORMAT, mode="append", **self.sink_options())
 
     @staticmethod
     def from_records(records: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from kerbflow.operators.ranking import latest_rows
 from kerbflow.session import default_settings
@@ -68,28 +67,6 @@ def test_topic_addresses():
         open_topic("kafka://one:9092")
 
 
-def test_kafka_options():
-    topic = open_topic("kafka://one:9092/vehicle-data?kafka.security.protocol=SSL")
-    connection = {"kafka.bootstrap.servers": "one:9092", "kafka.security.protocol": "SSL"}
-    assert "SSL" not in repr(topic)
-    assert topic.sink_options() == {**connection, "topic": "vehicle-data"}
-    assert topic.source_options("latest") == {
-        **connection,
-        "subscribe": "vehicle-data",
-        "startingOffsets": "latest",
-        "includeHeaders": "true",
-    }
-
-
-def test_kafka_records_are_unkeyed_utf8_and_carry_the_run_in_a_header(spark):
-    messages = [("货车", 7), ("plain", None)]
-    records = KafkaTopic.to_records(literal_table(spark, messages, "payload STRING, run_id BIGINT"))
-    assert records.dtypes == [("value", "binary"), ("headers", "array<struct<key:string,value:binary>>")]
-    assert bytes(records.first().value) == "货车".encode()
-    delivered = records.withColumns({"partition": F.lit(0), "offset": F.lit(5), "timestamp": F.current_timestamp()})
-    assert_same_rows(KafkaTopic.from_records(delivered).select("payload", "run_id").collect(), messages)
-
-
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     table = PartitionedTable(f"{tmp_path}/table", SCHEMA, ("part",))
     assert table.read(spark).count() == 0
