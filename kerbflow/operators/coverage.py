@@ -5,9 +5,10 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.sources.storage import checkpoint
+from kerbflow.operators.joins import LookupTable
+from kerbflow.sources.storage import checkpoint, literal_table
 
-SHORTLIST_SIZE = 2000
+SHORTLIST_SIZE = 5000
 
 
 class Pick(NamedTuple):
@@ -23,18 +24,18 @@ def greedy_cover(pairs: DataFrame, count: int, shortlist_size: int = SHORTLIST_S
 
     ``pairs`` holds distinct ``candidate, element`` with the element's ``weight``. Ties go to the
     least candidate. Gains never grow, so picks are made from a shortlist of the leaders for as
-    long as they still beat what its last member had. Only then are all pairs read again.
+    long as they still beat what its last member had. Only then are all pairs read again, and the
+    result is the same for a shortlist of any size.
     """
     pairs = checkpoint(pairs)
     picks: list[Pick] = []
-    while len(picks) < count and (leaders := _leaders(pairs, picks, shortlist_size)):
-        picks.append(leaders[0])
-        complete = len(leaders) < shortlist_size
-        shortlist = pairs if complete else checkpoint(_of_candidates(pairs, picks + leaders))
-        while len(picks) < count and (best := _leaders(shortlist, picks, 1)):
-            if not complete and best[0].ranks_after(leaders[-1]):
-                break
-            picks.append(best[0])
+    while len(picks) < count:
+        uncovered = _uncovered(pairs, picks)
+        leaders = best_candidates(uncovered, shortlist_size)
+        if not leaders:
+            break
+        bar = leaders[-1] if len(leaders) == shortlist_size else None
+        picks += _pick_from(_of_candidates(uncovered, leaders), leaders[0], count - len(picks), bar)
     return picks
 
 
@@ -44,10 +45,28 @@ def best_candidates(pairs: DataFrame, count: int) -> list[Pick]:
     return [Pick(*row) for row in gains.orderBy(F.desc("gain"), "candidate").take(count)]
 
 
-def _leaders(pairs: DataFrame, picks: list[Pick], count: int) -> list[Pick]:
-    covered = _of_candidates(pairs, picks).select("element")
-    return best_candidates(pairs.join(covered, "element", "anti"), count)
+def _pick_from(shortlist: DataFrame, first: Pick, count: int, bar: Pick | None) -> list[Pick]:
+    """Greedy picks, until one would rank after ``bar``.
+
+    Each element lists its candidates, at most a shortlist's worth, so that a pick needs no join.
+    """
+    elements = checkpoint(shortlist.groupBy("element", "weight").agg(F.collect_list("candidate").alias("covered_by")))
+    picks = [first]
+    while len(picks) < count:
+        uncovered = elements.where(~F.arrays_overlap("covered_by", F.lit([pick.candidate for pick in picks])))
+        best = best_candidates(uncovered.select(F.explode("covered_by").alias("candidate"), "weight"), 1)
+        if not best or (bar and best[0].ranks_after(bar)):
+            break
+        picks += best
+    return picks
+
+
+def _uncovered(pairs: DataFrame, picks: list[Pick]) -> DataFrame:
+    if not picks:
+        return pairs
+    return LookupTable(_of_candidates(pairs, picks).select("element")).join_to(pairs, ["element"], "anti")
 
 
 def _of_candidates(pairs: DataFrame, picks: list[Pick]) -> DataFrame:
-    return pairs.where(F.col("candidate").isin([pick.candidate for pick in picks]))
+    names = literal_table(pairs.sparkSession, [(pick.candidate,) for pick in picks], pairs.select("candidate").schema)
+    return pairs.join(F.broadcast(names), "candidate", "semi")

@@ -26,8 +26,9 @@ from kerbflow.sources.tables import stream_telemetry, stream_texts
 from kerbflow.sources.trace_files import follow_trace_files, steps_of
 from kerbflow.streaming.runner import StreamRun, await_all, scratch_run
 
-# The stretch of simulation time in one partition.
-PERIOD_S = 600
+# The stretch of simulation time in one partition. Traces are also partitioned by run, so theirs is longer.
+ARCHIVE_PERIOD_S = 60
+TRACE_PERIOD_S = 600
 
 
 def archive_table(path: str) -> PartitionedTable:
@@ -38,7 +39,7 @@ def unusable_table(path: str) -> PartitionedTable:
     return PartitionedTable(f"{path}/unusable", f"{MESSAGE_SCHEMA}, batch_id BIGINT", ("batch_id",))
 
 
-def start_archive(messages: DataFrame, path: str, run: StreamRun, period_s: int = PERIOD_S) -> StreamingQuery:
+def start_archive(messages: DataFrame, path: str, run: StreamRun, period_s: int = ARCHIVE_PERIOD_S) -> StreamingQuery:
     """Keep a table of the last message to arrive per vehicle and time.
 
     That is :func:`archive_table`. Messages without a vehicle or a time go to :func:`unusable_table`.
@@ -69,7 +70,7 @@ def telemetry_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def start_trace_join(
-    position_steps: DataFrame, emission_steps: DataFrame, path: str, run: StreamRun, period_s: int = PERIOD_S
+    position_steps: DataFrame, emission_steps: DataFrame, path: str, run: StreamRun, period_s: int = TRACE_PERIOD_S
 ) -> StreamingQuery:
     """Join two streams of steps into a table, however far one lags. Read it with :func:`joined_readings`."""
     run.pin(position_steps.sparkSession, period_s=period_s)
@@ -78,7 +79,7 @@ def start_trace_join(
 
 
 def start_trace_file_join(
-    spark: SparkSession, positions: str, emissions: str, path: str, run: StreamRun, period_s: int = PERIOD_S
+    spark: SparkSession, positions: str, emissions: str, path: str, run: StreamRun, period_s: int = TRACE_PERIOD_S
 ) -> StreamingQuery:
     """:func:`start_trace_join` for two folders into which finished XML files are moved."""
     run.pin(spark, period_s=period_s)
