@@ -1,8 +1,9 @@
-"""Control over where Catalyst evaluates a column."""
+"""Control over how often a column is built and evaluated."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import lru_cache, wraps
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
@@ -18,3 +19,20 @@ def filter_barrier(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The same rows, with ``columns`` last and behind a one-row generator that filters on them cannot pass."""
     others = [name for name in rows.columns if name not in columns]
     return rows.selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")
+
+
+def built_once(build: Callable) -> Callable:
+    """Caches a function that builds expressions, since every operator in them is a call to the JVM.
+
+    Columns belong to the JVM that made them, so they are kept per Spark context.
+    """
+
+    @lru_cache
+    def build_for(context, *arguments):
+        return build(*arguments)
+
+    @wraps(build)
+    def built(*arguments):
+        return build_for(SparkSession.active().sparkContext, *arguments)
+
+    return built

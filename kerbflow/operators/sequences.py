@@ -33,9 +33,9 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: str, name: str) ->
     return running_sum(rows, keys, order, F.lit(1), name)
 
 
-def max_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
+def max_before(rows: DataFrame, keys: Sequence[str], order: str, value: Column, name: str) -> DataFrame:
     """Add the greatest ``value`` of the key's earlier rows; null for its first."""
-    own_block = F.max(value).over(in_order(rows, keys, order).rowsBetween(*BEFORE_THIS_ROW))
+    own_block = F.max(value).over(in_order(rows, keys, [order]).rowsBetween(*BEFORE_THIS_ROW))
     carried = _with_carry(rows, keys, F.max, value)
     return carried.select(*rows.columns, F.greatest(own_block, "_carry").alias(name))
 

@@ -1,11 +1,8 @@
-"""Matching points (``latitude, longitude``) to circular zones (``zone, lat, lon, radius_m``).
-
-The geometry is the same for every catalogue, so its expressions are built once and cached.
-"""
+"""Matching points (``latitude, longitude``) to circular zones (``zone, lat, lon, radius_m``)."""
 
 import math
 from collections.abc import Iterable, Sequence
-from functools import cache, reduce
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +17,11 @@ from kerbflow.functions.geo import (
     straight_distance,
 )
 from kerbflow.functions.numbers import is_finite
-from kerbflow.operators.columns import filter_barrier, with_computed
+from kerbflow.operators.columns import built_once, filter_barrier, with_computed
 from kerbflow.operators.joins import LookupTable, spread_join
 from kerbflow.schemas import COORDINATES
 
+# Cubes of level n have an edge of 200 * 16**n metres. A zone takes the finest that suits its radius.
 _FINEST_EDGE_M = 200
 _EDGE_GROWTH = 16
 _MOST_EDGES_PER_RADIUS = 8
@@ -60,7 +58,7 @@ def inside_zone(point: Column) -> Column:
     return straight_distance(position_of(point["latitude"], point["longitude"]), centre) <= _reach()
 
 
-@cache
+@built_once
 def distance_to_centre() -> Column:
     """On a row of :meth:`ZoneIndex.matches`: the metres from the point to the centre of the zone."""
     return haversine_distance(*map(F.col, (*COORDINATES, "lat", "lon"))).alias("distance")
@@ -89,10 +87,6 @@ class ZoneIndex:
         self._cubes = [_cube_of_point(level) for level in sorted(levels) or [0]]
         self._near_any_zone = _near_box(*extent) if levels else F.lit(True)
 
-    @property
-    def is_broadcast(self) -> bool:
-        return self._entries.is_broadcast
-
     def matches(self, points: DataFrame) -> DataFrame:
         """One row per point and zone that holds it, edge included, with the columns of both."""
         candidates = self._entries.join_to(self._probes(points.where(self._near_any_zone)), ["_cube"])
@@ -100,8 +94,8 @@ class ZoneIndex:
 
     def nearest(self, points: DataFrame) -> DataFrame:
         """Every point once, with ``zone``: the nearest that holds it (ties to the least name), or null."""
-        labelled = self._nearest_in_place(points) if self.is_broadcast else self._nearest_by_shuffle(points)
-        return labelled.select(*points.columns, "zone")
+        label = self._nearest_in_place if self._entries.is_broadcast else self._nearest_by_shuffle
+        return label(points).select(*points.columns, "zone")
 
     def _nearest_by_shuffle(self, points: DataFrame) -> DataFrame:
         """Labels every distinct position, so that the points themselves need no key."""
@@ -110,7 +104,7 @@ class ZoneIndex:
         return spread_join(points, labels, COORDINATES, "left")
 
     def _nearest_in_place(self, points: DataFrame) -> DataFrame:
-        """Of a point's matches, or its one row without any, keeps the row that no rival zone beats."""
+        """Needs no shuffle: of a point's matches, or its one row without any, keeps what no rival zone beats."""
         entries = self._entries.rows.withColumnRenamed("_cube", "_listed_in")
         rivals = entries.toDF(*(f"_rival_{name.lstrip('_')}" for name in entries.columns))
         zone, gap, rival_gap = F.col("zone"), _gap("_centre"), _gap("_rival_centre")
@@ -119,6 +113,7 @@ class ZoneIndex:
         labelled = self._probes(points).join(F.broadcast(entries), holds, "left")
         labelled = labelled.where(zone.isNotNull() | (F.col("_probe") == 0))
 
+        # A rival wins by being nearer, or as near with a lesser name.
         handicap = F.when(F.col("_rival_zone") < zone, -_ROUNDING_M).otherwise(_ROUNDING_M)
         beaten = (rival_gap <= F.col("_rival_reach")) & (zone.isNull() | (rival_gap + handicap < gap))
         for cube in self._cubes:
@@ -143,7 +138,7 @@ def _entries(zones: DataFrame) -> DataFrame:
     return cubes.where(_zone_touches_cube()).select(key, *zones.columns, *_axes("_centre"), "_reach", "_level")
 
 
-@cache
+@built_once
 def _zone_geometry() -> dict[str, Column]:
     """A zone's centre in space, its reach, and the level and edge of the cubes that it is listed under."""
     coarseness = F.log(float(_EDGE_GROWTH), _reach() / (_FINEST_EDGE_M * _MOST_EDGES_PER_RADIUS))
@@ -152,7 +147,7 @@ def _zone_geometry() -> dict[str, Column]:
     return {**_placed("_centre", "lat", "lon"), "_reach": _reach(), "_level": level, "_edge": edge}
 
 
-@cache
+@built_once
 def _indexes_in_reach() -> dict[str, Column]:
     """Per axis, the indexes of the cubes that a zone's reach spans."""
     reach, edge = F.col("_reach"), F.col("_edge")
@@ -162,7 +157,7 @@ def _indexes_in_reach() -> dict[str, Column]:
     }
 
 
-@cache
+@built_once
 def _zone_touches_cube() -> Column:
     centre, cube, edge = _position("_centre"), _position("_index"), F.col("_edge")
     closest = [F.least(F.greatest(middle, index * edge), (index + 1) * edge) for middle, index in zip(centre, cube)]
@@ -190,18 +185,18 @@ def _near_box(south: float, north: float, west: float, east: float, radius_m: fl
     return near | ~on_globe(latitude, longitude)
 
 
-@cache
+@built_once
 def _reach() -> Column:
     """A zone's radius as a straight line."""
     return chord(F.col("radius_m")) + _ROUNDING_M
 
 
-@cache
+@built_once
 def _gap(centre: str) -> Column:
     return straight_distance(_position("_point"), _position(centre))
 
 
-@cache
+@built_once
 def _cube_of_point(level: int) -> Column:
     edge = _FINEST_EDGE_M * _EDGE_GROWTH**level
     return _cube_key(F.lit(level).cast("bigint"), [F.floor(axis / edge) for axis in _position("_point")])
@@ -212,7 +207,7 @@ def _cube_key(level: Column, indexes: Sequence[Column]) -> Column:
     return reduce(lambda key, index: key * 2**17 + index, indexes, level)
 
 
-@cache
+@built_once
 def _placed(name: str, lat: str, lon: str) -> dict[str, Column]:
     return dict(zip(_axes(name), position_of(F.col(lat), F.col(lon))))
 

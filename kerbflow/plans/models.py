@@ -102,31 +102,23 @@ def backtest_speed_forecast(readings: DataFrame, zones: ZoneIndex, window_s: int
     The forecast starts from the zone's usual speed. One regression for all zones adds how much
     carries over from the previous window, and from the last sixth of that window.
     """
-    start, speed, usual = F.col("window_start"), F.col("avg_speed"), F.col("usual")
     closing = F.when(F.pmod("sim_time", window_s) >= window_s * 5 / 6, F.col("speed"))
     windows = checkpoint(
         readings_in_zones(readings, zones, "sim_time", "speed")
         .groupBy(F.col("zone").alias("landmark"), window_start(window_s))
         .agg(*means(["speed"]), F.coalesce(F.avg(closing), F.avg("speed")).alias("closing_speed"))
     )
-    trains = start < _cutoff(windows, "window_start")
-    (overall,) = windows.where(trains).agg(F.avg(speed)).first()
-    shrunk_mean = (F.sum(speed) + F.lit(overall)) / (F.count("*") + 1)
-    usual_speeds = windows.where(trains).groupBy("landmark").agg(shrunk_mean.alias("usual"))
-
-    before = F.col("before")
-    examples = (
-        windows.withColumn("before", F.lag(F.struct("*")).over(Window.partitionBy("landmark").orderBy(start)))
-        .where(before["window_start"] == start - window_s)
-        .join(usual_speeds, "landmark", "left")
-        .withColumn("usual", F.coalesce(usual, F.lit(overall), before["avg_speed"]))
-        .withColumns({"recent": before["avg_speed"] - usual, "closing": before["closing_speed"] - usual})
-        .withColumn("change", speed - usual)
-    )
-    fit = least_squares(examples.where(trains), ["recent", "closing"], "change", ridge=_PRIOR_WEIGHT)
-    forecast = usual + fit.predict() if fit else (usual + before["avg_speed"]) / 2
+    trains = F.col("window_start") < _cutoff(windows, "window_start")
+
+    usual, previous = F.col("usual_speed"), F.col("previous.avg_speed")
+    features = {"recent": previous - usual, "closing": F.col("previous.closing_speed") - usual}
+    examples = _with_usual_speed(_with_previous_window(windows, window_s), windows.where(trains))
+    examples = examples.withColumns({**features, "change": F.col("avg_speed") - usual})
+
+    fit = least_squares(examples.where(trains), list(features), "change", ridge=_PRIOR_WEIGHT)
+    forecast = usual + fit.predict() if fit else (usual + previous) / 2
     return examples.where(~trains).select(
-        "landmark", start, speed, before["avg_speed"].alias("previous_avg_speed"), forecast.alias("forecast_speed")
+        "landmark", "window_start", "avg_speed", previous.alias("previous_avg_speed"), forecast.alias("forecast_speed")
     )
 
 
@@ -174,6 +166,21 @@ def vehicle_profile_clusters(spark: SparkSession, data_dir: str, profiles: int =
     return cluster_vehicles(vehicle_features(read_readings(spark, data_dir)), profiles)
 
 
+def _with_previous_window(windows: DataFrame, window_s: int) -> DataFrame:
+    """The windows that directly follow another of their landmark, with that one as ``previous``."""
+    previous = F.lag(F.struct("*")).over(Window.partitionBy("landmark").orderBy("window_start"))
+    adjacent = F.col("previous.window_start") == F.col("window_start") - window_s
+    return windows.withColumn("previous", previous).where(adjacent)
+
+
+def _with_usual_speed(windows: DataFrame, training: DataFrame) -> DataFrame:
+    """Add each landmark's mean speed in training, with the mean of all landmarks as one more window."""
+    overall = F.lit(training.agg(F.avg("avg_speed")).first()[0])
+    shrunk_mean = (F.sum("avg_speed") + overall) / (F.count("*") + 1)
+    known = windows.join(training.groupBy("landmark").agg(shrunk_mean.alias("usual_speed")), "landmark", "left")
+    return known.withColumn("usual_speed", F.coalesce("usual_speed", overall, "previous.avg_speed"))
+
+
 def _cutoff(rows: DataFrame, time: str) -> float:
     """The time that ends the training period."""
     first, last = rows.agg(F.min(time), F.max(time)).first()

@@ -9,12 +9,13 @@ from kerbflow.functions.clock import floor_to
 from kerbflow.functions.numbers import finite
 from kerbflow.functions.parsing import json_kind, json_object
 from kerbflow.operators.columns import with_computed
-from kerbflow.operators.figures import WATERMARK_DELAY_S
-from kerbflow.operators.sequences import max_before
+from kerbflow.operators.figures import WATERMARK_DELAY_S, reading_count
+from kerbflow.operators.joins import LookupTable
+from kerbflow.operators.sequences import BEFORE_THIS_ROW, max_before
 from kerbflow.operators.skew import stored_in_blocks
 from kerbflow.operators.telemetry import decode_readings, decode_telemetry, decode_telemetry_strict, invalid_messages
 from kerbflow.schemas import TELEMETRY_FIELDS
-from kerbflow.sources.storage import checkpoint, write_table
+from kerbflow.sources.storage import checkpoint, literal_table, write_table
 from kerbflow.sources.tables import read_table, read_telemetry
 
 CANDIDATE_DELAYS_S = (0, 10, 30, 60, 120, 300)
@@ -42,12 +43,12 @@ def late_in_partition(messages: DataFrame, window_s: int = 60, delay_s: int = WA
     """Readings whose window had closed when they arrived, by the watermark of their own topic partition."""
     readings = decode_readings(messages, "vehicle_id").select(*_MESSAGE_KEYS, "vehicle_id", "sim_time")
     in_blocks = stored_in_blocks(readings, "msg_offset")
-    followed = max_before(in_blocks, ["topic_partition"], ["msg_offset"], F.col("sim_time"), "progress")
+    followed = max_before(in_blocks, ["topic_partition"], "msg_offset", F.col("sim_time"), "progress")
     return followed.select(
         *_MESSAGE_KEYS,
         "vehicle_id",
         F.col("sim_time").alias("timestamp"),
-        _window_end(window_s).alias("window_end"),
+        F.try_add(floor_to(F.col("sim_time"), window_s), F.lit(window_s)).alias("window_end"),
         (F.col("progress") - delay_s).alias("watermark"),
     ).where(F.col("window_end") <= F.col("watermark"))
 
@@ -58,25 +59,21 @@ def late_messages(spark: SparkSession, data_dir: str, delay_s: int = WATERMARK_D
 
 
 def losses_by_delay(messages: DataFrame, delays_s: Sequence[int] = CANDIDATE_DELAYS_S, window_s: int = 60) -> DataFrame:
-    """For each watermark delay, how many readings would arrive after their window has closed."""
-    arrivals = (
-        decode_readings(messages)
-        .groupBy(F.unix_micros("arrived_at").alias("arrival"), _window_end(window_s).alias("window_end"))
-        .agg(F.count("*").alias("readings"), F.max("sim_time").alias("newest"))
+    """For each watermark delay, how many readings would arrive after their window has closed.
+
+    The readings are never sorted: each is compared with the instant at which its window closes.
+    """
+    window_no = F.floor(F.col("sim_time") / window_s).alias("window_no")
+    readings = checkpoint(decode_readings(messages).select("arrived_at", "sim_time", window_no))
+    losses = (
+        LookupTable(_closing_instants(readings, delays_s, window_s))
+        .join_to(readings, ["window_no"])
+        .groupBy("delay_s")
+        .agg(reading_count(), F.count_if(F.col("arrived_at") > F.col("closed_at")).alias("lost_count"))
     )
-    # Of simultaneous arrivals only older windows come first, and those cannot close a newer one.
-    followed = max_before(stored_in_blocks(arrivals, "arrival"), [], ["arrival", "newest"], F.col("newest"), "progress")
-
-    def outcome(delay_s: int) -> Column:
-        lost = F.when(F.col("window_end") <= F.col("progress") - delay_s, F.col("readings"))
-        return F.struct(
-            F.lit(delay_s).alias("delay_s"),
-            F.zeroifnull(F.sum("readings")).alias("reading_count"),
-            F.zeroifnull(F.sum(lost)).alias("lost_count"),
-        )
-
-    outcomes = followed.agg(F.array(*map(outcome, delays_s)).alias("outcomes")).select(F.inline("outcomes"))
-    return outcomes.withColumn("lost_share", F.try_divide("lost_count", "reading_count"))
+    delays = literal_table(messages.sparkSession, [(delay_s,) for delay_s in delays_s], "delay_s INT")
+    complete = delays.join(losses, "delay_s", "left").fillna(0)
+    return complete.withColumn("lost_share", F.try_divide("lost_count", "reading_count"))
 
 
 def watermark_delay_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,12 +134,28 @@ def telemetry_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_fields(read_telemetry(spark, data_dir))
 
 
+def _closing_instants(readings: DataFrame, delays_s: Sequence[int], window_s: int) -> DataFrame:
+    """``delay_s, window_no, closed_at``: the first arrival that moves the watermark into a later window."""
+    reached = F.floor((F.col("sim_time") - F.col("delay_s")) / window_s)
+    # A reading's own window gets a row too, in case the watermark jumps over it.
+    marks = F.array(
+        F.struct(reached.alias("window_no"), F.col("arrived_at").alias("reached_at")),
+        F.struct("window_no", F.lit(None).alias("reached_at")),
+    )
+    later_windows = Window.partitionBy("delay_s").orderBy(F.desc("window_no")).rowsBetween(*BEFORE_THIS_ROW)
+    return (
+        readings.groupBy("window_no", "sim_time")
+        .agg(F.min("arrived_at").alias("arrived_at"))
+        .withColumn("delay_s", F.explode(F.lit(list(delays_s))))
+        .select("delay_s", F.inline(marks))
+        .groupBy("delay_s", "window_no")
+        .agg(F.min("reached_at").alias("reached_at"))
+        .select("delay_s", "window_no", F.min("reached_at").over(later_windows).alias("closed_at"))
+    )
+
+
 def _last_entry_per_key(parsed: Column) -> Column:
     """The entries of a parsed JSON object, which keeps every repeat of a key."""
     keys, entries = F.reverse(F.map_keys(parsed)), F.map_entries(parsed)
     last = F.filter(F.reverse(entries), lambda entry, index: F.array_position(keys, entry["key"]) == index + 1)
     return F.when(F.size(F.array_distinct(F.map_keys(parsed))) == F.size(parsed), entries).otherwise(last)
-
-
-def _window_end(window_s: int) -> Column:
-    return F.try_add(floor_to(F.col("sim_time"), window_s), F.lit(window_s))

@@ -1,5 +1,6 @@
 """Working storage that outlives any executor."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -15,6 +16,9 @@ CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
 # How Spark names a table's data files and its own bookkeeping.
 _TABLE_FILE_PREFIXES = ("part-", "_")
+# By default Spark cuts no file finer than the first, and writers end a row group at about the second.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+_LARGEST_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -92,11 +96,14 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
-def usage(spark: SparkSession, location: str) -> tuple[int, int]:
-    """The number of files at a location, and their bytes."""
+def parallel_readers(spark: SparkSession, location: str) -> int:
+    """About how many tasks can share the Parquet table at a location. A row group goes to one task."""
     filesystem, path = _resolve(spark, location)
     summary = filesystem.getContentSummary(path)
-    return summary.getFileCount(), summary.getLength()
+    if summary.getDirectoryCount():
+        return max(summary.getFileCount(), summary.getLength() // _LARGEST_ROW_GROUP_BYTES)
+    with closing(spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.open(filesystem.getConf(), path)) as file:
+        return min(len(file.getRowGroups()), math.ceil(summary.getLength() / _SMALLEST_SPLIT_BYTES))
 
 
 def ensure_folder(spark: SparkSession, location: str) -> None:

@@ -17,8 +17,6 @@ DEFAULT_PLACES = (
     ("Bryant Park", 40.7536, -73.9832),
 )
 
-_ROW_GROUP_BYTES = 128 * 2**20
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
@@ -99,7 +97,6 @@ def _on_all_cores(texts: DataFrame, path: str) -> DataFrame:
     """Spread a table whose few row groups would leave most cores idle; parsing costs far more than that shuffle."""
     spark = texts.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    files, size = storage.usage(spark, path)
-    if max(files, size / _ROW_GROUP_BYTES) > cores / 2:
+    if storage.parallel_readers(spark, path) > cores / 2:
         return texts
     return texts.repartition(cores, *(name for name, kind in texts.dtypes if kind == "bigint"))

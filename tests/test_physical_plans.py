@@ -2,13 +2,15 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
 from kerbflow.operators.spatial import ZoneIndex
 from kerbflow.operators.telemetry import decode_readings
 from kerbflow.plans import geofences, topic_reports, trace_reports, vehicles, zones
 from kerbflow.settings import BROADCAST_LIMIT_BYTES
-from kerbflow.sources.tables import read_geofences, read_landmarks, read_readings, read_telemetry
+from kerbflow.sources.tables import read_geofences, read_landmarks, read_readings, read_telemetry, read_texts
+from tests.builders import arrow_table
 from tests.sessions import NOT_ADAPTIVE, session_with
 
 
@@ -51,6 +53,17 @@ def test_a_radius_extract_pushes_a_box_to_the_scan(spark, sample_dir, plan_of):
     assert "GreaterThanOrEqual(latitude,46.31" in pushed and "LessThanOrEqual(longitude,-31.24" in pushed
 
 
+@pytest.mark.parametrize("row_groups, shuffled", [(1, True), (1000, False)])
+def test_messages_are_shuffled_for_parsing_only_if_their_file_cannot_be_split(
+    spark, tmp_path, plan_of, row_groups, shuffled
+):
+    cores = spark.sparkContext.defaultParallelism
+    messages = arrow_table("result_messages", [(offset, "x" * 4096 * cores) for offset in range(1000)])
+    uncompressed = {"compression": "none", "use_dictionary": False}
+    pq.write_table(messages, tmp_path / "result_messages.parquet", row_group_size=1000 // row_groups, **uncompressed)
+    assert ("Exchange" in plan_of(read_texts(spark, str(tmp_path), "result_messages"))) == (shuffled and cores > 1)
+
+
 def test_filters_do_not_repeat_the_parsing(spark, sample_dir, plan_of):
     matched = ZoneIndex(read_landmarks(spark, sample_dir)).matches(decode_readings(read_telemetry(spark, sample_dir)))
     assert sum("from_json" in line for line in plan_of(matched).splitlines()) == 1

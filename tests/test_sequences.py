@@ -69,7 +69,7 @@ def test_scans_carry_across_blocks(spark):
     series = {key: [(place, draw.uniform(-9, place)) for place in sorted(draw.sample(range(900), 200))] for key in "ab"}
     rows = [(key, place // 40, place, value) for key, pairs in series.items() for place, value in pairs]
     frame = literal_table(spark, rows, "key STRING, block INT, place INT, value DOUBLE")
-    scanned = number_rows(max_before(frame, ["key"], ["place"], F.col("value"), "peak"), ["key"], "place", "number")
+    scanned = number_rows(max_before(frame, ["key"], "place", F.col("value"), "peak"), ["key"], "place", "number")
     expected = [
         (key, place, max((value for _, value in pairs[:count]), default=None), count + 1)
         for key, pairs in series.items()
