@@ -5,6 +5,7 @@ frames that have a ``payload`` column. ``run_id`` is optional. It travels beside
 that several simulation runs can share a topic without changing the message format.
 """
 
+import json
 import time
 import uuid
 from abc import ABC, abstractmethod
@@ -146,11 +147,12 @@ class FolderTopic(Topic):
 
     def follow_from_newest(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """The newest position is the latest arrival time, so older files are skipped by their statistics."""
-        position = f"{checkpoint}/subscribed_at"
-        if not storage.exists(spark, f"{position}/_SUCCESS"):
-            storage.write_table(self.read(spark).agg(F.unix_micros(F.max("arrived_at")).alias("micros")), position)
-        newest = spark.read.schema("micros BIGINT").parquet(position).first()["micros"]
-        messages = self.follow(spark)
+        position = f"{checkpoint}/subscribed_at.json"
+        if not storage.exists(spark, position):
+            has_begun = storage.exists(spark, f"{checkpoint}/offsets")
+            newest = None if has_begun else self.read(spark).agg(F.unix_micros(F.max("arrived_at"))).first()[0]
+            storage.create_text(spark, position, json.dumps(newest))
+        messages, newest = self.follow(spark), json.loads(storage.read_text(spark, position))
         return messages if newest is None else messages.where(F.col("arrived_at") > F.timestamp_micros(F.lit(newest)))
 
     def append(self, messages: DataFrame, delivery: str) -> None:

@@ -172,6 +172,16 @@ def test_a_live_job_starts_at_the_newest_message_and_keeps_that_position(spark,
     assert counts(spark, results) == [(0, 1), (60, 1)]
 
 
+def test_a_job_that_has_begun_skips_nothing_when_it_is_restarted_at_the_newest(
+    spark, catch_up, producer, zones, output, run
+):
+    job, results = ZoneJob(), FolderTopic(output)
+    catch_up(job.start, zones, results, sending=[telemetry(1, "a")])
+    producer.send(telemetry(2, "sent while the job was down"), tick(70))
+    await_all(job.start(producer.topic.follow_from_newest(spark, run.checkpoint), zones, results, run))
+    assert counts(spark, results) == [(0, 2)]
+
+
 def test_invalid_messages_stop_a_failing_job_and_are_set_aside_by_a_strict_one(spark, catch_up, zones, output):
     results, invalid = FolderTopic(f"{output}/results"), telemetry(500, "b", co2=None)
     valid = [telemetry("1", "a"), telemetry(70, "c")]
