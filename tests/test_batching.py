@@ -1,9 +1,12 @@
-"""Streams that keep a table end with the same one, however their input is cut into batches and ordered."""
+"""Streams that keep a table end with the same one, however their input is batched and wherever they crash."""
 
 import random
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from kerbflow.schemas import TABLE_SCHEMAS
 from kerbflow.sources.tables import read_landmarks
@@ -36,12 +39,29 @@ def shuffled(spark, awkward_dir, tmp_path):
 
 
 @pytest.fixture
-def output_of(tmp_path):
+def output_of(spark, tmp_path, monkeypatch):
+    """Runs a job to its end, though it crashes once after each write of each batch."""
+    write, writes_in_batch, crashes = DataFrameWriter.parquet, Counter(), set()
+
+    def write_and_crash(writer, path):
+        write(writer, path)
+        batch = int(spark.sparkContext.getLocalProperty("streaming.sql.batchId"))
+        writes_in_batch[batch] += 1
+        if (batch, writes_in_batch[batch]) not in crashes:
+            crashes.add((batch, writes_in_batch[batch]))
+            raise OSError("crash on purpose")
+
     def run(start, *inputs, **tuning) -> str:
-        query = start(*inputs, f"{tmp_path}/output", StreamRun(f"{tmp_path}/checkpoint"), **tuning)
-        await_all(query)
-        assert query.lastProgress.batchId == BATCHES - 1
-        return f"{tmp_path}/output"
+        monkeypatch.setattr(DataFrameWriter, "parquet", write_and_crash)
+        while True:
+            writes_in_batch.clear()
+            try:
+                await_all(start(*inputs, f"{tmp_path}/output", StreamRun(f"{tmp_path}/checkpoint"), **tuning))
+            except StreamingQueryException as error:
+                assert "crash on purpose" in str(error)
+            else:
+                assert {batch for batch, _ in crashes} == set(range(BATCHES))
+                return f"{tmp_path}/output"
 
     return run
 
