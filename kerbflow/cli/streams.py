@@ -80,7 +80,8 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     )
     run, source = shared.chosen_run(options), options.source
     messages = source.follow_from_newest(spark, run.checkpoint) if options.start == "latest" else source.follow(spark)
-    queries = [job.start(messages, shared.chosen_zones(spark, options), options.results, run)]
+    history = source.read(spark) if options.geofences else None
+    queries = [job.start(messages, shared.chosen_zones(spark, options), options.results, run, history)]
     if options.quarantine or job.validation == "strict":
         queries.append(start_quarantine(messages, options.quarantine or f"{run.checkpoint}/rejected", run))
     await_all(*queries)

@@ -13,7 +13,7 @@ from kerbflow.sources.storage import measured_checkpoint
 # What a value and a row take in a hash table, apart from the characters of texts.
 _VALUE_BYTES = 8
 _ROW_BYTES = 32
-# A stream cannot be sampled ahead, so there every key is spread over this many tasks.
+# If nothing is known of a stream's keys, every one of them is spread over this many tasks.
 _STREAM_PARTS = 16
 
 
@@ -29,21 +29,27 @@ class LookupTable:
         self.rows, self.measured = measured_checkpoint(rows, _size=size, **aggregates)
         self.is_broadcast = self.measured["_size"] <= BROADCAST_LIMIT_BYTES.of(rows.sparkSession)
 
-    def join_to(self, left: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    def join_to(
+        self, left: DataFrame, keys: Sequence[str], how: str = "inner", typical: DataFrame | None = None
+    ) -> DataFrame:
         if self.is_broadcast:
             return left.join(F.broadcast(self.rows), list(keys), how)
-        return spread_join(left, self.rows, keys, how)
+        return spread_join(left, self.rows, keys, how, typical)
 
 
-def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def spread_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", typical: DataFrame | None = None
+) -> DataFrame:
     """A shuffled inner, left, semi or anti join that spreads the hot keys of ``left``.
 
     The rows of a hot key are dealt over as many salts as they need, and only its rows of ``right``
-    are copied to each. The keys must have the same types on both sides.
+    are copied to each. A stream cannot be sampled ahead, so its hot keys are taken from ``typical``
+    rows; without these, all of ``right`` is copied. The keys must have the same types everywhere.
     """
-    if left.isStreaming:
+    known = left if typical is None else typical
+    if known.isStreaming:
         left, right = (side.withColumn("_parts", F.lit(_STREAM_PARTS)) for side in (left, right))
-    elif (hot := hot_keys(left, keys)) is not None:
+    elif (hot := hot_keys(known, keys)) is not None:
         left, right = (with_parts(side, keys, hot) for side in (left, right))
     else:
         return left.join(right.hint("merge"), list(keys), how)

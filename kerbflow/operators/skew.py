@@ -18,28 +18,29 @@ from kerbflow.sources.storage import literal_table, measured_checkpoint
 _HOT_TASK_SHARE = 0.5
 # The sample is thinned until the smallest hot key has about this many rows in it.
 _SAMPLED_PER_HOT_KEY = 200
-# Blocks differ in size and are hashed to tasks, so a task needs several to even out.
-_BLOCKS_PER_TASK = 16
+# Parts and blocks are hashed to tasks, so a task needs several for its load to even out.
+_PIECES_PER_TASK = 16
 _MOST_BLOCKS = 100_000
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that would overload a task, or None if there are none.
 
-    A row is ``_key``, the hash of the key's columns, and ``_parts``, the number of tasks that it
-    should be spread over. There are fewer than two rows per shuffle task.
+    A row is ``_key``, the hash of the key's columns, and ``_parts``, the number of parts that it
+    should be dealt into. There are fewer than two rows per shuffle task.
     """
     spark = rows.sparkSession
     min_rows = max(MIN_HOT_ROWS.of(spark), 1)
     fraction = min(_SAMPLED_PER_HOT_KEY / min_rows, 1.0)
-    most_keys = math.ceil(SHUFFLE_TASKS.of(spark) / _HOT_TASK_SHARE)
+    tasks = SHUFFLE_TASKS.of(spark)
 
     sample = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("_key"))
     # The rollup adds the size of the whole sample, under a null key.
     large = sample.rollup("_key").count().where(F.col("count") > min_rows * fraction)
-    counts = dict(large.orderBy(F.desc("count")).take(most_keys + 1))
-    limit = max(counts.pop(None, 0) / most_keys, min_rows * fraction)
-    hot = [(key, math.ceil(count / limit)) for key, count in counts.items() if count > limit]
+    counts = dict(large.orderBy(F.desc("count")).take(math.ceil(tasks / _HOT_TASK_SHARE) + 1))
+    average_task = counts.pop(None, 0) / tasks
+    loads = {key: count / average_task for key, count in counts.items()}
+    hot = [(key, math.ceil(load * _PIECES_PER_TASK)) for key, load in loads.items() if load > _HOT_TASK_SHARE]
     return literal_table(spark, hot, "_key BIGINT, _parts INT") if hot else None
 
 
@@ -67,7 +68,7 @@ def with_blocks(rows: DataFrame, order: str, row_count: int) -> DataFrame:
     spark = rows.sparkSession
     if row_count <= MIN_HOT_ROWS.of(spark):
         return rows.withColumn("block", F.lit(0))
-    wanted = min(_BLOCKS_PER_TASK * SHUFFLE_TASKS.of(spark), _MOST_BLOCKS)
+    wanted = min(_PIECES_PER_TASK * SHUFFLE_TASKS.of(spark), _MOST_BLOCKS)
     sample = rows.select(order).sample(min(wanted / row_count, 1.0), seed=0).orderBy(order).take(2 * wanted)
     # A Bucketizer needs at least one finite cut, even if the sample is empty.
     cuts = sorted({-math.inf, 0.0, math.inf, *(float(value) for (value,) in sample)})

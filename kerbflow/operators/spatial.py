@@ -87,9 +87,14 @@ class ZoneIndex:
         self._cubes = [_cube_of_point(level) for level in sorted(levels) or [0]]
         self._near_any_zone = _near_box(*extent) if levels else F.lit(True)
 
-    def matches(self, points: DataFrame) -> DataFrame:
-        """One row per point and zone that holds it, edge included, with the columns of both."""
-        candidates = self._entries.join_to(self._probes(points.where(self._near_any_zone)), ["_cube"])
+    def matches(self, points: DataFrame, typical: DataFrame | None = None) -> DataFrame:
+        """One row per point and zone that holds it, edge included, with the columns of both.
+
+        ``typical`` points show where a stream will be busy. They are read only for a large index.
+        """
+        probes = self._probes(points.where(self._near_any_zone))
+        typical_probes = None if typical is None else self._probes(typical)
+        candidates = self._entries.join_to(probes, ["_cube"], typical=typical_probes)
         return candidates.where(_gap("_centre") <= F.col("_reach")).select(*points.columns, *self.catalogue.columns)
 
     def nearest(self, points: DataFrame) -> DataFrame:

@@ -121,7 +121,6 @@ def dedupe_vehicles(elements: DataFrame, keys: Sequence[str] = READING_KEYS) ->
         if kind.name in elements.columns
         for aggregate in (
             F.max_by(kind.name, kind.place).alias(kind.name),
-            F.max(kind.place).alias(kind.place),
             F.min(kind.place).alias(f"{kind.name}_first_place"),
             F.count(kind.place).alias(f"{kind.name}_elements"),
         )

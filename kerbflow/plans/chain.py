@@ -11,7 +11,8 @@ from kerbflow.operators.telemetry import decode_readings
 from kerbflow.plans.ingest import ingest_files
 from kerbflow.plans.zones import publish_results
 from kerbflow.schemas import MEAN_COLUMNS, METRICS
-from kerbflow.sources.storage import exists, write_table
+from kerbflow.sources.files import exists
+from kerbflow.sources.storage import write_table
 from kerbflow.sources.topics import FolderTopic
 
 

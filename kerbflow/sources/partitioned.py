@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from kerbflow.sources import storage
+from kerbflow.sources import files, storage
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,7 @@ class PartitionedTable:
         """The stored rows of the top-level partitions that ``changes`` has rows for. No other is even listed."""
         spark, column = changes.sparkSession, self.partition_by[0]
         folders = (f"{self.path}/{column}={value}" for (value,) in changes.select(column).distinct().collect())
-        stored = [folder for folder in folders if storage.exists(spark, folder)]
+        stored = [folder for folder in folders if files.exists(spark, folder)]
         if not stored:
             return storage.literal_table(spark, [], self.schema)
         return spark.read.schema(self.schema).option("basePath", self.path).parquet(*stored)
@@ -50,13 +50,13 @@ class PartitionedTable:
         first: a batch that is replayed after a crash finishes from there and loses nothing.
         """
         spark = changes.sparkSession
-        if not storage.exists(spark, self.path):
+        if not files.exists(spark, self.path):
             self.replace_partitions(merge(changes))
             return
         staged_marker = f"{staging}/_batch_{batch_id}"
-        if not storage.exists(spark, staged_marker):
+        if not files.exists(spark, staged_marker):
             with storage.cached(changes):
                 merged = merge(self.read_touched(changes).unionByName(changes, allowMissingColumns=True))
                 storage.write_table(merged, staging)
-            storage.create_text(spark, staged_marker, "")
+            files.create_text(spark, staged_marker, "")
         self.replace_partitions(storage.read_stored(spark, staging, self.schema))

@@ -1,10 +1,8 @@
 """Working storage that outlives any executor."""
 
-import math
 import tempfile
-import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import closing, contextmanager
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -12,13 +10,12 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from kerbflow.sources import files
+
 CHECKPOINT_DIR_SETTING = "spark.checkpoint.dir"
 
 # How Spark names a table's data files and its own bookkeeping.
 _TABLE_FILE_PREFIXES = ("part-", "_")
-# By default Spark cuts no file finer than the first, and writers end a row group at about the second.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
-_LARGEST_ROW_GROUP_BYTES = 128 * 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,11 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new folder inside the shared one. It is removed when the application ends."""
-    folder = f"{shared_folder(spark)}/kerbflow-{label}-{uuid.uuid4().hex}"
-    filesystem, path = _resolve(spark, folder)
-    filesystem.mkdirs(path)
-    filesystem.deleteOnExit(path)
-    return folder
+    return files.temporary_folder(spark, shared_folder(spark), f"kerbflow-{label}")
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -73,7 +66,7 @@ def write_table(frame: DataFrame, path: str | None = None) -> DataFrame:
     spark = frame.sparkSession
     if path is None:
         path = f"{scratch_folder(spark, 'table')}/rows"
-    elif not all(name.startswith(_TABLE_FILE_PREFIXES) for name in _names_at(spark, path)):
+    elif not all(name.startswith(_TABLE_FILE_PREFIXES) for name in files.names_at(spark, path)):
         raise FileExistsError(f"{path} holds something other than a table that Spark wrote")
     frame.write.mode("overwrite").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
@@ -81,7 +74,7 @@ def write_table(frame: DataFrame, path: str | None = None) -> DataFrame:
 
 def read_stored(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """The Parquet table at ``path``; no rows if nothing has been written there yet."""
-    return spark.read.schema(schema).parquet(path) if exists(spark, path) else literal_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(path) if files.exists(spark, path) else literal_table(spark, [], schema)
 
 
 def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str | StructType) -> DataFrame:
@@ -89,58 +82,3 @@ def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str | S
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
-def exists(spark: SparkSession, location: str) -> bool:
-    filesystem, path = _resolve(spark, location)
-    return filesystem.exists(path)
-
-
-def parallel_readers(spark: SparkSession, location: str) -> int:
-    """About how many tasks can share the Parquet table at a location. A row group goes to one task."""
-    filesystem, path = _resolve(spark, location)
-    summary = filesystem.getContentSummary(path)
-    if summary.getDirectoryCount():
-        return max(summary.getFileCount(), summary.getLength() // _LARGEST_ROW_GROUP_BYTES)
-    with closing(spark._jvm.org.apache.parquet.hadoop.ParquetFileReader.open(filesystem.getConf(), path)) as file:
-        return min(len(file.getRowGroups()), math.ceil(summary.getLength() / _SMALLEST_SPLIT_BYTES))
-
-
-def ensure_folder(spark: SparkSession, location: str) -> None:
-    filesystem, path = _resolve(spark, location)
-    filesystem.mkdirs(path)
-
-
-def rename(spark: SparkSession, source: str, target: str) -> None:
-    filesystem, path = _resolve(spark, source)
-    if not filesystem.rename(path, _resolve(spark, target)[1]):
-        raise OSError(f"could not rename {source} to {target}")
-
-
-def read_text(spark: SparkSession, location: str) -> str:
-    """The content of a small UTF-8 file."""
-    filesystem, path = _resolve(spark, location)
-    with closing(filesystem.open(path)) as stream:
-        return stream.readAllBytes().decode()
-
-
-def create_text(spark: SparkSession, location: str, text: str) -> None:
-    """Write a new UTF-8 file, which appears whole or not at all."""
-    unfinished = f"{location}.{uuid.uuid4().hex}.tmp"
-    filesystem, path = _resolve(spark, unfinished)
-    with closing(filesystem.create(path)) as stream:
-        stream.write(text.encode())
-    rename(spark, unfinished, location)
-
-
-def _names_at(spark: SparkSession, location: str) -> Iterator[str]:
-    """The names in a folder, the name of a file, or nothing."""
-    filesystem, path = _resolve(spark, location)
-    if filesystem.exists(path):
-        yield from (status.getPath().getName() for status in filesystem.listStatus(path))
-
-
-def _resolve(spark: SparkSession, location: str):
-    """Hadoop's file system and path for a location, so that every scheme Spark reads works here too."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

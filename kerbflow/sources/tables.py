@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.geo import on_globe
 from kerbflow.schemas import TABLE_SCHEMAS
-from kerbflow.sources import storage
+from kerbflow.sources import files, storage
 
 LANDMARK_RADIUS_M = 200.0
 
@@ -30,8 +30,8 @@ def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """:func:`read_texts` as a stream of the table's files."""
     # The file stream source refuses a path to a single file, but takes a pattern that matches one.
-    files = spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
-    return _on_all_cores(files, f"{data_dir}/{name}.parquet")
+    stream = spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return _on_all_cores(stream, f"{data_dir}/{name}.parquet")
 
 
 def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +97,6 @@ def _on_all_cores(texts: DataFrame, path: str) -> DataFrame:
     """Spread a table whose few row groups would leave most cores idle; parsing costs far more than that shuffle."""
     spark = texts.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if storage.parallel_readers(spark, path) > cores / 2:
+    if files.parallel_readers(spark, path) > cores / 2:
         return texts
     return texts.repartition(cores, *(name for name, kind in texts.dtypes if kind == "bigint"))

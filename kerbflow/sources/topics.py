@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.schemas import MESSAGE_SCHEMA
-from kerbflow.sources import storage
+from kerbflow.sources import files
 
 KAFKA_FORMAT = "kafka"
 _KAFKA_SCHEME = "kafka://"
@@ -138,33 +138,33 @@ class FolderTopic(Topic):
     _SCHEMA = f"{MESSAGE_SCHEMA}, run_id BIGINT"
 
     def read(self, spark: SparkSession) -> DataFrame:
-        storage.ensure_folder(spark, self.path)
+        files.ensure_folder(spark, self.path)
         return spark.read.schema(self._SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
     def follow(self, spark: SparkSession) -> DataFrame:
-        storage.ensure_folder(spark, self.path)
+        files.ensure_folder(spark, self.path)
         return spark.readStream.schema(self._SCHEMA).parquet(self.path, recursiveFileLookup=True)
 
     def follow_from_newest(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """The newest position is the latest arrival time, so older files are skipped by their statistics."""
         position = f"{checkpoint}/subscribed_at.json"
-        if not storage.exists(spark, position):
-            has_begun = storage.exists(spark, f"{checkpoint}/offsets")
+        if not files.exists(spark, position):
+            has_begun = files.exists(spark, f"{checkpoint}/offsets")
             newest = None if has_begun else self.read(spark).agg(F.unix_micros(F.max("arrived_at"))).first()[0]
-            storage.create_text(spark, position, json.dumps(newest))
-        messages, newest = self.follow(spark), json.loads(storage.read_text(spark, position))
+            files.create_text(spark, position, json.dumps(newest))
+        messages, newest = self.follow(spark), json.loads(files.read_text(spark, position))
         return messages if newest is None else messages.where(F.col("arrived_at") > F.timestamp_micros(F.lit(newest)))
 
     def append(self, messages: DataFrame, delivery: str) -> None:
         """Add messages that already have their partition, offset and arrival time."""
         spark = messages.sparkSession
         pending, visible = f"{self.path}/_pending/{delivery}", f"{self.path}/{delivery}"
-        if storage.exists(spark, visible):
+        if files.exists(spark, visible):
             # Nothing is stored twice, but the publisher still waits for the number of messages.
             messages.write.format("noop").mode("append").save()
         else:
             messages.write.mode("overwrite").parquet(pending)
-            storage.rename(spark, pending, visible)
+            files.rename(spark, pending, visible)
 
     def _write(self, messages: DataFrame, delivery: str) -> None:
         # The low 33 bits of this id count the rows of a task.

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbflow.session import default_settings
+from kerbflow.sources.files import create_text, exists, read_text
 from kerbflow.sources.partitioned import PartitionedTable
-from kerbflow.sources.storage import cached, create_text, exists, literal_table, read_text, scratch_folder, write_table
+from kerbflow.sources.storage import cached, literal_table, scratch_folder, write_table
 from kerbflow.sources.topics import Topic
 
 logger = logging.getLogger(__name__)

@@ -23,13 +23,16 @@ from kerbflow.operators.spatial import ZoneIndex, zones_on_globe
 from kerbflow.operators.telemetry import decode_readings, decode_telemetry_strict, invalid_messages, placed_readings
 from kerbflow.schemas import COORDINATES, MEAN_COLUMNS, METRICS
 from kerbflow.sources.storage import literal_table
-from kerbflow.sources.tables import read_geofences, read_landmarks, stream_telemetry
+from kerbflow.sources.tables import read_geofences, read_landmarks, read_table, stream_telemetry
 from kerbflow.sources.topics import FolderTopic, Topic
 from kerbflow.streaming.runner import StreamRun, await_all, scratch_run
 from kerbflow.streaming.windows import closed_windows, with_watermark
 
 VALIDATION_MODES = ("permissive", "strict", "fail")
 
+# This part of a topic's history is enough to find its busy spots.
+_HISTORY_FRACTION = 0.1
+
 
 @dataclass(frozen=True)
 class ZoneJob:
@@ -54,7 +57,7 @@ class ZoneJob:
         if self.validation not in VALIDATION_MODES:
             raise ValueError(f"validation must be one of {', '.join(VALIDATION_MODES)}, not {self.validation!r}")
 
-    def figures(self, messages: DataFrame, zones: DataFrame) -> DataFrame:
+    def figures(self, messages: DataFrame, zones: DataFrame, history: DataFrame | None = None) -> DataFrame:
         """A stream of ``window_start, zone, vehicle_count, avg_*``, one row per closed window and zone."""
         fields = ("vehicle_id", *self.attributes)
         if self.validation == "permissive":
@@ -64,13 +67,20 @@ class ZoneJob:
         readings = with_watermark(readings.select("sim_time", *COORDINATES, *fields), self.delay_s)
         if self.range_checked:
             readings, zones = within_range(readings), zones_on_globe(zones)
-        return closed_windows(ZoneIndex(zones).matches(readings), ["zone"], self.windowing, self.attributes, self.exact)
+        typical = None if history is None else decode_readings(history.sample(_HISTORY_FRACTION, seed=0))
+        matched = ZoneIndex(zones).matches(readings, typical)
+        return closed_windows(matched, ["zone"], self.windowing, self.attributes, self.exact)
+
+    def start(
+        self, messages: DataFrame, zones: DataFrame, results: Topic, run: StreamRun, history: DataFrame | None = None
+    ) -> StreamingQuery:
+        """Publish each closed window as a JSON message.
 
-    def start(self, messages: DataFrame, zones: DataFrame, results: Topic, run: StreamRun) -> StreamingQuery:
-        """Publish each closed window as a JSON message."""
+        With a catalogue too large to broadcast, a ``history`` of earlier messages makes the join much cheaper.
+        """
         run.pin(messages.sparkSession, **asdict(self.windowing), attributes=self.attributes, exact=self.exact)
         fields = result_columns(self.dialect, self.windowing.size_s, self.attributes)
-        return run.publish(self.figures(messages, zones), lambda batch: encode_results(batch, fields), results)
+        return run.publish(self.figures(messages, zones, history), lambda batch: encode_results(batch, fields), results)
 
 
 ESTIMATING_JOB = ZoneJob(exact=False)
@@ -120,7 +130,8 @@ def geofence_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streaming job against the geofence catalogue."""
     output, run = scratch_run(spark)
     results, job = FolderTopic(output), ZoneJob(range_checked=True)
-    await_all(job.start(stream_telemetry(spark, data_dir), read_geofences(spark, data_dir), results, run))
+    history = read_table(spark, data_dir, "telemetry_messages")
+    await_all(job.start(stream_telemetry(spark, data_dir), read_geofences(spark, data_dir), results, run, history))
     return published_figures(spark, results)
 
 

@@ -7,6 +7,8 @@ from kerbflow.operators.joins import LookupTable, spread_join
 from kerbflow.operators.skew import hot_keys, split_hot, stored_in_blocks
 from kerbflow.operators.tracks import track_points, with_previous
 from kerbflow.settings import BROADCAST_LIMIT_BYTES
+from kerbflow.sources.storage import write_table
+from kerbflow.streaming.runner import StreamRun, await_all
 from tests.comparison import assert_same_rows
 from tests.sessions import AS_AT_SCALE, NOT_ADAPTIVE, session_with
 
@@ -73,6 +75,17 @@ def test_spread_join_equals_a_plain_join_and_parts_the_hot_key(spark, how):
         assert joined.select("key", F.spark_partition_id()).where("key = 0").distinct().count() > 2
 
 
+def test_a_stream_is_joined_whole_whatever_its_typical_rows_suggest(spark, tmp_path):
+    session = session_with(spark, AS_AT_SCALE)
+    readings = write_table(lopsided(session, "id").where("reading_id % 29 = 0"), f"{tmp_path}/readings")
+    stream = session.readStream.schema(readings.schema).parquet(f"{tmp_path}/readings")
+    names = readings.select("vehicle_id").distinct()
+    for name, typical in (("right", readings), ("wrong", readings.withColumn("vehicle_id", F.lit("1")))):
+        joined = spread_join(stream, names, ["vehicle_id"], typical=typical).select(readings.columns)
+        await_all(StreamRun(f"{tmp_path}/checkpoint/{name}").append_to_table(joined, f"{tmp_path}/{name}"))
+        assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}").collect(), readings.collect())
+
+
 def test_the_texts_in_a_lookup_table_count_towards_its_size(spark):
     rows = session_with(spark, {BROADCAST_LIMIT_BYTES.key: 10_000}).range(10)
     short, long = (rows.withColumn("nested", F.struct(F.lit("x" * length).alias("text"))) for length in (1, 1000))

@@ -4,7 +4,7 @@ import pytest
 
 from kerbflow.operators.ranking import latest_rows
 from kerbflow.session import default_settings
-from kerbflow.sources import storage
+from kerbflow.sources import files, storage
 from kerbflow.sources.partitioned import PartitionedTable
 from kerbflow.sources.storage import literal_table
 from kerbflow.sources.topics import FolderTopic, KafkaTopic, open_topic
@@ -55,7 +55,7 @@ def test_a_folder_topic_keeps_order_and_takes_a_delivery_once(spark, tmp_path):
 
 def test_an_unfinished_delivery_is_invisible(spark, tmp_path, monkeypatch):
     topic = FolderTopic(f"{tmp_path}/topic")
-    monkeypatch.setattr(storage, "rename", lambda *_: None)
+    monkeypatch.setattr(files, "rename", lambda *_: None)
     topic.publish(literal_table(spark, [("a",)], "payload STRING"))
     assert topic.read(spark).count() == 0
 
