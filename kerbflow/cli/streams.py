@@ -76,7 +76,7 @@ def stream(spark: SparkSession, options: Namespace) -> None:
         validation=options.validation,
         dialect=shared.chosen_dialect(options),
         delay_s=options.delay,
-        range_checked=bool(options.geofences),
+        geofences=bool(options.geofences),
     )
     run, source = shared.chosen_run(options), options.source
     messages = source.follow_from_newest(spark, run.checkpoint) if options.start == "latest" else source.follow(spark)

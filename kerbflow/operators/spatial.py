@@ -21,6 +21,8 @@ from kerbflow.operators.columns import built_once, filter_barrier, with_computed
 from kerbflow.operators.joins import LookupTable, spread_join
 from kerbflow.schemas import COORDINATES
 
+_CIRCLE = ["lat", "lon", "radius_m"]
+
 # Cubes of level n have an edge of 200 * 16**n metres. A zone takes the finest that suits its radius.
 _FINEST_EDGE_M = 200
 _EDGE_GROWTH = 16
@@ -52,6 +54,17 @@ def zones_on_globe(zones: DataFrame) -> DataFrame:
     return zones.where(on_globe(F.col("lat"), F.col("lon")))
 
 
+def distinct_circles(zones: DataFrame) -> DataFrame:
+    """One zone per circle, under the least of its names, so that no point is matched once per copy."""
+    return zones.groupBy(_CIRCLE).agg(F.min("zone").alias("zone"))
+
+
+def under_every_name(figures: DataFrame, zones: DataFrame) -> DataFrame:
+    """Repeat rows that were computed for :func:`distinct_circles` for each ``zone`` with the same circle."""
+    names = distinct_circles(zones).join(zones.withColumnRenamed("zone", "_name"), _CIRCLE).select("zone", "_name")
+    return figures.join(names, "zone").withColumn("zone", F.col("_name")).select(figures.columns)
+
+
 def inside_zone(point: Column) -> Column:
     """On a row of :meth:`ZoneIndex.matches`: whether another point, given as a struct, lies in the row's zone."""
     centre = position_of(F.col("lat"), F.col("lon"))

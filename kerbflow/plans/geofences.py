@@ -1,8 +1,10 @@
 """Reports for a large catalogue of circles, each with a radius of its own.
 
-Unlike landmarks, geofences ignore coordinates out of range, their own and those of readings.
+Unlike landmarks, geofences ignore coordinates out of range, their own and those of readings. A
+circle may be listed under many names, and is matched to the readings only once.
 """
 
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,20 +13,34 @@ from pyspark.sql import functions as F
 from kerbflow.functions.geo import EARTH_RADIUS_M
 from kerbflow.functions.numbers import is_finite
 from kerbflow.operators.coverage import greedy_cover
-from kerbflow.operators.figures import Windowing, reading_count, totals, vehicle_count, window_figures, window_start
+from kerbflow.operators.figures import (
+    MINUTES,
+    Windowing,
+    reading_count,
+    totals,
+    vehicle_count,
+    window_figures,
+    window_start,
+)
 from kerbflow.operators.ranking import top_rows
 from kerbflow.operators.readings import usable, within_range
-from kerbflow.operators.spatial import ZoneIndex, distance_to_centre, union_zones, zones_on_globe
+from kerbflow.operators.spatial import (
+    ZoneIndex,
+    distance_to_centre,
+    distinct_circles,
+    under_every_name,
+    union_zones,
+    zones_on_globe,
+)
 from kerbflow.plans.zones import readings_in_zones
-from kerbflow.schemas import COORDINATES
+from kerbflow.schemas import COORDINATES, METRICS
 from kerbflow.sources.storage import literal_table
 from kerbflow.sources.tables import read_geofences, read_landmarks, read_readings
 
 
 def readings_in_geofences(readings: DataFrame, geofences: DataFrame, *required: str) -> DataFrame:
-    """One row per ``geofence`` that holds it, for every reading that has ``required``."""
-    matched = readings_in_zones(within_range(readings), ZoneIndex(zones_on_globe(geofences)), *required)
-    return matched.withColumnRenamed("zone", "geofence")
+    """One row per ``zone`` that holds it, for every reading that has ``required``."""
+    return readings_in_zones(within_range(readings), ZoneIndex(zones_on_globe(geofences)), *required)
 
 
 def watched_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,26 +48,39 @@ def watched_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     readings, geofences = _inputs(spark, data_dir)
     matches = {
         "landmark": readings_in_zones(readings, ZoneIndex(read_landmarks(spark, data_dir))),
-        "geofence": readings_in_geofences(readings, geofences).withColumnRenamed("geofence", "zone"),
+        "geofence": readings_in_geofences(readings, geofences),
     }
     both = union_zones(matched.withColumn("kind", F.lit(kind)) for kind, matched in matches.items())
     return both.select("reading_id", "kind", F.col("zone").alias("location"), distance_to_centre())
 
 
+def geofence_figures(
+    readings: DataFrame,
+    geofences: DataFrame,
+    windowing: Windowing = MINUTES,
+    metrics: Sequence[str] = METRICS,
+    exact: bool = True,
+) -> DataFrame:
+    """Per window and geofence with traffic: its readings, its vehicles and the mean of each of ``metrics``."""
+    matched = readings_in_geofences(readings, distinct_circles(geofences), "sim_time")
+    figures = window_figures(matched, ["zone"], windowing, metrics, exact)
+    return under_every_name(figures, geofences).withColumnRenamed("zone", "geofence")
+
+
 def geofence_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings, vehicles and mean metrics per geofence and minute."""
-    return window_figures(readings_in_geofences(*_inputs(spark, data_dir), "sim_time"), ["geofence"])
+    return geofence_figures(*_inputs(spark, data_dir))
 
 
 def geofence_vehicles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated vehicles per geofence and quarter hour, with a fixed amount of state per group."""
-    matched = readings_in_geofences(*_inputs(spark, data_dir), "sim_time")
-    return window_figures(matched, ["geofence"], Windowing.tumbling(900), metrics=(), exact=False)
+    return geofence_figures(*_inputs(spark, data_dir), Windowing.tumbling(900), metrics=(), exact=False)
 
 
 def exclusive_totals(readings: DataFrame, geofences: DataFrame) -> DataFrame:
     """Totals for every geofence, counting each reading only for the nearest one that holds it."""
-    assigned = ZoneIndex(zones_on_globe(geofences)).nearest(usable(within_range(readings), *COORDINATES))
+    index = ZoneIndex(distinct_circles(zones_on_globe(geofences)))
+    assigned = index.nearest(usable(within_range(readings), *COORDINATES))
     figures = assigned.groupBy("zone").agg(reading_count(), vehicle_count(), *totals(["co2", "nox", "pmx"]))
     complete = geofences.select("zone").join(figures, "zone", "left")
     return complete.fillna(0, ["reading_count", "vehicle_count"]).withColumnRenamed("zone", "geofence")
@@ -65,12 +94,14 @@ def geofence_exclusive_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def pollution_ranking(readings: DataFrame, geofences: DataFrame, window_s: int = 300, count: int = 10) -> DataFrame:
     """Per window, the ``count`` geofences with the greatest summed NOx."""
     loads = (
-        readings_in_geofences(readings, geofences, "sim_time", "nox")
-        .groupBy(window_start(window_s), "geofence")
-        .agg(F.sum("nox").alias("total_nox"), reading_count(), vehicle_count())
+        readings_in_geofences(readings, distinct_circles(geofences), "sim_time", "nox")
+        .groupBy(window_start(window_s), "zone")
+        .agg(*totals(["nox"]), reading_count(), vehicle_count())
+    )
+    leaders = top_rows(under_every_name(loads, geofences), ["window_start"], "total_nox", "zone", count)
+    return leaders.select(
+        "window_start", "rank_no", F.col("zone").alias("geofence"), "total_nox", "reading_count", "vehicle_count"
     )
-    leaders = top_rows(loads, ["window_start"], "total_nox", "geofence", count)
-    return leaders.select("window_start", "rank_no", "geofence", "total_nox", "reading_count", "vehicle_count")
 
 
 def geofence_pollution_ranking(spark: SparkSession, data_dir: str, window_s: int = 300, count: int = 10) -> DataFrame:
@@ -116,8 +147,8 @@ def choose_coverage(
     readings: DataFrame, geofences: DataFrame, count: int = 10, max_radius_m: float = 200.0
 ) -> DataFrame:
     """Pick up to ``count`` small geofences, each the one that sees the most vehicles not seen so far."""
-    candidates = geofences.where(F.col("radius_m") <= max_radius_m)
-    sightings = readings_in_geofences(readings, candidates, "vehicle_id").select("geofence", "vehicle_id").distinct()
+    candidates = distinct_circles(geofences.where(F.col("radius_m") <= max_radius_m))
+    sightings = readings_in_geofences(readings, candidates, "vehicle_id").select("zone", "vehicle_id").distinct()
     picks = greedy_cover(sightings.toDF("candidate", "element").withColumn("weight", F.lit(1)), count)
     covered = accumulate(pick.gain for pick in picks)
     return literal_table(

@@ -19,7 +19,7 @@ from kerbflow.operators.results import (
     result_columns,
     results_as_sent,
 )
-from kerbflow.operators.spatial import ZoneIndex, zones_on_globe
+from kerbflow.operators.spatial import ZoneIndex, distinct_circles, under_every_name, zones_on_globe
 from kerbflow.operators.telemetry import decode_readings, decode_telemetry_strict, invalid_messages, placed_readings
 from kerbflow.schemas import COORDINATES, MEAN_COLUMNS, METRICS
 from kerbflow.sources.storage import literal_table
@@ -39,9 +39,10 @@ class ZoneJob:
     """What the job computes, and how it reads and writes.
 
     ``validation`` is ``permissive`` to use whatever can be read of a message, ``strict`` to use
-    only valid messages, or ``fail`` to stop at the first invalid one. ``range_checked`` keeps
-    coordinates out of range from matching. Other windows, attributes or another way of counting
-    need a new checkpoint.
+    only valid messages, or ``fail`` to stop at the first invalid one. ``geofences`` says that the
+    zones are such a catalogue: coordinates out of range match nothing, and a circle with several
+    names is computed once. A change of any setting but the validation, the dialect and the delay
+    needs a new checkpoint.
     """
 
     windowing: Windowing = MINUTES
@@ -50,7 +51,7 @@ class ZoneJob:
     validation: str = "permissive"
     dialect: Dialect = TEXT_DIALECT
     delay_s: int = WATERMARK_DELAY_S
-    range_checked: bool = False
+    geofences: bool = False
 
     def __post_init__(self):
         object.__setattr__(self, "attributes", select_metrics(self.attributes))
@@ -65,7 +66,7 @@ class ZoneJob:
         else:
             readings = placed_readings(decode_telemetry_strict(messages, fail=self.validation == "fail"))
         readings = with_watermark(readings.select("sim_time", *COORDINATES, *fields), self.delay_s)
-        if self.range_checked:
+        if self.geofences:
             readings, zones = within_range(readings), zones_on_globe(zones)
         typical = None if history is None else decode_readings(history.sample(_HISTORY_FRACTION, seed=0))
         matched = ZoneIndex(zones).matches(readings, typical)
@@ -78,9 +79,15 @@ class ZoneJob:
 
         With a catalogue too large to broadcast, a ``history`` of earlier messages makes the join much cheaper.
         """
-        run.pin(messages.sparkSession, **asdict(self.windowing), attributes=self.attributes, exact=self.exact)
+        state = {name: getattr(self, name) for name in ("attributes", "exact", "geofences")}
+        run.pin(messages.sparkSession, **asdict(self.windowing), **state)
         fields = result_columns(self.dialect, self.windowing.size_s, self.attributes)
-        return run.publish(self.figures(messages, zones, history), lambda batch: encode_results(batch, fields), results)
+
+        def encode(batch: DataFrame) -> DataFrame:
+            return encode_results(under_every_name(batch, zones) if self.geofences else batch, fields)
+
+        circles = distinct_circles(zones) if self.geofences else zones
+        return run.publish(self.figures(messages, circles, history), encode, results)
 
 
 ESTIMATING_JOB = ZoneJob(exact=False)
@@ -129,7 +136,7 @@ def zone_stream_gapped(spark: SparkSession, data_dir: str) -> DataFrame:
 def geofence_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streaming job against the geofence catalogue."""
     output, run = scratch_run(spark)
-    results, job = FolderTopic(output), ZoneJob(range_checked=True)
+    results, job = FolderTopic(output), ZoneJob(geofences=True)
     history = read_table(spark, data_dir, "telemetry_messages")
     await_all(job.start(stream_telemetry(spark, data_dir), read_geofences(spark, data_dir), results, run, history))
     return published_figures(spark, results)

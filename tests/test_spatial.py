@@ -3,7 +3,14 @@ import random
 
 import pytest
 
-from kerbflow.operators.spatial import ZoneIndex, distance_to_centre, radius_filter, union_zones
+from kerbflow.operators.spatial import (
+    ZoneIndex,
+    distance_to_centre,
+    distinct_circles,
+    radius_filter,
+    under_every_name,
+    union_zones,
+)
 from kerbflow.sources.storage import literal_table
 from tests.brute_force import metres_between
 from tests.builders import PARK, SQUARE, zones_of
@@ -87,6 +94,13 @@ def test_the_edge_is_inside_and_unusable_zones_hold_nothing(spark):
     assert_same_rows(matched.select("point", "zone", distance_to_centre()).collect(), expected)
 
 
+def test_copies_of_a_circle_are_matched_once_and_reported_under_every_name(spark):
+    zones = zones_of(spark, PARK, ("wider", *SQUARE[1:3], 300), *((name, *SQUARE[1:]) for name in "cab"))
+    matched = ZoneIndex(distinct_circles(zones)).matches(points_of(spark, SQUARE[1:3])).select("zone")
+    assert sorted(row.zone for row in matched.collect()) == ["a", "wider"]
+    assert sorted(row.zone for row in under_every_name(matched, zones).collect()) == ["a", "b", "c", "wider"]
+
+
 def test_matching_equals_the_union_of_radius_extracts(spark):
     zones = [(*zone[:3], 300.0) for zone in (SQUARE, PARK)]
     between, wrapped, over_the_pole = (40.7558, -73.98435), (400.758, 286.0145), (139.242, 106.0145)

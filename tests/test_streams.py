@@ -143,7 +143,7 @@ def test_windows_of_any_shape_are_aligned_and_close_on_time(spark, catch_up, zon
 
 def test_readings_that_match_nothing_still_close_windows(spark, catch_up, zones, output):
     wrapped = telemetry(1e300, "out of range", latitude=400.758)
-    catch_up(ZoneJob(range_checked=True).start, zones, FolderTopic(output), sending=[telemetry(5, "a"), wrapped])
+    catch_up(ZoneJob(geofences=True).start, zones, FolderTopic(output), sending=[telemetry(5, "a"), wrapped])
     assert counts(spark, FolderTopic(output)) == [(0, 1)]
 
 
