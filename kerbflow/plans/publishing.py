@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.operators.figures import WATERMARK_DELAY_S
-from kerbflow.operators.readings import usable
+from kerbflow.operators.readings import usable, without_copies
 from kerbflow.operators.telemetry import decode_telemetry, encode_telemetry
 from kerbflow.schemas import ARRIVAL_ORDER, TELEMETRY_FIELDS
 from kerbflow.sources.storage import scratch_folder, write_table
@@ -50,7 +50,7 @@ def publish_telemetry(messages: DataFrame, topic: Topic, pacing: Pacing | None =
 
 def replay_messages(readings: DataFrame) -> DataFrame:
     """``reading_id, timestamp, payload`` for stored readings, exact copies once."""
-    once = usable(readings).dropDuplicates(["reading_id"]).withColumnRenamed("sim_time", "timestamp")
+    once = usable(without_copies(readings)).withColumnRenamed("sim_time", "timestamp")
     return once.select("reading_id", "timestamp", encode_telemetry())
 
 

@@ -5,6 +5,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from kerbflow.operators.readings import without_copies
 from kerbflow.operators.spatial import ZoneIndex
 from kerbflow.operators.telemetry import decode_readings
 from kerbflow.plans import geofences, topic_reports, trace_reports, vehicles, zones
@@ -64,6 +65,11 @@ def test_messages_are_shuffled_for_parsing_only_if_their_file_cannot_be_split(
     assert ("Exchange" in plan_of(read_texts(spark, str(tmp_path), "result_messages"))) == (shuffled and cores > 1)
 
 
+def test_copies_are_dropped_before_they_are_shuffled(spark, sample_dir, plan_of):
+    plan = plan_of(without_copies(read_readings(spark, sample_dir)))
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
+
+
 def test_filters_do_not_repeat_the_parsing(spark, sample_dir, plan_of):
     matched = ZoneIndex(read_landmarks(spark, sample_dir)).matches(decode_readings(read_telemetry(spark, sample_dir)))
     assert sum("from_json" in line for line in plan_of(matched).splitlines()) == 1
