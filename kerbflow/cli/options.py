@@ -6,11 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbflow.operators.figures import MINUTES, Windowing, select_metrics
+from kerbflow.operators.figures import ALL_ATTRIBUTES, MINUTES, Windowing, select_metrics
 from kerbflow.operators.results import TEXT_DIALECT, Dialect
 from kerbflow.plans.publishing import Pacing
 from kerbflow.reports import summary
-from kerbflow.schemas import METRICS, READING_SCHEMA
+from kerbflow.schemas import READING_SCHEMA
 from kerbflow.sources.tables import (
     LANDMARK_RADIUS_M,
     check_places,
@@ -89,7 +89,7 @@ def trace_options(parser: ArgumentParser) -> None:
 
 
 def figure_options(parser: ArgumentParser) -> None:
-    parser.add_argument("--attributes", type=checked(select_metrics), default=METRICS, help=",".join(METRICS))
+    parser.add_argument("--attributes", type=checked(select_metrics), default=ALL_ATTRIBUTES, help=ALL_ATTRIBUTES)
     parser.add_argument("--estimate", dest="exact", action="store_false", help="count vehicles with a sketch")
 
 

@@ -37,6 +37,7 @@ class Windowing:
 
 
 MINUTES = Windowing.tumbling(60)
+ALL_ATTRIBUTES = ",".join(METRICS)
 
 
 def select_metrics(attributes: str | Iterable[str]) -> tuple[str, ...]:

@@ -57,6 +57,7 @@ class WindowStore:
             f"{path}/partials",
             f"{keys}, vehicle_id STRING, reading_count BIGINT, {sums}, period BIGINT, load_id BIGINT",
             ("period", "load_id"),
+            scattered=True,
         )
         self.figures = PartitionedTable(
             f"{path}/figures",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.operators.columns import with_computed
 from kerbflow.operators.figures import (
+    ALL_ATTRIBUTES,
     MINUTES,
     Windowing,
     merged_means,
@@ -21,7 +22,7 @@ from kerbflow.operators.results import TEXT_DIALECT, Dialect, encode_results, re
 from kerbflow.operators.spatial import ZoneIndex, distance_to_centre, radius_filter
 from kerbflow.schemas import COORDINATES, METRICS
 from kerbflow.sources.storage import scratch_folder, write_table
-from kerbflow.sources.tables import read_landmarks, read_readings
+from kerbflow.sources.tables import LANDMARK_RADIUS_M, read_landmarks, read_readings
 from kerbflow.sources.topics import FolderTopic, Topic
 
 TABLE_DIALECT = Dialect("spark", "seconds")
@@ -52,9 +53,19 @@ def analyse_zones(
     return figures.select(result_columns(dialect, windowing.size_s, metrics))
 
 
-def zone_analytics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def zone_analytics(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    radius_m: float = LANDMARK_RADIUS_M,
+    window_s: int = 60,
+    slide_s: int = 60,
+    attributes: str = ALL_ATTRIBUTES,
+) -> DataFrame:
     """Write a table of vehicles and mean speed, emissions and noise per landmark and minute."""
-    return write_table(analyse_zones(*readings_and_landmarks(spark, data_dir)), output)
+    landmarks = ZoneIndex(read_landmarks(spark, data_dir, radius_m))
+    results = analyse_zones(read_readings(spark, data_dir), landmarks, Windowing(window_s, slide_s), attributes)
+    return write_table(results, output)
 
 
 def zone_long_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ class PartitionedTable:
     """A plain partitioned Parquet table with one writer. A change costs only the partitions it touches.
 
     Partition values are numbers, or texts that need no escaping in a path. ``scattered`` says
-    that a change may touch many partitions. Its rows are then gathered before they are written,
-    so that a small partition gets one file and not one per task.
+    that a task may hold only a few rows each of several partitions. The rows are then gathered
+    before they are written, so that a small partition gets one file and not one per task.
     """
 
     path: str

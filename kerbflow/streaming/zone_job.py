@@ -2,12 +2,12 @@
 
 import time
 from collections.abc import Iterable
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbflow.operators.figures import MINUTES, WATERMARK_DELAY_S, Windowing, select_metrics
+from kerbflow.operators.figures import ALL_ATTRIBUTES, MINUTES, WATERMARK_DELAY_S, Windowing, select_metrics
 from kerbflow.operators.readings import within_range
 from kerbflow.operators.results import (
     MILLISECOND_DIALECT,
@@ -105,25 +105,33 @@ def published_figures(spark: SparkSession, results: Topic) -> DataFrame:
     return decoded.select(bound_seconds("window_start"), "location", "vehicle_count", *MEAN_COLUMNS)
 
 
-def zone_stream_estimated(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_stream_estimated(
+    spark: SparkSession, data_dir: str, window_s: int = 60, slide_s: int = 60, attributes: str = ALL_ATTRIBUTES
+) -> DataFrame:
     """Estimated vehicles and mean metrics per landmark and minute, from JSON telemetry to JSON results."""
-    return _as_sent(spark, _catch_up(spark, data_dir, ESTIMATING_JOB), ESTIMATING_JOB)
+    job = replace(ESTIMATING_JOB, windowing=Windowing(window_s, slide_s), attributes=attributes)
+    return _as_sent(spark, _catch_up(spark, data_dir, job), job)
 
 
-def zone_stream_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_stream_strict(
+    spark: SparkSession, data_dir: str, window_s: int = 60, slide_s: int = 60, attributes: str = ALL_ATTRIBUTES
+) -> DataFrame:
     """Exact vehicles and means from validated telemetry, with millisecond bounds. Invalid messages are set aside."""
+    job = replace(STRICT_JOB, windowing=Windowing(window_s, slide_s), attributes=attributes)
     output, run = scratch_run(spark)
     messages, results = stream_telemetry(spark, data_dir), FolderTopic(f"{output}/results")
     await_all(
         start_quarantine(messages, f"{output}/quarantine", run),
-        STRICT_JOB.start(messages, read_landmarks(spark, data_dir), results, run),
+        job.start(messages, read_landmarks(spark, data_dir), results, run),
     )
-    return _as_sent(spark, results, STRICT_JOB)
+    return _as_sent(spark, results, job)
 
 
-def zone_stream_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_stream_sliding(
+    spark: SparkSession, data_dir: str, window_s: int = 60, slide_s: int = 30, attributes: str = "speed,co2,noise"
+) -> DataFrame:
     """Speed, CO2 and noise per landmark in windows of a minute that start every 30 seconds."""
-    job = ZoneJob(Windowing(60, 30), "speed,co2,noise")
+    job = ZoneJob(Windowing(window_s, slide_s), attributes)
     return _as_sent(spark, _catch_up(spark, data_dir, job), job)
 
 

@@ -53,10 +53,13 @@ def test_commands_on_stored_readings(spark, kerbflow, tmp_path):
 
 
 def test_the_parameters_of_a_report_are_options(kerbflow, tmp_path):
-    write_tables(tmp_path, readings=[reading(time, "a", reading_id=time) for time in (0, 1, 100)])
+    rows = [reading(time, "a", reading_id=time) for time in (0, 1, 100)]
+    write_tables(tmp_path, readings=rows, landmarks=[SQUARE[:3]])
     assert kerbflow("report vehicle_trips --data ~ --max-gap-s 0.5 --output ~/trips").startswith("wrote 3 rows")
     assert kerbflow("report vehicle_sample --data ~ --fraction 1 --output ~/sample").startswith("wrote 3 rows")
     assert kerbflow("report radius_extract --data ~ --name Corner --lat 40.758 --lon -73.9855").count("Corner") == 3
+    shown = kerbflow("report zone_analytics --data ~ --window-s 200 --slide-s 200 --attributes noise")
+    assert shown.count("Square") == 1 and "avg_noise" in shown and "avg_speed" not in shown
 
 
 def test_following_a_topic(spark, kerbflow, tmp_path):

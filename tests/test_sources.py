@@ -24,6 +24,11 @@ def test_working_data_goes_to_the_folder_that_the_session_names(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_checkpoint_depends_on_nothing_that_an_executor_holds(spark):
+    lineage = storage.checkpoint(spark.range(9).groupBy("id").count()).rdd.toDebugString().decode()
+    assert "ReliableCheckpointRDD" in lineage and "Shuffled" not in lineage
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
