@@ -6,12 +6,13 @@ from kerbflow import cli
 from kerbflow.sources.topics import FolderTopic
 from kerbflow.streaming.serving import read_markers
 from tests.builders import SQUARE, Producer, emission, position, reading, telemetry, timestep, write_tables, write_trace
+from tests.sessions import session_with
 
 
 @pytest.fixture
 def kerbflow(spark, tmp_path, monkeypatch, capsys):
     """Run a command line, in which ``~`` is the test's folder, and return what it printed."""
-    monkeypatch.setattr(cli, "create_session", lambda: spark)
+    monkeypatch.setattr(cli, "create_session", lambda: session_with(spark, {"spark.sql.caseSensitive": "true"}))
     (tmp_path / "places.csv").write_text('landmark,lat,lon\n"Square, north",40.758,-73.9855\n')
 
     def run(line: str) -> str:

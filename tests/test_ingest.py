@@ -116,6 +116,14 @@ def test_a_step_is_exactly_one_well_formed_timestep(spark):
     assert list(map(tuple, sizes.collect())) == [*counts.values(), *[(None, None, None)] * len(unreadable)]
 
 
+def test_a_case_sensitive_session_ignores_names_in_another_case(spark):
+    session = session_with(spark, {"spark.sql.caseSensitive": "true"})
+    xml = timestep(1, emission("a", co2="9", NOx=None, nox="3"), '<Vehicle id="b"/>')
+    timesteps = traces.readable_timesteps(literal_table(session, [(1, 1, xml)], STEP_SCHEMA), traces.EMISSIONS)
+    elements = traces.unnest_vehicles(timesteps, traces.EMISSIONS)
+    assert_same_rows(elements.select("vehicle_id", "emission.CO2", "emission.NOx").collect(), [("a", "2500", None)])
+
+
 def test_elements_equal_those_of_pythons_xml_parser(spark, sample_dir):
     steps, expected = read_table(spark, sample_dir, "emission_steps"), []
     for step_id, _, xml in steps.collect():
