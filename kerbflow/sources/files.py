@@ -52,11 +52,15 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 
 def create_text(spark: SparkSession, location: str, text: str) -> None:
-    """Write a new UTF-8 file, which appears whole or not at all."""
+    create(spark, location, text.encode())
+
+
+def create(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a new file, which appears whole or not at all."""
     unfinished = f"{location}.{uuid.uuid4().hex}.tmp"
     filesystem, path = _resolve(spark, unfinished)
     with closing(filesystem.create(path)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
     rename(spark, unfinished, location)
 
 

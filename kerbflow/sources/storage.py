@@ -58,7 +58,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def write_table(frame: DataFrame, path: str | None = None) -> DataFrame:
+def write_table(frame: DataFrame, path: str | None = None, compression: str | None = None) -> DataFrame:
     """Store a frame as a Parquet table, by default in a scratch folder, and return it as stored.
 
     A table from an earlier run is replaced. A location that holds anything else is refused.
@@ -68,7 +68,7 @@ def write_table(frame: DataFrame, path: str | None = None) -> DataFrame:
         path = f"{scratch_folder(spark, 'table')}/rows"
     elif not all(name.startswith(_TABLE_FILE_PREFIXES) for name in files.names_at(spark, path)):
         raise FileExistsError(f"{path} holds something other than a table that Spark wrote")
-    frame.write.mode("overwrite").parquet(path)
+    frame.write.mode("overwrite").parquet(path, compression=compression)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -24,14 +24,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of JSON or XML texts that are about to be parsed."""
-    return _on_all_cores(read_table(spark, data_dir, name), f"{data_dir}/{name}.parquet")
+    return on_all_cores(read_table(spark, data_dir, name), f"{data_dir}/{name}.parquet")
 
 
 def stream_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """:func:`read_texts` as a stream of the table's files."""
     # The file stream source refuses a path to a single file, but takes a pattern that matches one.
     stream = spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
-    return _on_all_cores(stream, f"{data_dir}/{name}.parquet")
+    return on_all_cores(stream, f"{data_dir}/{name}.parquet")
 
 
 def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,10 +93,11 @@ def check_radius(radius_m: float) -> float:
     return float(radius_m)
 
 
-def _on_all_cores(texts: DataFrame, path: str) -> DataFrame:
+def on_all_cores(texts: DataFrame, path: str) -> DataFrame:
     """Spread a table whose few row groups would leave most cores idle; parsing costs far more than that shuffle."""
     spark = texts.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if files.parallel_readers(spark, path) > cores / 2:
         return texts
-    return texts.repartition(cores, *(name for name, kind in texts.dtypes if kind == "bigint"))
+    numbers = [texts[index] for index, (_, kind) in enumerate(texts.dtypes) if kind == "bigint"]
+    return texts.repartition(cores, *numbers)
