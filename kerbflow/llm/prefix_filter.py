@@ -1,0 +1,61 @@
+"""An exact filter for pairs of similar shingle sets (Xiao, Wang, Lin and Yu, 2008).
+
+With all shingles ordered from rare to common, two similar sets must share one near the start of both.
+Documents that have only a widespread passage in common therefore never meet.
+"""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from kerbflow.llm.graph import Stored, join_skewed
+from kerbflow.llm.shingles import shingle_hashes
+from kerbflow.llm.tasks import Columns, map_batches
+from kerbflow.sources.storage import checkpoint
+
+
+def possible_links(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """``one, other``: a superset of the similar pairs between components, for ``doc_id, component_id, text``."""
+
+    def explode(batch: pa.RecordBatch) -> Columns:
+        sets = [shingle_hashes(text, shingle_words) for text in batch["text"].to_pylist()]
+        sizes = list(map(len, sets))
+        owners = {name: np.repeat(batch[name].to_numpy(), sizes) for name in ("doc_id", "component_id")}
+        return owners | {"size": np.repeat(sizes, sizes), "shingle": np.concatenate(sets).view(np.int64)}
+
+    schema = "doc_id BIGINT, component_id BIGINT, size BIGINT, shingle BIGINT"
+    shingles = Stored.of(map_batches(docs.select("doc_id", "component_id", "text"), explode, schema))
+
+    # A shingle that only one component has cannot help a link, so it counts as rarest and is left out.
+    contested = (
+        shingles.rows.groupBy("shingle", "component_id")
+        .count()
+        .groupBy("shingle")
+        .agg(
+            F.sum("count").alias("frequency"),
+            F.max_by("component_id", F.struct("count", "component_id")).alias("majority"),
+            F.count("*").alias("components"),
+        )
+        .where(F.col("components") > 1)
+    )
+    from_here_on = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("frequency"), F.desc("shingle")))
+    prefixes = Stored.of(
+        shingles.join(checkpoint(contested), "shingle")
+        .withColumn("rest", from_here_on.cast("bigint"))
+        .where(100 * F.col("rest") >= percent * F.col("size"))
+    )
+
+    # Only outsiders look for partners, so the members of a large component are never paired with each other.
+    entry = F.struct("doc_id", "component_id", "size", "rest")
+    outsiders = prefixes.rows.where(F.col("component_id") != F.col("majority")).select("shingle", entry.alias("second"))
+    everyone = prefixes.rows.select("shingle", "majority", entry.alias("first"))
+    first, second = F.col("first"), F.col("second")
+    most_shared = F.least(first["rest"], second["rest"])
+    return (
+        join_skewed(everyone, outsiders, "shingle", prefixes.size)
+        .where((first["component_id"] == F.col("majority")) | (first["component_id"] < second["component_id"]))
+        .where((100 + percent) * most_shared >= percent * (first["size"] + second["size"]))
+        .select(first["doc_id"].alias("one"), second["doc_id"].alias("other"))
+        .distinct()
+    )
