@@ -1,20 +1,28 @@
 """Parsing texts that should each hold exactly one JSON object."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A key that no text can supply by accident or on purpose.
+_END_MARK = f"end_{secrets.token_hex(8)}"
 
 
 def json_object(text: Column, data_type: str) -> Column:
     """The object as a STRUCT or MAP type; null unless the whole text is one well-formed object.
 
     A field of the wrong type is null and leaves the others intact. On its own ``from_json`` stops
-    reading at the first closing brace, and gives a broken text the same value as ``{}``. Parsing
-    the text as the first of two array items makes it account for every character.
+    reading at the first closing brace, and gives a broken text the same value as ``{}``. So the text
+    is parsed as an array item, and counts only if the very next item is an end mark. A struct gets
+    one more field for that mark.
     """
-    items = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"ARRAY<{data_type}>", _STANDARD_JSON)
-    return F.get(items, F.when(F.size(items) == 2, 0))
+    if data_type.startswith("STRUCT"):
+        data_type = f"{data_type.removesuffix('>')}, {_END_MARK} INT>"
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_MARK}":0}}]'))
+    items = F.from_json(framed, f"ARRAY<{data_type}>", _STANDARD_JSON)
+    return F.get(items, F.when(F.get(items, 1)[_END_MARK].isNotNull(), 0))
 
 
 def json_kind(variant_type: Column) -> Column:

@@ -91,7 +91,7 @@ def decode_results(messages: DataFrame) -> DataFrame:
         .where(sent["processor"].isNotNull() & sent["location"].isNotNull())
         .select(
             *(name for name in messages.columns if name != "payload"),
-            "_sent.*",
+            *(f"_sent.{name}" for name in (*RESULT_KEYS, *RESULT_VALUES)),
             F.coalesce(count.cast("string"), odd_text).alias("count_text"),
             (count.isNotNull() | finite(odd_number).isNotNull()).alias("count_is_number"),
         )

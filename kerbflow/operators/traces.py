@@ -13,6 +13,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbflow.functions.markup import without_look_alikes
 from kerbflow.functions.numbers import parse_number
 from kerbflow.operators.columns import with_computed
 from kerbflow.operators.sequences import number_rows
@@ -58,14 +59,16 @@ def parse_timesteps(steps: DataFrame, kind: TraceKind) -> DataFrame:
 
     ``timestamp`` is null unless the step is one well-formed ``timestep`` with a numeric time.
     Attributes are declared as text: ``007`` stays an id, and a bad number spoils only its vehicle.
+    Names are case-sensitive, whatever the session says.
     """
     if "block" not in steps.columns:
         steps = steps.withColumn("block", F.lit(0))
     attributes = ", ".join(f"`@{name}` STRING" for name in ("id", *kind.fields))
     schema = f"timestep ARRAY<STRUCT<`@time` STRING, vehicle ARRAY<STRUCT<{attributes}>>>>, _VALUE STRING"
+    step = without_look_alikes(F.col("step_xml"), ("timestep", "vehicle"), ("time", "id", *kind.fields))
     # from_xml ignores the name of the root and all that follows it, so the step gets a root of its own.
     document = F.from_xml(
-        F.concat(F.lit("<step>"), "step_xml", F.lit("</step>")),
+        F.concat(F.lit("<step>"), step, F.lit("</step>")),
         schema,
         {"attributePrefix": "@", "ignoreSurroundingSpaces": "false"},
     )

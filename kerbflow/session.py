@@ -9,13 +9,11 @@ from pyspark.sql import SparkSession
 def create_session(app_name: str = "kerbflow") -> SparkSession:
     """The session of the command line. The master and resources are left to ``spark-submit``.
 
-    The library itself runs on any session: no result depends on its time zone or ANSI mode. But
-    only in a case-sensitive one does Spark tell the XML attribute ``CO2`` from ``co2``.
+    The library itself runs on any session: no result depends on its time zone, ANSI mode or case sensitivity.
     """
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.caseSensitive", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()

@@ -3,19 +3,25 @@
 A location is a file, or a folder whose files continue each other in name order. Sub-folders named
 ``run_id=<n>`` hold separate runs; without them everything is run 0.
 
-Spark's XML source gives a whole file to one task. Cutting the text at every opening tag lets any
-number of tasks share a file, and confines the damage of a cut file to its last element. The price
-is that ``<timestep`` must not occur inside a comment or CDATA section.
+Spark's XML source gives a whole file to one task. Cutting the text at every ``<timestep`` lets any
+number of tasks share a file, and confines the damage of a cut file to its last element. Where such a
+cut falls inside a comment, a CDATA section or a longer tag name, the pieces are joined again. Only
+files with such cuts are shuffled for that.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kerbflow.functions.markup import SECTIONS, open_section, outside_sections, rest_of_element, section_marks
+from kerbflow.operators.joins import LookupTable
+from kerbflow.operators.sequences import BEFORE_THIS_ROW, running_sum
+from kerbflow.sources.storage import checkpoint
+
 _OPENING = "<timestep"
 # What follows the opening in a timestep tag, unlike a file's prologue or a longer tag name.
 _REST_OF_TAG = r"^(\s*/?>|\s+([^\s<]|\z))"
-# The rest of the element, self-closing or not, without whatever comes after it.
-_REST_OF_ELEMENT = r"(?s)^([^<]*/>|.*</timestep\s*>)"
+# Text that sticks to the end of an element stays with it, and makes it ill-formed.
+_REST_OF_STEP = rest_of_element("timestep") + r"(?:[ \t]*+[^<\s])?"
 _RUN_FOLDER = r"/run_id=(-?\d+)/[^/]*\z"
 
 
@@ -35,15 +41,67 @@ def steps_of(pieces: DataFrame) -> DataFrame:
     Within a run, ``(block, step_id)`` ascends in file order. A block is one input split.
     """
     piece = F.col("piece")
-    rest = F.coalesce(F.regexp_substr(piece, F.lit(_REST_OF_ELEMENT)), piece)
-    step_id = F.monotonically_increasing_id().alias("step_id")
-    return pieces.select("run_id", "block", step_id, F.concat(F.lit(_OPENING), rest).alias("step_xml"))
+    ends_in_section = (piece.contains("<!") | piece.contains("<?")) & (open_section(piece) != "")
+    ends_a_step_it_did_not_open = ~_opens_a_step() & piece.rlike(r"</timestep\s*>")
+    miscut = pieces.where(ends_in_section | ends_a_step_it_did_not_open).select("file").distinct()
+
+    numbered = pieces.select("file", "run_id", "block", F.monotonically_increasing_id().alias("step_id"), "piece")
+    if not miscut.isEmpty():
+        files = LookupTable(miscut)
+        mended = _rejoined(checkpoint(files.join_to(numbered, ["file"], "semi")))
+        numbered = files.join_to(numbered, ["file"], "anti").unionByName(mended)
+    step_xml = F.concat(F.lit(_OPENING), F.coalesce(F.regexp_substr(piece, F.lit(_REST_OF_STEP)), piece))
+    return numbered.where(_opens_a_step()).select("run_id", "block", "step_id", step_xml.alias("step_xml"))
 
 
 def _pieces(text: DataFrame) -> DataFrame:
     run_id = F.regexp_extract("_metadata.file_path", _RUN_FOLDER, 1).try_cast("bigint")
-    return text.where(F.col("value").rlike(_REST_OF_TAG)).select(
+    return text.select(
+        F.col("_metadata.file_path").alias("file"),
         F.zeroifnull(run_id).alias("run_id"),
         F.struct("_metadata.file_name", "_metadata.file_block_start").alias("block"),
         F.col("value").alias("piece"),
     )
+
+
+def _opens_a_step() -> Column:
+    return F.col("piece").rlike(_REST_OF_TAG)
+
+
+def _rejoined(pieces: DataFrame) -> DataFrame:
+    """Each piece that really opens a timestep, extended by the pieces up to the next such."""
+    marked = pieces.join(_pieces_outside_sections(pieces), "step_id", "left")
+    opens = F.when(F.col("outside") & _opens_a_step(), 1).otherwise(0)
+    steps = running_sum(marked, ["file"], "step_id", opens, "step").groupBy("file", "run_id", "step")
+    parts = F.col("parts")
+    return steps.agg(F.sort_array(F.collect_list(F.struct("block", "step_id", "piece"))).alias("parts")).select(
+        "file",
+        "run_id",
+        parts[0]["block"].alias("block"),
+        parts[0]["step_id"].alias("step_id"),
+        F.array_join(parts["piece"], _OPENING).alias("piece"),
+    )
+
+
+def _pieces_outside_sections(pieces: DataFrame) -> DataFrame:
+    """``step_id, outside`` of the pieces that do not begin inside a section.
+
+    A block is reduced to an outline of its pieces' ids and section marks. That tells in which section it
+    ends for each that it may begin in, and chaining these answers gives every block its true beginning.
+    """
+    entry = F.struct("step_id", F.concat_ws(" ", "step_id", section_marks(F.col("piece"))).alias("marks"))
+    outlines = pieces.groupBy("file", "block").agg(
+        F.array_join(F.sort_array(F.collect_list(entry))["marks"], " ").alias("outline")
+    )
+
+    def continued(section: Column) -> Column:
+        return F.concat_ws(" ", section, "outline")
+
+    sections = F.lit(["", *SECTIONS])
+    endings = F.map_from_arrays(sections, F.transform(sections, lambda section: open_section(continued(section))))
+    earlier = F.collect_list(endings).over(Window.partitionBy("file").orderBy("block").rowsBetween(*BEFORE_THIS_ROW))
+    beginning = F.aggregate(earlier, F.lit(""), lambda section, ending: ending[section])
+    beginnings = outlines.select("file", "block", beginning.alias("section"))
+    ids = F.regexp_extract_all(outside_sections(continued(F.col("section"))), F.lit(r"\d+"), 0).cast("ARRAY<BIGINT>")
+    begun = outlines.join(beginnings, ["file", "block"])
+    return begun.select(F.explode(ids).alias("step_id"), F.lit(True).alias("outside"))

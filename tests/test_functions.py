@@ -1,4 +1,6 @@
+import json
 import math
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -62,7 +64,22 @@ def test_a_json_object_must_be_the_whole_text(spark):
     # Broken on purpose.
     refused = ['{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},{}', '{"a": 1}]']
     refused += ['[{"a": 1}]', "{'a': 1}", '{"a": NaN}', "null", ""]
-    assert_maps(spark, lambda text: json_object(text, "STRUCT<a DOUBLE>"), "STRING", whole | dict.fromkeys(refused))
+    parsed = evaluate(spark, lambda text: json_object(text, "STRUCT<a DOUBLE>"), "STRING", [*whole, *refused])
+    assert [row and (row.a,) for row in parsed] == [*whole.values(), *[None] * len(refused)]
+
+
+@pytest.mark.parametrize("data_type", ["STRUCT<a DOUBLE>", "MAP<STRING, STRING>", "MAP<STRING, VARIANT>"])
+def test_cut_joined_and_suffixed_texts_are_objects_only_if_a_strict_parser_says_so(spark, data_type):
+    def is_object(text: str) -> bool:
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    parts = ['{"a": 1}', '{"a": ', "{}", ",", "]", "[", "}", "null", '"', " "]
+    texts = ["".join(chosen) for count in range(5) for chosen in product(parts, repeat=count)]
+    read = evaluate(spark, lambda text: json_object(text, data_type).isNotNull(), "STRING", texts)
+    assert [text for text, is_read in zip(texts, read) if is_read] == list(filter(is_object, texts))
 
 
 def test_no_cut_of_a_json_object_is_readable(spark):

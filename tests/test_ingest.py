@@ -1,6 +1,7 @@
 """From XML files to messages. The traces, broken ones included, are made up for the tests."""
 
 import json
+from contextlib import suppress
 from xml.etree import ElementTree
 
 import pytest
@@ -116,12 +117,38 @@ def test_a_step_is_exactly_one_well_formed_timestep(spark):
     assert list(map(tuple, sizes.collect())) == [*counts.values(), *[(None, None, None)] * len(unreadable)]
 
 
-def test_a_case_sensitive_session_ignores_names_in_another_case(spark):
-    session = session_with(spark, {"spark.sql.caseSensitive": "true"})
-    xml = timestep(1, emission("a", co2="9", NOx=None, nox="3"), '<Vehicle id="b"/>')
-    timesteps = traces.readable_timesteps(literal_table(session, [(1, 1, xml)], STEP_SCHEMA), traces.EMISSIONS)
-    elements = traces.unnest_vehicles(timesteps, traces.EMISSIONS)
-    assert_same_rows(elements.select("vehicle_id", "emission.CO2", "emission.NOx").collect(), [("a", "2500", None)])
+TRICKY_STEPS = [
+    timestep(1, position("a", X="77", Lane="other"), position("b", x=None, X="77"), '<Vehicle id="c"></Vehicle>'),
+    timestep(2, """<vehicle ID="no" id='a X="1"/>' X='2' lane="a Y=" Y="3" y="4"/>"""),
+    timestep(3, '<!-- was <timestep time="1"> -->', position("a", x="55")),
+    timestep(4, '<timestepInfo a="1"/>', position("a"), "<timesteps></timesteps>", position("b")),
+    timestep(5, f"<note><![CDATA[<!-- {timestep(1, position('quoted')) * 9}]]></note>", position("a")),
+    timestep(6, position("a")) + f"<!-- {timestep(1, position('old')) * 9} -->",
+    timestep(7, "<?note <timestep time='1'> <!-- ?>", position("a", lane="-->"), "<!-- <![CDATA[ -->"),
+    timestep(8, position("a")) + "junk",
+    timestep(9, position("a")).replace("time=", "Time="),
+    timestep(10, position("a")),
+]
+
+
+@pytest.mark.parametrize("split_bytes", [None, 97, 2**20], ids=["table", "split_file", "whole_file"])
+def test_tables_and_files_read_like_pythons_parser_on_any_session(spark, tmp_path, split_bytes):
+    expected = []
+    for xml in TRICKY_STEPS:
+        with suppress(ElementTree.ParseError, KeyError):
+            step = ElementTree.fromstring(xml)
+            time = float(step.attrib["time"])
+            expected += [(time, *map(each.get, ["id", *traces.POSITIONS.fields])) for each in step.findall("vehicle")]
+    if split_bytes:
+        session = session_with(spark, {"spark.sql.files.maxPartitionBytes": split_bytes})
+        write_trace(tmp_path / "1.xml", *TRICKY_STEPS[:-1])
+        write_trace(tmp_path / "2.xml", TRICKY_STEPS[-1])
+        steps = read_trace_files(session, str(tmp_path))
+    else:
+        steps = literal_table(spark, [(number, 0, xml) for number, xml in enumerate(TRICKY_STEPS)], STEP_SCHEMA)
+    elements = traces.unnest_vehicles(traces.readable_timesteps(steps, traces.POSITIONS), traces.POSITIONS)
+    found = sorted(elements.select("position_place", "timestamp", "vehicle_id", "position.*").collect())
+    assert [row[1:] for row in found] == expected and len(expected) == 10
 
 
 def test_elements_equal_those_of_pythons_xml_parser(spark, sample_dir):
