@@ -1,10 +1,10 @@
 """Equi-joins for a large side in which one key may hold a great part of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from kerbflow.operators.skew import hot_keys, with_parts
 from kerbflow.settings import BROADCAST_LIMIT_BYTES
@@ -13,6 +13,7 @@ from kerbflow.sources.storage import measured_checkpoint
 # What a value and a row take in a hash table, apart from the characters of texts.
 _VALUE_BYTES = 8
 _ROW_BYTES = 32
+_VARYING = (ArrayType, BinaryType, StringType, StructType)
 # If nothing is known of a stream's keys, every one of them is spread over this many tasks.
 _STREAM_PARTS = 16
 
@@ -21,49 +22,52 @@ class LookupTable:
     """The smaller side of a join, computed once and measured.
 
     It is broadcast if its size allows, and otherwise joined by :func:`spread_join`. Its columns
-    are plain values or structs of them. ``measured`` holds the ``aggregates`` over all its rows.
+    are plain values, or structs or arrays of them. ``measured`` holds the ``aggregates`` over all its rows.
     """
 
     def __init__(self, rows: DataFrame, **aggregates: Column):
-        size = F.zeroifnull(F.sum(_ROW_BYTES + _bytes_of(rows.schema)))
+        size = F.zeroifnull(F.sum(_ROW_BYTES + _row_bytes(rows.schema, F.col)))
         self.rows, self.measured = measured_checkpoint(rows, _size=size, **aggregates)
         self.is_broadcast = self.measured["_size"] <= BROADCAST_LIMIT_BYTES.of(rows.sparkSession)
 
-    def join_to(
-        self, left: DataFrame, keys: Sequence[str], how: str = "inner", typical: DataFrame | None = None
-    ) -> DataFrame:
+    def join_to(self, left: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         if self.is_broadcast:
             return left.join(F.broadcast(self.rows), list(keys), how)
-        return spread_join(left, self.rows, keys, how, typical)
+        return spread_join(left, self.rows, keys, how)
 
 
-def spread_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", typical: DataFrame | None = None
-) -> DataFrame:
+def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """A shuffled inner, left, semi or anti join that spreads the hot keys of ``left``.
 
     The rows of a hot key are dealt over as many salts as they need, and only its rows of ``right``
-    are copied to each. A stream cannot be sampled ahead, so its hot keys are taken from ``typical``
-    rows; without these, all of ``right`` is copied. The keys must have the same types everywhere.
+    are copied to each. A stream cannot be sampled ahead, so for one all of ``right`` is copied.
+    The keys must have the same types on both sides.
     """
-    known = left if typical is None else typical
-    if known.isStreaming:
+    if left.isStreaming:
         left, right = (side.withColumn("_parts", F.lit(_STREAM_PARTS)) for side in (left, right))
-    elif (hot := hot_keys(known, keys)) is not None:
+    elif (hot := hot_keys(left, keys)) is not None:
         left, right = (with_parts(side, keys, hot) for side in (left, right))
     else:
         return left.join(right.hint("merge"), list(keys), how)
     # A recomputed task deals its rows as before, and even identical rows of different tasks part.
     dealt = left.withColumn("_salt", F.pmod(F.spark_partition_id(), F.col("_parts"))).drop("_parts")
-    copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))).drop("_parts")
-    return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
-
-
-def _bytes_of(schema: StructType, prefix: str = "") -> Column:
-    size = F.lit(_VALUE_BYTES * len(schema))
-    for field in schema:
-        if isinstance(field.dataType, StringType):
-            size += F.zeroifnull(F.octet_length(prefix + field.name))
-        elif isinstance(field.dataType, StructType):
-            size += _bytes_of(field.dataType, f"{prefix}{field.name}.")
-    return size
+    return dealt.join(once_per_salt(right).hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def once_per_salt(rows: DataFrame) -> DataFrame:
+    """In place of ``_parts``, a copy of the row for each ``_salt`` below it."""
+    return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))).drop("_parts")
+
+
+def _row_bytes(schema: StructType, field: Callable[[str], Column]) -> Column:
+    varying = (_extra_bytes(field(each.name), each.dataType) for each in schema if isinstance(each.dataType, _VARYING))
+    return sum(varying, F.lit(_VALUE_BYTES * len(schema)).cast("bigint"))
+
+
+def _extra_bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return _row_bytes(kind, value.getField)
+    if isinstance(kind, ArrayType):
+        element, nothing = StructType().add("element", kind.elementType), F.lit(0).cast("bigint")
+        return F.zeroifnull(F.aggregate(value, nothing, lambda size, each: size + _row_bytes(element, lambda _: each)))
+    return F.zeroifnull(F.octet_length(value))

@@ -1,8 +1,9 @@
 """Matching points (``latitude, longitude``) to circular zones (``zone, lat, lon, radius_m``)."""
 
+import copy
 import math
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from kerbflow.functions.numbers import is_finite
 from kerbflow.operators.columns import built_once, filter_barrier, with_computed
 from kerbflow.operators.joins import LookupTable, spread_join
 from kerbflow.schemas import COORDINATES
+from kerbflow.sources.storage import checkpoint
 
 _CIRCLE = ["lat", "lon", "radius_m"]
 
@@ -29,7 +31,7 @@ _EDGE_GROWTH = 16
 _MOST_EDGES_PER_RADIUS = 8
 # The middle of a cube is less than this many edges from its corners.
 _HALF_DIAGONAL = 0.87
-# Covers the rounding error of a distance, so that the edge of a zone is inside it and a tie is a tie.
+# Covers the rounding error of a distance, so that the edge of a zone is inside it.
 _ROUNDING_M = 1e-8
 _BOX_MARGIN_M = 1.0
 
@@ -100,50 +102,77 @@ class ZoneIndex:
         self._cubes = [_cube_of_point(level) for level in sorted(levels) or [0]]
         self._near_any_zone = _near_box(*extent) if levels else F.lit(True)
 
-    def matches(self, points: DataFrame, typical: DataFrame | None = None) -> DataFrame:
-        """One row per point and zone that holds it, edge included, with the columns of both.
+    def matches(self, points: DataFrame) -> DataFrame:
+        """One row per point and zone that holds it, edge included, with the columns of both."""
+        candidates = self._entries.join_to(self._probes(points), ["_cube"])
+        return candidates.where(_holds_point()).select(*points.columns, *self.catalogue.columns)
 
-        ``typical`` points show where a stream will be busy. They are read only for a large index.
-        """
-        probes = self._probes(points.where(self._near_any_zone))
-        typical_probes = None if typical is None else self._probes(typical)
-        candidates = self._entries.join_to(probes, ["_cube"], typical=typical_probes)
-        return candidates.where(_gap("_centre") <= F.col("_reach")).select(*points.columns, *self.catalogue.columns)
+    def holding(self, points: DataFrame) -> DataFrame:
+        """Every point once, with ``zones``: the names of all that hold it, by distance and then by name."""
+        gather = self._gather_in_place if self._entries.is_broadcast else self._gather_by_shuffle
+        names = F.coalesce(F.sort_array("_held")["zone"], F.array())
+        return filter_barrier(gather(points).select(*points.columns, names.alias("zones")), ["zones"])
 
     def nearest(self, points: DataFrame) -> DataFrame:
         """Every point once, with ``zone``: the nearest that holds it (ties to the least name), or null."""
-        label = self._nearest_in_place if self._entries.is_broadcast else self._nearest_by_shuffle
-        return label(points).select(*points.columns, "zone")
-
-    def _nearest_by_shuffle(self, points: DataFrame) -> DataFrame:
-        """Labels every distinct position, so that the points themselves need no key."""
-        closest = F.min(F.struct(distance_to_centre(), "zone"))["zone"].alias("zone")
-        labels = self.matches(points.select(*COORDINATES).distinct()).groupBy(*COORDINATES).agg(closest)
-        return spread_join(points, labels, COORDINATES, "left")
-
-    def _nearest_in_place(self, points: DataFrame) -> DataFrame:
-        """Needs no shuffle: of a point's matches, or its one row without any, keeps what no rival zone beats."""
-        entries = self._entries.rows.withColumnRenamed("_cube", "_listed_in")
-        rivals = entries.toDF(*(f"_rival_{name.lstrip('_')}" for name in entries.columns))
-        zone, gap, rival_gap = F.col("zone"), _gap("_centre"), _gap("_rival_centre")
-
-        holds = (F.col("_cube") == F.col("_listed_in")) & (gap <= F.col("_reach"))
-        labelled = self._probes(points).join(F.broadcast(entries), holds, "left")
-        labelled = labelled.where(zone.isNotNull() | (F.col("_probe") == 0))
-
-        # A rival wins by being nearer, or as near with a lesser name.
-        handicap = F.when(F.col("_rival_zone") < zone, -_ROUNDING_M).otherwise(_ROUNDING_M)
-        beaten = (rival_gap <= F.col("_rival_reach")) & (zone.isNull() | (rival_gap + handicap < gap))
-        for cube in self._cubes:
-            labelled = labelled.join(F.broadcast(rivals), (cube == F.col("_rival_listed_in")) & beaten, "anti")
-            # Each barrier starts a new generated method; the JVM does not compile very long ones.
-            labelled = filter_barrier(labelled, ["zone"])
-        return labelled
+        return self.holding(points).select(*points.columns, F.get("zones", 0).alias("zone"))
+
+    def around(self, points: DataFrame) -> "ZoneIndex":
+        """An index that is valid for these points only. Of a large one, it has just the cubes that they lie in.
+
+        For a micro-batch these can usually be broadcast, so the whole index is scanned but not shuffled.
+        """
+        if self._entries.is_broadcast:
+            return self
+        cubes, part = LookupTable(self._probes(points).select("_cube").distinct()), copy.copy(self)
+        part._entries = LookupTable(cubes.join_to(self._entries.rows, ["_cube"], "semi"))
+        return part
+
+    def _gather_by_shuffle(self, points: DataFrame) -> DataFrame:
+        """Matches every distinct position, so that the points themselves need no key."""
+        matched = self.matches(points.select(*COORDINATES).distinct())
+        held = matched.groupBy(*COORDINATES).agg(F.collect_list(_closeness(F.col)).alias("_held"))
+        return spread_join(points, held, COORDINATES, "left")
+
+    def _gather_in_place(self, points: DataFrame) -> DataFrame:
+        """Needs no shuffle: a point fetches the entries of its cubes as arrays."""
+        placed, lists = _with_position(points), [f"_listed_{number}" for number in range(len(self._cubes))]
+        for cube, name in zip(self._cubes, lists):
+            entries = F.broadcast(self._lists.toDF("_cube", name))
+            placed = placed.withColumn("_cube", cube).join(entries, "_cube", "left")
+        listed = F.concat(*(F.coalesce(name, F.array()) for name in lists))
+        holders = F.filter(listed, lambda entry: _holds(entry.getField))
+        return placed.withColumn("_held", F.transform(holders, lambda entry: _closeness(entry.getField)))
+
+    @cached_property
+    def _lists(self) -> DataFrame:
+        """The entries of each cube in one row. Only for an index that measures under the broadcast limit."""
+        entry = F.struct("zone", "lat", "lon", "_reach", *_axes("_centre"))
+        return checkpoint(self._entries.rows.groupBy("_cube").agg(F.collect_list(entry)))
 
     def _probes(self, points: DataFrame) -> DataFrame:
-        """Every point once per cube size, numbered by ``_probe``, with its position and its ``_cube``."""
-        placed = with_computed(points, _placed("_point", *COORDINATES))
-        return placed.select("*", F.posexplode(F.array(*self._cubes)).alias("_probe", "_cube"))
+        """Every point that may be near a zone, once per cube size, with its position and its ``_cube``."""
+        return _with_position(points.where(self._near_any_zone)).withColumn("_cube", F.explode(F.array(*self._cubes)))
+
+
+def _with_position(points: DataFrame) -> DataFrame:
+    return with_computed(points, _placed("_point", *COORDINATES))
+
+
+def _holds(entry: Callable[[str], Column]) -> Column:
+    """Whether the zone of an index entry, given as a lookup of its columns, holds the row's point."""
+    return straight_distance(_position("_point"), list(map(entry, _axes("_centre")))) <= entry("_reach")
+
+
+@built_once
+def _holds_point() -> Column:
+    return _holds(F.col)
+
+
+def _closeness(entry: Callable[[str], Column]) -> Column:
+    """The one total order of a point's zones, however they were gathered."""
+    distance = haversine_distance(*map(F.col, COORDINATES), entry("lat"), entry("lon"))
+    return F.struct(distance.alias("distance"), entry("zone").alias("zone"))
 
 
 def _entries(zones: DataFrame) -> DataFrame:
@@ -209,11 +238,6 @@ def _reach() -> Column:
     return chord(F.col("radius_m")) + _ROUNDING_M
 
 
-@built_once
-def _gap(centre: str) -> Column:
-    return straight_distance(_position("_point"), _position(centre))
-
-
 @built_once
 def _cube_of_point(level: int) -> Column:
     edge = _FINEST_EDGE_M * _EDGE_GROWTH**level

@@ -14,6 +14,7 @@ from kerbflow.operators.figures import (
     vehicle_count,
     window_figures,
 )
+from kerbflow.operators.joins import LookupTable
 from kerbflow.operators.readings import usable, within_range
 from kerbflow.schemas import COORDINATES
 from kerbflow.sources.storage import checkpoint, write_table
@@ -39,9 +40,9 @@ def slow_areas(readings: DataFrame, min_readings: int = 10, slow_speed: float =
     count = F.sum("reading_count").alias("reading_count")
     stays = checkpoint(on_grid(readings, "speed").groupBy(*CELL, "vehicle_id").agg(*partial_sums(["speed"])))
     cells = stays.groupBy(CELL).agg(count, *merged_means(["speed"])).where(F.col("reading_count") >= min_readings)
-    slow = connected_cells(cells.where(is_slow(F.col("avg_speed"), slow_speed)))
-    extents = slow.groupBy("area").agg(F.min(F.struct(*CELL)).alias("least"), F.count("*").alias("cell_count"))
-    traffic = stays.join(slow, CELL).groupBy("area").agg(count, vehicle_count(), *merged_means(["speed"]))
+    slow = LookupTable(connected_cells(cells.where(is_slow(F.col("avg_speed"), slow_speed))))
+    extents = slow.rows.groupBy("area").agg(F.min(F.struct(*CELL)).alias("least"), F.count("*").alias("cell_count"))
+    traffic = slow.join_to(stays, CELL).groupBy("area").agg(count, vehicle_count(), *merged_means(["speed"]))
     return extents.join(traffic, "area").select("least.*", "cell_count", "reading_count", "vehicle_count", "avg_speed")
 
 

@@ -51,11 +51,12 @@ def landmark_proposals(spark: SparkSession, data_dir: str, count: int = 16) -> D
 def _patches_in_reach(spots: DataFrame) -> DataFrame:
     """``candidate, element, weight`` for each patch and nearby cell whose circle holds all of the patch."""
     x, y, per_degree = F.col("x"), F.col("y"), MAP_CELLS_PER_DEGREE * _PATCHES_PER_CELL
-    reach = math.ceil(LANDMARK_RADIUS_M / _CELL_HEIGHT_M)
+    cell_width = _CELL_HEIGHT_M * F.abs(F.cos(F.radians((y + 0.5) / per_degree)))
 
-    def cells_around(patch: Column) -> Column:
-        own = F.floor(patch / _PATCHES_PER_CELL)
-        return F.explode(F.sequence(own - reach, own + reach))
+    def cells_around(patch: Column, cell_size: Column, degrees: int) -> Column:
+        own, reach = F.floor(patch / _PATCHES_PER_CELL), F.ceil(LANDMARK_RADIUS_M / cell_size)
+        last = F.lit(degrees * MAP_CELLS_PER_DEGREE)
+        return F.explode(F.sequence(F.greatest(own - reach, -last), F.least(own + reach, last)))
 
     centre = _cell_centre()
     to_middle = haversine_distance(centre["lat"], centre["lon"], (y + 0.5) / per_degree, (x + 0.5) / per_degree)
@@ -64,8 +65,8 @@ def _patches_in_reach(spots: DataFrame) -> DataFrame:
         spots.withColumns({"x": F.floor(F.col("longitude") * per_degree), "y": F.floor(F.col("latitude") * per_degree)})
         .groupBy(x, y)
         .agg(F.sum("weight").alias("weight"))
-        .withColumn("cell_x", cells_around(x))
-        .withColumn("cell_y", cells_around(y))
+        .withColumn("cell_x", cells_around(x, cell_width, 180))
+        .withColumn("cell_y", cells_around(y, F.lit(_CELL_HEIGHT_M), 90))
         .where(to_middle + middle_to_corner <= LANDMARK_RADIUS_M)
         .select(_candidate().alias("candidate"), (x * 2**32 + y).alias("element"), "weight")
     )

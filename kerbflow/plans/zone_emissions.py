@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbflow.operators.figures import merged_means, partial_sums, reading_count, window_start
+from kerbflow.operators.figures import merged_means, merged_sums, partial_sums, reading_count, window_start
 from kerbflow.operators.ranking import exact_percentiles, top_rows, value_counts
 from kerbflow.operators.readings import usable
 from kerbflow.operators.spatial import ZoneIndex
@@ -19,10 +19,17 @@ _QUANTILE_ACCURACY = 500
 
 def emission_shares(readings: DataFrame, zones: ZoneIndex) -> DataFrame:
     """Per zone and pollutant: the total, its share of all traffic's, and the mean against traffic in no zone."""
-    everywhere = zones.nearest(usable(readings, *COORDINATES))
-    city = everywhere.agg(
-        *(F.sum(name).alias(f"total_{name}") for name in POLLUTANTS),
-        *(F.avg(F.when(F.col("zone").isNull(), F.col(name))).alias(f"outside_{name}") for name in POLLUTANTS),
+    labelled = zones.holding(usable(readings, *COORDINATES)).select("*", F.posexplode_outer("zones"))
+    # A reading counts for the city only in its first row.
+    for_city = (F.zeroifnull("pos") == 0).alias("for_city")
+    partials = checkpoint(labelled.groupBy(F.col("col").alias("zone"), for_city).agg(*partial_sums(POLLUTANTS)))
+
+    def mean_outside(name: str) -> Column:
+        return F.max(F.when(F.col("zone").isNull(), F.try_divide(f"sum_{name}", f"count_{name}")))
+
+    city = partials.where("for_city").agg(
+        *(F.sum(f"sum_{name}").alias(f"total_{name}") for name in POLLUTANTS),
+        *(mean_outside(name).alias(f"outside_{name}") for name in POLLUTANTS),
     ).first()
 
     def share(name: str) -> Column:
@@ -35,7 +42,7 @@ def emission_shares(readings: DataFrame, zones: ZoneIndex) -> DataFrame:
             F.try_divide(F.try_divide(total, count), F.lit(city[f"outside_{name}"])).alias("outside_ratio"),
         )
 
-    sums = readings_in_zones(readings, zones).groupBy("zone").agg(*partial_sums(POLLUTANTS))
+    sums = partials.groupBy("zone").agg(*merged_sums(POLLUTANTS))
     complete = zones.catalogue.join(sums, "zone", "left")
     return complete.select(F.col("zone").alias("landmark"), F.inline(F.array(*map(share, POLLUTANTS))))
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.functions.clock import floor_to
 from kerbflow.operators.figures import SLOW_SPEED, is_slow, merged_means, partial_sums, vehicle_count, window_start
+from kerbflow.operators.joins import LookupTable
 from kerbflow.operators.spatial import ZoneIndex
 from kerbflow.plans.zones import readings_and_landmarks, readings_in_zones
 from kerbflow.sources.storage import checkpoint
@@ -109,7 +110,8 @@ def congestion_episodes(
         .select("landmark", "window_start", episode.alias("episode"))
     )
     return (
-        stays.join(slow_windows, ["landmark", "window_start"])
+        LookupTable(slow_windows)
+        .join_to(stays, ["landmark", "window_start"])
         .groupBy("landmark", "episode")
         .agg(
             F.min(start).alias("episode_start"),

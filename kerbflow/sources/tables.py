@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions.geo import on_globe
+from kerbflow.functions.names import columns_of_type
 from kerbflow.schemas import TABLE_SCHEMAS
 from kerbflow.sources import files, storage
 
@@ -99,5 +100,4 @@ def on_all_cores(texts: DataFrame, path: str) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     if files.parallel_readers(spark, path) > cores / 2:
         return texts
-    numbers = [texts[index] for index, (_, kind) in enumerate(texts.dtypes) if kind == "bigint"]
-    return texts.repartition(cores, *numbers)
+    return texts.repartition(cores, *columns_of_type(texts, "bigint"))

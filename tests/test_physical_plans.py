@@ -5,13 +5,16 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
+from kerbflow.operators import joins
 from kerbflow.operators.readings import without_copies
 from kerbflow.operators.spatial import ZoneIndex
 from kerbflow.operators.telemetry import decode_readings
 from kerbflow.plans import geofences, topic_reports, trace_reports, vehicles, zones
 from kerbflow.settings import BROADCAST_LIMIT_BYTES
+from kerbflow.sources.storage import checkpoint
 from kerbflow.sources.tables import read_geofences, read_landmarks, read_readings, read_telemetry, read_texts
 from tests.builders import arrow_table
+from tests.comparison import assert_same_rows
 from tests.sessions import NOT_ADAPTIVE, session_with
 
 
@@ -49,6 +52,17 @@ def test_the_nearest_zone_of_a_small_catalogue_needs_no_shuffle(spark, sample_di
     assert "hashpartitioning" not in plan_of(landmarks.nearest(readings))
 
 
+def test_a_micro_batch_does_not_shuffle_a_catalogue_over_the_limit(spark, large_sample_dir, plan_of, monkeypatch):
+    session = session_with(spark, NOT_ADAPTIVE | {BROADCAST_LIMIT_BYTES.key: 100_000})
+    index, batch = ZoneIndex(read_geofences(session, large_sample_dir)), read_readings(session, large_sample_dir)
+    batch, plans, measure = checkpoint(batch.limit(50)), [], joins.measured_checkpoint
+    monkeypatch.setattr(joins, "measured_checkpoint", lambda rows, **sums: plans.append(rows) or measure(rows, **sums))
+    matched = index.around(batch).matches(batch)
+    assert "SortMergeJoin" in plan_of(index.matches(batch))
+    assert "hashpartitioning" not in plan_of(plans[-1]) + plan_of(matched)
+    assert_same_rows(matched.collect(), index.matches(batch).collect())
+
+
 def test_a_radius_extract_pushes_a_box_to_the_scan(spark, sample_dir, plan_of):
     (pushed,) = re.findall("PushedFilters: (.*)", plan_of(zones.radius_extract(spark, sample_dir)))
     assert "GreaterThanOrEqual(latitude,46.31" in pushed and "LessThanOrEqual(longitude,-31.24" in pushed

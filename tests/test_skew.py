@@ -1,13 +1,16 @@
 """A key with a third of all rows is spread over many tasks, and no row is lost on the way."""
 
+from bisect import bisect_right
+
 import pytest
 from pyspark.sql import functions as F
 
 from kerbflow.operators.joins import LookupTable, spread_join
+from kerbflow.operators.ranges import range_of, sample_splitters, sortable_text
 from kerbflow.operators.skew import hot_keys, split_hot, stored_in_blocks
 from kerbflow.operators.tracks import track_points, with_previous
 from kerbflow.settings import BROADCAST_LIMIT_BYTES
-from kerbflow.sources.storage import write_table
+from kerbflow.sources.storage import literal_table, write_table
 from kerbflow.streaming.runner import StreamRun, await_all
 from tests.comparison import assert_same_rows
 from tests.sessions import AS_AT_SCALE, NOT_ADAPTIVE, session_with
@@ -75,19 +78,32 @@ def test_spread_join_equals_a_plain_join_and_parts_the_hot_key(spark, how):
         assert joined.select("key", F.spark_partition_id()).where("key = 0").distinct().count() > 2
 
 
-def test_a_stream_is_joined_whole_whatever_its_typical_rows_suggest(spark, tmp_path):
+def test_a_stream_is_joined_whole_although_it_cannot_be_sampled(spark, tmp_path):
     session = session_with(spark, AS_AT_SCALE)
     readings = write_table(lopsided(session, "id").where("reading_id % 29 = 0"), f"{tmp_path}/readings")
     stream = session.readStream.schema(readings.schema).parquet(f"{tmp_path}/readings")
-    names = readings.select("vehicle_id").distinct()
-    for name, typical in (("right", readings), ("wrong", readings.withColumn("vehicle_id", F.lit("1")))):
-        joined = spread_join(stream, names, ["vehicle_id"], typical=typical).select(readings.columns)
-        await_all(StreamRun(f"{tmp_path}/checkpoint/{name}").append_to_table(joined, f"{tmp_path}/{name}"))
-        assert_same_rows(spark.read.parquet(f"{tmp_path}/{name}").collect(), readings.collect())
+    joined = spread_join(stream, readings.select("vehicle_id").distinct(), ["vehicle_id"]).select(readings.columns)
+    await_all(StreamRun(f"{tmp_path}/checkpoint").append_to_table(joined, f"{tmp_path}/joined"))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/joined").collect(), readings.collect())
+
+
+@pytest.mark.parametrize("count", [0, 1, 900])
+def test_a_range_is_the_number_of_splitters_up_to_the_key(spark, count):
+    keys = literal_table(spark, [(f'{"é\x00"[: n % 3]}"{n * 7919 % 1000}',) for n in range(count)], "key STRING")
+    splitters = sample_splitters(keys, F.col("key"))
+    ranged = keys.select("key", range_of(F.col("key"), splitters)).collect()
+    assert len(splitters) <= 256 and all(found == bisect_right(splitters, key) for key, found in ranged)
+
+
+def test_numbers_keep_their_order_as_text(spark):
+    pairs = [(first, second) for first in (-(2**63), -17, -1, 0, 16, 2**63 - 1) for second in (-1, 0, 255)]
+    rows = literal_table(spark, pairs[::-1], "first BIGINT, second BIGINT")
+    assert rows.orderBy(sortable_text(F.col("first"), F.col("second"))).collect() == pairs
 
 
-def test_the_texts_in_a_lookup_table_count_towards_its_size(spark):
+@pytest.mark.parametrize("nest", [F.struct, F.array, lambda text: F.array(F.struct(text.cast("binary")))])
+def test_the_texts_in_a_lookup_table_count_towards_its_size(spark, nest):
     rows = session_with(spark, {BROADCAST_LIMIT_BYTES.key: 10_000}).range(10)
-    short, long = (rows.withColumn("nested", F.struct(F.lit("x" * length).alias("text"))) for length in (1, 1000))
+    short, long = (rows.withColumn("nested", nest(F.lit("x" * length))) for length in (1, 1000))
     assert LookupTable(short).is_broadcast
     assert not LookupTable(long).is_broadcast

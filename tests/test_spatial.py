@@ -15,6 +15,7 @@ from kerbflow.sources.storage import literal_table
 from tests.brute_force import metres_between
 from tests.builders import PARK, SQUARE, zones_of
 from tests.comparison import assert_same_rows
+from tests.sessions import AS_AT_SCALE, session_with
 
 
 def points_of(spark, *positions):
@@ -83,6 +84,18 @@ def test_nearest_keeps_every_row_and_gives_ties_to_the_least_name(either_path):
     assert [row.zone for row in labelled.collect()] == ["a", "a", "c", "ｚ", None, None, None]
 
 
+def test_near_ties_are_settled_alike_on_both_sides_of_the_broadcast_limit(spark):
+    midway = [(46.33 + number / 100, -31.2428) for number in range(40)]
+    zones = [(f"{name}{lat}", lat, lon, 100) for lat, _ in midway for name, lon in (("a", -31.2433), ("b", -31.2423))]
+    zones += [(name, 46.3135 + shift, -31.2467, 100) for name, shift in zip("abc", (1.28e-13, 0.64e-13, 0))]
+    small, large = (
+        ZoneIndex(zones_of(session, *zones)).nearest(points_of(session, *midway, (46.3131, -31.2467))).collect()
+        for session in (spark, session_with(spark, AS_AT_SCALE))
+    )
+    assert sorted(small) == sorted(large) and len(small) == 41 and all(row.zone for row in small)
+    assert max(small).zone == "c"
+
+
 def test_the_edge_is_inside_and_unusable_zones_hold_nothing(spark):
     edge = metres_between(40.75979, -73.9855, *SQUARE[1:3])
     unusable = {"negative": -1, "none": None, "nan": math.nan, "endless": math.inf}
