@@ -1,36 +1,42 @@
-"""Algorithms on a table of directed links (``source, target``)."""
+"""Algorithms on a table of directed links (``source, target``).
+
+The links are shuffled and sorted once. Each step then moves only the values of nodes to them.
+"""
 
-import heapq
 import math
-from collections import defaultdict
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.operators.joins import LookupTable
-from kerbflow.sources.storage import checkpoint, measured_checkpoint
+from kerbflow.operators.joins import once_per_salt, spread_join
+from kerbflow.operators.skew import hot_keys, with_parts
+from kerbflow.settings import MIN_HOT_ROWS, SHUFFLE_TASKS
+from kerbflow.sources.storage import cached, measured_checkpoint
 
 
-def cheapest_paths(links: DataFrame, starts: DataFrame, districts: DataFrame, max_cost: float) -> DataFrame:
+def cheapest_paths(links: DataFrame, starts: DataFrame, max_cost: float) -> DataFrame:
     """``origin, node, cost`` for every node within ``max_cost`` of one of an origin's start nodes.
 
-    ``links`` has a ``cost`` that is not negative, ``starts`` is ``origin, node``, and ``districts``
-    (``node, district``) puts every node into a group that fits in a task. Each pass searches the
-    districts that were offered a cost, and offers what it finds across a border to the next one.
-    So there is a pass per border that a path crosses, not per link; any grouping gives the same result.
+    ``links`` has a ``cost`` that is not negative, and ``starts`` is distinct ``origin, node``. Each step
+    follows the links of only those nodes whose cost has just fallen, until none has.
     """
-    links = checkpoint(
-        links.join(districts.toDF("source", "district"), "source").join(districts.toDF("target", "beyond"), "target")
-    )
-    costs = starts.join(districts, "node").select(
-        "origin", "district", "node", F.lit(0.0).alias("cost"), F.lit(True).alias("offered")
-    )
-    while True:
-        costs, measured = measured_checkpoint(costs, offers=F.count_if("offered"))
-        if not measured["offers"]:
-            return costs.select("origin", "node", "cost")
-        costs = _search_districts(costs, links, max_cost)
+    cost, fell = F.col("cost"), F.col("fell")
+    costs = starts.select("origin", "node", F.lit(0.0).alias("cost"), F.lit(True).alias("fell"))
+    with _links_at_rest(links.withColumnRenamed("cost", "link_cost")) as send_along:
+        while True:
+            costs, measured = measured_checkpoint(costs, frontier=F.count_if(fell))
+            if not measured["frontier"]:
+                return costs.drop("fell")
+            offer = (cost + F.col("link_cost")).alias("cost")
+            offers = send_along(costs.where(fell), "inner").select("origin", "target", offer, F.lit(None))
+            costs = (
+                costs.select("origin", "node", cost, cost.alias("known"))
+                .union(offers.where(cost <= max_cost))
+                .groupBy("origin", "node")
+                .agg(F.min(cost).alias("cost"), (~F.min(cost).eqNullSafe(F.min("known"))).alias("fell"))
+            )
 
 
 def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -42,47 +48,35 @@ def page_rank(nodes: DataFrame, links: DataFrame, iterations: int, damping: floa
     count = max(nodes.count(), 1)
     totals = links.groupBy("source").agg(F.sum("weight").alias("total"))
     share = (F.col("weight") / F.col("total")).alias("share")
-    shares = checkpoint(links.join(totals, "source").select(F.col("source").alias("node"), "target", share))
-
-    inflow = LookupTable(nodes.select("node", F.lit(0.0).alias("inflow")).where(F.lit(False)))
-    even_part = 1 / count
-    for _ in range(iterations):
-        received = even_part * F.sum("share") + F.sum(F.col("share") * F.zeroifnull("inflow"))
-        by_target = inflow.join_to(shares, ["node"], "left").groupBy(F.col("target").alias("node"))
-        inflow = LookupTable(by_target.agg((damping * received).alias("inflow")), total=F.zeroifnull(F.sum("inflow")))
-        even_part = (1 - inflow.measured["total"]) / count
-    scored = inflow.join_to(nodes, ["node"], "left")
-    return scored.withColumn("score", even_part + F.zeroifnull("inflow")).drop("inflow")
-
-
-def _search_districts(costs: DataFrame, links: DataFrame, max_cost: float) -> DataFrame:
-    """Dijkstra's algorithm per origin and district: settles the costs ``offered``, and makes new offers."""
-
-    # Nested, so that it is shipped by value and executors do not need this package.
-    def search(key: tuple, entries: pd.DataFrame, roads: pd.DataFrame) -> pd.DataFrame:
-        origin, district = key
-        leaving = defaultdict(list)
-        for road in roads.itertuples():
-            leaving[road.source].append(road)
-        offers, known = entries[entries.offered], entries[~entries.offered]
-        best, queue, passed_on = dict(zip(known.node, known.cost)), sorted(zip(offers.cost, offers.node)), []
-        while queue:
-            cost, node = heapq.heappop(queue)
-            if cost >= best.get(node, math.inf):
-                continue
-            best[node] = cost
-            for road in leaving[node]:
-                if (total := cost + road.cost) > max_cost:
-                    continue
-                if road.beyond == district:
-                    heapq.heappush(queue, (total, road.target))
-                else:
-                    passed_on.append((origin, road.beyond, road.target, total, True))
-        settled = [(origin, district, node, cost, False) for node, cost in best.items()]
-        return pd.DataFrame(settled + passed_on, columns=entries.columns)
-
-    group = ["origin", "district"]
-    # Renaming makes these new columns, which the two sides of a cogroup must not share.
-    searched = costs.where("offered").select(*(F.col(name).alias(name) for name in group)).distinct()
-    roads = links.join(searched, "district")
-    return costs.groupBy(*group).cogroup(roads.groupBy(*group)).applyInPandas(search, costs.schema.toNullable())
+
+    inflow, even_part = nodes.select("node", F.lit(0.0).alias("inflow")).limit(0), 1 / count
+    with _links_at_rest(spread_join(links, totals, ["source"]).select("source", "target", share)) as send_along:
+        for _ in range(iterations):
+            received = even_part * F.sum("share") + F.sum(F.col("share") * F.zeroifnull("inflow"))
+            by_target = send_along(inflow, "left").groupBy(F.col("target").alias("node"))
+            inflow, measured = measured_checkpoint(
+                by_target.agg((damping * received).alias("inflow")), total=F.zeroifnull(F.sum("inflow"))
+            )
+            even_part = (1 - measured["total"]) / count
+    return nodes.join(inflow, "node", "left").withColumn("score", even_part + F.zeroifnull("inflow")).drop("inflow")
+
+
+@contextmanager
+def _links_at_rest(links: DataFrame) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A join of the links with rows for their sources (``node``), in which the links stay where they are.
+
+    The links of a hot source are dealt over several tasks. A lost executor's share is rebuilt from a checkpoint.
+    """
+    spark, keys = links.sparkSession, ["node", "_salt"]
+    stored, measured = measured_checkpoint(links.withColumnRenamed("source", "node"), count=F.count("*"))
+    hot = hot_keys(stored, ["node"])
+    tasks = max(min(SHUFFLE_TASKS.of(spark), math.ceil(measured["count"] / max(MIN_HOT_ROWS.of(spark), 1))), 2)
+
+    def in_parts(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_parts", F.lit(1)) if hot is None else with_parts(rows, ["node"], hot)
+
+    dealt = in_parts(stored).withColumn("_salt", F.pmod(F.hash("target"), F.col("_parts"))).drop("_parts")
+    with cached(dealt.repartition(tasks, *keys).sortWithinPartitions(*keys)) as at_rest:
+        # Spark knows how cached rows are partitioned only once it has them.
+        at_rest.count()
+        yield lambda values, how: at_rest.join(once_per_salt(in_parts(values)).hint("merge"), keys, how)

@@ -10,14 +10,9 @@ from kerbflow.operators.readings import usable
 from kerbflow.operators.spatial import ZoneIndex
 from kerbflow.operators.tracks import MAX_GAP_S, seconds_since_previous, track_points, with_previous
 from kerbflow.plans.zones import readings_and_landmarks, readings_in_zones
-from kerbflow.schemas import COORDINATES
 from kerbflow.sources.storage import checkpoint
 from kerbflow.sources.tables import read_readings
 
-# Some ten kilometres, so that a few minutes of driving cross few borders.
-DISTRICT_DEGREES = 0.1
-LANES_PER_DISTRICT = 200_000
-
 
 def lane_figures(readings: DataFrame, window_s: int = 300, free_flow_level: float = 0.85) -> DataFrame:
     """Figures per window and lane, with the mean speed against a high percentile of all the lane's speeds."""
@@ -46,26 +41,11 @@ def timed_links(readings: DataFrame, max_gap_s: float = MAX_GAP_S) -> DataFrame:
     )
 
 
-def lane_districts(
-    readings: DataFrame, degrees: float = DISTRICT_DEGREES, lanes_each: int = LANES_PER_DISTRICT
-) -> DataFrame:
-    """``node, district``: lanes grouped by the tile that holds most of their readings. Crowded tiles are split."""
-    tile = F.xxhash64(*(F.floor(F.col(name) / degrees) for name in COORDINATES))
-    sightings = usable(readings, "lane").groupBy("lane", tile.alias("tile")).count()
-    homes = sightings.groupBy("lane").agg(F.max(F.struct("count", "tile"))["tile"].alias("tile"))
-    parts = homes.groupBy("tile").agg(F.ceil(F.count("*") / lanes_each).alias("parts"))
-    district = F.xxhash64("tile", F.pmod(F.xxhash64("lane"), F.col("parts")))
-    return homes.join(parts, "tile").select(F.col("lane").alias("node"), district.alias("district"))
-
-
-def travel_times(
-    readings: DataFrame, zones: ZoneIndex, max_travel_s: float = 300, district_degrees: float = DISTRICT_DEGREES
-) -> DataFrame:
+def travel_times(readings: DataFrame, zones: ZoneIndex, max_travel_s: float = 300) -> DataFrame:
     """The lanes within ``max_travel_s`` of the lanes that pass through each zone, with the time to reach them."""
     starts = readings_in_zones(readings, zones, "lane").select("zone", "lane").distinct().toDF("origin", "node")
-    districts = checkpoint(lane_districts(readings, district_degrees))
     # Times are compared at six decimals, so the search must reach slightly beyond the limit.
-    paths = cheapest_paths(timed_links(readings), starts, districts, max_travel_s + 1e-6)
+    paths = cheapest_paths(timed_links(readings), starts, max_travel_s + 1e-6)
     return paths.where(F.round("cost", 6) <= max_travel_s).toDF("landmark", "lane", "travel_s")
 
 

@@ -3,15 +3,16 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from kerbflow.operators import graphs
 from kerbflow.operators.areas import connected_cells
 from kerbflow.operators.coverage import greedy_cover
 from kerbflow.operators.graphs import cheapest_paths, page_rank
-from kerbflow.plans.lanes import lane_districts
 from kerbflow.sources.storage import literal_table
 from tests.brute_force import cheapest_costs, connected_groups, greedy_picks
-from tests.builders import FAR_AWAY, reading, readings_of
 from tests.comparison import assert_same_rows
+from tests.sessions import AS_AT_SCALE, session_with
 
 
 def test_areas_equal_a_flood_fill_across_tiles_of_every_size(spark):
@@ -25,8 +26,7 @@ def test_areas_equal_a_flood_fill_across_tiles_of_every_size(spark):
     assert set(map(frozenset, areas.values())) == connected_groups(cells)
 
 
-@pytest.mark.parametrize("nodes_per_district", [1000, 25])
-def test_cheapest_paths_do_not_depend_on_the_districts(spark, nodes_per_district):
+def test_cheapest_paths_may_have_any_number_of_links(spark):
     draw = random.Random(6)
     links = [(node, node + 1, 0.5) for node in range(119)] + [(3, 3, 0.0), (40, 39, 0.0)]
     links += [(draw.randrange(120), draw.randrange(120), draw.uniform(12, 40)) for _ in range(60)]
@@ -34,7 +34,6 @@ def test_cheapest_paths_do_not_depend_on_the_districts(spark, nodes_per_district
     paths = cheapest_paths(
         literal_table(spark, links, "source INT, target INT, cost DOUBLE"),
         literal_table(spark, [(name, node) for name in starts for node in starts[name]], "origin STRING, node INT"),
-        literal_table(spark, [(node, node // nodes_per_district) for node in range(121)], "node INT, district INT"),
         max_cost=30.0,
     )
     expected = [(name, *item) for name in starts for item in cheapest_costs(links, starts[name], 30.0).items()]
@@ -69,8 +68,12 @@ def test_greedy_cover_does_not_depend_on_the_shortlist(spark, shortlist_size):
     assert greedy_cover(frame, 2, shortlist_size) == expected[:2]
 
 
-def test_districts_ignore_stray_positions_and_split_crowded_tiles(spark):
-    rows = [reading(0, "car", lane=f"l{number}") for number in range(60)] * 2
-    readings = readings_of(spark, [*rows, reading(1, "car", lane="l0", **FAR_AWAY)])
-    assert lane_districts(readings).groupBy("district").count().first()["count"] == 60
-    assert lane_districts(readings, lanes_each=20).select("district").distinct().count() == 3
+def test_links_are_not_shuffled_again_and_those_of_a_hub_are_spread(spark):
+    session = session_with(spark, AS_AT_SCALE)
+    links = session.range(3000).selectExpr("if(id % 3 = 0, 0, id) AS source", "id AS target")
+    with graphs._links_at_rest(links) as send_along:
+        sent = send_along(session.range(3000).toDF("node"), "inner")
+        rows = sent.select("node", F.spark_partition_id().alias("task"))
+        assert len({task for node, task in rows.collect() if node == 0}) > 2
+        plan = rows._jdf.queryExecution().executedPlan().executedPlan().toString()
+    assert plan.count("ENSURE_REQUIREMENTS") == 1
