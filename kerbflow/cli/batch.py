@@ -19,7 +19,7 @@ from kerbflow.sources.storage import write_table
 
 
 def add_commands(commands) -> None:
-    publishing = (topic_option("--topic"), shared.pacing_options)
+    publishing = (topic_option("--topic"), shared.stretch_option)
     analysing = (shared.readings_option, shared.zone_options, shared.window_options, shared.figure_options)
 
     parser = add_command(commands, "ingest", ingest, shared.trace_options, *publishing)
@@ -28,7 +28,9 @@ def add_commands(commands) -> None:
     parser.add_argument("--strict", action="store_true", help="publish nothing if a vehicle has a bad attribute")
     parser.add_argument("--quarantine", metavar="FOLDER", help="keep tables of rejects and mismatches here")
 
-    add_command(commands, "store", store, topic_option("--source"), output_option)
+    parser = add_command(commands, "store", store, shared.source_options, output_option)
+    parser.add_argument("--first-id", type=int, default=0, help="the id of the first message")
+
     add_command(commands, "replay", replay, shared.readings_option, *publishing)
     add_command(commands, "analyse", analyse, *analysing, output_option)
     add_command(commands, "backfill", backfill, *analysing, shared.dialect_options, topic_option("--results"))
@@ -49,7 +51,7 @@ def add_commands(commands) -> None:
 
 def ingest(spark: SparkSession, options: Namespace) -> None:
     """Join position and emission XML traces, and publish one JSON message per reading."""
-    how = IngestOptions(options.limit, options.lockstep, options.strict, shared.chosen_pacing(options))
+    how = IngestOptions(options.limit, options.lockstep, options.strict, options.stretch)
     outcome = ingest_files(spark, options.positions, options.emissions, options.topic, how, options.quarantine)
     print(f"published {outcome.published} messages; {outcome.rejects.count()} bad attributes set aside")
     if outcome.mismatches is not None:
@@ -58,13 +60,13 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
 
 def store(spark: SparkSession, options: Namespace) -> None:
     """Write what a telemetry topic holds as a table of readings."""
-    _write(history_of(options.source.read(spark)), options.output)
+    _write(history_of(shared.chosen_messages(options.source.read(spark), options), options.first_id), options.output)
 
 
 def replay(spark: SparkSession, options: Namespace) -> None:
     """Publish stored readings as JSON messages again."""
     messages = replay_messages(shared.chosen_readings(spark, options))
-    print(f"published {publish_telemetry(messages, options.topic, shared.chosen_pacing(options))} messages")
+    print(f"published {publish_telemetry(messages, options.topic, options.stretch)} messages")
 
 
 def analyse(spark: SparkSession, options: Namespace) -> None:

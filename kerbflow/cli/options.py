@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerbflow.operators.figures import ALL_ATTRIBUTES, MINUTES, Windowing, select_metrics
 from kerbflow.operators.results import TEXT_DIALECT, Dialect
-from kerbflow.plans.publishing import Pacing
+from kerbflow.operators.telemetry import one_run
 from kerbflow.reports import summary
 from kerbflow.schemas import READING_SCHEMA
 from kerbflow.sources.tables import (
@@ -135,15 +135,17 @@ def chosen_dialect(options: Namespace) -> Dialect:
     return Dialect(options.processor, options.bounds)
 
 
-def pacing_options(parser: ArgumentParser) -> None:
+def stretch_option(parser: ArgumentParser) -> None:
     parser.add_argument("--stretch", type=at_least(1), help="publish in time order, so many seconds at a time")
-    parser.add_argument("--pause", type=at_least(0, float), help="real seconds to wait between stretches")
 
 
-def chosen_pacing(options: Namespace) -> Pacing | None:
-    if options.stretch is None and options.pause is None:
-        return None
-    return Pacing(options.stretch or Pacing.stretch_s, options.pause or Pacing.pause_s)
+def source_options(parser: ArgumentParser) -> None:
+    topic_option("--source")(parser)
+    parser.add_argument("--run-id", type=int, help="read only this simulation run of the topic")
+
+
+def chosen_messages(messages: DataFrame, options: Namespace) -> DataFrame:
+    return messages if options.run_id is None else one_run(messages, options.run_id)
 
 
 def run_options(parser: ArgumentParser) -> None:

@@ -4,7 +4,7 @@ from argparse import Namespace
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbflow.cli import options as shared
@@ -12,10 +12,12 @@ from kerbflow.cli.options import add_command, at_least, output_option, topic_opt
 from kerbflow.operators.figures import WATERMARK_DELAY_S
 from kerbflow.plans.partials import WindowStore
 from kerbflow.reports import summary
+from kerbflow.sources.storage import write_table
 from kerbflow.sources.topics import open_topic
 from kerbflow.streaming import archive, busiest_lanes, serving, zone_events
+from kerbflow.streaming.processors import run_processors
 from kerbflow.streaming.runner import await_all
-from kerbflow.streaming.zone_job import VALIDATION_MODES, ZoneJob, start_quarantine
+from kerbflow.streaming.zone_job import VALIDATION_MODES, ZoneJob
 
 
 @dataclass(frozen=True)
@@ -28,7 +30,7 @@ class Follower:
 
     def __call__(self, spark: SparkSession, options: Namespace) -> None:
         zones = [shared.chosen_zones(spark, options)] if self.takes_zones else []
-        messages, run = options.source.follow(spark), shared.chosen_run(options)
+        messages, run = _followed(spark, options), shared.chosen_run(options)
         tuning = shared.chosen_for(self.start, options)
         await_all(self.start(messages, *zones, self.destination(options.output), run, **tuning))
 
@@ -44,19 +46,34 @@ FOLLOWERS = {
     "crossings": Follower(zone_events.start_crossings, takes_zones=True),
     "alerts": Follower(zone_events.start_alerts, takes_zones=True, destination=open_topic),
 }
+MAINTAINED_TABLES = {
+    "archive": lambda spark, path: archive.archive_table(path).read(spark),
+    "busiest-lanes": lambda spark, path: busiest_lanes.busiest_lane_table(path).read(spark),
+    "dashboard": serving.read_markers,
+    "latest-results": lambda spark, path: serving.latest_result_table(path).read(spark),
+    "positions": lambda spark, path: serving.position_table(path).read(spark),
+    "traces": archive.joined_readings,
+    **dict.fromkeys(("load", "provisional"), lambda spark, path: WindowStore(path).read(spark)),
+}
 
 
 def add_commands(commands) -> None:
-    following = (topic_option("--source"), shared.run_options)
+    following = (shared.source_options, shared.run_options)
     analysing = (shared.zone_options, shared.window_options, shared.figure_options, shared.dialect_options)
 
     parser = add_command(commands, "stream", stream, *following, *analysing, topic_option("--results"))
     parser.add_argument("--start", choices=("latest", "earliest"), default="latest", help="where a new job begins")
     parser.add_argument("--validation", choices=VALIDATION_MODES, default="permissive")
-    parser.add_argument("--quarantine", metavar="FOLDER", help="for invalid messages; by default CHECKPOINT/rejected")
+    parser.add_argument("--quarantine", metavar="FOLDER", help="keep invalid messages and late readings here")
     parser.add_argument("--delay", type=at_least(0), default=WATERMARK_DELAY_S, help="watermark delay, seconds")
 
     add_command(commands, "dashboard", dashboard, *following, shared.zone_options, output_option)
+    serving_both = (shared.zone_options, topic_option("--results"), output_option)
+    add_command(commands, "processors", processors, *following, *serving_both)
+
+    parser = add_command(commands, "export", export, output_option)
+    parser.add_argument("job", choices=MAINTAINED_TABLES)
+    parser.add_argument("--table", required=True, metavar="FOLDER", help="the output of that job")
 
     jobs = commands.add_parser("follow", help="Run one of the other streaming jobs.")
     jobs = jobs.add_subparsers(required=True, metavar="JOB")
@@ -80,20 +97,36 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     )
     run, source = shared.chosen_run(options), options.source
     messages = source.follow_from_newest(spark, run.checkpoint) if options.start == "latest" else source.follow(spark)
-    history = source.read(spark) if options.geofences else None
-    queries = [job.start(messages, shared.chosen_zones(spark, options), options.results, run, history)]
-    if options.quarantine or job.validation == "strict":
-        queries.append(start_quarantine(messages, options.quarantine or f"{run.checkpoint}/rejected", run))
-    await_all(*queries)
+    inputs = shared.chosen_messages(messages, options), shared.chosen_zones(spark, options), options.results
+    if options.quarantine or job.geofences or job.validation != "permissive":
+        await_all(job.start_audited(*inputs, options.quarantine or f"{run.checkpoint}/set_aside", run))
+    else:
+        await_all(job.start(*inputs, run))
 
 
 def dashboard(spark: SparkSession, options: Namespace) -> None:
     """Follow a result topic, and keep a table with one map marker per place."""
-    messages, zones = options.source.follow(spark), shared.chosen_zones(spark, options)
+    messages, zones = _followed(spark, options), shared.chosen_zones(spark, options)
     await_all(serving.start_dashboard(messages, zones, options.output, shared.chosen_run(options)))
 
 
+def processors(spark: SparkSession, options: Namespace) -> None:
+    """Run the estimating and the strict job into one result topic, and a dashboard that shows both."""
+    messages, zones = _followed(spark, options), shared.chosen_zones(spark, options)
+    run_processors(messages, zones, options.results, options.output, shared.chosen_run(options))
+
+
+def export(spark: SparkSession, options: Namespace) -> None:
+    """Write the current rows of a table that a job maintains as plain Parquet."""
+    rows = write_table(MAINTAINED_TABLES[options.job](spark, options.table), options.output)
+    print(f"wrote {rows.count()} rows to {options.output}")
+
+
 def traces(spark: SparkSession, options: Namespace) -> None:
     """Join two folders of XML trace files into a table of readings while a simulation adds to them."""
     run = shared.chosen_run(options)
     await_all(archive.start_trace_file_join(spark, options.positions, options.emissions, options.output, run))
+
+
+def _followed(spark: SparkSession, options: Namespace) -> DataFrame:
+    return shared.chosen_messages(options.source.follow(spark), options)

@@ -75,6 +75,10 @@ def partial_sums(metrics: Sequence[str] = METRICS) -> list[Column]:
     return [reading_count(), *sums, *(F.count(metric).alias(f"count_{metric}") for metric in metrics)]
 
 
+def partial_sum_schema(metrics: Sequence[str] = METRICS) -> str:
+    return ", ".join(["reading_count BIGINT", *(f"sum_{metric} DOUBLE, count_{metric} BIGINT" for metric in metrics)])
+
+
 def merged_sums(metrics: Sequence[str] = METRICS) -> list[Column]:
     """Adds up rows of :func:`partial_sums`."""
     names = ["reading_count", *(f"{part}_{metric}" for part in ("sum", "count") for metric in metrics)]
@@ -104,16 +108,20 @@ def window_figures(
     exact: bool = True,
 ) -> DataFrame:
     """``window_start, *keys, reading_count, vehicle_count, avg_*`` for every window that has readings."""
+    if windowing.size_s > windowing.slide_s and exact:
+        return _overlapping_figures(_with_pane(readings, windowing), keys, windowing.slide_s, metrics)
+    windows = in_each_window(readings, windowing).groupBy("window_start", *keys)
+    return windows.agg(reading_count(), vehicle_count(exact), *means(metrics))
+
+
+def in_each_window(readings: DataFrame, windowing: Windowing) -> DataFrame:
+    """A reading once for every window that covers it, with the ``window_start``."""
     size, slide = windowing.size_s, windowing.slide_s
-    if size > slide and exact:
-        return _overlapping_figures(_with_pane(readings, windowing), keys, slide, metrics)
     if size > slide:
-        windowed = _with_pane(readings, windowing).withColumn("window_start", _each_window_of_pane(slide))
-    else:
-        windowed = readings.withColumn("window_start", window_start(slide))
+        return _with_pane(readings, windowing).withColumn("window_start", _each_window_of_pane(slide))
     if size < slide:
-        windowed = windowed.where(F.pmod(F.floor("sim_time"), slide) < size)
-    return windowed.groupBy("window_start", *keys).agg(reading_count(), vehicle_count(exact), *means(metrics))
+        readings = readings.where(F.pmod(F.floor("sim_time"), slide) < size)
+    return readings.withColumn("window_start", window_start(slide))
 
 
 def _overlapping_figures(readings: DataFrame, keys: Sequence[str], slide_s: int, metrics: Sequence[str]) -> DataFrame:

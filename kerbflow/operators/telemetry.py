@@ -18,6 +18,20 @@ def encode_telemetry() -> Column:
     return F.to_json(F.struct(*TELEMETRY_FIELDS), {"ignoreNullFields": "false"}).alias("payload")
 
 
+def one_run(messages: DataFrame, run_id: int | None = None) -> DataFrame:
+    """The messages of one simulation run, for jobs that cannot keep runs apart. Messages without a run are run 0.
+
+    Times and vehicle ids start afresh in each run. So if none is chosen, a message of any run but 0 stops the job.
+    """
+    if "run_id" not in messages.columns:
+        return messages
+    wanted = F.zeroifnull("run_id") == (run_id or 0)
+    if run_id is None:
+        complaint = F.format_string("the topic holds simulation run %d; choose one run to work on", "run_id")
+        wanted |= F.raise_error(complaint).cast("boolean")
+    return messages.where(wanted).drop("run_id")
+
+
 def decode_telemetry(messages: DataFrame, fields: Sequence[str] = TELEMETRY_FIELDS) -> DataFrame:
     """Add telemetry ``fields`` to every message, whatever its ``payload`` holds.
 
@@ -67,8 +81,11 @@ def invalid_messages(messages: DataFrame) -> DataFrame:
 
 def placed_readings(telemetry: DataFrame) -> DataFrame:
     """Decoded messages that have a time and a position, with ``timestamp`` under its stored name ``sim_time``."""
-    placed = reduce(and_, (F.col(name).isNotNull() for name in ("timestamp", *COORDINATES)))
-    return telemetry.where(placed).withColumnRenamed("timestamp", "sim_time")
+    return telemetry.withColumnRenamed("timestamp", "sim_time").where(is_placed())
+
+
+def is_placed() -> Column:
+    return reduce(and_, (F.col(name).isNotNull() for name in ("sim_time", *COORDINATES)))
 
 
 def decode_readings(messages: DataFrame, *fields: str) -> DataFrame:

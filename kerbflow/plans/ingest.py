@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kerbflow.operators import traces
 from kerbflow.operators.telemetry import encode_telemetry
 from kerbflow.operators.traces import EMISSIONS, POSITIONS, READING_KEYS, TRACE_KINDS
-from kerbflow.plans.publishing import Pacing, publish_telemetry
+from kerbflow.plans.publishing import publish_telemetry
 from kerbflow.schemas import MEASURED_FIELDS, TELEMETRY_FIELDS
 from kerbflow.sources.storage import scratch_folder, write_table
 from kerbflow.sources.tables import read_traces
@@ -24,13 +24,13 @@ class IngestOptions:
     ``limit`` publishes only that many readings of each run. ``lockstep`` pairs timesteps by their
     position in the traces instead of by time, and never realigns. ``strict`` refuses to publish
     anything if a joined vehicle has a bad attribute; otherwise such vehicles are set aside.
-    ``pacing`` sends the readings in time order, like a live feed.
+    ``stretch_s`` sends that many simulation seconds at a time, for the sake of a live follower.
     """
 
     limit: int | None = None
     lockstep: bool = False
     strict: bool = False
-    pacing: Pacing | None = None
+    stretch_s: float | None = None
 
     def __post_init__(self):
         if self.limit is not None:
@@ -99,7 +99,7 @@ def ingest_steps(
         readings = traces.first_readings(readings, options.limit)
     numbering = [name for name in ("ordinal", "reading_no") if name in readings.columns]
     readings = readings.select("run_id", *numbering, *TELEMETRY_FIELDS)
-    published = publish_telemetry(readings.select("run_id", "timestamp", encode_telemetry()), topic, options.pacing)
+    published = publish_telemetry(readings.select("run_id", "timestamp", encode_telemetry()), topic, options.stretch_s)
     return IngestReport(published, readings, rejects, mismatches)
 
 

@@ -6,15 +6,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.functions.clock import floor_to
-from kerbflow.operators.figures import merged_means, partial_sums, vehicle_count, window_start
+from kerbflow.operators.figures import (
+    merged_means,
+    merged_sums,
+    partial_sum_schema,
+    partial_sums,
+    vehicle_count,
+    window_start,
+)
+from kerbflow.operators.joins import LookupTable
+from kerbflow.operators.ranking import latest_rows
 from kerbflow.operators.spatial import ZoneIndex
 from kerbflow.plans.zones import readings_and_landmarks, readings_in_zones
-from kerbflow.schemas import MEAN_COLUMNS, METRICS
-from kerbflow.sources.partitioned import PartitionedTable
+from kerbflow.schemas import MEAN_COLUMNS
+from kerbflow.sources.maintained import MergedTable
 from kerbflow.sources.storage import cached, write_table
 
 SKETCH_SPANS_S = (300, 900, 3600)
 
+_WINDOW = ("window_start", "location")
+# Up to this many windows of a load are named in the scan, which then skips the stored rows of all others.
+_MOST_PUSHED_WINDOWS = 1000
 # A sketch keeps 2**12 hashes: exact up to that many vehicles, about 1.6% off beyond.
 _SKETCH_SIZE_BITS = 12
 
@@ -43,41 +55,44 @@ def zone_partials_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 class WindowStore:
     """Window figures per zone that stay exact as loads of readings are added, however late.
 
-    ``partials`` keeps the aggregates of each load under its ``load_id``, so applying a load again
-    replaces it. ``figures`` is derived from them. Both are partitioned by period, and a load
-    rewrites only the periods in which it has readings.
+    ``partials`` adds up the loads per window, zone and vehicle, and remembers their ids, so a load that is
+    applied again changes nothing. A load writes its own partials, and the ``figures`` of just those windows
+    and zones in which it has readings.
     """
 
-    def __init__(self, path: str, window_s: int = 60, windows_per_period: int = 10):
-        self.window_s, self.period_s = window_s, window_s * windows_per_period
-        sums = ", ".join(f"sum_{metric} DOUBLE, count_{metric} BIGINT" for metric in METRICS)
-        means = ", ".join(f"{name} DOUBLE" for name in MEAN_COLUMNS)
-        keys = "window_start BIGINT, location STRING"
-        self.partials = PartitionedTable(
-            f"{path}/partials",
-            f"{keys}, vehicle_id STRING, reading_count BIGINT, {sums}, period BIGINT, load_id BIGINT",
-            ("period", "load_id"),
-            scattered=True,
-        )
-        self.figures = PartitionedTable(
-            f"{path}/figures",
-            f"{keys}, revised BOOLEAN, reading_count BIGINT, vehicle_count BIGINT, {means}, period BIGINT",
-            ("period",),
-        )
+    def __init__(self, path: str, window_s: int = 60):
+        self.window_s = window_s
+        keys, means = "window_start BIGINT, location STRING", ", ".join(f"{name} DOUBLE" for name in MEAN_COLUMNS)
+        partials = f"{keys}, vehicle_id STRING, {partial_sum_schema()}, first_load BIGINT, last_load BIGINT"
+        figures = f"{keys}, revised BOOLEAN, reading_count BIGINT, vehicle_count BIGINT, {means}"
+        self.partials = MergedTable(f"{path}/partials", partials, _added_up, _WINDOW)
+        self.figures = MergedTable(f"{path}/figures", figures, _most_complete, _WINDOW)
 
     def apply(self, readings: DataFrame, zones: ZoneIndex, load_id: int) -> None:
         """Fold in one load. After a failure at any point, apply it again."""
-        period = floor_to(F.col("window_start"), self.period_s)
-        partials = window_partials(readings, zones, self.window_s)
-        with cached(partials.withColumns({"period": period, "load_id": F.lit(load_id)})) as load:
-            self.partials.replace_partitions(load)
-            touched = self.partials.read_touched(load)
-        revised = (F.min("load_id") != F.max("load_id")).alias("revised")
-        self.figures.replace_partitions(merge_partials(touched, self.window_s, revised).withColumn("period", period))
+        loads = dict.fromkeys(("first_load", "last_load"), F.lit(load_id).cast("bigint"))
+        with cached(window_partials(readings, zones, self.window_s).withColumns(loads)) as load:
+            self.partials.add(load, load_id)
+            touched = LookupTable(load.select(*_WINDOW).distinct())
+        stored = self.partials.read(readings.sparkSession)
+        starts = touched.rows.select("window_start").distinct().take(_MOST_PUSHED_WINDOWS + 1)
+        if len(starts) <= _MOST_PUSHED_WINDOWS:
+            stored = stored.where(F.col("window_start").isin([start for (start,) in starts]))
+        revised = (F.min("first_load") != F.max("last_load")).alias("revised")
+        self.figures.add(merge_partials(touched.join_to(stored, _WINDOW, "semi"), self.window_s, revised))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current figures. ``revised`` marks windows with readings from more than one load."""
-        return self.figures.read(spark).drop("period")
+        return self.figures.read(spark)
+
+
+def _added_up(partials: DataFrame) -> DataFrame:
+    loads = F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load")
+    return partials.groupBy(*_WINDOW, "vehicle_id").agg(*merged_sums(), *loads)
+
+
+def _most_complete(figures: DataFrame) -> DataFrame:
+    return latest_rows(figures, _WINDOW, ["reading_count"])
 
 
 def vehicle_sketches(readings: DataFrame, zones: ZoneIndex, window_s: int = 60) -> DataFrame:

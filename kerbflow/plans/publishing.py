@@ -1,16 +1,15 @@
 """Between a telemetry topic and the stored history of readings, in both directions."""
 
 import logging
-from dataclasses import dataclass
-from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbflow.operators.figures import WATERMARK_DELAY_S
+from kerbflow.operators.ranges import range_of, sample_splitters, sortable_text
 from kerbflow.operators.readings import usable, without_copies
-from kerbflow.operators.telemetry import decode_telemetry, encode_telemetry
-from kerbflow.schemas import ARRIVAL_ORDER, TELEMETRY_FIELDS
+from kerbflow.operators.sequences import number_rows
+from kerbflow.operators.telemetry import decode_telemetry, encode_telemetry, one_run
+from kerbflow.schemas import TELEMETRY_FIELDS
 from kerbflow.sources.storage import scratch_folder, write_table
 from kerbflow.sources.tables import read_readings, read_table
 from kerbflow.sources.topics import FolderTopic, Topic
@@ -18,32 +17,18 @@ from kerbflow.sources.topics import FolderTopic, Topic
 logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Pacing:
-    """Publish in time order: ``stretch_s`` simulation seconds at a time, ``pause_s`` real seconds apart.
-
-    The messages of one stretch are sent by many tasks, in any order. No follower takes any of them
-    for late as long as the stretch is no longer than its watermark delay.
-    """
-
-    stretch_s: float = WATERMARK_DELAY_S
-    pause_s: float = 0.0
-
-    def __post_init__(self):
-        if not (self.stretch_s > 0 and self.pause_s >= 0):
-            raise ValueError(f"the stretch must be positive and the pause not negative, not {self!r}")
-
-
-def publish_telemetry(messages: DataFrame, topic: Topic, pacing: Pacing | None = None) -> int:
+def publish_telemetry(messages: DataFrame, topic: Topic, stretch_s: float | None = None) -> int:
     """Publish messages (``timestamp, payload``), and log and return their number.
 
-    Where followers would see the newest messages before the oldest, and close their windows too
-    early, the messages are paced even if no ``pacing`` is asked for.
+    By default that is one distributed write, in which each task sends its messages in time order. A job that
+    follows a broker meanwhile may see one task's newest messages before another's oldest, and drop those as
+    late. For such a follower give ``stretch_s``, at most its watermark delay: that many simulation seconds
+    are then sent at a time, at the price of one Spark job each.
     """
-    if pacing is None and topic.delivers_at_once:
-        published = topic.publish(messages)
+    if stretch_s is not None:
+        published = _publish_stretch_by_stretch(messages, topic, stretch_s)
     else:
-        published = _publish_in_time_order(messages, topic, pacing or Pacing())
+        published = topic.publish(messages if topic.delivers_at_once else messages.sortWithinPartitions("timestamp"))
     logger.info("published %d messages to %s", published, topic)
     return published
 
@@ -61,29 +46,38 @@ def telemetry_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.drop("timestamp")
 
 
-def history_of(messages: DataFrame) -> DataFrame:
-    """A telemetry topic as a ``readings`` table. Ids ascend with arrival; wholly unreadable messages are left out."""
-    numbered = messages.orderBy(*ARRIVAL_ORDER).select(F.monotonically_increasing_id().alias("reading_id"), "payload")
+def history_of(messages: DataFrame, first_id: int = 0) -> DataFrame:
+    """One run of a telemetry topic as a ``readings`` table.
+
+    Messages are numbered from ``first_id`` in order of arrival, alike in every rerun. A wholly unreadable
+    message uses up its number and is left out. To continue a stored history, start above its greatest id.
+    """
+    messages = one_run(messages)
+    arrival = sortable_text(F.unix_micros("arrived_at"), F.col("topic_partition"), F.col("msg_offset"))
+    block = range_of(arrival, sample_splitters(messages, arrival))
+    in_blocks = messages.select(block.alias("block"), arrival.alias("arrival"), "payload")
+    reading_id = (F.col("number") + (first_id - 1)).alias("reading_id")
+    numbered = number_rows(in_blocks, [], "arrival", "number").select(reading_id, "payload")
     readable = decode_telemetry(numbered).drop("payload").dropna(how="all", subset=TELEMETRY_FIELDS)
     return readable.withColumnRenamed("timestamp", "sim_time")
 
 
-def telemetry_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def telemetry_history(spark: SparkSession, data_dir: str, output: str | None = None, first_id: int = 0) -> DataFrame:
     """Write the telemetry topic as a table of readings, so that every report on history can run on it."""
-    return write_table(history_of(read_table(spark, data_dir, "telemetry_messages")), output)
+    return write_table(history_of(read_table(spark, data_dir, "telemetry_messages"), first_id), output)
 
 
-def _publish_in_time_order(messages: DataFrame, topic: Topic, pacing: Pacing) -> int:
+def _publish_stretch_by_stretch(messages: DataFrame, topic: Topic, stretch_s: float) -> int:
     """Files the messages by stretch in one pass, so that each delivery reads only its own."""
+    if not stretch_s > 0:
+        raise ValueError(f"the stretch must be a positive number of seconds, not {stretch_s!r}")
     spark = messages.sparkSession
     outbox = f"{scratch_folder(spark, 'outbox')}/messages"
-    filed = messages.withColumn("stretch", F.zeroifnull(F.floor(F.col("timestamp") / pacing.stretch_s)))
+    filed = messages.withColumn("stretch", F.zeroifnull(F.floor(F.col("timestamp") / stretch_s)))
     filed.hint("rebalance", "stretch").write.partitionBy("stretch").parquet(outbox)
 
     stretches = spark.read.schema(filed.schema).parquet(outbox).select("stretch").distinct().orderBy("stretch")
-    published = 0
-    for (stretch,) in stretches.toLocalIterator():
-        if published:
-            sleep(pacing.pause_s)
-        published += topic.publish(spark.read.schema(messages.schema).parquet(f"{outbox}/stretch={stretch}"))
-    return published
+    return sum(
+        topic.publish(spark.read.schema(messages.schema).parquet(f"{outbox}/stretch={stretch}"))
+        for (stretch,) in stretches.toLocalIterator()
+    )

@@ -44,6 +44,17 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def remove(spark: SparkSession, location: str) -> None:
+    """Remove a file or folder that the caller has written in this run."""
+    filesystem, path = _resolve(spark, location)
+    filesystem.delete(path, True)
+
+
+def size(spark: SparkSession, location: str) -> int:
+    filesystem, path = _resolve(spark, location)
+    return filesystem.getContentSummary(path).getLength()
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small UTF-8 file."""
     filesystem, path = _resolve(spark, location)

@@ -55,9 +55,13 @@ class Topic(ABC):
 
 
 def open_topic(address: str) -> Topic:
-    """``kafka://host:port[,host:port]/name[?option=value&...]`` is a Kafka topic; any other address is a folder."""
+    """``kafka://host:port[,host:port]/name`` is a Kafka topic; any other address is a folder.
+
+    Either may end in ``?option=value&...`` with options for Spark's source.
+    """
     if not address.startswith(_KAFKA_SCHEME):
-        return FolderTopic(address)
+        path, _, options = address.partition("?")
+        return FolderTopic(path, dict(parse_qsl(options)))
     parts = urlsplit(address)
     servers, name = parts.netloc, parts.path.strip("/")
     if not servers or not name:
@@ -114,7 +118,7 @@ class KafkaTopic(Topic):
     @staticmethod
     def to_records(messages: DataFrame) -> DataFrame:
         """Messages as the connector's rows."""
-        run_id = _run_id(messages)
+        run_id = run_of(messages)
         header = F.struct(F.lit("run_id").alias("key"), run_id.cast("string").cast("binary").alias("value"))
         return messages.select(
             F.col("payload").cast("binary").alias("value"),
@@ -130,9 +134,13 @@ class FolderTopic(Topic):
     that is already there is not added again.
     Each writing task is a topic partition. Offsets count on from the publisher's clock in
     nanoseconds, so they ascend from one delivery to the next.
+
+    Followers pass the ``options`` to Spark's file source. ``maxBytesPerTrigger`` bounds their batches, but may
+    cut a delivery apart, and a window job then drops what has fallen behind its watermark.
     """
 
     path: str
+    options: Mapping[str, str] = field(default_factory=dict)
 
     delivers_at_once = True
     _SCHEMA = f"{MESSAGE_SCHEMA}, run_id BIGINT"
@@ -143,7 +151,8 @@ class FolderTopic(Topic):
 
     def follow(self, spark: SparkSession) -> DataFrame:
         files.ensure_folder(spark, self.path)
-        return spark.readStream.schema(self._SCHEMA).parquet(self.path, recursiveFileLookup=True)
+        reader = spark.readStream.schema(self._SCHEMA).options(**self.options)
+        return reader.parquet(self.path, recursiveFileLookup=True)
 
     def follow_from_newest(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         """The newest position is the latest arrival time, so older files are skipped by their statistics."""
@@ -174,10 +183,11 @@ class FolderTopic(Topic):
             (time.time_ns() + row_in_task).alias("msg_offset"),
             F.current_timestamp().alias("arrived_at"),
             "payload",
-            _run_id(messages).alias("run_id"),
+            run_of(messages).alias("run_id"),
         )
         self.append(stamped, delivery)
 
 
-def _run_id(messages: DataFrame) -> Column:
+def run_of(messages: DataFrame) -> Column:
+    """The simulation run of a message, or null."""
     return F.col("run_id") if "run_id" in messages.columns else F.lit(None).cast("bigint")

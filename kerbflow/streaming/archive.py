@@ -1,10 +1,10 @@
 """Streams that build the telemetry history, one row per vehicle and time.
 
 A correction or the other half of a reading may come at any later time, which no watermark allows
-for. So the table is the state: each batch is merged into the stretches of time that it touches.
+for. So the table is the state: each batch adds its own rows, and the latest win on reading.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,45 +20,38 @@ from kerbflow.schemas import (
     TELEMETRY_FIELDS,
     telemetry_schema,
 )
-from kerbflow.sources.partitioned import PartitionedTable
-from kerbflow.sources.storage import cached, read_stored
+from kerbflow.sources.maintained import BatchTable, MergedTable
+from kerbflow.sources.storage import cached
 from kerbflow.sources.tables import stream_telemetry, stream_texts
+from kerbflow.sources.topics import run_of
 from kerbflow.sources.trace_files import follow_trace_files, steps_of
 from kerbflow.streaming.runner import StreamRun, await_all, scratch_run
 
-# The stretch of simulation time in one partition. Traces are also partitioned by run, so theirs is longer.
-ARCHIVE_PERIOD_S = 60
-TRACE_PERIOD_S = 600
 
+def archive_table(path: str) -> MergedTable:
+    schema = f"run_id BIGINT, {telemetry_schema()}, {ARRIVAL_SCHEMA}"
+    return MergedTable(f"{path}/readings", schema, _last_to_arrive, READING_KEYS)
 
-def archive_table(path: str) -> PartitionedTable:
-    return PartitionedTable(f"{path}/readings", f"{telemetry_schema()}, {ARRIVAL_SCHEMA}, period BIGINT", ("period",))
 
+def unusable_table(path: str) -> BatchTable:
+    return BatchTable(f"{path}/unusable", MESSAGE_SCHEMA)
 
-def unusable_table(path: str) -> PartitionedTable:
-    return PartitionedTable(f"{path}/unusable", f"{MESSAGE_SCHEMA}, batch_id BIGINT", ("batch_id",))
 
-
-def start_archive(messages: DataFrame, path: str, run: StreamRun, period_s: int = ARCHIVE_PERIOD_S) -> StreamingQuery:
-    """Keep a table of the last message to arrive per vehicle and time.
+def start_archive(messages: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
+    """Keep a table of the last message to arrive per simulation run, vehicle and time.
 
     That is :func:`archive_table`. Messages without a vehicle or a time go to :func:`unusable_table`.
     """
-    run.pin(messages.sparkSession, period_s=period_s)
-    identified = F.col("vehicle_id").isNotNull() & F.col("timestamp").isNotNull()
-
-    def last_to_arrive(readings: DataFrame) -> DataFrame:
-        return latest_rows(readings, ["timestamp", "vehicle_id"], ARRIVAL_ORDER)
+    table, identified = archive_table(path), F.col("vehicle_id").isNotNull() & F.col("timestamp").isNotNull()
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            readings = batch.where(identified).drop("payload").withColumn("period", _period(period_s))
-            run.upsert(archive_table(path), readings, last_to_arrive, batch_id)
-            unusable = batch.where(~identified).select(*ARRIVAL_ORDER, "payload", F.lit(batch_id).alias("batch_id"))
-            unusable_table(path).replace_partitions(unusable)
+            table.add(batch.where(identified).drop("payload"))
+            unusable_table(path).append(batch.where(~identified).select(*ARRIVAL_ORDER, "payload"), batch_id)
 
+    run_id = F.zeroifnull(run_of(messages)).alias("run_id")
     unread_payload = F.when(~identified, F.col("payload")).alias("payload")
-    decoded = decode_telemetry(messages).select(*TELEMETRY_FIELDS, *ARRIVAL_ORDER, unread_payload)
+    decoded = decode_telemetry(messages).select(run_id, *TELEMETRY_FIELDS, *ARRIVAL_ORDER, unread_payload)
     return run.for_each_batch(decoded, store)
 
 
@@ -69,35 +62,31 @@ def telemetry_archive_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_table(output).read(spark).select("vehicle_id", "timestamp", *MEASURED_FIELDS)
 
 
-def start_trace_join(
-    position_steps: DataFrame, emission_steps: DataFrame, path: str, run: StreamRun, period_s: int = TRACE_PERIOD_S
-) -> StreamingQuery:
+def start_trace_join(position_steps: DataFrame, emission_steps: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Join two streams of steps into a table, however far one lags. Read it with :func:`joined_readings`."""
-    run.pin(position_steps.sparkSession, period_s=period_s)
-    halves = _halves(position_steps, emission_steps)
-    return run.for_each_batch(halves, lambda batch, batch_id: _store_halves(batch, batch_id, path, run, period_s))
+    table = _halves_table(path)
+    return run.for_each_batch(_halves(position_steps, emission_steps), lambda batch, _: table.add(batch))
 
 
 def start_trace_file_join(
-    spark: SparkSession, positions: str, emissions: str, path: str, run: StreamRun, period_s: int = TRACE_PERIOD_S
+    spark: SparkSession, positions: str, emissions: str, path: str, run: StreamRun
 ) -> StreamingQuery:
     """:func:`start_trace_join` for two folders into which finished XML files are moved."""
-    run.pin(spark, period_s=period_s)
+    table = _halves_table(path)
     position_pieces, emission_pieces = (
         follow_trace_files(spark, location).withColumn("trace", F.lit(kind.name))
         for location, kind in zip((positions, emissions), TRACE_KINDS)
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        steps = (steps_of(batch.where(F.col("trace") == kind.name)) for kind in TRACE_KINDS)
-        _store_halves(_halves(*steps), batch_id, path, run, period_s)
+        table.add(_halves(*(steps_of(batch.where(F.col("trace") == kind.name)) for kind in TRACE_KINDS)))
 
     return run.for_each_batch(position_pieces.union(emission_pieces), store)
 
 
 def joined_readings(spark: SparkSession, path: str) -> DataFrame:
     """The readings whose two halves have arrived and are usable."""
-    return read_stored(spark, path, f"run_id BIGINT, {telemetry_schema()}").select("run_id", *TELEMETRY_FIELDS).dropna()
+    return _halves_table(path).read(spark).select("run_id", *TELEMETRY_FIELDS).dropna()
 
 
 def trace_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,8 +97,8 @@ def trace_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined_readings(spark, output)
 
 
-def _period(period_s: int) -> Column:
-    return F.floor(F.col("timestamp") / period_s)
+def _last_to_arrive(readings: DataFrame) -> DataFrame:
+    return latest_rows(readings, READING_KEYS, ARRIVAL_ORDER)
 
 
 def _halves(position_steps: DataFrame, emission_steps: DataFrame) -> DataFrame:
@@ -121,15 +110,13 @@ def _halves(position_steps: DataFrame, emission_steps: DataFrame) -> DataFrame:
     return positions.unionByName(emissions, allowMissingColumns=True)
 
 
-def _store_halves(halves: DataFrame, batch_id: int, path: str, run: StreamRun, period_s: int) -> None:
+def _halves_table(path: str) -> MergedTable:
     """The table keeps the places of a reading's two elements, so that only a later one can replace either."""
-    changes = halves.withColumn("stretch", F.concat_ws("_", "run_id", _period(period_s)))
-    table = PartitionedTable(path, changes.schema.toNullable(), ("stretch",), scattered=True)
-    run.upsert(table, changes, _last_halves, batch_id)
+    return MergedTable(path, f"run_id BIGINT, {telemetry_schema()}", _last_halves, READING_KEYS)
 
 
 def _last_halves(halves: DataFrame) -> DataFrame:
     winners = [
         F.max_by(name, kind.place).alias(name) for kind in TRACE_KINDS for name in (*kind.fields.values(), kind.place)
     ]
-    return halves.groupBy("stretch", *READING_KEYS).agg(*winners)
+    return halves.groupBy(*READING_KEYS).agg(*winners)

@@ -8,13 +8,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kerbflow.functions.parsing import json_object
 from kerbflow.operators.columns import with_computed
-from kerbflow.sources.storage import cached, literal_table, read_stored, write_table
+from kerbflow.sources.maintained import MergedTable
+from kerbflow.sources.storage import cached, literal_table
 from kerbflow.sources.tables import stream_telemetry
 from kerbflow.streaming.runner import StreamRun, await_all, scratch_run
 
 LANE_COUNT_SCHEMA = "lane STRING, reading_count BIGINT"
 
 
+def busiest_lane_table(path: str) -> MergedTable:
+    return MergedTable(path, LANE_COUNT_SCHEMA)
+
+
 def start_busiest_lanes(messages: DataFrame, path: str, run: StreamRun, min_share: float = 0.001) -> StreamingQuery:
     """Keep a table of the busiest lanes, with ``2 / min_share`` counters however many lanes there are.
 
@@ -24,14 +29,14 @@ def start_busiest_lanes(messages: DataFrame, path: str, run: StreamRun, min_shar
     if not 0 < min_share <= 1:
         raise ValueError(f"the share must be above 0 and at most 1, not {min_share!r}")
     run.pin(messages.sparkSession, min_share=min_share)
-    counters, count = math.ceil(2 / min_share), F.col("reading_count")
+    table, counters, count = busiest_lane_table(path), math.ceil(2 / min_share), F.col("reading_count")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         known = run.carried_into(batch.sparkSession, batch_id, LANE_COUNT_SCHEMA)
         with cached(batch.unionByName(known).groupBy("lane").agg(F.sum(count).alias("reading_count"))) as counts:
             total = counts.agg(F.zeroifnull(F.sum(count))).first()[0]
             summary = run.carry_on(_shrink(counts, counters, total), batch_id)
-        write_table(summary.where(F.col("lane").isNotNull() & (count >= min_share * total)), path)
+        table.replace(summary.where(F.col("lane").isNotNull() & (count >= min_share * total)))
 
     lane = json_object(F.col("payload"), "STRUCT<lane VARIANT>")["lane"]
     named = with_computed(messages, {"lane": lane}).where(F.schema_of_variant("lane") == "STRING")
@@ -42,7 +47,7 @@ def busiest_lanes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lanes that dominate the telemetry stream, with their estimated numbers of messages."""
     output, run = scratch_run(spark)
     await_all(start_busiest_lanes(stream_telemetry(spark, data_dir), output, run))
-    return read_stored(spark, output, LANE_COUNT_SCHEMA)
+    return busiest_lane_table(output).read(spark)
 
 
 def _shrink(counts: DataFrame, counters: int, total: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -10,9 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerbflow.session import default_settings
 from kerbflow.sources.files import create_text, exists, read_text
-from kerbflow.sources.partitioned import PartitionedTable
 from kerbflow.sources.storage import cached, literal_table, scratch_folder, write_table
 from kerbflow.sources.topics import Topic
+from kerbflow.streaming.windows import OUT_OF_RANGE
 
 logger = logging.getLogger(__name__)
 
@@ -61,22 +62,8 @@ class StreamRun:
         return self._start(stream.sparkSession, stream.writeStream.format("parquet").option("path", path))
 
     def publish(self, stream: DataFrame, encode: Callable[[DataFrame], DataFrame], topic: Topic) -> StreamingQuery:
-        """Publish each batch that has rows as one delivery, named so that a replay is recognised."""
-
-        def deliver(batch: DataFrame, batch_id: int) -> None:
-            query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            with cached(batch):
-                # A count runs every partition, which Spark needs in order to save their state.
-                if batch.count():
-                    topic.publish(encode(batch), f"{query_id}-{batch_id}")
-
-        return self.for_each_batch(stream, deliver)
-
-    def upsert(
-        self, table: PartitionedTable, changes: DataFrame, merge: Callable[[DataFrame], DataFrame], batch_id: int
-    ) -> None:
-        """Within a batch handler: fold the batch's changes into a table."""
-        table.upsert(changes, merge, f"{self.checkpoint}/staged", batch_id)
+        """:func:`deliver` every batch."""
+        return self.for_each_batch(stream, lambda batch, batch_id: deliver(batch, encode, topic, batch_id))
 
     def carried_into(self, spark: SparkSession, batch_id: int, schema: str) -> DataFrame:
         """Within a batch handler: the rows that the batch before passed to :meth:`carry_on`."""
@@ -84,9 +71,15 @@ class StreamRun:
             return literal_table(spark, [], schema)
         return spark.read.schema(schema).parquet(self._carried(batch_id - 1))
 
-    def carry_on(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Within a batch handler: store rows for the next batch, and return them as stored."""
-        return write_table(rows, self._carried(batch_id))
+    def clock_before(self, spark: SparkSession, batch_id: int) -> float:
+        """Within a batch handler: the clock that the batch before passed to :meth:`carry_on`."""
+        return float(read_text(spark, f"{self._carried(batch_id - 1)}/_clock")) if batch_id else -math.inf
+
+    def carry_on(self, rows: DataFrame, batch_id: int, clock: float = -math.inf) -> DataFrame:
+        """Within a batch handler: store rows and a time for the next batch, and return the rows as stored."""
+        stored = write_table(rows, self._carried(batch_id))
+        create_text(rows.sparkSession, f"{self._carried(batch_id)}/_clock", repr(clock))
+        return stored
 
     def _carried(self, batch_id: int) -> str:
         # Two folders take turns, so a replayed batch still finds what its predecessor left.
@@ -104,6 +97,15 @@ class StreamRun:
             return writer.outputMode("append").option("checkpointLocation", self.checkpoint).start()
 
 
+def deliver(rows: DataFrame, encode: Callable[[DataFrame], DataFrame], topic: Topic, batch_id: int) -> None:
+    """Within a batch handler: publish the rows, if any, as one delivery, named so that a replay is recognised."""
+    query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    with cached(rows):
+        # A count runs every partition, which Spark needs in order to save their state.
+        if rows.count():
+            topic.publish(encode(rows), f"{query_id}-{batch_id}")
+
+
 def scratch_run(spark: SparkSession) -> tuple[str, StreamRun]:
     """An output location and a run with a clean checkpoint, both in scratch storage."""
     folder = scratch_folder(spark, "stream")
@@ -133,11 +135,12 @@ def _log_progress(query: StreamingQuery, last_logged: int) -> int:
         if batch.batchId > last_logged and "addBatch" in batch.durationMs:
             last_logged = batch.batchId
             logger.info(
-                "batch %d: %d rows at %.0f per second; %d groups in state, %d dropped as late",
+                "batch %d: %d rows at %.0f per second; %d groups in state, %d dropped as late, %d out of range",
                 batch.batchId,
                 batch.numInputRows,
                 batch.processedRowsPerSecond or 0,
                 sum(state.numRowsTotal for state in batch.stateOperators),
                 sum(state.numRowsDroppedByWatermark for state in batch.stateOperators),
+                sum(batch.observedMetrics.get(OUT_OF_RANGE, ())),
             )
     return last_logged

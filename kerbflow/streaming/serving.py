@@ -1,6 +1,6 @@
 """Tables behind a live dashboard, kept current as messages arrive."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,34 +16,29 @@ from kerbflow.operators.results import (
     zone_markers,
 )
 from kerbflow.operators.spatial import ZoneIndex
-from kerbflow.operators.telemetry import decode_readings
+from kerbflow.operators.telemetry import decode_readings, one_run
 from kerbflow.plans.partials import WindowStore
 from kerbflow.schemas import ARRIVAL_ORDER, ARRIVAL_SCHEMA, METRICS, telemetry_schema
-from kerbflow.sources.partitioned import PartitionedTable
-from kerbflow.sources.storage import read_stored, write_table
+from kerbflow.sources.maintained import MergedTable
+from kerbflow.sources.storage import read_stored
 from kerbflow.sources.tables import read_landmarks, stream_telemetry, stream_texts
 from kerbflow.streaming.runner import StreamRun, await_all, scratch_run
 
 MARKER_SCHEMA = "location STRING, lat DOUBLE, lon DOUBLE, tooltip STRING, popup STRING"
 LOG_SCHEMA = "msg_offset BIGINT, line STRING"
-# Tables without a time in their key are partitioned by a hash.
-BUCKETS = 8
 
 _POSITION_FIELDS = ("vehicle_id", "timestamp", "longitude", "latitude", "speed", "lane")
 
 
-def latest_result_table(path: str) -> PartitionedTable:
-    schema = f"{RESULT_SCHEMA}, count_text STRING, msg_offset BIGINT, first_offset BIGINT, bucket INT"
-    return PartitionedTable(path, schema, ("bucket",), scattered=True)
+def latest_result_table(path: str) -> MergedTable:
+    schema = f"{RESULT_SCHEMA}, count_text STRING, msg_offset BIGINT, first_offset BIGINT"
+    return MergedTable(path, schema, latest_results)
 
 
-def start_latest_results(messages: DataFrame, path: str, run: StreamRun, buckets: int = BUCKETS) -> StreamingQuery:
+def start_latest_results(messages: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Keep a table of the last result to arrive per processor and place."""
-    run.pin(messages.sparkSession, buckets=buckets)
     table = latest_result_table(path)
-    return run.for_each_batch(
-        _result_changes(messages, buckets), lambda batch, batch_id: run.upsert(table, batch, latest_results, batch_id)
-    )
+    return run.for_each_batch(_result_changes(messages), lambda batch, _: table.add(batch))
 
 
 def latest_results_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,21 +48,24 @@ def latest_results_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_result_table(output).read(spark).select(*RESULT_KEYS, "msg_offset", "first_offset", *RESULT_VALUES)
 
 
+def marker_table(path: str) -> MergedTable:
+    return MergedTable(f"{path}/markers", MARKER_SCHEMA)
+
+
 def start_dashboard(messages: DataFrame, zones: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Keep one map marker per zone in ``path/markers``, from the latest results in ``path/latest``."""
-    latest = latest_result_table(f"{path}/latest")
+    latest, markers = latest_result_table(f"{path}/latest"), marker_table(path)
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        run.upsert(latest, batch, latest_results, batch_id)
-        write_table(zone_markers(locate_results(latest.read(batch.sparkSession), zones)), f"{path}/markers")
+        latest.add(batch)
+        markers.replace(zone_markers(locate_results(latest.read(batch.sparkSession), zones)))
 
-    on_the_map = locate_results(_result_changes(messages, buckets=1), zones).drop("lat", "lon")
-    return run.for_each_batch(on_the_map, refresh)
+    return run.for_each_batch(locate_results(_result_changes(messages), zones).drop("lat", "lon"), refresh)
 
 
 def read_markers(spark: SparkSession, path: str) -> DataFrame:
     """The markers of the dashboard at ``path``."""
-    return read_stored(spark, f"{path}/markers", MARKER_SCHEMA)
+    return marker_table(path).read(spark)
 
 
 def zone_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,29 +88,23 @@ def result_log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stored(spark, output, LOG_SCHEMA)
 
 
-def position_table(path: str) -> PartitionedTable:
-    schema = f"{telemetry_schema(_POSITION_FIELDS)}, landmark STRING, {ARRIVAL_SCHEMA}, bucket INT"
-    return PartitionedTable(path, schema, ("bucket",), scattered=True)
+def position_table(path: str) -> MergedTable:
+    return MergedTable(path, f"{telemetry_schema(_POSITION_FIELDS)}, {ARRIVAL_SCHEMA}, landmark STRING", _newest)
 
 
-def start_positions(
-    messages: DataFrame, zones: DataFrame, path: str, run: StreamRun, buckets: int = BUCKETS
-) -> StreamingQuery:
+def start_positions(messages: DataFrame, zones: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
     """Keep a table of every vehicle's newest position, and the nearest zone that holds it."""
-    run.pin(messages.sparkSession, buckets=buckets)
     table, index = position_table(path), ZoneIndex(zones)
 
-    def newest(positions: DataFrame) -> DataFrame:
-        latest = latest_rows(positions.drop("landmark"), ["vehicle_id"], ["timestamp", *ARRIVAL_ORDER])
-        return index.nearest(latest).withColumnRenamed("zone", "landmark")
+    def update(batch: DataFrame, batch_id: int) -> None:
+        table.add(index.nearest(_newest(batch)).withColumnRenamed("zone", "landmark"))
 
     changes = (
-        decode_readings(messages, "vehicle_id", "speed", "lane")
+        decode_readings(one_run(messages), "vehicle_id", "speed", "lane")
         .where(F.col("vehicle_id").isNotNull())
         .withColumnRenamed("sim_time", "timestamp")
-        .select(*_POSITION_FIELDS, *ARRIVAL_ORDER, _bucket("vehicle_id", buckets))
     )
-    return run.for_each_batch(changes, lambda batch, batch_id: run.upsert(table, batch, newest, batch_id))
+    return run.for_each_batch(changes.select(*_POSITION_FIELDS, *ARRIVAL_ORDER), update)
 
 
 def vehicle_positions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,18 +119,17 @@ def start_provisional(messages: DataFrame, zones: DataFrame, store: WindowStore,
 
     No window ever closes, so the store is the state: each batch is one load, and Spark holds none.
     """
-    run.pin(messages.sparkSession, window_s=store.window_s, period_s=store.period_s)
+    run.pin(messages.sparkSession, window_s=store.window_s)
     index = ZoneIndex(zones)
-    readings = decode_readings(messages.select("payload"), "vehicle_id", *METRICS)
+    readings = decode_readings(one_run(messages).select("payload"), "vehicle_id", *METRICS)
     return run.for_each_batch(readings, lambda batch, batch_id: store.apply(batch, index, batch_id))
 
 
-def _result_changes(messages: DataFrame, buckets: int) -> DataFrame:
+def _result_changes(messages: DataFrame) -> DataFrame:
     first_offset = F.col("msg_offset").alias("first_offset")
-    return decode_results(messages).select(
-        *RESULT_KEYS, *RESULT_VALUES, "count_text", "msg_offset", first_offset, _bucket("location", buckets)
-    )
+    results = decode_results(one_run(messages))
+    return results.select(*RESULT_KEYS, *RESULT_VALUES, "count_text", "msg_offset", first_offset)
 
 
-def _bucket(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), buckets).cast("int").alias("bucket")
+def _newest(positions: DataFrame) -> DataFrame:
+    return latest_rows(positions, ["vehicle_id"], ["timestamp", *ARRIVAL_ORDER])

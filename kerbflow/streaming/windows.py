@@ -20,23 +20,33 @@ from kerbflow.schemas import METRICS
 # Spark's watermark starts at the epoch, as simulations do, and would drop their first readings as
 # late. Event time therefore runs exactly 2000 years ahead: second 0 shows as 3970-01-01 00:00:00.
 EVENT_CLOCK_LEAD_S = 63_113_904_000
-# Times beyond this, either way, are clamped to what a TIMESTAMP can hold.
-_LATEST_TIME_S = 9e12
+# About the latest event time that a TIMESTAMP can hold.
+LATEST_TIME_S = 9e12
+# The name under which a stream's progress counts the readings whose time no event time can stand for.
+OUT_OF_RANGE = "out_of_range"
 
 
-def with_watermark(readings: DataFrame, delay_s: int = WATERMARK_DELAY_S) -> DataFrame:
+def with_watermark(readings: DataFrame, delay_s: int = WATERMARK_DELAY_S, stretch: int = 1) -> DataFrame:
     """Add ``event_time``, whose watermark trails the greatest ``sim_time`` by ``delay_s``.
 
     Every one of these readings advances the watermark. Catalyst would push later filters below
-    it, and windows would stay open while no traffic passes them; the barrier stops that.
+    it, and windows would stay open while no traffic passes them; the barrier stops that. A reading
+    whose time is out of range does nothing else, and is counted in the stream's progress.
+
+    Spark keeps a watermark in milliseconds, which is exact only for bounds in whole seconds. For bounds
+    that are times of readings, a ``stretch`` of 1000 makes each microsecond last a millisecond of event time.
     """
     if delay_s < 0:
         raise ValueError(f"the watermark delay must not be negative, not {delay_s!r}")
-    time = F.greatest(F.least("sim_time", F.lit(_LATEST_TIME_S)), F.lit(-_LATEST_TIME_S))
-    fraction = F.least(F.rint((time - F.floor(time)) * 1e6).cast("bigint"), F.lit(999_999))
-    event_time = F.timestamp_micros((F.floor(time) + EVENT_CLOCK_LEAD_S) * 1_000_000 + fraction)
-    timed = readings.withColumn("event_time", event_time).withWatermark("event_time", f"{delay_s} seconds")
-    return filter_barrier(timed, readings.columns)
+    time = F.greatest(F.least("sim_time", F.lit(LATEST_TIME_S / stretch)), F.lit(-EVENT_CLOCK_LEAD_S / stretch))
+    micros = F.floor(time) * 1_000_000 + F.least(F.rint((time - F.floor(time)) * 1e6).cast("bigint"), F.lit(999_999))
+    in_range = time == F.col("sim_time")
+    timed = (
+        readings.observe(OUT_OF_RANGE, F.count_if(~in_range).alias("readings"))
+        .withColumn("event_time", F.timestamp_micros(micros * stretch + EVENT_CLOCK_LEAD_S * 1_000_000))
+        .withWatermark("event_time", f"{delay_s * stretch} seconds")
+    )
+    return filter_barrier(timed, readings.columns).where(in_range)
 
 
 def simulation_seconds(event_time: Column) -> Column:

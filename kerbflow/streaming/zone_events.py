@@ -1,17 +1,17 @@
 """Events at named places, emitted once each: finished stays, border crossings and congestion alerts."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kerbflow.operators.figures import SLOW_SPEED, is_slow, means, reading_count, totals
+from kerbflow.operators.figures import SLOW_SPEED, WATERMARK_DELAY_S, is_slow, means, reading_count, totals
 from kerbflow.operators.ranking import latest_rows
 from kerbflow.operators.results import encode_results
-from kerbflow.operators.spatial import ZoneIndex, inside_zone
-from kerbflow.operators.telemetry import decode_readings
+from kerbflow.operators.spatial import ZoneIndex
+from kerbflow.operators.telemetry import decode_readings, one_run
 from kerbflow.operators.tracks import track_points, with_previous
 from kerbflow.schemas import ARRIVAL_ORDER, COORDINATES
-from kerbflow.sources.partitioned import PartitionedTable
+from kerbflow.sources.maintained import BatchTable
 from kerbflow.sources.storage import cached, read_stored
 from kerbflow.sources.tables import read_landmarks, stream_telemetry
 from kerbflow.sources.topics import FolderTopic, Topic
@@ -24,18 +24,20 @@ SESSION_SCHEMA = (
 )
 ALERT_SCHEMA = "landmark STRING, window_start BIGINT, avg_speed DOUBLE, previous_avg_speed DOUBLE"
 
-_POINT_SCHEMA = "vehicle_id STRING, sim_time DOUBLE, latitude DOUBLE, longitude DOUBLE"
+# Sessions end at the times of readings, so their watermark must resolve microseconds.
+_SESSION_STRETCH = 1000
 
 
 def start_sessions(messages: DataFrame, zones: DataFrame, path: str, run: StreamRun, gap_s: int = 30) -> StreamingQuery:
     """Append each stay of a vehicle in a zone to a table, once it has not been seen there for ``gap_s``."""
     run.pin(messages.sparkSession, gap_s=gap_s)
     fields = ("vehicle_id", "speed", "co2")
-    readings = with_watermark(decode_readings(messages, *fields).select("sim_time", *COORDINATES, *fields))
+    decoded = decode_readings(one_run(messages), *fields).select("sim_time", *COORDINATES, *fields)
+    readings = with_watermark(decoded, stretch=_SESSION_STRETCH)
     sessions = (
         ZoneIndex(zones)
         .matches(readings.where(F.col("vehicle_id").isNotNull()))
-        .groupBy(F.session_window("event_time", f"{gap_s} seconds"), "zone", "vehicle_id")
+        .groupBy(F.session_window("event_time", f"{gap_s * _SESSION_STRETCH} seconds"), "zone", "vehicle_id")
         .agg(
             F.min("sim_time").alias("first_seen"),
             F.max("sim_time").alias("last_seen"),
@@ -54,57 +56,56 @@ def zone_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stored(spark, output, SESSION_SCHEMA)
 
 
-def crossing_table(path: str) -> PartitionedTable:
-    schema = "vehicle_id STRING, landmark STRING, timestamp DOUBLE, crossing STRING, batch_id BIGINT"
-    return PartitionedTable(path, schema, ("batch_id",))
+def crossing_table(path: str) -> BatchTable:
+    return BatchTable(path, "vehicle_id STRING, landmark STRING, timestamp DOUBLE, crossing STRING")
 
 
-def crossings(legs: DataFrame, zones: ZoneIndex) -> DataFrame:
-    """For points with their ``previous``, a row per zone that holds one of the two and not the other."""
-
-    def probe(crossing: str, point: Column, other: Column) -> Column:
-        position = (point[name].alias(name) for name in COORDINATES)
-        return F.struct(F.lit(crossing).alias("crossing"), *position, other.alias("other"))
-
-    here, before = F.struct("sim_time", *COORDINATES), F.col("previous")
-    both_ends = F.inline(F.array(probe("enter", here, before), probe("exit", before, here)))
+def crossings(points: DataFrame) -> DataFrame:
+    """For track points with their ``zones``, a row per zone that holds a point or the one before it, but not both."""
+    now, before = F.col("zones"), F.coalesce("previous.zones", F.array())
+    changed = F.explode(F.concat(F.array_except(now, before), F.array_except(before, now)))
+    crossing = F.when(F.array_contains(now, F.col("landmark")), "enter").otherwise("exit")
     return (
-        zones.matches(legs.select("vehicle_id", "sim_time", both_ends))
-        .where(~inside_zone(F.col("other")).eqNullSafe(True))
-        .select("vehicle_id", F.col("zone").alias("landmark"), F.col("sim_time").alias("timestamp"), "crossing")
+        with_previous(points, ["zones"])
+        .withColumn("landmark", changed)
+        .select("vehicle_id", "landmark", F.col("sim_time").alias("timestamp"), crossing.alias("crossing"))
     )
 
 
-def start_crossings(messages: DataFrame, zones: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
+def start_crossings(
+    messages: DataFrame, zones: DataFrame, path: str, run: StreamRun, delay_s: int = WATERMARK_DELAY_S
+) -> StreamingQuery:
     """Append a row to a table whenever a vehicle enters or leaves a zone.
 
-    Readings wait in Spark's state until the watermark passes them, which settles resends and hands
-    them over in time order. Between batches only the last point of the vehicles that are inside a
-    zone is kept, since a vehicle outside all zones is as good as unseen.
+    A reading is due once one ``delay_s`` later has been seen; if it comes after that, it is dropped. Due
+    readings are settled within their batch. Only those not yet due are carried to the next, and the last
+    point of the vehicles that are inside a zone, since a vehicle outside all zones is as good as unseen.
     """
-    index = ZoneIndex(zones)
-    identified = decode_readings(messages, "vehicle_id").where(F.col("vehicle_id").isNotNull())
-    readings = with_watermark(identified.select("vehicle_id", "sim_time", *COORDINATES, *ARRIVAL_ORDER))
-    settled = latest_rows(readings, ["event_time", "vehicle_id", "sim_time"], ARRIVAL_ORDER)
+    run.pin(messages.sparkSession, delay_s=delay_s)
+    index, due_at = ZoneIndex(zones), F.col("sim_time") + delay_s
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        known = run.carried_into(batch.sparkSession, batch_id, _POINT_SCHEMA)
-        with cached(batch):
-            points = batch.withColumn("new", F.lit(True)).unionByName(known.withColumn("new", F.lit(False)))
-            legs = with_previous(track_points(points, arrival="new"), COORDINATES)
-            crossed = crossings(legs.where("new"), index)
-            crossing_table(path).replace_partitions(crossed.withColumn("batch_id", F.lit(batch_id)))
-            last = index.nearest(latest_rows(points, ["vehicle_id"], ["sim_time"]))
-            run.carry_on(last.where(F.col("zone").isNotNull()).select(known.columns), batch_id)
-
-    return run.for_each_batch(settled.select("vehicle_id", "sim_time", *COORDINATES), emit)
+        spark = batch.sparkSession
+        before = run.clock_before(spark, batch_id)
+        with cached(index.holding(batch.where(due_at > before)).drop(*COORDINATES)) as fresh:
+            (clock,) = fresh.agg(F.greatest(F.max("sim_time"), F.lit(before))).first()
+            points = fresh.unionByName(run.carried_into(spark, batch_id, fresh.schema.toDDL()))
+            due = points.where(due_at <= clock)
+            events = crossings(track_points(due, arrival="arrival"))
+            crossing_table(path).append(events.where(F.col("timestamp") + delay_s > before), batch_id)
+            inside = latest_rows(due, ["vehicle_id"], ["sim_time", "arrival"]).where(F.size("zones") > 0)
+            run.carry_on(inside.unionByName(points.where(due_at > clock)), batch_id, clock)
+
+    identified = decode_readings(one_run(messages), "vehicle_id").where(F.col("vehicle_id").isNotNull())
+    arrival = F.struct(*ARRIVAL_ORDER).alias("arrival")
+    return run.for_each_batch(identified.select("vehicle_id", "sim_time", *COORDINATES, arrival), emit)
 
 
 def zone_crossings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """An event for every vehicle that enters or leaves a landmark's circle."""
     output, run = scratch_run(spark)
     await_all(start_crossings(stream_telemetry(spark, data_dir), read_landmarks(spark, data_dir), output, run))
-    return crossing_table(output).read(spark).drop("batch_id")
+    return crossing_table(output).read(spark)
 
 
 def start_alerts(
@@ -114,7 +115,7 @@ def start_alerts(
 
     The closed slow minutes are grouped again into overlapping pairs; a full pair is an alert.
     """
-    readings = with_watermark(decode_readings(messages, "speed").select("sim_time", *COORDINATES, "speed"))
+    readings = with_watermark(decode_readings(one_run(messages), "speed").select("sim_time", *COORDINATES, "speed"))
     pairs = (
         ZoneIndex(zones)
         .matches(readings)

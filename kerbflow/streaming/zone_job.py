@@ -1,12 +1,15 @@
 """The streaming analytics job: from telemetry messages to one result per closed window and zone."""
 
+import math
 import time
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kerbflow.functions.parsing import json_object
 from kerbflow.operators.figures import ALL_ATTRIBUTES, MINUTES, WATERMARK_DELAY_S, Windowing, select_metrics
 from kerbflow.operators.readings import within_range
 from kerbflow.operators.results import (
@@ -20,18 +23,25 @@ from kerbflow.operators.results import (
     results_as_sent,
 )
 from kerbflow.operators.spatial import ZoneIndex, distinct_circles, under_every_name, zones_on_globe
-from kerbflow.operators.telemetry import decode_readings, decode_telemetry_strict, invalid_messages, placed_readings
+from kerbflow.operators.telemetry import (
+    decode_telemetry,
+    decode_telemetry_strict,
+    is_placed,
+    one_run,
+    validate_telemetry,
+)
 from kerbflow.schemas import COORDINATES, MEAN_COLUMNS, METRICS
-from kerbflow.sources.storage import literal_table
-from kerbflow.sources.tables import read_geofences, read_landmarks, read_table, stream_telemetry
+from kerbflow.session import default_settings
+from kerbflow.sources.storage import cached, literal_table
+from kerbflow.sources.tables import read_geofences, read_landmarks, stream_telemetry
 from kerbflow.sources.topics import FolderTopic, Topic
-from kerbflow.streaming.runner import StreamRun, await_all, scratch_run
+from kerbflow.streaming.audit import MESSAGE_KEYS, AuditedWindows, dropped_table, invalid_table
+from kerbflow.streaming.runner import StreamRun, await_all, deliver, scratch_run
 from kerbflow.streaming.windows import closed_windows, with_watermark
 
 VALIDATION_MODES = ("permissive", "strict", "fail")
 
-# This part of a topic's history is enough to find its busy spots.
-_HISTORY_FRACTION = 0.1
+_PROGRESS_OF_ALL_BATCHES = {"spark.sql.streaming.numRecentProgressUpdates": str(2**31 - 1)}
 
 
 @dataclass(frozen=True)
@@ -57,46 +67,96 @@ class ZoneJob:
         object.__setattr__(self, "attributes", select_metrics(self.attributes))
         if self.validation not in VALIDATION_MODES:
             raise ValueError(f"validation must be one of {', '.join(VALIDATION_MODES)}, not {self.validation!r}")
+        if self.delay_s < 0:
+            raise ValueError(f"the watermark delay must not be negative, not {self.delay_s!r}")
 
-    def figures(self, messages: DataFrame, zones: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    def figures(self, messages: DataFrame, zones: DataFrame) -> DataFrame:
         """A stream of ``window_start, zone, vehicle_count, avg_*``, one row per closed window and zone."""
-        fields = ("vehicle_id", *self.attributes)
-        if self.validation == "permissive":
-            readings = decode_readings(messages, *fields)
-        else:
-            readings = placed_readings(decode_telemetry_strict(messages, fail=self.validation == "fail"))
-        readings = with_watermark(readings.select("sim_time", *COORDINATES, *fields), self.delay_s)
-        if self.geofences:
-            readings, zones = within_range(readings), zones_on_globe(zones)
-        typical = None if history is None else decode_readings(history.sample(_HISTORY_FRACTION, seed=0))
-        matched = ZoneIndex(zones).matches(readings, typical)
+        usable = self._decoded(messages).where(_is_usable())
+        readings = with_watermark(usable.select("sim_time", *COORDINATES, "vehicle_id", *self.attributes), self.delay_s)
+        matched = self._index(zones).matches(within_range(readings) if self.geofences else readings)
         return closed_windows(matched, ["zone"], self.windowing, self.attributes, self.exact)
 
-    def start(
-        self, messages: DataFrame, zones: DataFrame, results: Topic, run: StreamRun, history: DataFrame | None = None
+    def start(self, messages: DataFrame, zones: DataFrame, results: Topic, run: StreamRun) -> StreamingQuery:
+        """Publish each closed window as a JSON message."""
+        self._pin(messages.sparkSession, run, exact=self.exact)
+        return run.publish(self.figures(messages, zones), self._encoder(zones), results)
+
+    def start_audited(
+        self,
+        messages: DataFrame,
+        zones: DataFrame,
+        results: Topic,
+        set_aside: str,
+        run: StreamRun,
+        with_reading_count: bool = False,
     ) -> StreamingQuery:
-        """Publish each closed window as a JSON message.
+        """Like :meth:`start`, but keeps the invalid messages and the dropped readings in tables under ``set_aside``.
 
-        With a catalogue too large to broadcast, a ``history`` of earlier messages makes the join much cheaper.
+        Vehicles are always counted exactly. This is also the way to follow a catalogue that is too large
+        to broadcast, since each batch is joined with only the part of it that the batch touches.
         """
-        state = {name: getattr(self, name) for name in ("attributes", "exact", "geofences")}
-        run.pin(messages.sparkSession, **asdict(self.windowing), **state)
-        fields = result_columns(self.dialect, self.windowing.size_s, self.attributes)
+        self._pin(messages.sparkSession, run, audited=True)
+        windows = AuditedWindows(self._index(zones), self.windowing, self.attributes, self.delay_s, set_aside, run)
+        encode = self._encoder(zones, "reading_count") if with_reading_count else self._encoder(zones)
+        is_usable, is_invalid = _is_usable(), F.col("fault").isNotNull()
+        times = F.when(is_usable, F.col("sim_time"))
+        survey = F.least(F.min(times), F.lit(math.inf)), F.greatest(F.max(times), F.lit(-math.inf)), F.count("fault")
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch):
+                earliest, latest, invalid = batch.agg(*survey).first()
+                if invalid:
+                    faults = batch.where(is_invalid).select(*MESSAGE_KEYS, "fault.*", "payload")
+                    invalid_table(set_aside).append(faults, batch_id)
+                readings = (within_range(batch) if self.geofences else batch).where(is_usable)
+                closed = windows.advance(readings, earliest, latest, batch_id)
+            if closed is not None:
+                deliver(closed, encode, results, batch_id)
+
+        fields = (*MESSAGE_KEYS, "sim_time", *COORDINATES, "vehicle_id", *self.attributes, "fault")
+        decoded = self._decoded(messages).select(*fields, F.when(is_invalid, F.col("payload")).alias("payload"))
+        return run.for_each_batch(decoded, process)
+
+    def _decoded(self, messages: DataFrame) -> DataFrame:
+        """The messages with their fields, and with a ``fault`` if the job must leave them out as invalid."""
+        messages, no_fault = one_run(messages), F.lit(None).cast("string")
+        if self.validation == "strict":
+            decoded = validate_telemetry(messages)
+        elif self.validation == "fail":
+            decoded = decode_telemetry_strict(messages).withColumn("fault", no_fault)
+        else:
+            fields = ("timestamp", *COORDINATES, "vehicle_id", *self.attributes)
+            decoded = decode_telemetry(messages, fields).withColumn("fault", no_fault)
+        return decoded.withColumnRenamed("timestamp", "sim_time")
+
+    def _index(self, zones: DataFrame) -> ZoneIndex:
+        return ZoneIndex(zones_on_globe(distinct_circles(zones)) if self.geofences else zones)
 
-        def encode(batch: DataFrame) -> DataFrame:
-            return encode_results(under_every_name(batch, zones) if self.geofences else batch, fields)
+    def _encoder(self, zones: DataFrame, *more_fields: str) -> Callable[[DataFrame], DataFrame]:
+        fields = [*result_columns(self.dialect, self.windowing.size_s, self.attributes), *more_fields]
+        return lambda figures: encode_results(under_every_name(figures, zones) if self.geofences else figures, fields)
 
-        circles = distinct_circles(zones) if self.geofences else zones
-        return run.publish(self.figures(messages, circles, history), encode, results)
+    def _pin(self, spark: SparkSession, run: StreamRun, **kind_of_state: bool) -> None:
+        run.pin(spark, **asdict(self.windowing), attributes=self.attributes, geofences=self.geofences, **kind_of_state)
 
 
 ESTIMATING_JOB = ZoneJob(exact=False)
 STRICT_JOB = ZoneJob(validation="strict", dialect=MILLISECOND_DIALECT)
 
 
-def start_quarantine(messages: DataFrame, path: str, run: StreamRun) -> StreamingQuery:
-    """Append the messages that a strict job leaves out to a table. ``run`` is that job's."""
-    return run.beside("quarantine").append_to_table(invalid_messages(messages), path)
+def counted_and_dropped(spark: SparkSession, results: Topic, set_aside: str) -> DataFrame:
+    """Per closed window and zone of an audited job that publishes reading counts: its figures and its late readings."""
+    keys = ["window_start", "location"]
+    count = json_object(F.col("payload"), "STRUCT<reading_count BIGINT>")["reading_count"]
+    published = decode_results(results.read(spark).withColumn("reading_count", count))
+    late = dropped_table(set_aside).read(spark).where(F.col("reason") == "late").select(F.inline("missed"))
+    counts = (F.zeroifnull(name).alias(name) for name in ("reading_count", "dropped_count", "vehicle_count"))
+    return (
+        published.withColumn("window_start", bound_seconds("window_start"))
+        .join(late.groupBy(keys).agg(F.count("*").alias("dropped_count")), keys, "full")
+        .select(*keys, *counts, *MEAN_COLUMNS)
+    )
 
 
 def published_figures(spark: SparkSession, results: Topic) -> DataFrame:
@@ -118,13 +178,7 @@ def zone_stream_strict(
 ) -> DataFrame:
     """Exact vehicles and means from validated telemetry, with millisecond bounds. Invalid messages are set aside."""
     job = replace(STRICT_JOB, windowing=Windowing(window_s, slide_s), attributes=attributes)
-    output, run = scratch_run(spark)
-    messages, results = stream_telemetry(spark, data_dir), FolderTopic(f"{output}/results")
-    await_all(
-        start_quarantine(messages, f"{output}/quarantine", run),
-        job.start(messages, read_landmarks(spark, data_dir), results, run),
-    )
-    return _as_sent(spark, results, job)
+    return _as_sent(spark, _catch_up_audited(spark, data_dir, job, read_landmarks(spark, data_dir)), job)
 
 
 def zone_stream_sliding(
@@ -135,6 +189,11 @@ def zone_stream_sliding(
     return _as_sent(spark, _catch_up(spark, data_dir, job), job)
 
 
+def zone_stream_sliding_estimated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated vehicles and all mean metrics per landmark in windows of a minute that start every 30 seconds."""
+    return zone_stream_estimated(spark, data_dir, slide_s=30)
+
+
 def zone_stream_gapped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landmark figures for only the first 20 seconds of every minute."""
     job = ZoneJob(Windowing(20, 60), dialect=MILLISECOND_DIALECT)
@@ -143,10 +202,7 @@ def zone_stream_gapped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def geofence_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The streaming job against the geofence catalogue."""
-    output, run = scratch_run(spark)
-    results, job = FolderTopic(output), ZoneJob(geofences=True)
-    history = read_table(spark, data_dir, "telemetry_messages")
-    await_all(job.start(stream_telemetry(spark, data_dir), read_geofences(spark, data_dir), results, run, history))
+    results = _catch_up_audited(spark, data_dir, ZoneJob(geofences=True), read_geofences(spark, data_dir))
     return published_figures(spark, results)
 
 
@@ -159,8 +215,9 @@ def stream_throughput_benchmark(spark: SparkSession, data_dir: str) -> DataFrame
     for name, job in (("estimated", ESTIMATING_JOB), ("exact", STRICT_JOB)):
         output, run = scratch_run(spark)
         results, began = FolderTopic(output), time.perf_counter()
-        query = job.start(stream_telemetry(spark, data_dir), read_landmarks(spark, data_dir), results, run)
-        await_all(query)
+        with default_settings(spark, _PROGRESS_OF_ALL_BATCHES):
+            query = job.start(stream_telemetry(spark, data_dir), read_landmarks(spark, data_dir), results, run)
+            await_all(query)
         elapsed = time.perf_counter() - began
         records = sum(batch.numInputRows for batch in query.recentProgress)
         processing = sum(batch.batchDuration for batch in query.recentProgress) / 1000
@@ -179,5 +236,16 @@ def _catch_up(spark: SparkSession, data_dir: str, job: ZoneJob) -> Topic:
     return results
 
 
+def _catch_up_audited(spark: SparkSession, data_dir: str, job: ZoneJob, zones: DataFrame) -> Topic:
+    output, run = scratch_run(spark)
+    results = FolderTopic(f"{output}/results")
+    await_all(job.start_audited(stream_telemetry(spark, data_dir), zones, results, f"{output}/set_aside", run))
+    return results
+
+
+def _is_usable() -> Column:
+    return F.col("fault").isNull() & is_placed()
+
+
 def _as_sent(spark: SparkSession, results: Topic, job: ZoneJob) -> DataFrame:
     return results_as_sent(results.read(spark), job.dialect, job.attributes)

@@ -3,8 +3,10 @@
 import math
 import os
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import duckdb
+import pyarrow.parquet as pq
 
 from kerbflow.schemas import TABLE_SCHEMAS
 
@@ -43,6 +45,11 @@ def assert_matches_sql(frame, sql: str, data_dir) -> None:
         assert_same_rows(frame.collect(), expected.fetchall())
 
 
+def rows_on_disk(folder) -> int:
+    """The rows of all Parquet files under a folder, superseded ones too."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
+
+
 def in_background(request, spark, check):
     """For a fixture: run ``check`` for all selected tests that use it, a few at a time, and yield the futures.
 

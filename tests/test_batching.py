@@ -8,6 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameWriter
 
+from kerbflow.plans.partials import WindowStore
+from kerbflow.plans.shared_sql import FIGURES, PLACED, near_landmark, window
 from kerbflow.schemas import TABLE_SCHEMAS
 from kerbflow.sources.tables import read_landmarks
 from kerbflow.streaming import archive, archive_sql, serving, serving_sql
@@ -43,8 +45,8 @@ def output_of(spark, tmp_path, monkeypatch):
     """Runs a job to its end, though it crashes once after each write of each batch."""
     write, writes_in_batch, crashes = DataFrameWriter.parquet, Counter(), set()
 
-    def write_and_crash(writer, path):
-        write(writer, path)
+    def write_and_crash(writer, path, **options):
+        write(writer, path, **options)
         batch = int(spark.sparkContext.getLocalProperty("streaming.sql.batchId"))
         writes_in_batch[batch] += 1
         if (batch, writes_in_batch[batch]) not in crashes:
@@ -94,10 +96,19 @@ def test_positions(spark, awkward_dir, shuffled, output_of, assert_holds):
 
 
 def test_archive(spark, shuffled, output_of, assert_holds):
-    output = output_of(archive.start_archive, shuffled("telemetry_messages"), period_s=300)
+    output = output_of(archive.start_archive, shuffled("telemetry_messages"))
     assert_holds(archive.archive_table(output).read(spark), archive_sql.TELEMETRY_ARCHIVE_STREAM)
 
 
 def test_trace_join(spark, shuffled, output_of, assert_holds):
     output = output_of(archive.start_trace_join, shuffled("position_steps"), shuffled("emission_steps"))
     assert_holds(archive.joined_readings(spark, output), archive_sql.TRACE_JOIN_STREAM)
+
+
+def test_provisional_figures(spark, awkward_dir, shuffled, output_of, assert_holds):
+    def start(messages, path, run):
+        return serving.start_provisional(messages, read_landmarks(spark, awkward_dir), WindowStore(path), run)
+
+    sql = f"""WITH {PLACED} SELECT {window(60)} AS window_start, landmark AS location, count(*) AS reading_count,
+              {FIGURES} FROM placed JOIN landmarks ON {near_landmark()} GROUP BY ALL"""
+    assert_holds(WindowStore(output_of(start, shuffled("telemetry_messages"))).read(spark), sql)

@@ -6,13 +6,12 @@ from kerbflow import cli
 from kerbflow.sources.topics import FolderTopic
 from kerbflow.streaming.serving import read_markers
 from tests.builders import SQUARE, Producer, emission, position, reading, telemetry, timestep, write_tables, write_trace
-from tests.sessions import session_with
 
 
 @pytest.fixture
 def kerbflow(spark, tmp_path, monkeypatch, capsys):
     """Run a command line, in which ``~`` is the test's folder, and return what it printed."""
-    monkeypatch.setattr(cli, "create_session", lambda: session_with(spark, {"spark.sql.caseSensitive": "true"}))
+    monkeypatch.setattr(cli, "create_session", spark.newSession)
     (tmp_path / "places.csv").write_text('landmark,lat,lon\n"Square, north",40.758,-73.9855\n')
 
     def run(line: str) -> str:
@@ -66,7 +65,8 @@ def test_the_parameters_of_a_report_are_options(kerbflow, tmp_path):
 def test_following_a_topic(spark, kerbflow, tmp_path):
     Producer(tmp_path / "topic").send(telemetry(3, "a"))
     kerbflow("follow positions --source ~/topic --places ~/places.csv --output ~/positions --checkpoint ~/one --once")
-    assert spark.read.parquet(f"{tmp_path}/positions").first().landmark == "Square, north"
+    kerbflow("export positions --table ~/positions --output ~/current")
+    assert spark.read.parquet(f"{tmp_path}/current").first().landmark == "Square, north"
 
 
 def test_from_a_topic_through_stored_history_to_results_for_the_default_places(spark, kerbflow, tmp_path):
@@ -74,7 +74,8 @@ def test_from_a_topic_through_stored_history_to_results_for_the_default_places(s
     assert kerbflow("store --source ~/topic --output ~/history").startswith("wrote 2 rows")
     assert kerbflow("backfill --readings ~/history --results ~/results --window 120") == "published 3 messages\n"
     kerbflow("load --readings ~/history --load-id 1 --output ~/store")
-    figures = spark.read.parquet(f"{tmp_path}/store/figures").select("window_start", "location")
+    kerbflow("export load --table ~/store --output ~/figures")
+    figures = spark.read.parquet(f"{tmp_path}/figures").select("window_start", "location")
     assert sorted(figures.collect()) == [(0, "Times Square"), (60, "Times Square")]
 
 

@@ -12,7 +12,7 @@ from kerbflow.schemas import TABLE_SCHEMAS
 from kerbflow.sources.storage import literal_table
 from kerbflow.sources.tables import check_places, check_radius
 from tests.builders import PARK, SQUARE, reading, readings_of, write_tables, zones_of
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, rows_on_disk
 
 EDGE_READINGS = [
     reading(0, "a", speed=10),
@@ -105,14 +105,14 @@ def test_a_rerun_replaces_the_result_table(spark, tmp_path):
     assert [row.window_start for row in spark.read.parquet(f"{tmp_path}/out").collect()] == [60]
 
 
-def test_a_load_corrects_only_its_periods_and_can_be_applied_again(spark, zones, tmp_path):
+def test_a_load_corrects_only_its_windows_and_can_be_applied_again(spark, zones, tmp_path):
     store = WindowStore(str(tmp_path))
     store.apply(readings_of(spark, [reading(5, "a", speed=2), reading(70, "a"), reading(4000, "z")]), zones, 1)
-    untouched = sorted(tmp_path.glob("*/period=3600/**/*.parquet"))
+    assert rows_on_disk(tmp_path / "figures") == 3
     late = readings_of(spark, [reading(6, "a", speed=4), reading(7, "b", speed=9), reading(8, None, speed=None)])
     expected = [(0, True, 4, 2, 5), (60, False, 1, 1, 10), (3960, False, 1, 1, 10)]
     for _ in range(2):
         store.apply(late, zones, 2)
         figures = store.read(spark).select("window_start", "revised", "reading_count", "vehicle_count", "avg_speed")
         assert_same_rows(figures.collect(), expected)
-    assert untouched and untouched == sorted(tmp_path.glob("*/period=3600/**/*.parquet"))
+    assert (rows_on_disk(tmp_path / "partials"), rows_on_disk(tmp_path / "figures")) == (3 + 3, 3 + 1 + 1)

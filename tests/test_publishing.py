@@ -6,14 +6,15 @@ from itertools import groupby
 
 import pytest
 
-from kerbflow.plans import publishing
-from kerbflow.plans.publishing import Pacing, publish_telemetry, replay_messages, telemetry_history
+from kerbflow.plans.publishing import publish_telemetry, replay_messages, telemetry_history
 from kerbflow.plans.shared_sql import DECODED
 from kerbflow.schemas import TELEMETRY_FIELDS
+from kerbflow.settings import SHUFFLE_TASKS
 from kerbflow.sources.tables import read_readings
 from kerbflow.sources.topics import FolderTopic
 from tests.builders import reading, readings_of
-from tests.comparison import duckdb_rows
+from tests.comparison import assert_same_rows, duckdb_rows
+from tests.sessions import session_with
 
 TIMES = [-10.5, -0.25, 0, 9.75, 10, 500, 509]
 
@@ -41,25 +42,40 @@ def test_a_topic_that_delivers_at_once_gets_one_delivery(spark, messages, tmp_pa
     assert deliveries(spark, topic) == [set(TIMES)]
 
 
-def test_a_broker_gets_no_message_further_behind_than_the_watermark_allows(spark, messages, tmp_path):
+def test_a_broker_is_filled_by_one_write_with_each_task_in_time_order(spark, messages, tmp_path):
     topic = TricklingTopic(f"{tmp_path}/topic")
-    assert publish_telemetry(messages, topic) == len(TIMES)
+    assert publish_telemetry(messages.coalesce(1), topic) == len(TIMES)
+    assert deliveries(spark, topic) == [set(TIMES)]
+    assert [json.loads(row.payload)["timestamp"] for row in topic.read(spark).orderBy("msg_offset").collect()] == TIMES
+
+
+def test_in_stretches_no_message_is_further_behind_than_the_watermark_allows(spark, messages, tmp_path):
+    topic = TricklingTopic(f"{tmp_path}/topic")
+    assert publish_telemetry(messages, topic, stretch_s=10) == len(TIMES)
     assert deliveries(spark, topic) == [{-10.5}, {-0.25}, {0, 9.75}, {10}, {500, 509}]
 
 
-def test_pacing_waits_between_stretches_and_loses_no_untimed_reading(spark, tmp_path, monkeypatch):
-    topic, pauses = FolderTopic(f"{tmp_path}/topic"), []
-    monkeypatch.setattr(publishing, "sleep", pauses.append)
+def test_stretches_lose_no_untimed_reading(spark, tmp_path):
+    topic = FolderTopic(f"{tmp_path}/topic")
     messages = replay_messages(readings_of(spark, [reading(time, "a") for time in (60, None, 59)]))
-    assert publish_telemetry(messages, topic, Pacing(stretch_s=60, pause_s=2.5)) == 3
-    assert (deliveries(spark, topic), pauses) == ([{None, 59}, {60}], [2.5])
-    assert publish_telemetry(messages.limit(0), topic, Pacing()) == 0
+    assert publish_telemetry(messages, topic, stretch_s=60) == 3
+    assert deliveries(spark, topic) == [{None, 59}, {60}]
+    assert publish_telemetry(messages.limit(0), topic, stretch_s=60) == 0
 
 
-@pytest.mark.parametrize("stretch_s, pause_s", [(0, 0), (1, -1), (float("nan"), 0)])
-def test_impossible_pacing_is_refused(stretch_s, pause_s):
+@pytest.mark.parametrize("stretch_s", [0, float("nan")])
+def test_an_impossible_stretch_is_refused(messages, stretch_s):
     with pytest.raises(ValueError, match="stretch"):
-        Pacing(stretch_s, pause_s)
+        publish_telemetry(messages, FolderTopic("nowhere"), stretch_s)
+
+
+def test_history_ids_count_arrivals_however_the_work_is_spread(spark, sample_dir):
+    sql = f"""WITH {DECODED}
+              SELECT 499 + row_number() OVER (ORDER BY arrived_at, topic_partition, msg_offset), timestamp
+              FROM decoded QUALIFY timestamp IS NOT NULL"""
+    for tasks in (2, 13):
+        history = telemetry_history(session_with(spark, {SHUFFLE_TASKS.key: tasks}), sample_dir, first_id=500)
+        assert_same_rows(history.select("reading_id", "sim_time").dropna().collect(), duckdb_rows(sql, sample_dir))
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "sample_dir"])

@@ -1,16 +1,18 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerbflow.operators.ranking import latest_rows
 from kerbflow.session import default_settings
-from kerbflow.sources import files, storage
-from kerbflow.sources.partitioned import PartitionedTable
+from kerbflow.sources import files, maintained, storage
+from kerbflow.sources.maintained import MergedTable
 from kerbflow.sources.storage import literal_table
 from kerbflow.sources.topics import FolderTopic, KafkaTopic, open_topic
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, rows_on_disk
 
-SCHEMA = "key STRING, version INT, part INT"
+SCHEMA = "key STRING, version INT"
 
 
 def newest(rows):
@@ -68,39 +70,50 @@ def test_an_unfinished_delivery_is_invisible(spark, tmp_path, monkeypatch):
 def test_topic_addresses():
     assert open_topic("kafka://one:9092,two:9092/vehicle-data") == KafkaTopic("one:9092,two:9092", "vehicle-data")
     assert open_topic("hdfs:///topics/vehicle-data") == FolderTopic("hdfs:///topics/vehicle-data")
+    assert open_topic("folder?maxFilesPerTrigger=1") == FolderTopic("folder", {"maxFilesPerTrigger": "1"})
     with pytest.raises(ValueError, match="kafka://"):
         open_topic("kafka://one:9092")
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
-    table = PartitionedTable(f"{tmp_path}/table", SCHEMA, ("part",))
+def test_many_small_changes_to_a_large_table_write_few_rows_and_leave_few_segments(spark, tmp_path):
+    table = MergedTable(str(tmp_path), SCHEMA, newest)
     assert table.read(spark).count() == 0
-    table.upsert(literal_table(spark, [("a", 1, 0), ("b", 5, 0), ("c", 1, 1)], SCHEMA), newest, f"{tmp_path}/staged", 0)
-    untouched = sorted(tmp_path.glob("table/part=1/*.parquet"))
-    for batch_id, changes in enumerate([[("a", 2, 0), ("b", 4, 0)], []], start=1):
-        table.upsert(literal_table(spark, changes, SCHEMA), newest, f"{tmp_path}/staged", batch_id)
-    assert_same_rows(table.read(spark).collect(), [("a", 2, 0), ("b", 5, 0), ("c", 1, 1)])
-    assert untouched == sorted(tmp_path.glob("table/part=1/*.parquet"))
-
-
-def test_a_small_partition_is_one_file_however_many_tasks_hold_its_rows(spark, tmp_path):
-    rows = spark.range(90, numPartitions=9).selectExpr("string(id) AS key", "1 AS version", "int(id % 3) AS part")
-    PartitionedTable(f"{tmp_path}/table", SCHEMA, ("part",), scattered=True).replace_partitions(rows)
-    assert len(list(tmp_path.glob("table/*/*.parquet"))) == 3
-
-
-def test_an_upsert_that_crashes_while_replacing_a_partition_loses_nothing(spark, tmp_path, monkeypatch):
-    table = PartitionedTable(f"{tmp_path}/table", SCHEMA, ("part",))
-    table.upsert(literal_table(spark, [("a", 1, 0), ("b", 1, 0)], SCHEMA), newest, f"{tmp_path}/staged", 0)
-    changes = literal_table(spark, [("a", 2, 0)], SCHEMA)
-
-    def empty_the_partition_and_crash(*_):
-        storage.write_table(changes.drop("part").limit(0), f"{table.path}/part=0")
-        raise OSError("crash")
-
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="crash"):
-        patch.setattr(PartitionedTable, "replace_partitions", empty_the_partition_and_crash)
-        table.upsert(changes, newest, f"{tmp_path}/staged", 1)
-    assert table.read(spark).count() == 0
-    table.upsert(changes, newest, f"{tmp_path}/staged", 1)
-    assert_same_rows(table.read(spark).collect(), [("a", 2, 0), ("b", 1, 0)])
+    table.add(spark.range(50_000).selectExpr("string(id) AS key", "1 AS version"))
+    for number in range(16):
+        table.add(literal_table(spark, [(str(number), 2), ("7", 0), ("new", number)], SCHEMA))
+    table.add(literal_table(spark, [], SCHEMA))
+    current = table.read(spark)
+    assert_same_rows(current.groupBy("version").count().collect(), [(1, 50_000 - 16), (2, 16), (15, 1)])
+    assert rows_on_disk(tmp_path) - 50_000 <= 3 * 16 * 3
+    assert len({Path(file).parent for file in current.inputFiles()}) <= 5
+
+
+def test_a_load_counts_once_even_after_it_was_compacted(spark, tmp_path):
+    for load_id in (5, 1, 2, 9, 3, 2, 4, 5, 9):
+        table = MergedTable(str(tmp_path), SCHEMA, lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
+        table.add(literal_table(spark, [("a", 10**load_id)], "key STRING, n BIGINT"), load_id)
+    assert_same_rows(table.read(spark).collect(), [("a", 1_000_111_110)])
+
+
+def test_readers_get_the_old_rows_until_the_new_ones_are_all_written(spark, tmp_path, monkeypatch):
+    table, seen, create_text = MergedTable(str(tmp_path), SCHEMA), [], files.create_text
+    table.replace(literal_table(spark, [("a", 1)], SCHEMA))
+    begun = table.read(spark)
+
+    def read_then_switch(*file) -> None:
+        seen.extend(table.read(spark).collect())
+        create_text(*file)
+
+    monkeypatch.setattr(files, "create_text", read_then_switch)
+    table.replace(literal_table(spark, [("b", 2)], SCHEMA))
+    assert (seen, begun.collect(), table.read(spark).collect()) == ([("a", 1)], [("a", 1)], [("b", 2)])
+
+
+def test_a_writer_removes_only_the_superseded_files_that_it_wrote(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(maintained, "READER_GRACE_S", 0)
+    MergedTable(str(tmp_path), SCHEMA).replace(literal_table(spark, [("earlier run", 0)], SCHEMA))
+    table = MergedTable(str(tmp_path), SCHEMA)
+    for version in range(3):
+        table.replace(literal_table(spark, [("a", version)], SCHEMA))
+    on_disk = spark.read.parquet(*map(str, tmp_path.rglob("*.parquet")))
+    assert_same_rows(on_disk.collect(), [("earlier run", 0), ("a", 2)])

@@ -9,20 +9,24 @@ from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
 
 from kerbflow.operators.figures import Windowing
 from kerbflow.operators.results import MILLISECOND_DIALECT
 from kerbflow.operators.spatial import ZoneIndex
-from kerbflow.operators.telemetry import decode_readings
+from kerbflow.operators.telemetry import decode_readings, one_run
 from kerbflow.plans.partials import WindowStore
+from kerbflow.plans.publishing import history_of
 from kerbflow.schemas import STEP_SCHEMA
+from kerbflow.sources.storage import literal_table
 from kerbflow.sources.topics import FolderTopic
 from kerbflow.streaming import archive, serving, zone_events
-from kerbflow.streaming.busiest_lanes import start_busiest_lanes
+from kerbflow.streaming.audit import dropped_table, invalid_table
+from kerbflow.streaming.busiest_lanes import busiest_lane_table, start_busiest_lanes
+from kerbflow.streaming.processors import run_processors, side_by_side
 from kerbflow.streaming.runner import StreamRun, await_all
-from kerbflow.streaming.windows import closed_windows, with_watermark
-from kerbflow.streaming.zone_job import ZoneJob, published_figures, start_quarantine, stream_throughput_benchmark
+from kerbflow.streaming.windows import OUT_OF_RANGE, closed_windows, with_watermark
+from kerbflow.streaming.zone_job import ZoneJob, counted_and_dropped, published_figures, stream_throughput_benchmark
 from tests.builders import (
     AT_PARK,
     FAR_AWAY,
@@ -37,7 +41,7 @@ from tests.builders import (
     write_trace,
     zones_of,
 )
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, rows_on_disk
 from tests.sessions import AS_AT_SCALE, session_with
 
 
@@ -186,11 +190,86 @@ def test_invalid_messages_stop_a_failing_job_and_are_set_aside_by_a_strict_one(s
     results, invalid = FolderTopic(f"{output}/results"), telemetry(500, "b", co2=None)
     valid = [telemetry("1", "a"), telemetry(70, "c")]
     with pytest.raises(StreamingQueryException, match="null_value co2"):
-        catch_up(ZoneJob(validation="fail").start, zones, results, sending=[*valid, invalid])
-    catch_up(ZoneJob(validation="strict").start, zones, results, sending=[])
-    catch_up(start_quarantine, f"{output}/quarantine", sending=[])
+        catch_up(ZoneJob(validation="fail").start_audited, zones, results, output, sending=[*valid, invalid])
+    query = catch_up(ZoneJob(validation="strict").start_audited, zones, results, output, sending=[])
     assert counts(spark, results) == [(0, 1)]
-    assert [row.payload for row in spark.read.parquet(f"{output}/quarantine").collect()] == [invalid]
+    assert [row.payload for row in invalid_table(output).read(spark).collect()] == [invalid]
+    assert sum(batch.numInputRows for batch in query.recentProgress) == 3
+
+
+def test_counted_and_dropped_readings_add_up_to_the_matches(spark, producer, output, run):
+    job, results, wide = ZoneJob(), FolderTopic(f"{output}/results"), zones_of(spark, SQUARE, (*PARK[:3], 900.0))
+    deliveries = [
+        [telemetry(0, "a", speed=2), telemetry(69.5, "b", **AT_PARK)],
+        [telemetry(1, "a", speed=4), telemetry(-61, "closed though empty", **AT_PARK), tick(70)],
+        [telemetry(59, "late for both"), telemetry(5, "late and nowhere", **FAR_AWAY), "broken"],
+        [telemetry(60, "c", **AT_PARK), telemetry(-1e13, "absurd"), telemetry(130, "still open")],
+    ]
+    for number, delivery in enumerate(deliveries):
+        producer.send(*delivery)
+        os.utime(max(producer.folder.iterdir(), key=os.path.getmtime), (number, number))
+    one_at_a_time = FolderTopic(producer.topic.path, {"maxFilesPerTrigger": "1"}).follow(spark)
+    await_all(job.start_audited(one_at_a_time, wide, results, output, run, with_reading_count=True))
+
+    accounted = counted_and_dropped(spark, results, output)
+    expected = [(-120, "Park", 0, 1, 0, None), (0, "Park", 2, 1, 1, 3), (0, "Square", 2, 1, 1, 3)]
+    expected.append((60, "Park", 2, 0, 2, 10))
+    assert_same_rows(accounted.select(accounted.columns[:6]).collect(), expected)
+    dropped = dropped_table(output).read(spark).select("msg_offset", "reason")
+    assert_same_rows(dropped.collect(), [(3, "late"), (5, "late"), (9, "out_of_range")])
+
+
+@pytest.mark.parametrize("windowing", [Windowing(33, 17), Windowing(20, 70)])
+def test_auditing_changes_no_result_across_restarts(spark, producer, zones, tmp_path, windowing):
+    job, draw = ZoneJob(windowing, "speed"), random.Random(2)
+    plain, audited = FolderTopic(f"{tmp_path}/plain"), FolderTopic(f"{tmp_path}/audited")
+    for now in (0, 150):
+        producer.send(*(telemetry(now + draw.randrange(-150, 60), f"v{n % 7}", speed=n) for n in range(80)))
+        messages = producer.topic.follow(spark)
+        await_all(
+            job.start(messages, zones, plain, StreamRun(f"{tmp_path}/one")),
+            job.start_audited(messages, zones, audited, f"{tmp_path}/aside", StreamRun(f"{tmp_path}/two")),
+        )
+    assert_same_rows(published_figures(spark, audited).collect(), published_figures(spark, plain).collect())
+    assert dropped_table(f"{tmp_path}/aside").read(spark).count() > 0
+
+
+def test_overlapping_windows_can_be_estimated(spark, catch_up, zones, output):
+    job = (ZoneJob(Windowing(60, 30), exact=False).start, zones, FolderTopic(output))
+    catch_up(*job, sending=[telemetry(0, "a"), telemetry(30, "b"), telemetry(31, None), tick(40)])
+    catch_up(*job, sending=[telemetry(29, "in time for one of its windows"), tick(100)])
+    assert counts(spark, job[2]) == [(-30, 1), (0, 3), (30, 1)]
+
+
+def test_a_time_that_no_timestamp_can_hold_is_reported_and_put_in_no_window(spark, catch_up, zones, output):
+    query = catch_up(ZoneJob().start, zones, FolderTopic(output), sending=[telemetry(-1e13, "a"), tick(0)])
+    assert counts(spark, FolderTopic(output)) == []
+    assert query.recentProgress[0].observedMetrics[OUT_OF_RANGE].readings == 1
+
+
+def test_two_runs_in_one_topic_never_merge(spark, zones, tmp_path, output):
+    topic = FolderTopic(f"{tmp_path}/runs")
+    messages = [(run_id, telemetry(0, "a", speed=run_id)) for run_id in (1, 2)]
+    topic.publish(literal_table(spark, messages, "run_id BIGINT, payload STRING"))
+    await_all(archive.start_archive(topic.follow(spark), output, StreamRun(f"{tmp_path}/archive")))
+    assert_same_rows(archive.archive_table(output).read(spark).select("run_id", "speed").collect(), [(1, 1), (2, 2)])
+
+    with pytest.raises(StreamingQueryException, match="choose one run"):
+        await_all(ZoneJob().start(topic.follow(spark), zones, FolderTopic(output), StreamRun(f"{tmp_path}/windows")))
+    with pytest.raises(PySparkException, match="choose one run"):
+        history_of(topic.read(spark)).collect()
+    assert [row.speed for row in history_of(one_run(topic.read(spark), 2)).collect()] == [2]
+
+
+def test_both_processors_reach_the_dashboard_and_a_second_run_adds_nothing(spark, producer, zones, output, run):
+    producer.send(telemetry(0, "a"), telemetry("1", "quoted"), telemetry(61, "b", co2=None), tick(130))
+    for _ in range(2):
+        run_processors(producer.topic.follow(spark), zones, FolderTopic(f"{output}/results"), output, run)
+    shown = side_by_side(spark, output, zones).select("processor", "window_count", "window_start", "vehicle_count")
+    assert_same_rows(shown.collect(), [("spark", 2, "1970-01-01 00:01:00", 1), ("flink", 1, "0", 2)])
+    (marker,) = serving.read_markers(spark, output).collect()
+    assert "SPARK" in marker.popup and "FLINK" in marker.popup
+    assert FolderTopic(f"{output}/results").read(spark).count() == 3
 
 
 def test_an_unknown_validation_mode_is_refused():
@@ -211,11 +290,28 @@ def test_crossings_follow_event_time_across_restarts(spark, catch_up, zones, out
     catch_up(*job, sending=[telemetry(0, "a"), telemetry(1, "silent"), telemetry(12, "a", **FAR_AWAY)])
     catch_up(*job, sending=[telemetry(14, "a", **AT_PARK), telemetry(12, "a"), telemetry(5, "a"), tick(24)])
     catch_up(*job, sending=[telemetry(900, "a", **FAR_AWAY), telemetry(900, "silent"), telemetry(910, "a")])
-    events = zone_events.crossing_table(output).read(spark).drop("batch_id")
+    events = zone_events.crossing_table(output).read(spark)
     at_square = [("a", "Square", 0, "enter"), ("a", "Square", 14, "exit"), ("silent", "Square", 1, "enter")]
     assert_same_rows(events.collect(), [*at_square, ("a", "Park", 14, "enter"), ("a", "Park", 900, "exit")])
 
 
+def test_what_is_due_to_a_fraction_of_a_millisecond_is_emitted_and_nothing_sooner(spark, producer, zones, tmp_path):
+    times = {"over": 60.0625, "not quite over": 60.0626, "due": 90.0625, "not quite due": 90.0626}
+    producer.send(*(telemetry(time, name) for name, time in times.items()), tick(100.0625))
+    for name, start in (("sessions", zone_events.start_sessions), ("crossings", zone_events.start_crossings)):
+        await_all(start(producer.topic.follow(spark), zones, f"{tmp_path}/{name}", StreamRun(f"{tmp_path}/for_{name}")))
+    assert [row.vehicle_id for row in spark.read.parquet(f"{tmp_path}/sessions").collect()] == ["over"]
+    crossed = spark.read.parquet(f"{tmp_path}/crossings").orderBy("timestamp").collect()
+    assert [row.vehicle_id for row in crossed] == ["over", "not quite over", "due"]
+
+
+def test_crossings_carry_the_delay_of_each_vehicle_and_not_the_backlog(catch_up, zones, output, run):
+    places = {"inside": {}, "outside": FAR_AWAY}
+    backlog = [telemetry(time, name, **place) for name, place in places.items() for time in range(2000)]
+    catch_up(zone_events.start_crossings, zones, output, sending=backlog)
+    assert rows_on_disk(run.checkpoint) == 2 * 10 + 1 and not os.path.exists(f"{run.checkpoint}/state")
+
+
 def test_an_alert_needs_two_adjacent_slow_minutes(spark, catch_up, zones, output):
     job = (zone_events.start_alerts, zones, FolderTopic(output))
     catch_up(*job, sending=[telemetry(0, "a", speed=1), telemetry(70, "a", speed=2)])
@@ -276,6 +372,13 @@ def test_the_archive_applies_corrections_however_late(spark, catch_up, output):
     assert_same_rows(archive.unusable_table(output).read(spark).select("payload").collect(), [(nameless,), ("broken",)])
 
 
+def test_small_batches_into_a_large_archive_write_only_their_own_rows(catch_up, output):
+    history = [telemetry(time, f"v{number}") for time in range(100) for number in range(30)]
+    catch_up(archive.start_archive, output, sending=history)
+    catch_up(archive.start_archive, output, sending=[telemetry(time, "v1", speed=1) for time in range(0, 100, 20)])
+    assert rows_on_disk(f"{output}/readings") == 3000 + 5
+
+
 def test_growing_traces_are_joined_whichever_lags(spark, tmp_path, output, run):
     folders = {position: tmp_path / "positions", emission: tmp_path / "emissions"}
     for folder in folders.values():
@@ -327,7 +430,7 @@ def test_busy_lanes_stay_within_their_bounds_with_few_counters(spark, catch_up,
         lanes = favourites + ["steady"] * 90 + [f"{batch}/{draw.randrange(60)}" for _ in range(300)]
         seen.update(lanes)
         catch_up(start, output, sending=[telemetry(0, "a", lane=lane) for lane in [*lanes, *[7] * 400, None]])
-        listed = dict(spark.read.parquet(output).collect())
+        listed = dict(busiest_lane_table(output).read(spark).collect())
         assert {lane for lane in seen if seen[lane] > 0.15 * seen.total()} <= set(listed)
         for lane, estimate in listed.items():
             assert seen[lane] >= 0.1 * seen.total() and 0 <= seen[lane] - estimate <= 0.05 * seen.total()
