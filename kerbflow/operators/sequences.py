@@ -48,17 +48,27 @@ def row_before(rows: DataFrame, keys: Sequence[str], order: str, values: Sequenc
     return carried.select(*rows.columns, F.coalesce(own_block, "_carry").alias(name))
 
 
+def row_after(rows: DataFrame, keys: Sequence[str], order: str, values: Sequence[str], name: str) -> DataFrame:
+    """Like :func:`row_before`, from the key's following row."""
+    row = F.struct(order, *values)
+    own_block = F.lead(row).over(in_order(rows, keys, [order]))
+    carried = _with_carry(rows, keys, F.min, row, later=True)
+    return carried.select(*rows.columns, F.coalesce(own_block, "_carry").alias(name))
+
+
 def _with_carry(
-    rows: DataFrame, keys: Sequence[str], aggregate: Callable[[Column], Column], value: Column
+    rows: DataFrame, keys: Sequence[str], aggregate: Callable[[Column], Column], value: Column, later: bool = False
 ) -> DataFrame:
-    """Add ``_carry``: the aggregate of ``value`` over the key's earlier blocks, null if there are none."""
+    """Add ``_carry``: the aggregate of ``value`` over the key's earlier or later blocks, null if there are none."""
     if "block" not in rows.columns:
         return rows.withColumn("_carry", F.lit(None))
-    earlier_blocks = Window.partitionBy(*keys).orderBy("block").rowsBetween(*BEFORE_THIS_ROW)
+    # A frame that grows is evaluated incrementally, so later blocks are the earlier ones in reverse order.
+    order = F.desc("block") if later else F.asc("block")
+    other_blocks = Window.partitionBy(*keys).orderBy(order).rowsBetween(*BEFORE_THIS_ROW)
     carries = (
         rows.where(F.col("block").isNotNull())
         .groupBy(*keys, "block")
         .agg(aggregate(value).alias("_total"))
-        .select(*keys, "block", aggregate(F.col("_total")).over(earlier_blocks).alias("_carry"))
+        .select(*keys, "block", aggregate(F.col("_total")).over(other_blocks).alias("_carry"))
     )
     return rows.join(carries, [*keys, "block"], "left")

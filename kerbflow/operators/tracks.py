@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.operators.ranking import latest_rows
 from kerbflow.operators.readings import usable
-from kerbflow.operators.sequences import in_order, row_before, running_sum
+from kerbflow.operators.sequences import in_order, row_after, row_before, running_sum
 from kerbflow.operators.skew import split_hot, stored_in_blocks
 
 # A longer silence breaks a trip, a visit, a stop or a move between lanes.
@@ -44,6 +44,11 @@ def with_previous(points: DataFrame, values: Sequence[str], max_gap_s: float | N
     return followed.withColumn("previous", F.when(seconds_since_previous() <= max_gap_s, F.col("previous")))
 
 
+def with_next(points: DataFrame, values: Sequence[str]) -> DataFrame:
+    """Add ``next``: a struct of ``sim_time`` and ``values`` from the vehicle's following point, if there is one."""
+    return row_after(points, _VEHICLE, "sim_time", values, "next")
+
+
 def seconds_since_previous() -> Column:
     return F.col("sim_time") - F.col("previous.sim_time")
 

@@ -24,6 +24,7 @@ def statement_beside(function) -> str | None:
 STATEMENTS = {name: sql for name, function in REPORTS.items() if (sql := statement_beside(function))}
 # Between them, these use every operator that treats hot keys or large lookup tables differently.
 ADAPTIVE_REPORTS = [
+    "frequent_routes",
     "geofence_exclusive_totals",
     "geofence_overlaps",
     "geofence_stream",
@@ -31,12 +32,14 @@ ADAPTIVE_REPORTS = [
     "ingest_first_readings",
     "landmark_travel_times",
     "lane_importance",
+    "lane_map_matching",
     "lane_traffic",
     "late_messages",
     "position_jumps",
     "repeated_readings",
     "speed_emission_curve",
     "timestep_mismatches",
+    "track_repair",
     "vehicle_positions_stream",
     "vehicle_trips",
     "watermark_delay_sweep",
