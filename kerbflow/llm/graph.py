@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.operators.joins import spread_join
 from kerbflow.settings import MIN_HOT_ROWS
-from kerbflow.sources.storage import checkpoint, measured_checkpoint
+from kerbflow.sources.storage import measured_checkpoint, write_table
 
 
 class Stored(NamedTuple):
@@ -42,7 +42,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = Stored.of(ends.where(F.col("node") != F.col("root")))
     unsettled = edges.size
     while unsettled:
-        parents = checkpoint(edges.rows.groupBy("node").agg(F.min("root").alias("parent")))
+        # A checkpoint would inherit Spark's estimate of its size, which every self-join squares.
+        parents = write_table(edges.rows.groupBy("node").agg(F.min("root").alias("parent")))
         handed_on = edges.join(parents, "node").where(F.col("root") != F.col("parent"))
         moved_up = join_skewed(parents, parents.toDF("parent", "grandparent"), "parent", edges.size, "left")
         stepped = handed_on.select("root", "parent", F.lit(True)).union(

@@ -28,12 +28,19 @@ from kerbflow.sources.storage import checkpoint
 # Whole texts are weighed, but as if each had this many words, so that length alone earns nothing.
 EXAMPLE_WORDS = 128
 
-_BUCKET_BITS = 15
+# Written words and shapes each have this many bits of buckets.
+_BUCKET_BITS = 14
+_BUCKETS = 2 * 2**_BUCKET_BITS
+# For written words the target model is mixed with this much of the raw one. Otherwise the copies of a good
+# text would make its words seem typical of the raw corpus, and condemn it as surely as junk.
+_RAW_SHARE_OF_WORDS = 0.8
 # Both models are mixed with the uniform one, as much as this many n-grams per bucket weigh in the target.
 _SMOOTHING_COUNT = 2.0
 _SHAPE_OF = bytes.maketrans((string.ascii_uppercase + string.digits).encode(), b"A" * 26 + b"0" * 10)
 _SMALL_LETTERS = string.ascii_lowercase.encode() + bytes(range(0x80, 0x100))
 _REPEATED_WORD = 1
+# Of the distance between a typical good and a typical bad document.
+_MARGIN_SHARE = 0.1
 
 
 @dataclass(frozen=True)
@@ -45,7 +52,9 @@ class ImportanceModel:
         """Count the n-grams of all texts of both tables. If the target has no words, all weights are equal."""
         raw_counts, target_counts = _count_buckets(raw), _count_buckets(target)
         expected = raw_counts * (target_counts.sum() / max(raw_counts.sum(), 1))
-        return cls(np.log((target_counts + _SMOOTHING_COUNT) / (expected + _SMOOTHING_COUNT)))
+        ratios = (target_counts + _SMOOTHING_COUNT) / (expected + _SMOOTHING_COUNT)
+        raw_share = np.repeat([_RAW_SHARE_OF_WORDS, 0], _BUCKETS // 2)
+        return cls(np.log(raw_share + (1 - raw_share) * ratios))
 
     def weigh(self, docs: DataFrame) -> DataFrame:
         """``doc_id, text_hash, log_weight`` for every row. The weight of a text without words is null."""
@@ -104,13 +113,15 @@ def _buckets(words: list[bytes]) -> np.ndarray:
     written = word_hashes(words)
     shapes = ~word_hashes(b" ".join(words).translate(_SHAPE_OF, _SMALL_LETTERS).split(b" "))
     shapes[1:][written[1:] == written[:-1]] = _REPEATED_WORD
-    ngrams = [ngram_hashes(hashes, length) for hashes in (written, shapes) for length in (1, 2)]
-    return (np.concatenate(ngrams) >> 64 - _BUCKET_BITS).view(np.int64)
+    ngrams = np.concatenate([ngram_hashes(hashes, length) for hashes in (written, shapes) for length in (1, 2)])
+    buckets = (ngrams >> 64 - _BUCKET_BITS).view(np.int64)
+    buckets[len(buckets) // 2 :] += _BUCKETS // 2
+    return buckets
 
 
 def _count_buckets(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        counts = np.zeros(2**_BUCKET_BITS, np.int64)
+        counts = np.zeros(_BUCKETS, np.int64)
         for batch in batches:
             for words in filter(None, map(bytes.split, batch["text"].to_pylist())):
                 np.add.at(counts, _buckets(words), 1)
@@ -118,12 +129,17 @@ def _count_buckets(docs: DataFrame) -> np.ndarray:
 
     partial = map_partitions(texts_of(docs).select(F.col("text").cast("binary")), count, "bucket INT, count BIGINT")
     totals = partial.groupBy("bucket").agg(F.sum("count").alias("count")).toArrow()
-    return np.bincount(totals["bucket"].to_numpy(), totals["count"].to_numpy(), 2**_BUCKET_BITS)
+    return np.bincount(totals["bucket"].to_numpy(), totals["count"].to_numpy(), _BUCKETS)
 
 
 def _parting_weight(labelled: pa.Table) -> float:
-    """The middle of the gap at which the fewest labelled documents fall on the wrong side."""
+    """The weight that leaves the fewest labelled documents on the wrong side of it, or within a margin."""
     weights, is_good = labelled["weight"].to_numpy(), labelled["label"].to_numpy()
-    good, bad, distinct = np.sort(weights[is_good]), np.sort(weights[~is_good]), np.unique(weights)
-    cuts = np.append(-np.inf, (distinct[1:] + distinct[:-1]) / 2)
-    return float(cuts[np.argmin(np.searchsorted(good, cuts) - np.searchsorted(bad, cuts))])
+    good, bad = np.sort(weights[is_good]), np.sort(weights[~is_good])
+    if not (len(good) and len(bad) and np.median(bad) < np.median(good)):
+        return -np.inf
+    cuts = np.linspace(np.median(bad), np.median(good), 1000)
+    margins = np.array([[0], [_MARGIN_SHARE * np.ptp(cuts)]])
+    errors = (np.searchsorted(good, cuts + margins) - np.searchsorted(bad, cuts - margins)).sum(axis=0)
+    best = cuts[errors == errors.min()]
+    return float(best[len(best) // 2])

@@ -19,6 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbflow.functions.names import columns_of_type
+
 _PLACEMENTS = "ARRAY<STRUCT<at: BIGINT, from_rank: BIGINT, to_rank: BIGINT, shard: INT, first_slot: BIGINT>>"
 
 
@@ -84,7 +86,7 @@ def assign_shards(rows: DataFrame, ring: Ring) -> DataFrame:
     plan = F.from_json(F.lit(json.dumps(list(ring.placements(counts)), separators=(",", ":"))), _PLACEMENTS)
     placements = rows.sparkSession.range(0, 1, numPartitions=1).select(F.inline(plan))
 
-    hashable = [rows[index] for index, (_, kind) in enumerate(rows.dtypes) if kind in ("string", "bigint", "int")]
+    hashable = columns_of_type(rows, "string", "bigint", "int")
     order = Window.partitionBy("position").orderBy("row.doc_id", "tie")
     rank = F.col("rank")
     return (
