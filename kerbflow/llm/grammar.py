@@ -22,10 +22,12 @@ _SYMBOLS_PER_MARK = 256
 # A rule takes as many bytes as four symbols, so it must be used more often to pay.
 _MIN_USES = 5
 _MIN_ROOM_FOR_RULES = 2**13
-# A pass takes the pairs that have at least this share of the highest count.
+# A pass takes the pairs down to this share of the count at which the pass before it stopped.
 _PASS_SHARE = 1 / 16
-# Passes end once all pairs that pay would shorten the sequence by less than this share.
+# Passes end once taking all pairs that pay shortens the sequence by less than this share.
 _MIN_GAIN = 0.02
+# Pairs are looked up in blocks that fit the processor's cache.
+_BLOCK = 2**15
 
 
 class Grammar(NamedTuple):
@@ -47,10 +49,15 @@ class Grammar(NamedTuple):
         symbol_type = np.uint16 if len(alphabet) + _MIN_ROOM_FOR_RULES <= 2**16 else np.uint32
         sequence = (np.cumsum(present) - 1).astype(symbol_type).take(ids)
         rules, lengths = np.empty((0, 2), symbol_type), np.ones(len(alphabet), np.int64)
-        while len(sequence) > 1:
-            sequence, new_rules = _replace_pairs(sequence, first_symbol=len(lengths))
-            if not len(new_rules):
+        least_count, gain = len(sequence), 1.0
+        while least_count > _MIN_USES or gain >= _MIN_GAIN:
+            pairs = sequence[:-1].astype(f"u{2 * sequence.itemsize}") << 8 * sequence.itemsize | sequence[1:]
+            frequent, counts = _frequent_pairs(pairs, room=np.iinfo(symbol_type).max + 1 - len(lengths))
+            if not len(frequent):
                 break
+            least_count = min(least_count, counts[-1]) * _PASS_SHARE
+            sequence, new_rules = _replace_pairs(sequence, pairs, frequent[counts >= least_count], len(lengths))
+            gain = 1 - len(sequence) / (len(pairs) + 1)
             rules, lengths = np.concatenate([rules, new_rules]), np.append(lengths, lengths[new_rules].sum(axis=1))
         return cls(bounds_of(lengths.take(sequence))[::_SYMBOLS_PER_MARK], alphabet, lengths, rules.ravel(), sequence)
 
@@ -96,12 +103,10 @@ def _stored_types(symbol_bytes: int) -> tuple:
     return "<i8", ID_TYPE, "<u4", f"<u{symbol_bytes}", f"<u{symbol_bytes}"
 
 
-def _replace_pairs(sequence: np.ndarray, first_symbol: int) -> tuple[np.ndarray, np.ndarray]:
+def _replace_pairs(
+    sequence: np.ndarray, pairs: np.ndarray, chosen: np.ndarray, first_symbol: int
+) -> tuple[np.ndarray, np.ndarray]:
     """One pass: the shorter sequence, and the pairs that the symbols from ``first_symbol`` on stand for."""
-    pairs = sequence[:-1].astype(f"u{2 * sequence.itemsize}") << 8 * sequence.itemsize | sequence[1:]
-    chosen = _frequent_pairs(pairs, room=np.iinfo(sequence.dtype).max + 1 - first_symbol)
-    if not len(chosen):
-        return sequence, chosen
     rank = np.pad(_ranks(pairs, chosen), 1)
 
     # In a run such as "aaaa" a pair overlaps itself, and only every second occurrence counts.
@@ -122,28 +127,33 @@ def _replace_pairs(sequence: np.ndarray, first_symbol: int) -> tuple[np.ndarray,
     return np.compress(stays, sequence), np.column_stack(halves).astype(sequence.dtype)
 
 
-def _frequent_pairs(pairs: np.ndarray, room: int) -> np.ndarray:
-    """At most ``room`` pairs for the next pass, the most frequent last."""
+def _frequent_pairs(pairs: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``room`` most frequent of the pairs that may pay, and their counts, ascending.
+
+    Ties are shuffled. In a long repeated passage all pairs tie, and in a steady order only one would win per pass.
+    """
     ordered = np.sort(pairs)
     # Among sorted values, one that occurs n times equals its k-th successor at n - k places in a row.
     repeats = np.pad(ordered[: 1 - _MIN_USES] == ordered[_MIN_USES - 1 :], 1)
     firsts, lasts = np.flatnonzero(repeats[1:] != repeats[:-1]).reshape(-1, 2).T
-    counts = lasts - firsts + _MIN_USES - 1
-    if (lasts - firsts).sum() < _MIN_GAIN * len(pairs):
-        return ordered[:0]
-    leading = np.flatnonzero(counts >= _PASS_SHARE * counts.max())
-    return ordered[firsts[leading[np.argsort(-counts[leading], kind="stable")[:room][::-1]]]]
+    frequent, counts = ordered[firsts], lasts - firsts + _MIN_USES - 1
+    leading = np.argsort(counts << 24 | _slots(frequent, 24))[max(len(counts) - room, 0) :]
+    return frequent[leading], counts[leading]
 
 
 def _ranks(pairs: np.ndarray, chosen: np.ndarray) -> np.ndarray:
     """Each pair's place in ``chosen``, counted from 1, or 0. One that loses its hash slot waits for a later pass."""
-    width, bits = 8 * pairs.itemsize, len(chosen).bit_length() + 4
-    multiplier = pairs.dtype.type(int(SCRAMBLER) >> 64 - width)
+    bits, by_rank = len(chosen).bit_length() + 4, np.pad(chosen, (1, 0))
+    table = np.zeros(2**bits, np.min_scalar_type(len(chosen)))
+    np.maximum.at(table, _slots(chosen, bits), np.arange(1, len(chosen) + 1, dtype=table.dtype))
 
-    def slots(values: np.ndarray) -> np.ndarray:
-        return values * multiplier >> width - bits
+    def look_up(block: np.ndarray) -> np.ndarray:
+        rank = table.take(_slots(block, bits))
+        return rank * (by_rank.take(rank) == block)
 
-    table = np.zeros(2**bits, np.min_scalar_type(len(chosen)))
-    np.maximum.at(table, slots(chosen), np.arange(1, len(chosen) + 1, dtype=table.dtype))
-    rank = table.take(slots(pairs))
-    return rank * (np.pad(chosen, (1, 0)).take(rank) == pairs)
+    return np.concatenate([look_up(pairs[first : first + _BLOCK]) for first in range(0, len(pairs), _BLOCK)])
+
+
+def _slots(pairs: np.ndarray, bits: int) -> np.ndarray:
+    width = 8 * pairs.itemsize
+    return (pairs * pairs.dtype.type(int(SCRAMBLER) >> 64 - width) >> width - bits).astype(np.intp)

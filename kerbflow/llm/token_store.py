@@ -9,21 +9,22 @@ A store is a folder with two Parquet tables, so Spark's committer makes it safe
 
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbflow.llm.grammar import Grammar
 from kerbflow.llm.tables import texts_of
 from kerbflow.llm.tasks import Columns, map_partitions
-from kerbflow.llm.tokens import Ragged, bounds_of, encode
+from kerbflow.llm.tokens import ENCODING_BATCH_BYTES, Ragged, bounds_of, encode
 from kerbflow.operators.sequences import BEFORE_THIS_ROW
 
-SHARD_TEXT_BYTES = 4 * 2**20
+SHARD_TOKENS = 2**20
 
 _SHARDS = (
     "part INT, start_in_part BIGINT, n_tokens BIGINT, least_id BIGINT, greatest_id BIGINT, "
@@ -47,25 +48,25 @@ class TokenStore:
 
     @classmethod
     def write(
-        cls, docs: DataFrame, path: str, tokenizer_path: str, end_id: int, shard_text_bytes: int = SHARD_TEXT_BYTES
+        cls, docs: DataFrame, path: str, tokenizer_path: str, end_id: int, shard_tokens: int = SHARD_TOKENS
     ) -> "TokenStore":
         """Encode every row into a new store; an existing one is refused.
 
-        A null or empty text is ``end_id`` alone, and a text over ``shard_text_bytes`` is a shard by itself.
+        A shard has about ``shard_tokens`` ids, or more to hold a long text. A null or empty text is ``end_id`` alone.
         Rows without an id come first. Rows that share an id are all stored, in the order of a hash of their texts.
         """
 
         def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             start = 0
-            for batch in batches:
-                ids = encode(batch["text"], tokenizer_path, end_id)
+            encoded = ((batch["doc_id"], encode(batch["text"], tokenizer_path, end_id)) for batch in batches)
+            for doc_ids, ids in (shard for batch in encoded for shard in _in_shards(*batch, shard_tokens)):
                 yield {
                     "part": [TaskContext.get().partitionId()],
                     "start_in_part": [start],
                     "n_tokens": [len(ids.values)],
-                    "least_id": [pc.min(batch["doc_id"])],
-                    "greatest_id": [pc.max(batch["doc_id"])],
-                    "doc_ids": [batch["doc_id"].to_pylist()],
+                    "least_id": [pc.min(doc_ids)],
+                    "greatest_id": [pc.max(doc_ids)],
+                    "doc_ids": [doc_ids.to_pylist()],
                     "doc_bounds": [ids.bounds],
                     "grammar": [Grammar.of(ids.values).to_bytes()],
                 }
@@ -73,7 +74,7 @@ class TokenStore:
 
         order = F.col("doc_id"), F.xxhash64("text")
         ordered = texts_of(docs).repartitionByRange(*order).sortWithinPartitions(*order)
-        shards = map_partitions(ordered, compress, _SHARDS, shard_text_bytes)
+        shards = map_partitions(ordered, compress, _SHARDS, ENCODING_BATCH_BYTES)
         shards.write.options(**_LARGE_ROWS).parquet(f"{path}/shards")
 
         store = cls(docs.sparkSession, path)
@@ -120,7 +121,7 @@ class TokenStore:
             for shard, grammar in _opened(batches):
                 yield _excerpt(shard, grammar, *np.clip(np.array([start, stop]) - shard["start"], 0, shard["n_tokens"]))
 
-        def overlaps(first: str):
+        def overlaps(first: str) -> Column:
             return F.greatest(first, F.lit(start)) < F.least(F.col(first) + F.col("n_tokens"), F.lit(stop))
 
         parts = [row.part for row in self._read("parts", _PARTS).where(overlaps("part_start")).collect()]
@@ -131,6 +132,15 @@ class TokenStore:
         return self.spark.read.schema(schema).parquet(f"{self.path}/{table}")
 
 
+def _in_shards(doc_ids: pa.Array, ids: Ragged, shard_tokens: int) -> Iterator[tuple[pa.Array, Ragged]]:
+    """Shards of similar size, cut between documents."""
+    count = max(round(len(ids.values) / shard_tokens), 1)
+    cuts = np.unique(np.searchsorted(ids.bounds, np.linspace(0, len(ids.values), count + 1)))
+    for first, last in pairwise(cuts.tolist()):
+        bounds = ids.bounds[first : last + 1]
+        yield doc_ids[first:last], Ragged(ids.values[bounds[0] : bounds[-1]], bounds - bounds[0])
+
+
 def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Grammar]]:
     for batch in batches:
         for shard in batch.to_pylist():

@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
 ID_TYPE = np.dtype("<u4")
+# Every call passes once over all known fragments, so it pays to encode this much text at a time.
+ENCODING_BATCH_BYTES = 16 * 2**20
 
 _MEMORY_BYTES = 64 * 2**20
 _FRAGMENTS_PER_CALL = 64
@@ -32,19 +34,10 @@ class Ragged(NamedTuple):
     values: np.ndarray
     bounds: np.ndarray
 
-    def take(self, rows: np.ndarray) -> "Ragged":
-        starts = self.bounds[rows]
-        lengths = self.bounds[rows + 1] - starts
-        bounds = bounds_of(lengths)
-        sources = np.repeat(starts - bounds[:-1], lengths)
-        sources += np.arange(len(sources))
-        return Ragged(self.values[sources], bounds)
-
-    def head(self, rows: int) -> "Ragged":
-        return Ragged(self.values[: self.bounds[rows]], self.bounds[: rows + 1])
-
-    def extended(self, more: "Ragged") -> "Ragged":
-        return Ragged(np.append(self.values, more.values), np.append(self.bounds, more.bounds[1:] + self.bounds[-1]))
+    @classmethod
+    def of_binary(cls, rows: pa.BinaryArray) -> "Ragged":
+        content, offsets = _unpacked(rows)
+        return cls(content.view(ID_TYPE), offsets // ID_TYPE.itemsize)
 
     def as_binary(self) -> pa.BinaryArray:
         """Each row as little-endian unsigned 32-bit integers."""
@@ -71,7 +64,7 @@ def encode(texts: pa.Array, tokenizer_path: str, end_id: int) -> Ragged:
 class _Encoder:
     def __init__(self, path: str):
         self._tokenizer = _load(path)
-        self._known, self._known_ids = pa.array([], pa.large_string()), self._encode_whole([])
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
         expected = self._encode_whole([_PROBE])
         self._tokenizer.add_tokens([AddedToken(_DIVIDER, normalized=False)])
         self._may_cut = np.array_equal(self._encode_cut(pa.array([_PROBE])).values, expected.values)
@@ -88,14 +81,14 @@ class _Encoder:
     def _encode_cut(self, texts: pa.Array) -> Ragged:
         fragments, text_bounds = _fragments(texts)
         coded = fragments.dictionary_encode()
-        ids = self._look_up(coded.dictionary).take(coded.indices.to_numpy().astype(np.intp))
+        ids = Ragged.of_binary(self._look_up(coded.dictionary).take(coded.indices))
         return Ragged(ids.values, ids.bounds[text_bounds])
 
-    def _look_up(self, fragments: pa.Array) -> Ragged:
+    def _look_up(self, fragments: pa.Array) -> pa.BinaryArray:
         """The ids of distinct fragments. A full memory forgets its newer half, which holds the rarer ones."""
-        while self._known.nbytes + sum(part.nbytes for part in self._known_ids) > _MEMORY_BYTES:
+        while self._known.nbytes + self._known_ids.nbytes > _MEMORY_BYTES:
             half = len(self._known) // 2
-            self._known, self._known_ids = self._known[:half], self._known_ids.head(half)
+            self._known, self._known_ids = self._known[:half], self._known_ids[:half]
         wanted_at = pc.index_in(self._known, value_set=fragments)
         rows = np.full(len(fragments), -1)
         rows[wanted_at.drop_null().to_numpy()] = np.flatnonzero(wanted_at.is_valid())
@@ -105,12 +98,13 @@ class _Encoder:
         return self._known_ids.take(rows)
 
     def _learn(self, fragments: pa.Array) -> None:
-        texts = fragments.to_pylist()
+        texts = fragments.to_numpy(zero_copy_only=False).tolist()
         groups = (texts[first : first + _FRAGMENTS_PER_CALL] for first in range(0, len(texts), _FRAGMENTS_PER_CALL))
         ids = self._encode_whole([_DIVIDER.join(group) + _DIVIDER for group in groups]).values
         ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_DIVIDER))
         learned = Ragged(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
-        self._known, self._known_ids = pa.concat_arrays([self._known, fragments]), self._known_ids.extended(learned)
+        self._known = pa.concat_arrays([self._known, fragments])
+        self._known_ids = pa.concat_arrays([self._known_ids, learned.as_binary()])
 
 
 _encoder = lru_cache(maxsize=1)(_Encoder)
@@ -131,12 +125,7 @@ def _fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
     A cut is made before a space that starts a word, and before a full stop or comma that follows an ASCII letter.
     """
-    texts = texts.cast(pa.large_string())
-    _, offset_buffer, content_buffer = texts.buffers()
-    offsets = np.frombuffer(offset_buffer, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    content = np.frombuffer(content_buffer, np.uint8)[offsets[0] : offsets[-1]]
-    offsets = offsets - offsets[0]
-
+    content, offsets = _unpacked(texts.cast(pa.string()))
     visible = content > ord(" ")
     for lead in _SPACE_LEAD_BYTES:
         visible &= content != lead
@@ -147,6 +136,13 @@ def _fragments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut[1:-1] |= letter[:-1] & ((content[1:] == ord(".")) | (content[1:] == ord(",")))
     is_cut[offsets] = True
 
-    cuts = np.flatnonzero(is_cut)
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
-    return pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers), np.searchsorted(cuts, offsets)
+    return pa.Array.from_buffers(pa.string(), len(cuts) - 1, buffers), np.searchsorted(cuts, offsets)
+
+
+def _unpacked(rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of an array of texts or binaries, and the bounds of its rows among them."""
+    _, offset_buffer, content_buffer = rows.buffers()
+    offsets = np.frombuffer(offset_buffer, np.int32)[rows.offset : rows.offset + len(rows) + 1]
+    return np.frombuffer(content_buffer, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
