@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.llm.filters import kept_once, text_hash
-from kerbflow.llm.ranges import range_of, sample_splitters
 from kerbflow.llm.tables import texts_of
+from kerbflow.operators.ranges import range_of, sample_splitters
 from kerbflow.operators.sequences import UP_TO_THIS_ROW
 from kerbflow.sources.storage import checkpoint
 

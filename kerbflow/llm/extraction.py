@@ -9,6 +9,7 @@ would cut a paragraph that two articles quote. So where the markup says what a l
 
 import os
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
@@ -16,16 +17,16 @@ from pyspark.sql import functions as F
 
 from kerbflow.llm.alignment import common_positions
 from kerbflow.llm.html_lines import Role, read_lines
-from kerbflow.llm.ranges import range_of, sample_splitters
 from kerbflow.llm.tasks import Columns, map_batches
 from kerbflow.operators.joins import LookupTable
+from kerbflow.operators.ranges import range_of, sample_splitters
 from kerbflow.sources.storage import checkpoint, write_table
 
 # A neighbour that has more than this share of a page's possible content shows the same article.
 COPY_SHARE = 0.9
 
 _URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*)([^#]*)"
-_PARSED = "page_id BIGINT, url STRING, texts ARRAY<STRING>, lines ARRAY<STRUCT<hash: BIGINT, size: INT, role: TINYINT>>"
+_PARSED = "page_id BIGINT, url STRING, texts ARRAY<STRING>, hashes BINARY, sizes ARRAY<INT>, article ARRAY<INT>"
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -40,82 +41,80 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     parsed = write_table(map_batches(given, _parse, _PARSED).withColumns(_address()), compression="zstd")
     shared = LookupTable(_shared_lines(parsed.where(F.col("host") != "")).where(F.size("shared") > 0))
 
-    lines, shared_positions = F.col("lines"), F.coalesce("shared", F.array())
-    unmarked = F.filter(shared_positions, lambda position: lines[position]["role"] == Role.UNMARKED.value)
-    remaining = F.array_except(F.transform(lines, lambda _, position: position), unmarked)
+    texts, shared_positions = F.col("texts"), F.coalesce("shared", F.array())
+    deleted = F.array_except(shared_positions, "article")
+    remaining = F.array_except(F.transform(texts, lambda _, position: position), deleted)
     return shared.join_to(parsed.withColumn("page", _page_key()), ["page"], "left").select(
         "page_id",
         "url",
-        F.array_join(F.transform(remaining, lambda position: F.col("texts")[position]), " ").alias("text"),
-        F.size(lines).alias("n_lines"),
+        F.array_join(F.transform(remaining, lambda position: texts[position]), " ").alias("text"),
+        F.size(texts).alias("n_lines"),
         F.size(shared_positions).alias("n_shared_lines"),
     )
 
 
 def _parse(batch: pa.RecordBatch) -> Columns:
-    """Every line takes part in the alignment, but the text of furniture is not needed again."""
+    """Every line takes part in the alignment, but furniture has neither a text nor a size."""
     pages = [read_lines(html or "") for html in batch["html"].to_pylist()]
+    texts = [[None if role == Role.FURNITURE else text for text, role in page] for page in pages]
     return {
         "page_id": batch["page_id"],
         "url": batch["url"],
-        "texts": [[None if role == Role.FURNITURE else text for text, role in page] for page in pages],
-        "lines": [[(_line_hash(text), len(text), role) for text, role in page] for page in pages],
+        "texts": texts,
+        "hashes": [b"".join(xxhash.xxh3_64_digest(line.text.encode()) for line in page) for page in pages],
+        "sizes": [[len(text or "") for text in page] for page in texts],
+        "article": [[position for position, line in enumerate(page) if line.role == Role.ARTICLE] for page in pages],
     }
 
 
-def _line_hash(text: str) -> int:
-    return int.from_bytes(xxhash.xxh3_64_digest(text.encode()), signed=True)
-
-
 def _address() -> dict[str, Column]:
     return {"host": F.lower(F.regexp_extract("url", _URL, 1)), "path": F.regexp_extract("url", _URL, 2)}
 
 
 def _page_key() -> Column:
     """Equal for repeated fetches of an unchanged page."""
-    return F.concat(F.md5(F.concat("host", "path")), F.hex(F.xxhash64("lines")))
+    return F.concat(F.md5(F.concat("host", "path")), F.hex(F.xxhash64("hashes", "sizes")))
 
 
 def _shared_lines(parsed: DataFrame) -> DataFrame:
     """``page, shared``: the positions of the lines that each distinct page has in common with its neighbour."""
-    pages = checkpoint(parsed.select(_page_key().alias("page"), "host", "path", "lines").dropDuplicates(["page"]))
+    outlines = parsed.select(_page_key().alias("page"), "host", "path", "hashes", "sizes").distinct()
 
     def compare(batch: pa.RecordBatch) -> Columns:
-        rows = zip(*(batch[name].to_pylist() for name in ("own", "before", "after")))
-        return {"page": batch["own"].field("page"), "shared": [_shared_with_nearest(*row) for row in rows]}
+        rows = zip(*(batch[name].to_pylist() for name in ("own", "sizes", "before", "after")))
+        return {"page": batch["page"], "shared": [_shared_with_nearest(*row) for row in rows]}
 
-    return map_batches(_with_neighbours(pages), compare, "page STRING, shared ARRAY<INT>", batch_bytes=2**20)
+    return map_batches(_with_neighbours(checkpoint(outlines)), compare, "page STRING, shared ARRAY<INT>")
 
 
 def _with_neighbours(pages: DataFrame) -> DataFrame:
-    """``own, before, after`` within each host. A large host is cut into ranges that swap their outermost pages."""
+    """Add the page ``before`` and ``after`` its ``own`` in URL order.
+
+    The order is cut into even ranges, whatever the sizes of the hosts. Each range lends its first page to the
+    range before it and its last to the one after.
+    """
     key = F.concat_ws("\x00", "host", "path", "page")
-    own = F.struct("path", "page", "lines").alias("own")
-    ranged = pages.select("host", range_of(key, sample_splitters(pages, key)).alias("range"), own)
-    by_range = Window.partitionBy("host").orderBy("range")
-    outside = (
-        ranged.groupBy("host", "range")
-        .agg(F.min("own").alias("first"), F.max("own").alias("last"))
-        .withColumns({"before": F.lag("last").over(by_range), "after": F.lead("first").over(by_range)})
-        .drop("first", "last")
-    )
-    by_path = Window.partitionBy("host", "range").orderBy("own.path", "own.page")
-    return ranged.join(outside, ["host", "range"]).select(
-        "own",
-        F.coalesce(F.lag("own").over(by_path), "before").alias("before"),
-        F.coalesce(F.lead("own").over(by_path), "after").alias("after"),
+    own, number = F.struct(key.alias("key"), "host", "path", "hashes").alias("own"), F.col("range")
+    ranged = pages.select(range_of(key, sample_splitters(pages, key)).alias("range"), own, "page", "sizes")
+    ends = ranged.groupBy(number).agg(F.min("own").alias("first"), F.max("own").alias("last"))
+    lent = ends.select(F.stack(F.lit(2), number - 1, "first", number + 1, "last").alias("range", "own"))
+    in_order = Window.partitionBy(number).orderBy("own.key")
+    return (
+        ranged.unionByName(lent, allowMissingColumns=True)
+        .withColumns({"before": F.lag("own").over(in_order), "after": F.lead("own").over(in_order)})
+        .where(F.col("page").isNotNull())
     )
 
 
-def _shared_with_nearest(page: dict, *neighbours: dict | None) -> list[int]:
-    hashes = [line["hash"] for line in page["lines"]]
-    sizes = [line["size"] * (line["role"] != Role.FURNITURE) for line in page["lines"]]
+def _shared_with_nearest(page: dict, sizes: list[int], *neighbours: dict | None) -> list[int]:
+    def hashes(of: dict) -> list[int]:
+        return np.frombuffer(of["hashes"], np.int64).tolist()
 
     def distance(neighbour: dict) -> int:
         return -len(os.path.commonprefix([page["path"], neighbour["path"]]))
 
-    for neighbour in sorted(filter(None, neighbours), key=distance):
-        shared = common_positions(hashes, [line["hash"] for line in neighbour["lines"]])
+    for neighbour in sorted((each for each in neighbours if each and each["host"] == page["host"]), key=distance):
+        shared = common_positions(hashes(page), hashes(neighbour))
         if sum(sizes[position] for position in shared) <= COPY_SHARE * sum(sizes):
             return shared
     return []
