@@ -1,54 +1,52 @@
 """Groups of near-duplicate documents, found with banded HyperMinHash registers and confirmed on full sets.
 
-1. Every text is sketched, and documents with the same set of shingles get one representative.
+1. Every text is sketched, and identical texts get one representative.
 2. Representatives that agree in a band of registers share a bucket.
 3. Each member is compared with its bucket's pivot only: by the collision-corrected estimate, then by the full
    sets. For a group of near copies of any size, that takes a few comparisons per member.
 4. A bucket whose members are now in one component cannot yield more. Any other is finished by one task.
-5. The members of unfinished buckets that are too large for a task go through an exact prefix filter.
+5. The members of unfinished buckets that are too large for a task are left to :mod:`kerbflow.llm.crowds`.
 
 No candidate is dropped. The only loss is that of banding: with the defaults, a pair exactly at the threshold
 shares no bucket about once in a million, and a pair at 0.8 once in several hundred million.
 """
 
+import hashlib
 from dataclasses import dataclass
-from functools import cache, lru_cache
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbflow.llm.crowds import links_in_crowd
 from kerbflow.llm.filters import kept_once, text_hash
 from kerbflow.llm.graph import Stored, connected_components, join_skewed
 from kerbflow.llm.hyperminhash import REGISTER_TYPE, REGISTERS, may_reach, sketch
-from kerbflow.llm.prefix_filter import possible_links
-from kerbflow.llm.shingles import shingle_hashes, shingle_set
+from kerbflow.llm.shingles import LINK_SCHEMA, Similarity
 from kerbflow.llm.tables import texts_of
 from kerbflow.llm.tasks import Columns, map_batches, map_groups
 from kerbflow.sources.storage import checkpoint, measured_checkpoint
 
-_LINKS = "one BIGINT, other BIGINT"
 # What a member adds to its bucket's load besides its text. It bounds the members of a task's bucket.
 _MEMBER_BYTES = 2048
 
 
 @dataclass(frozen=True)
 class NearDuplicates:
-    """Documents are linked if the Jaccard similarity of their shingle sets is at least ``percent``.
+    """``band_width`` registers make a band. One task finishes a bucket with a load of at most ``bucket_bytes``.
 
-    ``band_width`` registers make a band. One task finishes a bucket with a load of at most ``bucket_bytes``.
+    The default width suits similarities from 75 percent up; lower ones need narrower bands.
     """
 
-    percent: int = 75
-    shingle_words: int = 5
+    similarity: Similarity = Similarity()
     band_width: int = 5
     bucket_bytes: int = 4 * 2**20
 
     def __post_init__(self):
-        if not (0 < self.percent <= 100 and self.shingle_words > 0 and 0 < self.band_width <= REGISTERS):
-            raise ValueError(f"a parameter is out of range: {self}")
+        if not (0 < self.band_width <= REGISTERS and self.bucket_bytes > 0):
+            raise ValueError(f"a band must have from 1 to {REGISTERS} registers, and a bucket some bytes: {self}")
 
     def find(self, docs: DataFrame) -> DataFrame:
         """``doc_id, text_hash, n_shingles, component_id, kept`` for every row.
@@ -60,11 +58,10 @@ class NearDuplicates:
         texts = texts_of(docs).select("doc_id", text_hash(), F.col("text").cast("binary"))
         sketches = checkpoint(self._sketches(texts))
         linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-        copy_links, representatives = _merge_equal_sets(linkable)
+        copy_links, representatives = _merge_copies(linkable)
 
         members, largest = self._bucket_members(representatives)
-        suspects = representatives.join(members.select("doc_id").distinct(), "doc_id", "semi")
-        suspects = checkpoint(_with_texts(suspects, texts))
+        suspects = checkpoint(_sketches_and_texts(members, representatives, texts))
         pivot_links = self._confirm(_pivot_pairs(members, largest), suspects)
         roots = connected_components(copy_links.union(pivot_links))
 
@@ -81,17 +78,17 @@ class NearDuplicates:
     def _sketches(self, texts: DataFrame) -> DataFrame:
         def sketch_batch(batch: pa.RecordBatch) -> Columns:
             contents = batch["text"].to_pylist()
-            sets = [shingle_hashes(text, self.shingle_words) for text in contents]
+            sets = [self.similarity.hashes_of(text) for text in contents]
             return {
                 "doc_id": batch["doc_id"],
                 "text_hash": batch["text_hash"],
                 "load": [len(text) + _MEMBER_BYTES for text in contents],
                 "n_shingles": list(map(len, sets)),
-                "set_hash": list(map(xxhash.xxh3_128_digest, sets)),
+                "digest": [hashlib.sha256(text).digest() for text in contents],
                 "registers": [sketch(hashes).tobytes() if len(hashes) else None for hashes in sets],
             }
 
-        schema = "doc_id BIGINT, text_hash BIGINT, load BIGINT, n_shingles BIGINT, set_hash BINARY, registers BINARY"
+        schema = "doc_id BIGINT, text_hash BIGINT, load BIGINT, n_shingles BIGINT, digest BINARY, registers BINARY"
         return map_batches(texts, sketch_batch, schema)
 
     def _bucket_members(self, sketches: DataFrame) -> tuple[DataFrame, int]:
@@ -115,15 +112,15 @@ class NearDuplicates:
 
         def estimate(batch: pa.RecordBatch) -> Columns:
             one, other = (_sketches_in(pa.RecordBatch.from_struct_array(batch[end])) for end in ("first", "second"))
-            return batch.select(["one", "other"]).filter(may_reach(*one, *other, self.percent / 100)).to_pydict()
+            return batch.select(["one", "other"]).filter(self._is_likely(*one, *other)).to_pydict()
 
         def verify(batch: pa.RecordBatch) -> Columns:
-            set_of = lru_cache(maxsize=16)(lambda text: shingle_set(text, self.shingle_words))
+            set_of = lru_cache(maxsize=16)(self.similarity.set_of)
             ones, others = (map(set_of, batch[end].field("text").to_pylist()) for end in ("first", "second"))
-            return batch.select(["one", "other"]).filter(list(map(self._linked, ones, others))).to_pydict()
+            return batch.select(["one", "other"]).filter(list(map(self.similarity.links, ones, others))).to_pydict()
 
-        likely = map_batches(_with_ends(pairs, suspects, "registers", "n_shingles"), estimate, _LINKS)
-        return map_batches(_with_ends(likely, suspects, "text"), verify, _LINKS)
+        likely = map_batches(_with_ends(pairs, suspects, "registers", "n_shingles"), estimate, LINK_SCHEMA)
+        return map_batches(_with_ends(likely, suspects, "text"), verify, LINK_SCHEMA)
 
     def _finish_buckets(self, members: DataFrame, suspects: DataFrame, largest: int) -> DataFrame:
         """Links between the components that still share a bucket."""
@@ -144,10 +141,10 @@ class NearDuplicates:
         remaining = checkpoint(join_skewed(members, buckets, "bucket", largest).drop("load"))
 
         small = remaining.where(~F.col("is_crowded")).join(suspects, "doc_id")
-        links = map_groups(small, "bucket", self._links_in_bucket, _LINKS)
+        links = map_groups(small, "bucket", self._links_in_bucket, LINK_SCHEMA)
         if measured["crowded"]:
             crowd = remaining.where("is_crowded").select("doc_id", "component_id").distinct().join(suspects, "doc_id")
-            links = links.union(self._confirm(possible_links(crowd, self.shingle_words, self.percent), suspects))
+            links = links.union(links_in_crowd(checkpoint(crowd.drop("registers")), self.similarity, self.bucket_bytes))
         return links
 
     def _links_in_bucket(self, members: pa.Table) -> Columns:
@@ -155,40 +152,34 @@ class NearDuplicates:
         registers, sizes = _sketches_in(members)
         band = members["bucket"][0].as_py() % REGISTERS
         earlier_bands = registers[:, : band * self.band_width].reshape(len(members), band, self.band_width)
-        ids, components = members["doc_id"].to_numpy(), members["component_id"].to_numpy().copy()
-        set_of = cache(lambda row: shingle_set(members["text"][row].as_py(), self.shingle_words))
 
-        links: dict[str, list] = {"one": [], "other": []}
-        for row in range(1, len(members)):
-            others = np.flatnonzero(components[:row] != components[row])
+        def narrow(row: int, others: np.ndarray) -> np.ndarray:
             others = others[~(earlier_bands[others] == earlier_bands[row]).all(axis=2).any(axis=1)]
-            likely = may_reach(registers[row], sizes[row], registers[others], sizes[others], self.percent / 100)
-            for other in others[likely].tolist():
-                if components[other] != components[row] and self._linked(set_of(row), set_of(other)):
-                    components[components == components[other]] = components[row]
-                    links["one"].append(ids[row])
-                    links["other"].append(ids[other])
-        return links
+            if not len(others):
+                return others
+            return others[self._is_likely(registers[row], sizes[row], registers[others], sizes[others])]
+
+        return self.similarity.joining_links(members, narrow)
 
-    def _linked(self, one: set, other: set) -> bool:
-        shared = len(one & other)
-        return 100 * shared >= self.percent * (len(one) + len(other) - shared)
+    def _is_likely(self, *sketches_and_sizes: np.ndarray) -> np.ndarray:
+        return may_reach(*sketches_and_sizes, self.similarity.percent / 100)
 
 
-def _merge_equal_sets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Links from each document to the least one with its set, and the sketches of those least ones."""
+def _merge_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links from each document to the least one with its text, and the sketches of those least ones."""
     first = F.min(F.struct("doc_id", "text_hash", "load", "n_shingles", "registers")).alias("first")
-    sets, measured = measured_checkpoint(
-        sketches.groupBy("set_hash").agg(first, F.count("*").alias("copies")), largest=F.zeroifnull(F.max("copies"))
+    distinct, measured = measured_checkpoint(
+        sketches.groupBy("digest").agg(first, F.count("*").alias("copies")), largest=F.zeroifnull(F.max("copies"))
     )
-    leaders = sets.where(F.col("copies") > 1).select("set_hash", F.col("first.doc_id").alias("other"))
-    copies = join_skewed(sketches.select("set_hash", "doc_id"), leaders, "set_hash", measured["largest"])
-    return copies.select(F.col("doc_id").alias("one"), "other"), sets.select("first.*")
+    leaders = distinct.where(F.col("copies") > 1).select("digest", F.col("first.doc_id").alias("other"))
+    copies = join_skewed(sketches.select("digest", "doc_id"), leaders, "digest", measured["largest"])
+    return copies.select(F.col("doc_id").alias("one"), "other"), distinct.select("first.*")
 
 
-def _with_texts(sketches: DataFrame, texts: DataFrame) -> DataFrame:
-    identity = ["doc_id", "text_hash"]
-    return sketches.drop("load").join(texts, identity).dropDuplicates(identity).drop("text_hash")
+def _sketches_and_texts(members: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
+    """Of just the documents that share a bucket."""
+    identity, sketches = ["doc_id", "text_hash"], sketches.join(members.select("doc_id").distinct(), "doc_id", "semi")
+    return sketches.join(texts, identity).dropDuplicates(identity).drop("text_hash")
 
 
 def _pivot_pairs(members: DataFrame, largest: int) -> DataFrame:

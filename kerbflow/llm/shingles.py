@@ -1,23 +1,67 @@
-"""The word shingles of a UTF-8 text.
+"""The word shingles of UTF-8 texts, and when they link two documents."""
 
-Words lie between ASCII white space, and only A-Z is put in lower case. A text with fewer words than a
-shingle is one shingle, and a text without words has none.
-"""
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
 from kerbflow.llm.hashing import ngram_hashes, word_hashes
+from kerbflow.llm.tasks import Columns
 
+LINK_SCHEMA = "one BIGINT, other BIGINT"
 
-def shingle_set(text: bytes, length: int) -> set[tuple[bytes, ...]]:
-    words = text.lower().split()
-    return set(zip(*(words[offset:] for offset in range(min(length, len(words))))))
 
+@dataclass(frozen=True)
+class Similarity:
+    """Documents are linked if the Jaccard similarity of their sets of shingles is at least ``percent``.
 
-def shingle_hashes(text: bytes, length: int) -> np.ndarray:
-    """The distinct 64-bit hashes of the shingles, ascending."""
-    words = word_hashes(text.lower().split())
-    if not len(words):
-        return words
-    hashes = np.sort(ngram_hashes(words, min(length, len(words))))
-    return hashes[np.append(True, hashes[1:] != hashes[:-1])]
+    Words lie between ASCII white space, and only A-Z is put in lower case. A text with fewer words than a
+    shingle is one shingle, and a text without words has none.
+    """
+
+    percent: int = 75
+    shingle_words: int = 5
+
+    def __post_init__(self):
+        if not (0 < self.percent <= 100 and self.shingle_words > 0):
+            raise ValueError(f"the percentage must be from 1 to 100 and a shingle needs a word: {self}")
+
+    def set_of(self, text: bytes) -> set[tuple[bytes, ...]]:
+        words = text.lower().split()
+        return set(zip(*(words[offset:] for offset in range(min(self.shingle_words, len(words))))))
+
+    def hashes_of(self, text: bytes) -> np.ndarray:
+        """The distinct 64-bit hashes of the shingles, ascending."""
+        words = word_hashes(text.lower().split())
+        if not len(words):
+            return words
+        hashes = np.sort(ngram_hashes(words, min(self.shingle_words, len(words))))
+        return hashes[np.append(True, hashes[1:] != hashes[:-1])]
+
+    def is_enough[Numbers](self, shared: Numbers, both_sizes: Numbers) -> Numbers:
+        """Whether so many shared shingles link two sets whose sizes have this sum. Takes arrays and columns too."""
+        return (100 + self.percent) * shared >= self.percent * both_sizes
+
+    def links(self, one: set, other: set) -> bool:
+        return self.is_enough(len(one & other), len(one) + len(other))
+
+    def joining_links(
+        self, members: pa.Table, narrow: Callable[[int, np.ndarray], np.ndarray], sets_kept: int | None = None
+    ) -> Columns:
+        """Just enough links, each confirmed on the full sets, to join what can be joined of the members' components.
+
+        ``narrow`` gets a row and the earlier rows of other components, and returns those that may be linked with it.
+        """
+        ids, components = members["doc_id"].to_pylist(), members["component_id"].to_numpy().copy()
+        set_of = lru_cache(sets_kept)(lambda row: self.set_of(members["text"][row].as_py()))
+        links: dict[str, list[int]] = {"one": [], "other": []}
+        for row in range(1, len(members)):
+            others = np.flatnonzero(components[:row] != components[row])
+            for other in narrow(row, others).tolist() if len(others) else ():
+                if components[other] != components[row] and self.links(set_of(row), set_of(other)):
+                    components[components == components[other]] = components[row]
+                    links["one"].append(ids[row])
+                    links["other"].append(ids[other])
+        return links
