@@ -4,8 +4,11 @@ Each stage takes what the one before it kept. All but the last return documents
 whatever these are called, and an empty table passes through every stage.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbflow.llm.cli import add_report, run_chosen
 from kerbflow.llm.decontamination import Benchmark
 from kerbflow.llm.exact_dedup import drop_copies
 from kerbflow.llm.near_dedup import NearDuplicates
@@ -55,3 +58,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = write_table(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    run_chosen(add_report(ArgumentParser(), run))

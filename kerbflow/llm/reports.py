@@ -23,12 +23,12 @@ SEQUENCE_TOKENS = 4096
 SHARDS = 24
 
 
-def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_tokens(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Write the corpus as compressed token ids, and list each document's place and checksum as read back."""
-    docs, path = read_table(spark, data_dir, "documents"), scratch_folder(spark, "tokens")
-    store = TokenStore.write(docs, path, tokenizer_file(STORE_TOKENIZER), STORE_END_ID)
+    docs, path = read_table(spark, data_dir, "documents"), store or scratch_folder(spark, "tokens")
+    stored = TokenStore.write(docs, path, tokenizer_file(STORE_TOKENIZER), STORE_END_ID).documents()
     n_tokens = (F.octet_length("ids") / ID_TYPE.itemsize).cast("bigint")
-    return store.documents().select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+    return stored.select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,3 +107,17 @@ def pack_documents(docs: DataFrame, with_ids: bool = True) -> DataFrame:
     pieces = cut_pieces(docs, tokenizer_file(PACKING_TOKENIZER), PACKING_END_ID, SEQUENCE_TOKENS)
     checked = pieces.withColumn("ids_crc32", F.crc32("ids"))
     return place_pieces(checked if with_ids else checked.drop("ids"), SEQUENCE_TOKENS, stream_count(docs))
+
+
+REPORTS = (
+    stored_tokens,
+    toxicity_scores,
+    shard_assignment,
+    main_texts,
+    languages,
+    exact_copies,
+    quality_selection,
+    benchmark_overlap,
+    near_copies,
+    packed_pieces,
+)
