@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from kerbflow.llm.filters import identified, text_hash, verdict_identity, without
 from kerbflow.llm.tables import texts_of, whole_text
-from kerbflow.operators.columns import with_computed
+from kerbflow.operators.columns import filter_barrier, with_computed
 from kerbflow.operators.joins import LookupTable
 from kerbflow.settings import BROADCAST_LIMIT_BYTES
 
 WINDOW_WORDS = 10
 
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# All ASCII but letters and digits. Java looks up single characters in a table, but tests ranges one by one.
+_SEPARATORS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 _WORD = f"[^{_SEPARATORS}]+"
 # A long text is scanned in overlapping stretches, so that no window is accompanied by all of its words.
 _STRETCH_WORDS = 256
@@ -63,21 +64,16 @@ class Benchmark:
             "doc_id", "text_hash", "start", "length", F.array_join("window", " ").alias("phrase")
         )
         covered = F.explode(F.sequence("start", F.col("start") + F.col("length") - 1))
-        return (
-            self._phrases.join_to(suspects, ["phrase"])
-            .withColumn("word", covered)
-            .groupBy("doc_id", "text_hash")
-            .agg(
-                F.sort_array(F.collect_set("word")).alias("hit"),
-                F.collect_set(F.when(F.col("word") == F.col("start"), F.col("item_ids"))).alias("item_ids"),
-            )
-            .transform(lambda found: with_computed(found, {"hit": F.col("hit")}))
-            .select(
-                "doc_id",
-                "text_hash",
-                _runs(F.col("hit")).alias("spans"),
-                F.sort_array(F.array_distinct(F.flatten("item_ids"))).alias("item_ids"),
-            )
+        covered_words = self._phrases.join_to(suspects, ["phrase"]).withColumn("word", covered)
+        found = covered_words.groupBy("doc_id", "text_hash").agg(
+            F.sort_array(F.collect_set("word")).alias("hit"),
+            F.collect_set(F.when(F.col("word") == F.col("start"), F.col("item_ids"))).alias("item_ids"),
+        )
+        return filter_barrier(found, ["hit"]).select(
+            "doc_id",
+            "text_hash",
+            _runs(F.col("hit")).alias("spans"),
+            F.sort_array(F.array_distinct(F.flatten("item_ids"))).alias("item_ids"),
         )
 
     def mark(self, docs: DataFrame) -> DataFrame:
