@@ -27,6 +27,7 @@ from kerbflow.llm.hyperminhash import REGISTER_TYPE, REGISTERS, may_reach, sketc
 from kerbflow.llm.shingles import LINK_SCHEMA, Similarity
 from kerbflow.llm.tables import texts_of
 from kerbflow.llm.tasks import Columns, map_batches, map_groups
+from kerbflow.operators.joins import LookupTable
 from kerbflow.sources.storage import checkpoint, measured_checkpoint
 
 # What a member adds to its bucket's load besides its text. It bounds the members of a task's bucket.
@@ -177,8 +178,9 @@ def _merge_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _sketches_and_texts(members: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
-    """Of just the documents that share a bucket."""
-    identity, sketches = ["doc_id", "text_hash"], sketches.join(members.select("doc_id").distinct(), "doc_id", "semi")
+    """Of just the documents that share a bucket. While these are few, no other text is shuffled."""
+    identity, wanted = ["doc_id", "text_hash"], LookupTable(members.select("doc_id").distinct())
+    sketches, texts = (wanted.join_to(rows, ["doc_id"], "semi") for rows in (sketches, texts))
     return sketches.join(texts, identity).dropDuplicates(identity).drop("text_hash")
 
 
