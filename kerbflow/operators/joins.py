@@ -26,8 +26,7 @@ class LookupTable:
     """
 
     def __init__(self, rows: DataFrame, **aggregates: Column):
-        size = F.zeroifnull(F.sum(_ROW_BYTES + _row_bytes(rows.schema, F.col)))
-        self.rows, self.measured = measured_checkpoint(rows, _size=size, **aggregates)
+        self.rows, self.measured = measured_checkpoint(rows, _size=total_bytes(rows), **aggregates)
         self.is_broadcast = self.measured["_size"] <= BROADCAST_LIMIT_BYTES.of(rows.sparkSession)
 
     def join_to(self, left: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -59,6 +58,11 @@ def once_per_salt(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))).drop("_parts")
 
 
+def total_bytes(rows: DataFrame) -> Column:
+    """An aggregate: about how much memory the rows take."""
+    return F.zeroifnull(F.sum(_ROW_BYTES + _row_bytes(rows.schema, F.col)))
+
+
 def _row_bytes(schema: StructType, field: Callable[[str], Column]) -> Column:
     varying = (_extra_bytes(field(each.name), each.dataType) for each in schema if isinstance(each.dataType, _VARYING))
     return sum(varying, F.lit(_VALUE_BYTES * len(schema)).cast("bigint"))
