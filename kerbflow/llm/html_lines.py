@@ -33,6 +33,7 @@ _FURNITURE_NAMES = _COMMENT_NAMES | frozenset(
 # Classes such as "has-sidebar" or "tag-social" describe the page, not the element.
 _DESCRIBES_PAGE = re.compile(r"(?<!\S)(?:has|no|with|category|tag)-\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -70,9 +71,11 @@ def read_lines(html: str) -> list[Line]:
     element, or is nothing but links. Paragraphs and headings inside these elements are the article.
     """
     reader = _Reader()
-    # The parser refuses a marked section that it does not know, which browsers read as a comment.
-    reader.feed(html.replace("<![", "<!-["))
-    reader.close()
+    # The parser refuses marked sections that it does not know and absurdly long numbers, which browsers pass over.
+    reader.feed(_ENDLESS_REFERENCE.sub("&#0", html.replace("<![", "<!-[")))
+    # It would also show a tag or comment that the end of the page has cut.
+    if not reader.rawdata.startswith("<"):
+        reader.close()
     reader.end_line()
     innermost = max((element.scope for _, element, _ in reader.lines if not element.furniture), default=_Scope.PAGE)
 

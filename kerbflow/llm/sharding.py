@@ -79,6 +79,7 @@ def assign_shards(rows: DataFrame, ring: Ring) -> DataFrame:
 
     The key is ``doc_id``, so large sources and groups of copies are spread like any other rows. A null id
     is a key too. Rows that share an id get slots of their own, in the order of a hash of their other values.
+    The ids are read twice, so the rows must be the same each time.
     """
     rows = rows.drop("shard", "slot")
     position = F.pmod(F.xxhash64(F.col("doc_id").cast("bigint")), F.lit(ring.positions)).alias("position")

@@ -20,6 +20,8 @@ from kerbflow.llm.filters import text_hash
 from kerbflow.llm.segments import chance_of, maximal_segments
 from kerbflow.llm.tables import MAX_LABELLED, label_sample, texts_of
 from kerbflow.llm.tasks import Columns, map_batches
+from kerbflow.operators.columns import with_computed
+from kerbflow.operators.ranking import latest_rows
 from kerbflow.sources.storage import measured_checkpoint
 
 SIGNIFICANCE = 0.01
@@ -32,6 +34,7 @@ _PRIOR_USES = 0.5
 # A stem counts if the log-likelihood ratio for "more than this many times as frequent" reaches the evidence.
 _MIN_RATIO = 4.0
 _MIN_EVIDENCE = 5.0
+_PHRASE_WORDS = 5
 
 _RESULT = (
     "doc_id BIGINT, text_hash BIGINT, score DOUBLE, p_value DOUBLE, "
@@ -53,11 +56,11 @@ class ToxicityModel:
     ) -> "ToxicityModel":
         """Learn from at most ``max_labelled`` documents with a label (``doc_id, label``).
 
-        A word counts once per text and a text once, so neither repetition nor copies sway the model.
+        A word counts once per text, and copies and near copies about once, so neither sways the model.
         Without words of both classes nothing is learned, and every text is clean.
         """
-        examples = texts_of(docs).join(label_sample(labels, max_labelled), "doc_id").select("text", "label").distinct()
-        uses = examples.select("label", F.explode(F.array_distinct(_words())).alias("word"))
+        examples = _one_per_family(texts_of(docs).join(label_sample(labels, max_labelled), "doc_id"))
+        uses = examples.select("label", F.explode("words").alias("word"))
         counts, sizes = measured_checkpoint(
             uses.groupBy("word").agg(F.count_if("label").alias("toxic"), F.count_if(~F.col("label")).alias("clean")),
             toxic=F.sum("toxic"),
@@ -121,6 +124,16 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
+def _one_per_family(examples: DataFrame) -> DataFrame:
+    """``label`` and the distinct ``words`` of one text among those with the same least or greatest phrase hash."""
+    words = F.col("words")
+    phrases = F.transform(words, lambda _, index: F.xxhash64(F.slice(words, index + 1, _PHRASE_WORDS)))
+    split = with_computed(examples, {"words": _words()})
+    rows = split.select("label", F.array_min(phrases), F.array_max(phrases), F.array_distinct(words))
+    by_least = latest_rows(rows.toDF("label", "least", "greatest", "words"), ["label", "least"], ["words", "greatest"])
+    return latest_rows(by_least, ["label", "greatest"], ["least"])
+
+
 def _telling_stems(word_counts: DataFrame, class_odds: float) -> DataFrame:
     """``stem, toxic, clean, evidence`` of the stems that are clearly typical of toxic documents, the surest first."""
     word, toxic, clean = F.col("word"), F.col("toxic"), F.col("clean")

@@ -43,7 +43,8 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other):
         ("<p>one <span class='ad'>buy</span> two<span hidden>no</span><button><div>no</div></button>", "one two"),
         ("<ul><li><a href='/'>Home</a><li>see <a href='/'>this</a></ul>", "see this"),
         ("<article><pre>x <span class='comment'># why</span></pre></article>", "x # why"),
-        ("<![odd[ section ]]>text", "text"),
+        ("<![odd[ section ]]>text<a href='cut", "text"),
+        pytest.param(f"&#{'9' * 5000};", "\ufffd", id="endless reference"),
     ],
 )
 def test_markup_alone(html, expected):

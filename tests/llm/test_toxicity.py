@@ -13,6 +13,8 @@ from kerbflow.llm.toxicity import ToxicityModel
 from kerbflow.sources.storage import literal_table
 from tests.llm.corpus import documents, odd_rows, prose, words
 
+LABELS = [(doc_id, int(doc_id < 40)) for doc_id in range(300)]
+
 
 def segments_by_search(scores: list[int], first: int, last: int) -> list[tuple]:
     """The best stretch, of equals the shortest, and then the same on both sides of it."""
@@ -48,15 +50,21 @@ def abusive(seed) -> str:
     return " ".join(text)
 
 
-def fitted(spark, labels, **options) -> ToxicityModel:
+def fitted(spark, labels, more_rows=(), **options) -> ToxicityModel:
     rows = [(doc_id, abusive(doc_id) if doc_id < 40 else prose(doc_id, 100)) for doc_id in range(300)] + odd_rows()
     known = literal_table(spark, labels, "doc_id BIGINT, label INT")
-    return ToxicityModel.fit(documents(spark, rows), known, **options)
+    return ToxicityModel.fit(documents(spark, [*rows, *more_rows]), known, **options)
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return fitted(spark, [(doc_id, int(doc_id < 40)) for doc_id in range(300)] + [(1, 1), (None, 1), (10_000, None)])
+    return fitted(spark, [*LABELS, (1, 1), (None, 1), (10_000, None)])
+
+
+def test_the_ordinary_words_of_a_much_copied_toxic_text_stay_clean(spark):
+    near_copies = [(doc_id, f"graxa graxb {prose('host', 200)} {doc_id}") for doc_id in range(1000, 1150)]
+    model = fitted(spark, LABELS + [(doc_id, 1) for doc_id, _ in near_copies], near_copies)
+    assert model.score(documents(spark, [(1, prose("host", 200))])).first().score < 0.5
 
 
 def test_every_toxic_passage_of_a_long_text_is_found_even_with_unseen_endings(spark, model):
