@@ -11,10 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbflow.llm.graph import Stored, connected_components
+from kerbflow.llm.graph import Stored, connected_components, stored
 from kerbflow.llm.shingles import LINK_SCHEMA, Similarity
 from kerbflow.llm.tasks import Columns, map_batches, map_groups
-from kerbflow.sources.storage import checkpoint
 
 _SHINGLES_AT_ONCE = 2048
 
@@ -38,13 +37,13 @@ def links_in_crowd(docs: DataFrame, similarity: Similarity, block_load: int) ->
 def neighbourhoods(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """``doc_id, neighbourhood``: every link between two components has both its ends in one neighbourhood."""
     prefixes = Stored.of(_prefixes(docs, similarity))
-    smallest = checkpoint(prefixes.rows.groupBy("shingle").agg(F.min("size").alias("smallest")))
+    smallest = stored(prefixes.rows.groupBy("shingle").agg(F.min("size").alias("smallest")))
     may_link = similarity.is_enough(F.col("rest"), F.col("size") + F.col("smallest"))
     hopeful = Stored.of(prefixes.join(smallest, "shingle").where(may_link))
 
     is_mixed = (F.min("component_id") < F.max("component_id")).alias("is_mixed")
     meetings = hopeful.rows.groupBy("shingle").agg(F.min("doc_id").alias("other"), is_mixed).where("is_mixed")
-    met = hopeful.join(checkpoint(meetings), "shingle").select(F.col("doc_id").alias("one"), "other").distinct()
+    met = hopeful.join(stored(meetings), "shingle").select(F.col("doc_id").alias("one"), "other").distinct()
     roots = connected_components(met)
     return roots.union(roots.select("root").distinct().select("root", "root")).toDF("doc_id", "neighbourhood")
 
@@ -66,7 +65,7 @@ def _prefixes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     contested = shingles.rows.groupBy("shingle").agg(F.count("*").alias("frequency"), is_mixed).where("is_mixed")
     from_here_on = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("frequency"), F.desc("shingle")))
     return (
-        shingles.join(checkpoint(contested), "shingle")
+        shingles.join(stored(contested), "shingle")
         .select("shingle", "doc_id", "component_id", "size", from_here_on.cast("bigint").alias("rest"))
         .where(100 * F.col("rest") >= similarity.percent * F.col("size"))
     )
@@ -89,7 +88,7 @@ def _in_tiles(members: Stored, block_load: int) -> DataFrame:
     block = F.when(is_inside, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer))
     partner = F.explode(F.sequence(F.lit(0), F.when(is_inside, outer).otherwise(outer + inner) - 1))
     tile = F.concat_ws(" ", "neighbourhood", F.least(block, "partner"), F.greatest(block, "partner"))
-    copies = members.join(checkpoint(plans), "neighbourhood").withColumn("partner", partner)
+    copies = members.join(stored(plans), "neighbourhood").withColumn("partner", partner)
     return copies.select(tile.alias("tile"), "doc_id", "component_id", "text")
 
 

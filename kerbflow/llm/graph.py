@@ -1,30 +1,45 @@
-"""Connected components of links that never leave the cluster."""
+"""Connected components of links that never leave the cluster, and the stored tables that such jobs step through."""
 
-from typing import NamedTuple
+import math
+from collections.abc import Iterator
+from functools import partial
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.operators.joins import spread_join
+from kerbflow.llm.tasks import Columns, map_partitions
+from kerbflow.operators.joins import spread_join, total_bytes
 from kerbflow.settings import MIN_HOT_ROWS
 from kerbflow.sources.storage import measured_checkpoint, write_table
 
+_BYTES_PER_TASK = 8 * 2**20
+
 
 class Stored(NamedTuple):
-    """Rows that were computed once into shared storage, and their number."""
+    """Rows that were computed once into shared storage, their number, and aggregates ``measured`` over them."""
 
     rows: DataFrame
     size: int
+    measured: dict[str, Any]
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "Stored":
-        stored, measured = measured_checkpoint(rows, size=F.count("*"))
-        return cls(stored, measured["size"])
+    def of(cls, rows: DataFrame, **aggregates: Column) -> "Stored":
+        """A table that is much smaller than the corpus is read back by correspondingly fewer tasks."""
+        stored, measured = measured_checkpoint(rows, _size=F.count("*"), _bytes=total_bytes(rows), **aggregates)
+        tasks = max(math.ceil(measured["_bytes"] / _BYTES_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+        return cls(stored.coalesce(tasks), measured["_size"], measured)
 
     def join(self, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
         return join_skewed(self.rows, right, key, self.size, how)
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    return Stored.of(rows).rows
+
+
 def join_skewed(left: DataFrame, right: DataFrame, key: str, most_per_key: int, how: str = "inner") -> DataFrame:
     """A shuffled join that salts the hot keys of ``left``, and does not look for them if no key can be hot."""
     if most_per_key <= MIN_HOT_ROWS.of(left.sparkSession):
@@ -32,25 +47,45 @@ def join_skewed(left: DataFrame, right: DataFrame, key: str, most_per_key: int,
     return spread_join(left, right, [key], how)
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = 200_000) -> DataFrame:
     """For links between ``one`` and ``other``: ``node, root`` for every node but the least of its component.
 
-    In each step a node keeps only its least neighbour as its parent and hands its other lesser neighbours on
-    to that one, and then moves up to its grandparent. Chains halve, and the number of links never grows.
+    In each step every task first contracts its own links to stars. A node then keeps only its least root as its
+    parent, hands its other roots on to that one, and moves up to its grandparent. Chains at least halve, and the
+    number of links never grows.
     """
-    ends = links.select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root"))
-    edges = Stored.of(ends.where(F.col("node") != F.col("root")))
-    unsettled = edges.size
-    while unsettled:
-        # A checkpoint would inherit Spark's estimate of its size, which every self-join squares.
-        parents = write_table(edges.rows.groupBy("node").agg(F.min("root").alias("parent")))
-        handed_on = edges.join(parents, "node").where(F.col("root") != F.col("parent"))
-        moved_up = join_skewed(parents, parents.toDF("parent", "grandparent"), "parent", edges.size, "left")
+    edges = Stored.of(links.select("one", "other"))
+    while True:
+        gathered = edges.rows.coalesce(max(math.ceil(edges.size / links_per_task), 1))
+        # A checkpoint would inherit Spark's estimate of its size, which every step squares.
+        stars = write_table(map_partitions(gathered, partial(_stars, links_per_task), "node BIGINT, root BIGINT"))
+        parents = Stored.of(stars.groupBy("node").agg(F.min("root").alias("parent")))
+        handed_on = join_skewed(stars, parents.rows, "node", edges.size).where(F.col("root") != F.col("parent"))
+        moved_up = parents.join(parents.rows.toDF("parent", "grandparent"), "parent", "left")
         stepped = handed_on.select("root", "parent", F.lit(True)).union(
             moved_up.select("node", F.coalesce("grandparent", "parent"), F.col("grandparent").isNotNull())
         )
-        rows, measured = measured_checkpoint(
-            stepped.toDF("node", "root", "changed"), size=F.count("*"), changes=F.count_if("changed")
-        )
-        edges, unsettled = Stored(rows.drop("changed"), measured["size"]), measured["changes"]
-    return edges.rows
+        edges = Stored.of(stepped.toDF("one", "other", "changed"), changes=F.count_if("changed"))
+        if not edges.measured["changes"]:
+            return parents.rows.toDF("node", "root")
+
+
+def _stars(most_links: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    ends = np.empty((2, 0), np.int64)
+    for batch in batches:
+        ends = np.hstack([ends, [batch["one"].to_numpy(), batch["other"].to_numpy()]])
+        while ends.shape[1] > most_links:
+            yield _contracted(ends[:, :most_links])
+            ends = ends[:, most_links:]
+    yield _contracted(ends)
+
+
+def _contracted(ends: np.ndarray) -> Columns:
+    nodes, (one, other) = np.unique(ends, return_inverse=True)
+    root = np.arange(len(nodes))
+    while (root[one] != root[other]).any():
+        np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
+        while (root != root[root]).any():
+            root = root[root]
+    below = nodes != nodes[root]
+    return {"node": nodes[below], "root": nodes[root[below]]}

@@ -22,13 +22,12 @@ from pyspark.sql import functions as F
 
 from kerbflow.llm.crowds import links_in_crowd
 from kerbflow.llm.filters import kept_once, text_hash
-from kerbflow.llm.graph import Stored, connected_components, join_skewed
+from kerbflow.llm.graph import Stored, connected_components, join_skewed, stored
 from kerbflow.llm.hyperminhash import REGISTER_TYPE, REGISTERS, may_reach, sketch
 from kerbflow.llm.shingles import LINK_SCHEMA, Similarity
 from kerbflow.llm.tables import texts_of
 from kerbflow.llm.tasks import Columns, map_batches, map_groups
 from kerbflow.operators.joins import LookupTable
-from kerbflow.sources.storage import checkpoint, measured_checkpoint
 
 # What a member adds to its bucket's load besides its text. It bounds the members of a task's bucket.
 _MEMBER_BYTES = 2048
@@ -57,16 +56,16 @@ class NearDuplicates:
         document, which each of their texts can link.
         """
         texts = texts_of(docs).select("doc_id", text_hash(), F.col("text").cast("binary"))
-        sketches = checkpoint(self._sketches(texts))
+        sketches = stored(self._sketches(texts))
         linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
         copy_links, representatives = _merge_copies(linkable)
 
         members, largest = self._bucket_members(representatives)
-        suspects = checkpoint(_sketches_and_texts(members, representatives, texts))
+        suspects = Stored.of(_sketches_and_texts(members, representatives, texts))
         pivot_links = self._confirm(_pivot_pairs(members, largest), suspects)
         roots = connected_components(copy_links.union(pivot_links))
 
-        further = Stored.of(self._finish_buckets(_labelled(members, roots), suspects, largest))
+        further = Stored.of(self._finish_buckets(stored(_labelled(members, roots)), suspects.rows, largest))
         if further.size:
             roots = connected_components(further.rows.union(roots))
         groups = _labelled(sketches, roots).select("doc_id", "text_hash", "n_shingles", "component_id")
@@ -101,31 +100,29 @@ class NearDuplicates:
         bucket = F.shiftleft(F.xxhash64(F.substring("registers", band * width + 1, width)), 8) + band
         banded = sketches.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(REGISTERS // self.band_width - 1))))
         banded = banded.select(bucket.alias("bucket"), "doc_id", "load")
-        shared, measured = measured_checkpoint(
-            banded.groupBy("bucket").count().where(F.col("count") > 1), largest=F.zeroifnull(F.max("count"))
-        )
-        members = join_skewed(banded, shared, "bucket", measured["largest"])
+        shared = Stored.of(banded.groupBy("bucket").count().where(F.col("count") > 1), largest=F.max("count"))
+        largest = shared.measured["largest"] or 0
+        members = join_skewed(banded, shared.rows, "bucket", largest)
         reach = F.sum("count").over(Window.partitionBy("doc_id"))
-        return checkpoint(members.select("bucket", "doc_id", "load", reach.alias("reach"))), measured["largest"]
-
-    def _confirm(self, pairs: DataFrame, suspects: DataFrame) -> DataFrame:
-        """The pairs that are links. Texts are fetched only for those whose estimate allows it."""
+        return stored(members.select("bucket", "doc_id", "load", reach.alias("reach"))), largest
 
-        def estimate(batch: pa.RecordBatch) -> Columns:
-            one, other = (_sketches_in(pa.RecordBatch.from_struct_array(batch[end])) for end in ("first", "second"))
-            return batch.select(["one", "other"]).filter(self._is_likely(*one, *other)).to_pydict()
+    def _confirm(self, pairs: DataFrame, suspects: Stored) -> DataFrame:
+        """The pairs that are links. Full sets are built only for those whose estimate allows it."""
 
-        def verify(batch: pa.RecordBatch) -> Columns:
+        def confirm(batch: pa.RecordBatch) -> Columns:
+            ends = [pa.RecordBatch.from_struct_array(batch[name]) for name in ("member", "pivot")]
+            likely = self._is_likely(*_sketches_in(ends[0]), *_sketches_in(ends[1]))
             set_of = lru_cache(maxsize=16)(self.similarity.set_of)
-            ones, others = (map(set_of, batch[end].field("text").to_pylist()) for end in ("first", "second"))
-            return batch.select(["one", "other"]).filter(list(map(self.similarity.links, ones, others))).to_pydict()
+            sets = (map(set_of, end["text"].filter(likely).to_pylist()) for end in ends)
+            linked = np.fromiter(map(self.similarity.links, *sets), bool)
+            return {name: batch[name].filter(likely).filter(linked) for name in ("one", "other")}
 
-        likely = map_batches(_with_ends(pairs, suspects, "registers", "n_shingles"), estimate, LINK_SCHEMA)
-        return map_batches(_with_ends(likely, suspects, "text"), verify, LINK_SCHEMA)
+        documents = suspects.rows.select("doc_id", F.struct("registers", "n_shingles", "text"))
+        with_pivots = join_skewed(stored(pairs), documents.toDF("other", "pivot"), "other", suspects.size)
+        return map_batches(with_pivots.join(documents.toDF("one", "member"), "one"), confirm, LINK_SCHEMA)
 
     def _finish_buckets(self, members: DataFrame, suspects: DataFrame, largest: int) -> DataFrame:
         """Links between the components that still share a bucket."""
-        members = checkpoint(members)
         unfinished = (
             members.groupBy("bucket")
             .agg(
@@ -138,14 +135,14 @@ class NearDuplicates:
             .groupBy("company", "is_crowded")
             .agg(F.min_by("bucket", F.pmod("bucket", F.lit(REGISTERS))).alias("bucket"))
         )
-        buckets, measured = measured_checkpoint(unfinished.drop("company"), crowded=F.count_if("is_crowded"))
-        remaining = checkpoint(join_skewed(members, buckets, "bucket", largest).drop("load"))
+        buckets = Stored.of(unfinished.drop("company"), crowded=F.count_if("is_crowded"))
+        remaining = join_skewed(members, buckets.rows, "bucket", largest).drop("load")
 
         small = remaining.where(~F.col("is_crowded")).join(suspects, "doc_id")
         links = map_groups(small, "bucket", self._links_in_bucket, LINK_SCHEMA)
-        if measured["crowded"]:
+        if buckets.measured["crowded"]:
             crowd = remaining.where("is_crowded").select("doc_id", "component_id").distinct().join(suspects, "doc_id")
-            links = links.union(links_in_crowd(checkpoint(crowd.drop("registers")), self.similarity, self.bucket_bytes))
+            links = links.union(links_in_crowd(stored(crowd.drop("registers")), self.similarity, self.bucket_bytes))
         return links
 
     def _links_in_bucket(self, members: pa.Table) -> Columns:
@@ -169,12 +166,10 @@ class NearDuplicates:
 def _merge_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Links from each document to the least one with its text, and the sketches of those least ones."""
     first = F.min(F.struct("doc_id", "text_hash", "load", "n_shingles", "registers")).alias("first")
-    distinct, measured = measured_checkpoint(
-        sketches.groupBy("digest").agg(first, F.count("*").alias("copies")), largest=F.zeroifnull(F.max("copies"))
-    )
-    leaders = distinct.where(F.col("copies") > 1).select("digest", F.col("first.doc_id").alias("other"))
-    copies = join_skewed(sketches.select("digest", "doc_id"), leaders, "digest", measured["largest"])
-    return copies.select(F.col("doc_id").alias("one"), "other"), distinct.select("first.*")
+    distinct = Stored.of(sketches.groupBy("digest").agg(first, F.count("*").alias("copies")), largest=F.max("copies"))
+    leaders = distinct.rows.where(F.col("copies") > 1).select("digest", F.col("first.doc_id").alias("other"))
+    copies = join_skewed(sketches.select("digest", "doc_id"), leaders, "digest", distinct.measured["largest"] or 0)
+    return copies.select(F.col("doc_id").alias("one"), "other"), distinct.rows.select("first.*")
 
 
 def _sketches_and_texts(members: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
@@ -186,7 +181,7 @@ def _sketches_and_texts(members: DataFrame, sketches: DataFrame, texts: DataFram
 
 def _pivot_pairs(members: DataFrame, largest: int) -> DataFrame:
     pivots = members.groupBy("bucket").agg(F.min_by("doc_id", F.struct(-F.col("reach"), "doc_id")).alias("other"))
-    pairs = join_skewed(members.select("bucket", F.col("doc_id").alias("one")), checkpoint(pivots), "bucket", largest)
+    pairs = join_skewed(members.select("bucket", F.col("doc_id").alias("one")), stored(pivots), "bucket", largest)
     return pairs.where(F.col("one") != F.col("other")).select("one", "other").distinct()
 
 

@@ -52,13 +52,16 @@ class Similarity:
     ) -> Columns:
         """Just enough links, each confirmed on the full sets, to join what can be joined of the members' components.
 
-        ``narrow`` gets a row and the earlier rows of other components, and returns those that may be linked with it.
+        ``narrow`` gets a row and some rows of other components, and returns those that may be linked with it.
         """
         ids, components = members["doc_id"].to_pylist(), members["component_id"].to_numpy().copy()
         set_of = lru_cache(sets_kept)(lambda row: self.set_of(members["text"][row].as_py()))
         links: dict[str, list[int]] = {"one": [], "other": []}
-        for row in range(1, len(members)):
-            others = np.flatnonzero(components[:row] != components[row])
+        # Rows join one by one. Those of the largest component need no comparison among themselves, and come first.
+        names, counts = np.unique(components, return_counts=True)
+        present = components == names[counts.argmax()]
+        for row in np.flatnonzero(~present).tolist():
+            others, present[row] = np.flatnonzero(present & (components != components[row])), True
             for other in narrow(row, others).tolist() if len(others) else ():
                 if components[other] != components[row] and self.links(set_of(row), set_of(other)):
                     components[components == components[other]] = components[row]

@@ -95,13 +95,14 @@ def test_documents_that_only_share_a_passage_are_never_compared(spark):
     assert neighbourhoods(as_crowd(spark, quoting), Similarity()).count() == 0
 
 
-def test_components_of_long_chains_stars_and_tangles(spark):
+@pytest.mark.parametrize("links_per_task", [3, 1000])
+def test_components_of_long_chains_stars_and_tangles(spark, links_per_task):
     draw = random.Random(3)
     shuffled = draw.sample(range(200), 200)
     links = [*zip(shuffled, shuffled[1:]), *((node, node + 1) for node in range(300, 400))]
     links += [(999, node) for node in range(900, 999)] + [(5000, 5000), (1, 2), (1, 2)]
     links += [(draw.randrange(1000, 1300), draw.randrange(1000, 1300)) for _ in range(200)]
-    roots = connected_components(literal_table(spark, links, "one BIGINT, other BIGINT")).collect()
+    roots = connected_components(literal_table(spark, links, "one BIGINT, other BIGINT"), links_per_task).collect()
     assert sorted(roots) == sorted((node, root) for node, root in roots_of(links).items() if node != root)
 
 
