@@ -11,7 +11,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.llm.filters import identified, text_hash, verdict_identity, without
+from kerbflow.llm.filters import identified, text_hash, decision_identity, without
 from kerbflow.llm.tables import texts_of, whole_text
 from kerbflow.operators.columns import filter_barrier, with_computed
 from kerbflow.operators.joins import LookupTable
@@ -101,7 +101,7 @@ class Benchmark:
         return self._with_hits(docs).select(F.col("row").withField("text", cleaned).alias("row")).select("row.*")
 
     def _with_hits(self, docs: DataFrame) -> DataFrame:
-        found = LookupTable(self.hits(docs).select(verdict_identity(), "spans", "item_ids"))
+        found = LookupTable(self.hits(docs).select(decision_identity(), "spans", "item_ids"))
         return found.join_to(identified(docs), ["identity"], "left")
 
     def _hash(self, window: Column) -> Column:

@@ -1,6 +1,6 @@
-"""Applying an operator's verdicts to the documents, which keep all their columns.
+"""Applying an operator's decisions to the documents, which keep all their columns.
 
-A verdict names its row by ``doc_id`` and ``text_hash``, so it finds rows with a null or a repeated id too.
+A decision names its row by ``doc_id`` and ``text_hash``, so it finds rows with a null or a repeated id too.
 Only the rows that must go are looked up, and while they are few the texts are not shuffled.
 """
 
@@ -15,8 +15,8 @@ def text_hash() -> Column:
     return F.xxhash64(whole_text()).alias("text_hash")
 
 
-def verdict_identity() -> Column:
-    """What ties a verdict to its rows. Structs are equal even where both hold a null."""
+def decision_identity() -> Column:
+    """What ties a decision to its rows. Structs are equal even where both hold a null."""
     return F.struct("doc_id", "text_hash").alias("identity")
 
 
@@ -28,13 +28,13 @@ def identified(docs: DataFrame) -> DataFrame:
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents that ``rejected`` does not name."""
-    unwanted = LookupTable(rejected.select(verdict_identity()).distinct())
+    unwanted = LookupTable(rejected.select(decision_identity()).distinct())
     return unwanted.join_to(identified(docs), ["identity"], "anti").select("row.*")
 
 
-def kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents whose verdict is ``kept``. Of rows that repeat both id and text, one stays."""
-    fates = verdicts.groupBy(verdict_identity()).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+def kept_once(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The documents whose decision is ``kept``. Of rows that repeat both id and text, one stays."""
+    fates = decisions.groupBy(decision_identity()).agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
     touched = LookupTable(fates.where(~F.col("kept") | (F.col("rows") > 1)), repeated=F.count_if("kept"))
     rows = identified(docs)
     kept = touched.join_to(rows, ["identity"], "anti")

@@ -185,14 +185,6 @@ def _pivot_pairs(members: DataFrame, largest: int) -> DataFrame:
     return pairs.where(F.col("one") != F.col("other")).select("one", "other").distinct()
 
 
-def _with_ends(pairs: DataFrame, documents: DataFrame, *columns: str) -> DataFrame:
-    """Add the ``columns`` of ``one`` as the struct ``first``, and of ``other``, which may be hot, as ``second``."""
-    values = documents.select("doc_id", F.struct(*columns))
-    stored = Stored.of(pairs)
-    with_first = stored.join(values.toDF("one", "first"), "one")
-    return join_skewed(with_first, values.toDF("other", "second"), "other", stored.size)
-
-
 def _labelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
     joined = rows.join(roots.toDF("doc_id", "root"), "doc_id", "left")
     return joined.withColumn("component_id", F.coalesce("root", "doc_id")).drop("root")

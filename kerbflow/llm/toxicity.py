@@ -88,7 +88,7 @@ class ToxicityModel:
         from the word ``start``, counted from 0, to before ``stop``. A text without words has a p-value of 1.
         """
 
-        def judge(scores: np.ndarray) -> tuple[float, list[dict]]:
+        def assess(scores: np.ndarray) -> tuple[float, list[dict]]:
             # Where positive scores are rare and large, the extreme-value constant K is their share of toxic text.
             search_space = max(self.stem_share * len(scores), 1.0)
             segments = maximal_segments(scores)
@@ -98,7 +98,7 @@ class ToxicityModel:
 
         def scan(batch: pa.RecordBatch) -> Columns:
             ends = np.cumsum(batch["words"].value_lengths())
-            p_values, passages = zip(*map(judge, np.split(self._word_scores(batch["words"].flatten()), ends[:-1])))
+            p_values, passages = zip(*map(assess, np.split(self._word_scores(batch["words"].flatten()), ends[:-1])))
             return {
                 "doc_id": batch["doc_id"],
                 "text_hash": batch["text_hash"],
