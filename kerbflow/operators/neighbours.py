@@ -42,13 +42,13 @@ def nearest_labels(positions: DataFrame, known: DataFrame, label: str, reach_m:
     while True:
         child = F.struct(*COORDINATES) if is_last else _cube(edge / _CUTS_PER_EDGE)
         offers = LookupTable(_summaries(points, _cube(edge), child)).join_to(searches, ["parent"])
-        judged, measured = measured_checkpoint(
-            _judge(offers, reach_m), mean_size=F.avg(F.when(F.col("promising"), F.col("size")))
+        assessed, measured = measured_checkpoint(
+            _assess(offers, reach_m), mean_size=F.avg(F.when(F.col("promising"), F.col("size")))
         )
-        found = found.union(judged.where("leading").select(*COORDINATES, "best"))
+        found = found.union(assessed.where("leading").select(*COORDINATES, "best"))
         if measured["mean_size"] is None:
             return found.groupBy(*COORDINATES).agg(F.min("best").alias("best")).select(*COORDINATES, "best.*")
-        searches = judged.where("promising").select(*COORDINATES, *_AXES, F.col("child").alias("parent"), "best")
+        searches = assessed.where("promising").select(*COORDINATES, *_AXES, F.col("child").alias("parent"), "best")
         edge /= _CUTS_PER_EDGE
         is_last = measured["mean_size"] <= _POINTS_PER_LEAF or edge <= _SMALLEST_EDGE_M
 
@@ -71,7 +71,7 @@ def _summaries(points: DataFrame, parent: Column, child: Column) -> DataFrame:
     )
 
 
-def _judge(offers: DataFrame, reach_m: float) -> DataFrame:
+def _assess(offers: DataFrame, reach_m: float) -> DataFrame:
     """The cubes whose sample is ``leading`` a search, or whose other points are ``promising`` to beat it."""
     sample, best = F.col("sample"), F.col("best")
 

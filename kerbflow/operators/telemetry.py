@@ -79,18 +79,14 @@ def invalid_messages(messages: DataFrame) -> DataFrame:
     return faulty.select("topic_partition", "msg_offset", "fault.reason", "fault.field_name", "payload")
 
 
-def placed_readings(telemetry: DataFrame) -> DataFrame:
-    """Decoded messages that have a time and a position, with ``timestamp`` under its stored name ``sim_time``."""
-    return telemetry.withColumnRenamed("timestamp", "sim_time").where(is_placed())
-
-
 def is_placed() -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in ("sim_time", *COORDINATES)))
 
 
 def decode_readings(messages: DataFrame, *fields: str) -> DataFrame:
-    """:func:`placed_readings` straight from messages, parsing only time, position and ``fields``."""
-    return placed_readings(decode_telemetry(messages, ("timestamp", *COORDINATES, *fields))).drop("payload")
+    """The messages that have a time, named ``sim_time``, and a position. Only these and ``fields`` are parsed."""
+    decoded = decode_telemetry(messages, ("timestamp", *COORDINATES, *fields)).drop("payload")
+    return decoded.withColumnRenamed("timestamp", "sim_time").where(is_placed())
 
 
 def _inspect(texts: Column) -> Column:

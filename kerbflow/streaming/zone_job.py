@@ -101,11 +101,11 @@ class ZoneJob:
         encode = self._encoder(zones, "reading_count") if with_reading_count else self._encoder(zones)
         is_usable, is_invalid = _is_usable(), F.col("fault").isNotNull()
         times = F.when(is_usable, F.col("sim_time"))
-        survey = F.least(F.min(times), F.lit(math.inf)), F.greatest(F.max(times), F.lit(-math.inf)), F.count("fault")
+        extent = F.least(F.min(times), F.lit(math.inf)), F.greatest(F.max(times), F.lit(-math.inf)), F.count("fault")
 
         def process(batch: DataFrame, batch_id: int) -> None:
             with cached(batch):
-                earliest, latest, invalid = batch.agg(*survey).first()
+                earliest, latest, invalid = batch.agg(*extent).first()
                 if invalid:
                     faults = batch.where(is_invalid).select(*MESSAGE_KEYS, "fault.*", "payload")
                     invalid_table(set_aside).append(faults, batch_id)
