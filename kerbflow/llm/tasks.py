@@ -21,6 +21,8 @@ Columns = Mapping[str, Iterable]
 
 BATCH_BYTES = 4 * 2**20
 _PACKAGE = "kerbflow"
+# Spark's own default is 64 MB, of which the JVM and the worker each hold two per task.
+_TRANSFER_SETTING, _TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 7 * 2**20
 
 
 def map_partitions(
@@ -35,6 +37,9 @@ def map_partitions(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in function(part for batch in batches for part in _halved(batch, batch_bytes)):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        # Workers are reused, and what one kind of task has freed must not add to the peak of the next.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
 
     return rows.mapInArrow(run, struct)
 
@@ -63,6 +68,8 @@ def _halved(batch: pa.RecordBatch, batch_bytes: int) -> Iterator[pa.RecordBatch]
 
 def _prepare(spark: SparkSession, schema: str | StructType) -> tuple[StructType, pa.Schema]:
     _ship_package(spark.sparkContext)
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return struct, to_arrow_schema(struct)
 

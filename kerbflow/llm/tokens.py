@@ -16,9 +16,11 @@ from tokenizers import AddedToken, Tokenizer
 
 ID_TYPE = np.dtype("<u4")
 # Every call passes once over all known fragments, so it pays to encode this much text at a time.
-ENCODING_BATCH_BYTES = 16 * 2**20
+ENCODING_BATCH_BYTES = 8 * 2**20
 
 _MEMORY_BYTES = 64 * 2**20
+_PAGE_BYTES = 2**20
+_MEMORY_SCHEMA = pa.schema({"fragment": pa.string(), "ids": pa.binary()})
 _FRAGMENTS_PER_CALL = 64
 # No fragment contains this, since it would have been cut there. As an added token it keeps fragments apart.
 _DIVIDER = "q."
@@ -64,7 +66,7 @@ def encode(texts: pa.Array, tokenizer_path: str, end_id: int) -> Ragged:
 class _Encoder:
     def __init__(self, path: str):
         self._tokenizer = _load(path)
-        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._memory: list[pa.RecordBatch] = []
         expected = self._encode_whole([_PROBE])
         self._tokenizer.add_tokens([AddedToken(_DIVIDER, normalized=False)])
         self._may_cut = np.array_equal(self._encode_cut(pa.array([_PROBE])).values, expected.values)
@@ -85,26 +87,30 @@ class _Encoder:
         return Ragged(ids.values, ids.bounds[text_bounds])
 
     def _look_up(self, fragments: pa.Array) -> pa.BinaryArray:
-        """The ids of distinct fragments. A full memory forgets its newer half, which holds the rarer ones."""
-        while self._known.nbytes + self._known_ids.nbytes > _MEMORY_BYTES:
-            half = len(self._known) // 2
-            self._known, self._known_ids = self._known[:half], self._known_ids[:half]
-        wanted_at = pc.index_in(self._known, value_set=fragments)
-        rows = np.full(len(fragments), -1)
-        rows[wanted_at.drop_null().to_numpy()] = np.flatnonzero(wanted_at.is_valid())
-        new = np.flatnonzero(rows < 0)
-        rows[new] = len(self._known) + np.arange(len(new))
-        self._learn(fragments.take(new))
-        return self._known_ids.take(rows)
-
-    def _learn(self, fragments: pa.Array) -> None:
+        """The ids of distinct fragments."""
+        known = pa.Table.from_batches(self._memory, _MEMORY_SCHEMA)
+        wanted_at = pc.index_in(known["fragment"], value_set=fragments)
+        found = wanted_at.drop_null().to_numpy()
+        new = np.delete(np.arange(len(fragments)), found)
+        ids = pa.concat_arrays([*known["ids"].filter(wanted_at.is_valid()).chunks, self._learn(fragments.take(new))])
+        return ids.take(np.argsort(np.append(found, new)))
+
+    def _learn(self, fragments: pa.Array) -> pa.BinaryArray:
         texts = fragments.to_numpy(zero_copy_only=False).tolist()
         groups = (texts[first : first + _FRAGMENTS_PER_CALL] for first in range(0, len(texts), _FRAGMENTS_PER_CALL))
         ids = self._encode_whole([_DIVIDER.join(group) + _DIVIDER for group in groups]).values
         ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_DIVIDER))
-        learned = Ragged(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
-        self._known = pa.concat_arrays([self._known, fragments])
-        self._known_ids = pa.concat_arrays([self._known_ids, learned.as_binary()])
+        learned = Ragged(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))).as_binary()
+        self._remember(pa.record_batch([fragments, learned], schema=_MEMORY_SCHEMA))
+        return learned
+
+    def _remember(self, page: pa.RecordBatch) -> None:
+        """Full pages are never copied. A full memory forgets its newest pages, which hold the rarest fragments."""
+        if self._memory and self._memory[-1].nbytes < _PAGE_BYTES:
+            page = pa.concat_batches([self._memory.pop(), page])
+        while self._memory and sum(each.nbytes for each in self._memory) + page.nbytes > _MEMORY_BYTES:
+            self._memory.pop()
+        self._memory.append(page)
 
 
 _encoder = lru_cache(maxsize=1)(_Encoder)
