@@ -51,22 +51,27 @@ def landmark_proposals(spark: SparkSession, data_dir: str, count: int = 16) -> D
 def _patches_in_reach(spots: DataFrame) -> DataFrame:
     """``candidate, element, weight`` for each patch and nearby cell whose circle holds all of the patch."""
     x, y, per_degree = F.col("x"), F.col("y"), MAP_CELLS_PER_DEGREE * _PATCHES_PER_CELL
-    cell_width = _CELL_HEIGHT_M * F.abs(F.cos(F.radians((y + 0.5) / per_degree)))
+    centre = _cell_centre()
+
+    def cell_width(lat: Column) -> Column:
+        return _CELL_HEIGHT_M * F.abs(F.cos(F.radians(lat)))
 
-    def cells_around(patch: Column, cell_size: Column, degrees: int) -> Column:
+    def cells_around(patch: Column, cell_size: Column, degrees: int, stride: Column) -> Column:
         own, reach = F.floor(patch / _PATCHES_PER_CELL), F.ceil(LANDMARK_RADIUS_M / cell_size)
         last = F.lit(degrees * MAP_CELLS_PER_DEGREE)
-        return F.explode(F.sequence(F.greatest(own - reach, -last), F.least(own + reach, last)))
+        ends = F.greatest(own - reach, -last), F.least(own + reach, last)
+        return F.explode(F.sequence(*(end - end % stride for end in ends), stride))
 
-    centre = _cell_centre()
+    # Cells shrink to nothing towards a pole, where candidates about a patch's height apart will do.
+    stride = F.greatest(F.floor(_CELL_HEIGHT_M / _PATCHES_PER_CELL / cell_width(centre["lat"])), F.lit(1))
     to_middle = haversine_distance(centre["lat"], centre["lon"], (y + 0.5) / per_degree, (x + 0.5) / per_degree)
     middle_to_corner = _CELL_HEIGHT_M / _PATCHES_PER_CELL / math.sqrt(2)
     return (
         spots.withColumns({"x": F.floor(F.col("longitude") * per_degree), "y": F.floor(F.col("latitude") * per_degree)})
         .groupBy(x, y)
         .agg(F.sum("weight").alias("weight"))
-        .withColumn("cell_x", cells_around(x, cell_width, 180))
-        .withColumn("cell_y", cells_around(y, F.lit(_CELL_HEIGHT_M), 90))
+        .withColumn("cell_y", cells_around(y, F.lit(_CELL_HEIGHT_M), 90, F.lit(1)))
+        .withColumn("cell_x", cells_around(x, cell_width((y + 0.5) / per_degree), 180, stride))
         .where(to_middle + middle_to_corner <= LANDMARK_RADIUS_M)
         .select(_candidate().alias("candidate"), (x * 2**32 + y).alias("element"), "weight")
     )
