@@ -11,7 +11,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbflow.llm.filters import identified, text_hash, decision_identity, without
+from kerbflow.llm.filters import decision_identity, identified, text_hash, without
 from kerbflow.llm.tables import texts_of, whole_text
 from kerbflow.operators.columns import filter_barrier, with_computed
 from kerbflow.operators.joins import LookupTable
@@ -38,8 +38,8 @@ class Benchmark:
         if window_words < 1:
             raise ValueError(f"a window needs at least one word, not {window_words}")
         words = with_computed(items.select("item_id", "text"), {"words": _words(whole_text())}).drop("text")
-        sized = words.withColumn("length", F.least(F.size("words"), F.lit(window_words)))
-        windows = _windows(sized, window_words).groupBy(F.array_join("window", " ").alias("phrase"))
+        shortest = F.least(F.size("words"), F.lit(window_words))
+        windows = _windows(words, shortest, window_words).groupBy(F.array_join("window", " ").alias("phrase"))
         self._phrases = LookupTable(
             windows.agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids")),
             count=F.count("*"),
@@ -47,7 +47,7 @@ class Benchmark:
         )
         self._lengths = sorted(self._phrases.measured["lengths"]) or [window_words]
 
-        # Where the set would pass the broadcast limit, shorter hashes bound it. That only adds hits to refute.
+        # Where a set would pass the broadcast limit, shorter hashes bound it. That only adds hits to refute.
         most_hashes = max(BROADCAST_LIMIT_BYTES.of(items.sparkSession) // _BYTES_PER_HASH, 1)
         self._mask = -1 if self._phrases.measured["count"] <= most_hashes else 2 ** (most_hashes.bit_length() - 1) - 1
 
@@ -58,11 +58,8 @@ class Benchmark:
         word ``start``, counted from 0, to before ``stop``. ``item_ids`` are sorted as strings.
         """
         words = with_computed(texts_of(docs), {"text_hash": text_hash(), "words": _words(F.col("text"))}).drop("text")
-        windows = _windows(words.withColumn("length", F.explode(F.lit(self._lengths))), self._lengths[-1])
-        hashes = self._phrases.rows.select(self._hash(F.split("phrase", " ")).alias("hash")).distinct()
-        suspects = windows.join(F.broadcast(hashes), self._hash(F.col("window")) == F.col("hash"), "semi").select(
-            "doc_id", "text_hash", "start", "length", F.array_join("window", " ").alias("phrase")
-        )
+        length, phrase = F.size("window").alias("length"), F.array_join("window", " ").alias("phrase")
+        suspects = self._suspects(words).select("doc_id", "text_hash", "start", length, phrase)
         covered = F.explode(F.sequence("start", F.col("start") + F.col("length") - 1))
         covered_words = self._phrases.join_to(suspects, ["phrase"]).withColumn("word", covered)
         found = covered_words.groupBy("doc_id", "text_hash").agg(
@@ -104,6 +101,32 @@ class Benchmark:
         found = LookupTable(self.hits(docs).select(decision_identity(), "spans", "item_ids"))
         return found.join_to(identified(docs), ["identity"], "left")
 
+    def _suspects(self, words: DataFrame) -> DataFrame:
+        """The windows of the documents that hash like one of the benchmark.
+
+        The lengths of short items are tried only where one of these may begin. Any other word takes two
+        probes, however many lengths there are.
+        """
+        shortest, longest = self._lengths[0], self._lengths[-1]
+        window, phrase = F.col("window"), F.split("phrase", " ")
+        windows = _windows(words, F.lit(shortest), longest)
+        if shortest < longest:
+            openings = self._hash_set(F.when(F.size(phrase) < longest, F.slice(phrase, 1, shortest)))
+            lengths = F.when(F.col("hash").isNull(), F.lit([longest])).otherwise(F.lit(self._lengths))
+            windows = (
+                windows.join(openings, self._hash(F.slice(window, 1, shortest)) == F.col("hash"), "left")
+                .withColumn("length", F.explode(lengths))
+                .where(F.col("length") <= F.size(window))
+                .withColumn("window", F.slice(window, 1, F.col("length")))
+                .drop("hash", "length")
+            )
+        return windows.join(self._hash_set(phrase), self._hash(window) == F.col("hash"), "semi")
+
+    def _hash_set(self, words: Column) -> DataFrame:
+        """The distinct ``hash`` of these words of every phrase for which they are not null."""
+        known = self._phrases.rows.where(words.isNotNull())
+        return F.broadcast(known.select(self._hash(words).alias("hash")).distinct())
+
     def _hash(self, window: Column) -> Column:
         return F.xxhash64(window).bitwiseAND(self._mask)
 
@@ -116,19 +139,23 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.translate(text, string.ascii_uppercase, string.ascii_lowercase), F.lit(_WORD), 0)
 
 
-def _windows(rows: DataFrame, longest: int) -> DataFrame:
-    """In place of ``words``, a row for every ``window`` of ``length`` of them, with its ``start`` from 0."""
-    size, length, offset, step = F.size("words"), F.col("length"), F.col("offset"), F.col("step")
+def _windows(rows: DataFrame, shortest: Column, longest: int) -> DataFrame:
+    """In place of ``words``, a row for every ``start``, from 0, at which ``shortest`` of them are left.
+
+    Its ``window`` is the next ``longest`` words, or as many as there are.
+    """
+    size, least, offset, step = F.size("words"), F.col("least"), F.col("offset"), F.col("step")
     stretches = (
         rows.where(size > 0)
+        .withColumn("least", shortest)
         .withColumn("offset", F.explode(F.sequence(F.lit(0), size - 1, F.lit(_STRETCH_WORDS))))
         .withColumn("words", F.slice("words", offset + 1, _STRETCH_WORDS + longest - 1))
     )
     return (
-        stretches.where(size >= length)
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.least(size - length, F.lit(_STRETCH_WORDS - 1)))))
-        .withColumns({"start": offset + step, "window": F.slice("words", step + 1, length)})
-        .drop("words", "offset", "step")
+        stretches.where(size >= least)
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.least(size - least, F.lit(_STRETCH_WORDS - 1)))))
+        .withColumns({"start": offset + step, "window": F.slice("words", step + 1, longest)})
+        .drop("words", "least", "offset", "step")
     )
 
 

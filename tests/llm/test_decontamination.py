@@ -42,10 +42,10 @@ def words_in(text: str | None) -> list[str]:
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", folded)
 
 
-def search(text: str | None) -> tuple[set[int], set[str]]:
+def search(text: str | None, benchmark=ITEMS) -> tuple[set[int], set[str]]:
     """The places of the words that are hit, and the items."""
     own, hit, items = words_in(text), set(), set()
-    for item_id, item in ((item_id, words_in(item)) for item_id, item in ITEMS):
+    for item_id, item in ((item_id, words_in(item)) for item_id, item in benchmark):
         length = min(len(item), 10)
         windows = [item[start : start + length] for start in range(len(item) - length + 1) if item]
         for start in (start for start in range(len(own)) if own[start : start + length] in windows):
@@ -69,6 +69,18 @@ def test_hits_equal_trying_every_window_everywhere(either_path):
         assert all(one.stop < other.start for one, other in zip(spans, spans[1:]))
 
 
+def test_short_items_of_every_length_are_found_where_they_overlap_or_end_a_text(either_path):
+    # An alphabet of two letters makes items that begin alike, and many near misses.
+    items = [(seed, prose(seed, 2 + seed % 11, syllables="a b")) for seed in range(33)]
+    texts = [f"{prose(-seed, 240 + seed, syllables='a b')} {item}" for seed, item in items]
+    marked = benchmark_of(either_path, items).mark(documents(either_path, enumerate(texts))).collect()
+    assert len(marked) == len(texts)
+    for row in marked:
+        hit, item_ids = search(row.text, items)
+        assert [word for start, stop in row.spans for word in range(start, stop)] == sorted(hit)
+        assert row.item_ids == sorted(item_ids) and str(row.doc_id) in item_ids
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     docs = documents(spark, ROWS)
     kept = benchmark_of(spark).drop_documents(docs)
