@@ -38,7 +38,7 @@ _PHRASE_WORDS = 5
 
 _RESULT = (
     "doc_id BIGINT, text_hash BIGINT, score DOUBLE, p_value DOUBLE, "
-    "passages ARRAY<STRUCT<start: INT, stop: INT, score: DOUBLE, p_value: DOUBLE>>"
+    "passages ARRAY<STRUCT<start: INT, stop: INT, score: DOUBLE, p_value: DOUBLE, words: STRING>>"
 )
 
 
@@ -85,20 +85,25 @@ class ToxicityModel:
 
         ``p_value`` is the chance that a clean text of this length has such segments. ``score`` rises from 0 to 1
         as that falls, and is 0.5 at ``significance``. ``passages`` are all segments that are significant alone,
-        from the word ``start``, counted from 0, to before ``stop``. A text without words has a p-value of 1.
+        from the word ``start``, counted from 0, to before ``stop``, with these ``words`` in lower case and without
+        punctuation. A null text or one without words has a p-value of 1, and repeated rows score alike.
         """
 
-        def assess(scores: np.ndarray) -> tuple[float, list[dict]]:
+        def assess(scores: np.ndarray, words: pa.ListScalar) -> tuple[float, list[tuple]]:
             # Where positive scores are rare and large, the extreme-value constant K is their share of toxic text.
             search_space = max(self.stem_share * len(scores), 1.0)
             segments = maximal_segments(scores)
-            passages = (found._asdict() | {"p_value": chance_of([found.score], search_space)} for found in segments)
-            p_value = chance_of([found.score for found in segments], search_space)
-            return p_value, [passage for passage in passages if passage["p_value"] <= significance]
+            passages = [
+                (*found, chance, " ".join(words.values[found.start : found.stop].to_pylist()))
+                for found in segments
+                if (chance := chance_of([found.score], search_space)) <= significance
+            ]
+            return chance_of([found.score for found in segments], search_space), passages
 
         def scan(batch: pa.RecordBatch) -> Columns:
-            ends = np.cumsum(batch["words"].value_lengths())
-            p_values, passages = zip(*map(assess, np.split(self._word_scores(batch["words"].flatten()), ends[:-1])))
+            words = batch["words"]
+            scores = np.split(self._word_scores(words.flatten()), np.cumsum(words.value_lengths())[:-1])
+            p_values, passages = zip(*map(assess, scores, words))
             return {
                 "doc_id": batch["doc_id"],
                 "text_hash": batch["text_hash"],

@@ -71,6 +71,7 @@ def test_every_toxic_passage_of_a_long_text_is_found_even_with_unseen_endings(sp
     text = f"{prose(1, 3000)} graxnew ba ZURKnew, zurkother. {prose(2, 3000)} graxa graxb graxc {prose(3, 10)}"
     (row,) = model.score(documents(spark, [(1, text)])).collect()
     assert [passage[:2] for passage in row.passages] == [(3000, 3004), (6004, 6007)] and row.score > 0.99
+    assert [passage.words for passage in row.passages] == ["graxnew ba zurknew zurkother", "graxa graxb graxc"]
 
 
 def test_new_texts_are_told_apart_and_odd_rows_are_clean(spark, model):
