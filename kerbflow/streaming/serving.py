@@ -97,7 +97,7 @@ def start_positions(messages: DataFrame, zones: DataFrame, path: str, run: Strea
     table, index = position_table(path), ZoneIndex(zones)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        table.add(index.nearest(_newest(batch)).withColumnRenamed("zone", "landmark"))
+        table.add(index.around(batch).nearest(_newest(batch)).withColumnRenamed("zone", "landmark"))
 
     changes = (
         decode_readings(one_run(messages), "vehicle_id", "speed", "lane")
@@ -122,7 +122,7 @@ def start_provisional(messages: DataFrame, zones: DataFrame, store: WindowStore,
     run.pin(messages.sparkSession, window_s=store.window_s)
     index = ZoneIndex(zones)
     readings = decode_readings(one_run(messages).select("payload"), "vehicle_id", *METRICS)
-    return run.for_each_batch(readings, lambda batch, batch_id: store.apply(batch, index, batch_id))
+    return run.for_each_batch(readings, lambda batch, batch_id: store.apply(batch, index.around(batch), batch_id))
 
 
 def _result_changes(messages: DataFrame) -> DataFrame:

@@ -87,7 +87,8 @@ def start_crossings(
     def emit(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         before = run.clock_before(spark, batch_id)
-        with cached(index.holding(batch.where(due_at > before)).drop(*COORDINATES)) as fresh:
+        in_time = batch.where(due_at > before)
+        with cached(index.around(in_time).holding(in_time).drop(*COORDINATES)) as fresh:
             (clock,) = fresh.agg(F.greatest(F.max("sim_time"), F.lit(before))).first()
             points = fresh.unionByName(run.carried_into(spark, batch_id, fresh.schema.toDDL()))
             due = points.where(due_at <= clock)

@@ -63,6 +63,16 @@ def test_a_micro_batch_does_not_shuffle_a_catalogue_over_the_limit(spark, large_
     assert_same_rows(matched.collect(), index.matches(batch).collect())
 
 
+def test_the_part_of_an_index_around_a_micro_batch_gives_every_point_its_zones(spark, large_sample_dir, plan_of):
+    session = session_with(spark, NOT_ADAPTIVE | {BROADCAST_LIMIT_BYTES.key: 100_000})
+    index = ZoneIndex(read_geofences(session, large_sample_dir))
+    batch = checkpoint(read_readings(session, large_sample_dir).limit(50))
+    part, whole = (each.holding(batch).select("reading_id", "zones") for each in (index.around(batch), index))
+    assert "hashpartitioning" in plan_of(whole) and "hashpartitioning" not in plan_of(part)
+    held = sorted(part.collect())
+    assert held == sorted(whole.collect()) and any(row.zones for row in held)
+
+
 def test_a_radius_extract_pushes_a_box_to_the_scan(spark, sample_dir, plan_of):
     (pushed,) = re.findall("PushedFilters: (.*)", plan_of(zones.radius_extract(spark, sample_dir)))
     assert "GreaterThanOrEqual(latitude,46.31" in pushed and "LessThanOrEqual(longitude,-31.24" in pushed
