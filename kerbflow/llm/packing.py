@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from kerbflow.llm.tables import texts_of
 from kerbflow.llm.tasks import Columns, map_batches, map_partitions
-from kerbflow.llm.tokens import ENCODING_BATCH_BYTES, Ragged, bounds_of, encode
+from kerbflow.llm.tokens import Ragged, bounds_of, encode
 
 OPEN_SEQUENCES = 1024
 DOCUMENTS_PER_STREAM = 10_000
@@ -80,7 +80,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int)
         }
 
     schema = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
-    return map_batches(texts_of(docs), cut, schema, ENCODING_BATCH_BYTES)
+    return map_batches(texts_of(docs), cut, schema)
 
 
 def stream_count(docs: DataFrame) -> int:
