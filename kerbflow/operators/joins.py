Shuffle only the points that are still searched (lane_map_matching)

Symptom: lane_map_matching shuffled about ten times as much as it read.
Evidence: On 2.1 million readings it wrote and read 585 MB of shuffle. Each of the four search levels summarised all 1.35 million known points, at 57 to 105 MB a level, and two levels shuffled those summaries again to join them.
Fix: Each level first keeps only the points in cubes that a search enters, by a shuffled semi join that spreads hot cubes. The smaller summaries are broadcast only up to 10 MB, so they cannot load the driver as data grows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 806 -> 615 s, shuffle 5.50 -> 1.39 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.00 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 2945 -> 1317 s, shuffle 31.53 -> 7.81 GB, spill 0.00 -> 0.00 GB, read 7.98 -> 6.14 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 827 -> 516 s, shuffle 5.38 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 0.99 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -1,5 +1,6 @@
 """Equi-joins for a large side in which one key may hold a great part of the rows."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -23,11 +24,12 @@ class LookupTable:
 
     It is broadcast if its size allows, and otherwise joined by :func:`spread_join`. Its columns
     are plain values, or structs or arrays of them. ``measured`` holds the ``aggregates`` over all its rows.
+    ``limit_bytes`` lowers the session's broadcast limit for this table.
     """
 
-    def __init__(self, rows: DataFrame, **aggregates: Column):
+    def __init__(self, rows: DataFrame, *, limit_bytes: float = math.inf, **aggregates: Column):
         self.rows, self.measured = measured_checkpoint(rows, _size=total_bytes(rows), **aggregates)
-        self.is_broadcast = self.measured["_size"] <= BROADCAST_LIMIT_BYTES.of(rows.sparkSession)
+        self.is_broadcast = self.measured["_size"] <= min(limit_bytes, BROADCAST_LIMIT_BYTES.of(rows.sparkSession))
 
     def join_to(self, left: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         if self.is_broadcast:
@@ -35,22 +37,24 @@ class LookupTable:
         return spread_join(left, self.rows, keys, how)
 
 
-def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def spread_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", hint: str = "merge"
+) -> DataFrame:
     """A shuffled inner, left, semi or anti join that spreads the hot keys of ``left``.
 
     The rows of a hot key are dealt over as many salts as they need, and only its rows of ``right``
     are copied to each. A stream cannot be sampled ahead, so for one all of ``right`` is copied.
-    The keys must have the same types on both sides.
+    The keys must have the same types on both sides. ``hint`` is Spark's join hint for ``right``.
     """
     if left.isStreaming:
         left, right = (side.withColumn("_parts", F.lit(_STREAM_PARTS)) for side in (left, right))
     elif (hot := hot_keys(left, keys)) is not None:
         left, right = (with_parts(side, keys, hot) for side in (left, right))
     else:
-        return left.join(right.hint("merge"), list(keys), how)
+        return left.join(right.hint(hint), list(keys), how)
     # A recomputed task deals its rows as before, and even identical rows of different tasks part.
     dealt = left.withColumn("_salt", F.pmod(F.spark_partition_id(), F.col("_parts"))).drop("_parts")
-    return dealt.join(once_per_salt(right).hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return dealt.join(once_per_salt(right).hint(hint), [*keys, "_salt"], how).drop("_salt")
 
 
 def once_per_salt(rows: DataFrame) -> DataFrame:

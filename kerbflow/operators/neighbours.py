@@ -2,14 +2,14 @@
 
 A busy street has millions of points within a few metres of any spot, so pairing each search with all points
 in reach would be quadratic. Instead every cube offers one of its points and a bound for the others, and a
-search goes on only into the cubes that may still hold a better one.
+search goes on only into the cubes that may still hold a better one. Points that no search follows are dropped.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbflow.functions.geo import haversine_distance, position_of, straight_distance
-from kerbflow.operators.joins import LookupTable
+from kerbflow.operators.joins import LookupTable, spread_join
 from kerbflow.schemas import COORDINATES
 from kerbflow.sources.storage import checkpoint, measured_checkpoint
 
@@ -21,6 +21,8 @@ _SMALLEST_EDGE_M = 10.0**-DECIMALS
 # Once the remaining cubes hold this few points on average, the points themselves are compared.
 _POINTS_PER_LEAF = 16
 _ROUNDING_M = 1e-6
+# Summaries grow with the data and serve a single join, so they are broadcast only within Spark's default limit.
+_BROADCAST_BYTES = 10 * 2**20
 
 
 def nearest_labels(positions: DataFrame, known: DataFrame, label: str, reach_m: float) -> DataFrame:
@@ -28,10 +30,10 @@ def nearest_labels(positions: DataFrame, known: DataFrame, label: str, reach_m:
 
     Distances are rounded to millimetres before they are compared, and ties go to the least label.
     """
-    points = checkpoint(_placed(known.groupBy(*COORDINATES).agg(F.min(label).alias("label"))))
+    points = checkpoint(known.groupBy(*COORDINATES).agg(F.min(label).alias("label")))
     margin = reach_m + _SMALLEST_EDGE_M
     edge = 2 * margin
-    searches = _placed(positions.select(*COORDINATES).distinct())
+    searches = _placed(checkpoint(positions.select(*COORDINATES).distinct()))
     for axis in _AXES:
         span = (F.floor((F.col(axis) + step) / edge) for step in (-margin, margin))
         searches = searches.withColumn(f"{axis}_index", F.explode(F.sequence(*span)))
@@ -40,8 +42,10 @@ def nearest_labels(positions: DataFrame, known: DataFrame, label: str, reach_m:
 
     found, is_last = searches.select(*COORDINATES, "best").limit(0), False
     while True:
+        points = checkpoint(_still_searched(points, _cube(edge), searches))
         child = F.struct(*COORDINATES) if is_last else _cube(edge / _CUTS_PER_EDGE)
-        offers = LookupTable(_summaries(points, _cube(edge), child)).join_to(searches, ["parent"])
+        summaries = _summaries(_placed(points), _cube(edge), child)
+        offers = LookupTable(summaries, limit_bytes=_BROADCAST_BYTES).join_to(searches, ["parent"])
         assessed, measured = measured_checkpoint(
             _assess(offers, reach_m), mean_size=F.avg(F.when(F.col("promising"), F.col("size")))
         )
@@ -61,6 +65,17 @@ def _cube(edge: float) -> Column:
     return F.xxhash64(*(F.floor(F.col(axis) / edge) for axis in _AXES))
 
 
+def _still_searched(points: DataFrame, parent: Column, searches: DataFrame) -> DataFrame:
+    """The points in the cubes that a search enters. Cubes nest, so no later level needs the others.
+
+    The join also brings a cube's points together, so its summary is shuffled once and not from every task.
+    A task holds only the ids of its own cubes, and the points pass through unsorted.
+    """
+    in_cubes = _placed(points).select(*points.columns, parent.alias("parent"))
+    entered = searches.select("parent").distinct()
+    return spread_join(in_cubes, entered, ["parent"], "semi", hint="shuffle_hash").drop("parent")
+
+
 def _summaries(points: DataFrame, parent: Column, child: Column) -> DataFrame:
     """Per cube: its number of points, the box around them, and a ``sample`` that has the least label."""
     return points.groupBy(parent.alias("parent"), child.alias("child")).agg(
