@@ -8,7 +8,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbflow.settings import MIN_HOT_ROWS, SHUFFLE_TASKS
@@ -23,18 +23,26 @@ _PIECES_PER_TASK = 16
 _MOST_BLOCKS = 100_000
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def in_sample(spark: SparkSession) -> Column:
+    """A filter that draws the sample for :func:`hot_keys`, so that a scan made for another purpose can supply it."""
+    return F.rand(seed=0) < _sample_fraction(spark)
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], sample: DataFrame | None = None) -> DataFrame | None:
     """The keys that would overload a task, or None if there are none.
 
     A row is ``_key``, the hash of the key's columns, and ``_parts``, the number of parts that it
     should be dealt into. There are fewer than two rows per shuffle task.
+    Given a ``sample`` of the rows that :func:`in_sample` drew, the rows themselves are not read.
     """
     spark = rows.sparkSession
     min_rows = max(MIN_HOT_ROWS.of(spark), 1)
-    fraction = min(_SAMPLED_PER_HOT_KEY / min_rows, 1.0)
+    fraction = _sample_fraction(spark)
     tasks = SHUFFLE_TASKS.of(spark)
 
-    sample = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("_key"))
+    if sample is None:
+        sample = rows.select(*keys).sample(fraction, seed=0)
+    sample = sample.select(F.xxhash64(*keys).alias("_key"))
     # The rollup adds the size of the whole sample, under a null key.
     large = sample.rollup("_key").count().where(F.col("count") > min_rows * fraction)
     counts = dict(large.orderBy(F.desc("count")).take(math.ceil(tasks / _HOT_TASK_SHARE) + 1))
@@ -50,9 +58,11 @@ def with_parts(rows: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFram
     return marked.drop("_key").fillna({"_parts": 1})
 
 
-def split_hot(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+def split_hot(
+    rows: DataFrame, keys: Sequence[str], sample: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and those of hot keys or None."""
-    hot = hot_keys(rows, keys)
+    hot = hot_keys(rows, keys, sample)
     if hot is None:
         return rows, None
     marked, is_hot = with_parts(rows, keys, hot), F.col("_parts") > 1
@@ -80,3 +90,7 @@ def stored_in_blocks(rows: DataFrame, order: str) -> DataFrame:
     """:func:`with_blocks` for rows that are too costly to compute more than once."""
     stored, measured = measured_checkpoint(rows, row_count=F.count("*"))
     return with_blocks(stored, order, measured["row_count"])
+
+
+def _sample_fraction(spark: SparkSession) -> float:
+    return min(_SAMPLED_PER_HOT_KEY / max(MIN_HOT_ROWS.of(spark), 1), 1.0)

@@ -16,14 +16,17 @@ MAX_GAP_S = 30
 _VEHICLE = ["vehicle_id"]
 
 
-def track_points(readings: DataFrame, *required: str, arrival: str = "reading_id") -> DataFrame:
+def track_points(
+    readings: DataFrame, *required: str, arrival: str = "reading_id", sample: DataFrame | None = None
+) -> DataFrame:
     """One point per vehicle and time: of the readings that have ``required``, the last by ``arrival``.
 
     Ordinary tracks are shuffled and sorted once, and the other functions here reuse that order.
     A vehicle that would overload a task has its repeats merged before any shuffle, and its track
-    cut into blocks.
+    cut into blocks. Finding such vehicles takes a scan, unless a ``sample`` of the readings that have a
+    vehicle is given (see :func:`kerbflow.operators.skew.in_sample`).
     """
-    ordinary, hot = split_hot(readings.where(F.col("vehicle_id").isNotNull()), _VEHICLE)
+    ordinary, hot = split_hot(readings.where(F.col("vehicle_id").isNotNull()), _VEHICLE, sample)
     points = usable(ordinary, "sim_time", *required)
     if hot is not None:
         merged = latest_rows(usable(hot, "sim_time", *required), [*_VEHICLE, "sim_time"], [arrival])

@@ -2,10 +2,12 @@
 
 import math
 
-from kerbflow.operators import neighbours
+from kerbflow.operators import neighbours, tracks
 from kerbflow.operators.joins import LookupTable
-from kerbflow.plans.repair import match_lanes
-from tests.builders import reading, readings_of
+from kerbflow.plans import repair
+from kerbflow.plans.repair import SET_ASIDE_FOLDER, match_lanes, track_repair
+from kerbflow.settings import MIN_HOT_ROWS
+from tests.builders import reading, readings_of, write_tables
 from tests.comparison import assert_same_rows
 from tests.sessions import AS_AT_SCALE, session_with
 
@@ -37,3 +39,46 @@ def test_lanes_are_matched_despite_nulls_copies_and_an_empty_side(either_path):
         ([], []),
     ):
         assert_same_rows(match_lanes(readings_of(either_path, rows)).collect(), expected)
+
+
+def test_repair_reads_ordinary_tracks_only_twice(spark, monkeypatch):
+    readings = readings_of(spark, [reading(0, "a"), reading(2, "a"), reading(0, None)])
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(repair, "read_readings", lambda *_: readings.mapInArrow(counted, readings.schema))
+    assert track_repair(spark, "unused").count() == 3
+    assert rows_read.value == 2 * readings.count()
+
+
+def test_repair_cuts_a_hot_vehicle_into_blocks_among_many_unusable_readings(spark, tmp_path, monkeypatch):
+    blocked, in_blocks = [], tracks.stored_in_blocks
+    monkeypatch.setattr(tracks, "stored_in_blocks", lambda rows, order: blocked.append(rows) or in_blocks(rows, order))
+    rows = [reading(time, "hot") for time in range(3000)] + [reading(0, f"v{number}") for number in range(3000)]
+    rows += [reading(None, "untimed")] * 20_000
+    folder = write_tables(tmp_path, readings=[row | {"reading_id": number} for number, row in enumerate(rows)])
+    assert track_repair(session_with(spark, {MIN_HOT_ROWS.key: 1000}), folder).count() == 6000
+    assert [{row.vehicle_id for row in hot.collect()} for hot in blocked] == [{"hot"}]
+
+
+def test_repair_sets_every_unusable_row_aside_and_no_other(either_path, tmp_path):
+    unusable = [
+        (reading(0, None), "no_vehicle"),
+        (reading(None, "a"), "no_time"),
+        (reading(math.nan, "a"), "no_time"),
+        (reading(0, "a", latitude=None), "no_position"),
+        (reading(0, "a", longitude=math.inf), "no_position"),
+        (reading(0, "a", longitude=181), "out_of_range"),
+    ]
+    rows = [row for row, _ in unusable] + [reading(0, f"v{number}", lane=None) for number in range(1000)]
+    twice = [row | {"reading_id": number} for number, row in enumerate(rows)] * 2
+    reasons = [(number, reason) for number, (_, reason) in enumerate(unusable)] * 2
+    for readings, points, expected in ((twice, 1000, reasons), ([], 0, [])):
+        folder = write_tables(tmp_path, readings=readings)
+        assert track_repair(either_path, folder, f"{tmp_path}/tracks").count() == points
+        set_aside = either_path.read.parquet(f"{tmp_path}/tracks/{SET_ASIDE_FOLDER}")
+        assert_same_rows(set_aside.select("reading_id", "reason").collect(), expected)
