Publish replayed messages without a staging table (telemetry_replay)

Symptom: telemetry_replay stored every message twice and read three rows for each reading.
Evidence: On 2.1 million readings it read 6,283,339 rows in 4 stages. One stage did nothing but copy a 156 MB scratch table of messages into the topic.
Fix: The messages are written once, as the topic's delivery, and the result is read from there. A folder topic can now keep extra columns such as reading_id beside its messages; followers do not see them.
Effect: at 1 GB of input CPU 375 -> 360 s, shuffle 1.53 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 2.24 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 1529 -> 1262 s, shuffle 9.31 -> 9.31 GB, spill 0.00 -> 0.00 GB, read 23.62 -> 13.83 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 410 -> 323 s, shuffle 1.53 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 3.74 -> 2.21 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -41,9 +41,9 @@ def replay_messages(readings: DataFrame) -> DataFrame:
 
 def telemetry_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the stored readings again, to backfill a topic or feed a new job."""
-    messages = write_table(replay_messages(read_readings(spark, data_dir)))
-    publish_telemetry(messages, FolderTopic(scratch_folder(spark, "telemetry")))
-    return messages.drop("timestamp")
+    topic = FolderTopic(scratch_folder(spark, "telemetry"), extra_columns={"reading_id": "BIGINT"})
+    publish_telemetry(replay_messages(read_readings(spark, data_dir)), topic)
+    return topic.read(spark).select("reading_id", "payload")
 
 
 def history_of(messages: DataFrame, first_id: int = 0) -> DataFrame:

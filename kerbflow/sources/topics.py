@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from kerbflow.schemas import MESSAGE_SCHEMA
 from kerbflow.sources import files
+from kerbflow.sources.storage import write_table
 
 KAFKA_FORMAT = "kafka"
 _KAFKA_SCHEME = "kafka://"
@@ -137,17 +138,22 @@ class FolderTopic(Topic):
 
     Followers pass the ``options`` to Spark's file source. ``maxBytesPerTrigger`` bounds their batches, but may
     cut a delivery apart, and a window job then drops what has fallen behind its watermark.
+
+    ``extra_columns`` (name and SQL type) are stored beside each message and returned by :meth:`read`, so a
+    publisher needs no copy of its own to tell what it has sent. Followers do not see them.
     """
 
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
+    extra_columns: Mapping[str, str] = field(default_factory=dict)
 
     delivers_at_once = True
     _SCHEMA = f"{MESSAGE_SCHEMA}, run_id BIGINT"
 
     def read(self, spark: SparkSession) -> DataFrame:
         files.ensure_folder(spark, self.path)
-        return spark.read.schema(self._SCHEMA).parquet(self.path, recursiveFileLookup=True)
+        schema = self._SCHEMA + "".join(f", {name} {kind}" for name, kind in self.extra_columns.items())
+        return spark.read.schema(schema).parquet(self.path, recursiveFileLookup=True)
 
     def follow(self, spark: SparkSession) -> DataFrame:
         files.ensure_folder(spark, self.path)
@@ -172,7 +178,7 @@ class FolderTopic(Topic):
             # Nothing is stored twice, but the publisher still waits for the number of messages.
             messages.write.format("noop").mode("append").save()
         else:
-            messages.write.mode("overwrite").parquet(pending)
+            write_table(messages, pending)
             files.rename(spark, pending, visible)
 
     def _write(self, messages: DataFrame, delivery: str) -> None:
@@ -184,6 +190,7 @@ class FolderTopic(Topic):
             F.current_timestamp().alias("arrived_at"),
             "payload",
             run_of(messages).alias("run_id"),
+            *self.extra_columns,
         )
         self.append(stamped, delivery)
 

@@ -1,19 +1,22 @@
 """Between topics and stored readings. All messages, broken ones included, are made up for the tests."""
 
 import json
+import logging
+import math
 import random
 from itertools import groupby
 
 import pytest
 
-from kerbflow.plans.publishing import publish_telemetry, replay_messages, telemetry_history
+from kerbflow.plans.publishing import publish_telemetry, replay_messages, telemetry_history, telemetry_replay
 from kerbflow.plans.shared_sql import DECODED
 from kerbflow.schemas import TELEMETRY_FIELDS
 from kerbflow.settings import SHUFFLE_TASKS
+from kerbflow.sources import storage
 from kerbflow.sources.tables import read_readings
 from kerbflow.sources.topics import FolderTopic
-from tests.builders import reading, readings_of
-from tests.comparison import assert_same_rows, duckdb_rows
+from tests.builders import reading, readings_of, write_tables
+from tests.comparison import assert_same_rows, duckdb_rows, rows_on_disk
 from tests.sessions import session_with
 
 TIMES = [-10.5, -0.25, 0, 9.75, 10, 500, 509]
@@ -69,6 +72,31 @@ def test_an_impossible_stretch_is_refused(messages, stretch_s):
         publish_telemetry(messages, FolderTopic("nowhere"), stretch_s)
 
 
+@pytest.mark.parametrize("copies, count", [(2, 3), (0, 0)])
+def test_a_replay_stores_each_message_once_and_returns_what_it_published(
+    spark, tmp_path, monkeypatch, caplog, copies, count
+):
+    monkeypatch.setattr(storage, "shared_folder", lambda _: f"{tmp_path}/shared")
+    caplog.set_level(logging.INFO, "kerbflow")
+    rows = [reading(0, 'é "a" ', reading_id=1), reading(math.nan, None, lane="", reading_id=2), {"reading_id": 3}]
+    replayed = telemetry_replay(spark, write_tables(tmp_path, readings=rows * copies))
+    assert replayed.dtypes == [("reading_id", "bigint"), ("payload", "string")]
+    expected = replay_messages(readings_of(spark, rows * copies))
+    assert_same_rows(replayed.collect(), expected.drop("timestamp").collect())
+    (folder,) = tmp_path.glob("shared/kerbflow-telemetry-*")
+    published = FolderTopic(str(folder)).read(spark)
+    assert_same_rows(published.select("payload").collect(), expected.select("payload").collect())
+    assert f"published {count} messages" in caplog.text
+    assert rows_on_disk(tmp_path / "shared") == count
+
+
+def test_extra_columns_are_read_back_but_do_not_reach_followers(spark, messages, tmp_path):
+    topic = FolderTopic(f"{tmp_path}/topic", extra_columns={"reading_id": "BIGINT", "timestamp": "DOUBLE"})
+    publish_telemetry(messages, topic)
+    assert_same_rows(topic.read(spark).select(*messages.columns).collect(), messages.collect())
+    assert topic.follow(spark).schema == FolderTopic(topic.path).read(spark).schema
+
+
 def test_history_ids_count_arrivals_however_the_work_is_spread(spark, sample_dir):
     sql = f"""WITH {DECODED}
               SELECT 499 + row_number() OVER (ORDER BY arrived_at, topic_partition, msg_offset), timestamp
